@@ -4,9 +4,11 @@ import string
 from collections import Counter
 from collections.abc import Callable, Collection
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
 
 def double(value: float) -> str:
@@ -55,6 +57,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def fields_once(record: Column) -> Column:
-    """Like ``once``, giving each field of a struct as a column."""
-    return F.inline(F.array(record))
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of a list of columns in SQL, for tasks that build their own batches."""
+    return to_arrow_schema(StructType.fromDDL(columns))

@@ -30,7 +30,8 @@ def parse_features(frame: DataFrame, text: str = "feature") -> DataFrame:
 
     # The parser only reaches the field behind the feature if the text is neither cut off nor too long.
     wrapped = f"""from_json('{{"feature":' || {text} || ',"complete":true}}', '{_ENVELOPE}', {_STRICT})"""
-    members = f"CASE geometry_type WHEN 'Polygon' THEN array({coordinates(3)}) WHEN 'MultiPolygon' THEN {coordinates(4)} END"
+    members = f"""CASE geometry_type WHEN 'Polygon' THEN array({coordinates(3)})
+                                     WHEN 'MultiPolygon' THEN {coordinates(4)} END"""
     ring = "struct(transform(ring, p -> get(p, 0)) AS x, transform(ring, p -> get(p, 1)) AS y)"
     return (
         frame.selectExpr("*", f"inline(array({wrapped})) AS (_feature, _complete, _misfit)")

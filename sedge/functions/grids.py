@@ -121,10 +121,10 @@ class Hexagons(Grid):
     normals = ((1.0, 0.0), (0.5, math.sqrt(3) / 2), (-0.5, math.sqrt(3) / 2))
     RESOLUTIONS = range(16)
 
-    def __init__(self, resolution: int = 7, srid: int = CONUS_ALBERS):
+    def __init__(self, resolution: int = 7, srid: int | None = CONUS_ALBERS, edge_at_seven: float = 1409.0):
         if resolution not in self.RESOLUTIONS:
             raise ValueError(f"hexagons have resolutions 0 to 15, not {resolution}")
-        self.edge, self.srid = 1409.0 * 7 ** ((7 - resolution) / 2), srid
+        self.edge, self.srid = edge_at_seven * 7 ** ((7 - resolution) / 2), srid
         self.width, self.height = self.edge * math.sqrt(3), self.edge * 1.5
         self.strip_width, self.zigzag = self.width / 2, self.edge / 4
 
@@ -141,6 +141,14 @@ class Hexagons(Grid):
             .drop("_u", "_v", "_row", "_col", "_up", "_above")
         )
 
+    def outline(self) -> Column:
+        """The row's cell as an oriented polygon."""
+        x, y = self.centre(*map(F.col, CELL))
+        corners = [math.radians(30 + 60 * (corner % 6)) for corner in range(7)]
+        xs = F.array(*(x + self.edge * math.cos(corner) for corner in corners))
+        ys = F.array(*(y + self.edge * math.sin(corner) for corner in corners))
+        return F.array(F.array(F.struct(xs.alias("x"), ys.alias("y"))))
+
     @staticmethod
     def disk(radius: int) -> list[tuple[int, int, int]]:
         """``(columns, rows, steps)`` from a cell to every cell at most ``radius`` steps away."""

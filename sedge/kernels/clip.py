@@ -53,6 +53,13 @@ def cut(shapes: Shapes, windows: np.ndarray, grid, span: int, margin: float) ->
             pending.append((np.tile(source[wide], 2), np.vstack((lower, upper)), pieces, np.tile(wide, 2)))
 
 
+def within(shapes: Shapes, normals: list[tuple[float, float]], least: float) -> Shapes:
+    """The part of each oriented shape with ``nx * x + ny * y >= least`` for all unit ``normals``."""
+    for nx, ny in normals:
+        shapes = _between(shapes, nx, ny, np.full(shapes.size, least), np.full(shapes.size, np.inf))
+    return _without_flat_rings(shapes)[1]
+
+
 def _clip(shapes: Shapes, window: np.ndarray, grid, margin: float) -> Shapes:
     x, y = grid.centre(window[:, [0, 0, 2, 2]], window[:, [1, 3, 1, 3]])
     for nx, ny in grid.normals:

@@ -52,11 +52,10 @@ def flood_model_search(spark: SparkSession, root: str, workspace: Workspace | No
     cells = checkpoint(cell_inputs(spark, root).selectExpr("*", fold))
     predictions = checkpoint(stack(side_by_side(spark, partial(_predict_fold, cells), range(FOLDS))))
     errors = predictions.selectExpr(*(f"sqrt(avg(pow({name} - target, 2))) AS {name}" for name in CANDIDATES))
-    entries = [
-        F.struct(F.lit(name).alias("model_name"), F.lit(str(make.keywords)).alias("settings"), F.col(name).alias("rmse"))
-        for name, make in CANDIDATES.items()
-    ]
-    leaderboard = workspace.save(errors.select(F.inline(F.array(*entries))), "model_leaderboard")
+    settings = F.create_map(*(F.lit(text) for name, make in CANDIDATES.items() for text in (name, str(make.keywords))))
+    entries = errors.unpivot([], list(CANDIDATES), "model_name", "rmse")
+    leaderboard = entries.select("model_name", settings[F.col("model_name")].alias("settings"), "rmse")
+    leaderboard = workspace.save(leaderboard, "model_leaderboard")
     winner = leaderboard.orderBy(F.asc_nulls_last("rmse"), "model_name").first()["model_name"]
     learning.save(learning.fit(CANDIDATES[winner](), cells, "target", CELL_INPUTS), workspace, "best_cell_target")
     return predictions.select(
@@ -74,7 +73,8 @@ def _predict_fold(cells: DataFrame, fold: int) -> DataFrame:
     train, held_out = examples.where(F.col("fold") != fold), examples.where(F.col("fold") == fold)
     for name, make in CANDIDATES.items():
         held_out = make().setLabelCol("target").setPredictionCol(name).fit(train).transform(held_out)
-    return held_out.select(*CELL, "fold", "target", *(learning.on_rating_scale(name).alias(name) for name in CANDIDATES))
+    scores = (learning.on_rating_scale(name).alias(name) for name in CANDIDATES)
+    return held_out.select(*CELL, "fold", "target", *scores)
 
 
 def flood_feature_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +85,8 @@ def flood_feature_importance(spark: SparkSession, root: str) -> DataFrame:
     n_test = test.count()
 
     # Cells sit in a random order around tables of bounded size, and each borrows from the next one.
-    table = Window.partitionBy(F.pmod(F.hash(*CELL), F.lit(n_test // _CELLS_PER_SHUFFLE + 1))).orderBy(F.xxhash64(*CELL))
+    n_tables = n_test // _CELLS_PER_SHUFFLE + 1
+    table = Window.partitionBy(F.pmod(F.hash(*CELL), F.lit(n_tables))).orderBy(F.xxhash64(*CELL))
     variants = (
         test.withColumn("borrowed", F.coalesce(F.lead("own").over(table), F.first("own").over(table)))
         .withColumn("scrambled", F.explode(F.lit(["nothing", *CELL_INPUTS])))
@@ -98,6 +99,10 @@ def flood_feature_importance(spark: SparkSession, root: str) -> DataFrame:
         .selectExpr(f"{error('nothing')} AS base_rmse", f"sort_array(array({rises})) AS ranking")
         .selectExpr("base_rmse", "posexplode(ranking) AS (place, input)")
         .selectExpr(
-            "input.name AS feature_name", f"{n_test}L AS n_test", "base_rmse", "-input.fall AS importance", "place + 1 AS place"
+            "input.name AS feature_name",
+            f"{n_test}L AS n_test",
+            "base_rmse",
+            "-input.fall AS importance",
+            "place + 1 AS place",
         )
     )

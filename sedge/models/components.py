@@ -19,8 +19,10 @@ def _attributes(components: DataFrame) -> list[list[str]]:
 def component_flood_classifier(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
     """Learn whether a component has any flood risk, save model ``any_flood``, and give each its probability."""
     workspace = workspace or Workspace.scratch(spark)
-    components = checkpoint(read_scored(spark, root).select("*", learning.holdout("mukey"), F.expr("target > 0 AS any_flood")))
-    model = learning.fit(learning.logistic(), components.where("split = 'train'"), "any_flood", *_attributes(components))
+    any_flood = F.expr("target > 0 AS any_flood")
+    components = checkpoint(read_scored(spark, root).select("*", learning.holdout("mukey"), any_flood))
+    train = components.where("split = 'train'")
+    model = learning.fit(learning.logistic(), train, "any_flood", *_attributes(components))
     scored = learning.with_probability(components, model).select("cokey", "split", "any_flood", "probability")
     learning.save(model, workspace, "any_flood")
     learning.report_ranking(scored, "any_flood", workspace, "any_flood")
@@ -38,7 +40,8 @@ def score_unlabelled_components(spark: SparkSession, root: str, workspace: Works
     model = learning.fit(learning.ridge(), components.where("split = 'train'"), "target", *_attributes(components))
     learning.save(model, workspace, "component_score")
     scored = learning.with_prediction(components, model and learning.load(workspace, "component_score"))
-    filled = scored.selectExpr("cokey", "split", "target", "prediction", "coalesce(target, prediction) AS filled_target")
+    filled = scored.select("cokey", "split", "target", "prediction")
+    filled = filled.withColumn("filled_target", F.coalesce("target", "prediction"))
     filled = workspace.save(filled, "filled_component_scores")
     learning.report_error(filled, workspace, "component_score")
     return filled

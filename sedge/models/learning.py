@@ -114,9 +114,10 @@ def report_error(scored: DataFrame, workspace: Workspace, name: str) -> None:
 
 def report_ranking(scored: DataFrame, label: str, workspace: Workspace, name: str) -> None:
     """Save the area under the test ROC curve as ``<name>_metrics``; null unless both classes are tested."""
-    test = scored.where("split = 'test' AND probability IS NOT NULL").selectExpr("probability", f"double({label}) AS label")
+    test = scored.where("split = 'test' AND probability IS NOT NULL").withColumn("label", F.col(label).cast("double"))
     count, positives = test.selectExpr("count(*)", "count_if(label > 0)").first()
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(test) if 0 < positives < count else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    area = evaluator.evaluate(test) if 0 < positives < count else None
     metrics = (F.lit(count).cast("bigint").alias("n_test"), F.lit(area).cast("double").alias("test_auc"))
     workspace.save(workspace.spark.range(1, numPartitions=1).select(*metrics), f"{name}_metrics")
     log.info("%s: area under the ROC curve is %s on %d test rows", name, area, count)

@@ -24,7 +24,9 @@ def _complete_cells(spark: SparkSession, root: str) -> DataFrame:
     return checkpoint(HEXAGONS.named(cell_weather(read_table(spark, root, "raster_tiles")).dropna()))
 
 
-def rain_regime_clusters(spark: SparkSession, root: str, workspace: Workspace | None = None, regimes: int = 5) -> DataFrame:
+def rain_regime_clusters(
+    spark: SparkSession, root: str, workspace: Workspace | None = None, regimes: int = 5
+) -> DataFrame:
     """Group cells into rainfall regimes, numbered from dry to wet; their means are saved as ``rain_regimes``."""
     workspace = workspace or Workspace.scratch(spark)
     cells = _clustered(_complete_cells(spark, root), regimes).selectExpr("*", f"{' + '.join(BAND_COLUMNS)} AS total_mm")

@@ -6,15 +6,36 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sedge.functions.columns import quoted
+
+# A sieve has at most 2 ** 21 words of 64 bits, so it is never more than 32 MB of broadcast rows.
+_SIEVE_WORD_BITS = 21
+
+
+def _numbered(frame: DataFrame, key: str) -> DataFrame:
+    return frame if dict(frame.dtypes)[key] == "bigint" else frame.withColumn(key, F.col(key).try_cast("bigint"))
+
 
 def restrict(frame: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """The rows whose key is listed, however often. Keys held as text become numbers, or drop out."""
+    return in_lists(frame, keys.select(on), on).select(*map(quoted, frame.columns))
 
-    def numbered(side: DataFrame) -> DataFrame:
-        return side if dict(side.dtypes)[on] == "bigint" else side.withColumn(on, F.col(on).try_cast("bigint"))
 
-    listed = numbered(keys).select(F.col(on).alias("_listed")).distinct()
-    return numbered(frame).join(listed, F.col(on) == F.col("_listed"), "semi")
+def in_lists(frame: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Like ``restrict``, with a row for each list that has its key; the other columns of ``keys`` name the list."""
+    return _numbered(frame, on).join(_numbered(keys, on).distinct(), on)
+
+
+def sieve(frame: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Drop nearly all rows whose key is not listed, without a shuffle. An exact join must follow.
+
+    Each listed key sets one bit of a hashed bitmap, which has a fixed greatest size however long the list
+    is. So bulky rows, such as shapes, are filtered where they are read and never cross the network.
+    """
+    word, bit = f"shiftright(xxhash64({on}), {64 - _SIEVE_WORD_BITS})", f"int(xxhash64({on}) & 63)"
+    words = _numbered(keys, on).groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND bit_get(_bits, {bit}) = 1")
+    return _numbered(frame, on).join(F.broadcast(words), passes, "semi")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

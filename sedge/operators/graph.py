@@ -20,7 +20,11 @@ PORTION = 1_000_000
 
 def z_order(col: str, row: str, bits: int) -> Column:
     """Interleave the low bits of two non-negative integers in SQL, so that near cells get near numbers."""
-    spread = (f"shiftleft(bigint({v}) & {1 << bit}L, {bit + odd})" for bit in range(bits) for odd, v in enumerate((col, row)))
+    spread = (
+        f"shiftleft(bigint({number}) & {1 << bit}L, {bit + odd})"
+        for bit in range(bits)
+        for odd, number in enumerate((col, row))
+    )
     return F.expr(" | ".join(spread))
 
 

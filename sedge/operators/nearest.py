@@ -32,8 +32,11 @@ def nearest_line(
 
     candidates = points.selectExpr(*keys, "x", "y", "0L AS tile_col", "0L AS tile_row")
     for level in reversed(range(levels)):
+        tiles = pyramid.where(F.col("level") == level)
+        # The top two levels have too few keys to shuffle on, and at most 64 and 4096 rows.
+        tiles = F.broadcast(tiles) if level >= levels - 2 else tiles
         candidates = (
-            candidates.join(pyramid.where(F.col("level") == level), _TILE)
+            candidates.join(tiles, _TILE)
             .selectExpr(
                 *keys,
                 "x",

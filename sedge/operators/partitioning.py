@@ -1,7 +1,6 @@
 """Share out rows that stand for much more work than their size shows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _COPIES_PER_ROW = 100_000
 

@@ -140,7 +140,8 @@ def covered_length(lines: DataFrame, key: str, polygons: DataFrame, side: float)
     piece = [key, "ring_no", "edge_no", *CELL]
     pieces = (
         tile_pieces(lines, [key, "ring_no", "edge_no"], side)
-        .selectExpr("*", *(f"{f}({v}0, {v}1) AS {v}{end}" for f, end in (("least", "min"), ("greatest", "max")) for v in "xy"))
+        .selectExpr("*", "least(x0, x1) AS xmin", "least(y0, y1) AS ymin")
+        .selectExpr("*", "greatest(x0, x1) AS xmax", "greatest(y0, y1) AS ymax")
         .withColumn("length", geometry.edge_length())
     )
     pairs = tile_join(pieces, checkpoint(polygon_tiles(without_copies(polygons), side, _OVERHANG)))

@@ -63,11 +63,10 @@ def to_grid(tiles: DataFrame, grid: Grid, combiner: str = "mean") -> DataFrame:
     return in_cells(pixels(tiles), grid).groupBy(*CELL, "band_id").agg(COMBINERS[combiner]("value").alias("measure"))
 
 
-def band_columns(tiles: DataFrame, grid: Grid, bands: Sequence[int], prefix: str) -> DataFrame:
-    """One row per cell, with the mean of each of ``bands`` as a column, in a single shuffle."""
+def band_columns(located: DataFrame, keys: Sequence[str], bands: Sequence[int], prefix: str) -> DataFrame:
+    """One row per key of some pixels, with the mean of each of ``bands`` as a column, in a single shuffle."""
     means = [F.expr(f"avg(value) FILTER (WHERE band_id = {band:d}) AS `{band}`") for band in bands]
-    located = in_cells(pixels(tiles.where(F.col("band_id").isin(*bands))), grid)
-    return prefixed(located.groupBy(*CELL).agg(*means), prefix, keep=CELL)
+    return prefixed(located.where(F.col("band_id").isin(*bands)).groupBy(*keys).agg(*means), prefix, keep=keys)
 
 
 def summary(tiles: DataFrame, keys: Sequence[str], has_pixels: str = HAS_PIXELS) -> DataFrame:
@@ -121,6 +120,7 @@ def readings_at(points: DataFrame, key: str, tiles: DataFrame) -> DataFrame:
         .where("(west + (pixel_col + 0.5D) * pixel_width > 180) = (turn > 0)")
     )
     place = [*FOOTPRINT, "pixel_row", "pixel_col"]
-    stacks = pixels(tiles).groupBy(*place).agg(*map(F.expr, ("count(*) AS n", "sum(value) AS sum", "max(value) AS top")))
+    totals = ("count(*) AS n", "sum(value) AS sum", "max(value) AS top")
+    stacks = pixels(tiles).groupBy(*place).agg(*map(F.expr, totals))
     measures = ("sum(n) AS n_readings", "sum(sum) / sum(n) AS mean_value", "max(top) AS max_value")
     return under.join(stacks, place).groupBy(key).agg(*map(F.expr, measures))

@@ -28,7 +28,8 @@ def overlay_runs(runs: DataFrame, layers: Sequence[str], factor: int) -> DataFra
     over the stretch.
     """
     up, down = ", ".join(layers), ", ".join(f"-{layer}" for layer in layers)
-    events = _by_block(runs, factor).selectExpr("cell_row", "block", f"stack(2, start, {up}, stop, {down}) AS (at, {up})")
+    steps = f"stack(2, start, {up}, stop, {down}) AS (at, {up})"
+    events = _by_block(runs, factor).selectExpr("cell_row", "block", steps)
     return (
         ordered.stretches(events, ["cell_row", "block"], "at", layers)
         .where(" OR ".join(f"{layer} > 0" for layer in layers))

@@ -5,13 +5,18 @@ is summed on the map side, and a many-to-many join can be summarised without eve
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from sedge.functions.columns import by_type, quoted
+from sedge.operators.features import stack
+from sedge.storage import checkpoint
+
+# A key with more entries than this is looked up by the rows that link to it, instead of copied to them.
+LONG_TALLY = 1000
 
 # The greatest weight in whole units wins, and ties go to the smallest text.
 _MODE = "(min(struct(-round(weight) AS rank, text)) FILTER (WHERE text IS NOT NULL AND {0})).text"
@@ -44,14 +49,38 @@ class Tally:
         )
         return cls(rows, list(keys), texts, numbers)
 
-    def through(self, links: DataFrame, keys: Sequence[str], times: str) -> "Tally":
-        """The tally by ``keys`` of the join with ``links``, each of which stands for ``times`` rows."""
-        rows = (
-            links.join(self.rows, self.keys)
-            .groupBy(*keys, "slot", "text")
-            .agg(F.expr(f"sum({times} * weight) AS weight"), F.expr(f"sum({times} * total) AS total"))
-        )
-        return Tally(rows, list(keys), self.texts, self.numbers)
+    def stored(self) -> "Tally":
+        """The same tally, computed once."""
+        return replace(self, rows=checkpoint(self.rows))
+
+    def through(self, links: DataFrame, keys: Sequence[str], times: str, long_tally: int = LONG_TALLY) -> DataFrame:
+        """The ``wide`` summary, by ``keys``, of a join with distinct ``links`` that stand for ``times`` rows each."""
+        keys = list(keys)
+        links = links.selectExpr(*dict.fromkeys(keys + self.keys), f"{times} AS times")
+        lengths = self.rows.groupBy(*self.keys).count().where(f"count > {long_tally}") if self.texts else None
+        if lengths is None or lengths.isEmpty():
+            rows = _added_up(links.join(self.rows, self.keys), keys)
+        else:
+            rows = self._contenders(checkpoint(links), keys, lengths)
+        return replace(self, rows=rows, keys=keys).wide()
+
+    def _contenders(self, links: DataFrame, keys: list[str], lengths: DataFrame) -> DataFrame:
+        """The exact entries of all numbers and of every text that can be the commonest, for long tallies.
+
+        Copying a long tally to all its links would be quadratic. But a text found only in a result's
+        longest tally cannot beat that tally's own commonest text. So that text and those of the other
+        links are the only contenders, and just they are looked up in the longest tally.
+        """
+        top = F.max(F.struct("count", *links.columns)).alias("top")
+        longest = checkpoint(links.join(lengths, self.keys).groupBy(*keys).agg(top).select("top.*").drop("count"))
+        others = checkpoint(_added_up(links.join(longest, links.columns, "anti").join(self.rows, self.keys), keys))
+        leaders = self.rows.groupBy(*self.keys, "slot").agg(F.expr(_MODE.format("true")).alias("text"))
+
+        # Numbers have a null text, and structs are equal even where their fields are null.
+        entry = F.struct("slot", "text").alias("entry")
+        contenders = stack([others, longest.join(leaders, self.keys)]).select(*keys, entry).distinct()
+        looked_up = contenders.join(longest, keys).join(self.rows.select("*", entry), [*self.keys, "entry"])
+        return _added_up(stack([looked_up, others.selectExpr("*", "1 AS times")]), keys)
 
     def wide(self) -> DataFrame:
         """One row per key, with the text attributes and then the numeric ones under their own names."""
@@ -69,3 +98,8 @@ class Tally:
             F.expr(_MODE.format("true")).alias("text_mode"),
             F.expr(_MEAN.format("true")).alias("number_mean"),
         )
+
+
+def _added_up(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = (F.expr(f"sum(times * {name}) AS {name}") for name in ("weight", "total"))
+    return entries.groupBy(*keys, "slot", "text").agg(*sums)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge.functions.grids import CELL
-from sedge.operators.features import join_left, restrict
+from sedge.operators.features import join_left
 from sedge.plans.layers import HEXAGONS
-from sedge.plans.soil_targets import cell_means, unit_cells
+from sedge.plans.soil_targets import cell_means, likely_polygons, unit_cells
 from sedge.plans.weather import BAND_COLUMNS, cell_weather
-from sedge.sources.tables import read_table
+from sedge.sources.tables import read_table, scan_table
 from sedge.storage import checkpoint
 
 SOIL_INPUTS = ["comppct_r", "slope_r", "elev_r", "airtempa_r"]
@@ -22,7 +22,8 @@ SIGNIFICANT_Z = 1.96
 
 def cell_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Every cell with a ``target``, and its soil and weather inputs, any of which may be null."""
-    return join_left(cell_means(spark, root, SOIL_INPUTS), [cell_weather(read_table(spark, root, "raster_tiles"))], CELL)
+    weather = cell_weather(read_table(spark, root, "raster_tiles"))
+    return join_left(cell_means(spark, root, SOIL_INPUTS), [weather], CELL)
 
 
 def neighbourhood_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -41,6 +42,7 @@ def flood_hotspots(spark: SparkSession, root: str) -> DataFrame:
     n, mean, spread = targets.agg(F.count("*"), F.avg("target"), F.stddev_pop("target")).na.fill(0).first()
     local = F.col("n_local").cast("double")
     z = (F.col("local_sum") - mean * local) / (spread * F.sqrt(local * (n - local) / max(n - 1, 1)))
+    gi_z = F.when((local < n) & F.lit(spread >= NO_SPREAD), z).alias("gi_z")
     spot = F.when(F.col("gi_z") > SIGNIFICANT_Z, "hot").when(F.col("gi_z") < -SIGNIFICANT_Z, "cold")
     return (
         HEXAGONS.around(targets, 1)
@@ -51,7 +53,7 @@ def flood_hotspots(spark: SparkSession, root: str) -> DataFrame:
             F.sum("target").alias("local_sum"),
         )
         .where("target IS NOT NULL")
-        .select(HEXAGONS.cell_id(), "target", "n_local", F.when((local < n) & F.lit(spread >= NO_SPREAD), z).alias("gi_z"))
+        .select(HEXAGONS.cell_id(), "target", "n_local", gi_z)
         .withColumn("spot", spot.otherwise("none"))
     )
 
@@ -82,7 +84,7 @@ def split_leakage_cells(spark: SparkSession, root: str) -> DataFrame:
     )
     counts = {"n_test_units": "test", "n_train_units": "train", "n_shared_units": "test AND train"}
     cells = (
-        unit_cells(restrict(read_table(spark, root, "mupolygon"), units, "mukey"))
+        unit_cells(likely_polygons(scan_table(spark, root, "mupolygon"), units, "mukey"))
         .join(units, "mukey")
         .groupBy(*CELL)
         .agg(*(F.expr(f"count_if({unit}) AS {name}") for name, unit in counts.items()))

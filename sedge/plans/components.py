@@ -59,7 +59,8 @@ def stratified_component_holdout(
 ) -> DataFrame:
     """Split components into ``component_train`` and ``component_test``, with flood risk equally common in both."""
     workspace = workspace or Workspace.scratch(spark)
-    components = read_scored(spark, root, "left").selectExpr("* EXCEPT (target)", "coalesce(target, 0) > 0 AS any_flood")
+    any_flood = "coalesce(target, 0) > 0 AS any_flood"
+    components = read_scored(spark, root, "left").selectExpr("* EXCEPT (target)", any_flood)
     split = checkpoint(sampling.stratified_split(components, "cokey", ["any_flood"], test_share, seed))
     workspace.save_all({f"component_{side}": split.where(F.col("split") == side) for side in ("train", "test")})
     return split.select("cokey", "mukey", "any_flood", "split")
@@ -72,7 +73,8 @@ def sample_map_units(
     workspace = workspace or Workspace.scratch(spark)
     components = _component_keys(spark, root).groupBy("mukey").agg(F.count("*").alias("n_components"))
     polygons = scan_table(spark, root, "mupolygon").groupBy("mukey").agg(F.count("*").alias("n_polygons"))
-    drawn = checkpoint(sampling.draw(components.join(polygons, "mukey"), "mukey", lambda n: F.ceil(n / one_in), seed=seed))
+    candidates = components.join(polygons, "mukey")
+    drawn = checkpoint(sampling.draw(candidates, "mukey", lambda n: F.ceil(n / one_in), seed=seed))
     write_key_list(drawn.where("chosen").select("mukey"), workspace.path("key_lists", "sample_small.json"))
     return drawn
 
@@ -84,7 +86,11 @@ def key_list_overlap(spark: SparkSession, root: str, key_lists: str) -> DataFram
     lists = (
         entries.join(mapped, "mukey", "left")
         .groupBy(F.col("sample_type").alias("list_a"))
-        .agg(F.sum("count").alias("n_entries"), F.count("*").alias("n_keys"), F.expr("count_if(known IS NULL) AS n_unknown"))
+        .agg(
+            F.sum("count").alias("n_entries"),
+            F.count("*").alias("n_keys"),
+            F.expr("count_if(known IS NULL) AS n_unknown"),
+        )
     )
     # Keys are counted by the set of lists they are in, so list names are only paired once per such set.
     shared = (

@@ -12,23 +12,25 @@ from sedge.operators.features import join_left, stack
 from sedge.plans.components import read_scored
 from sedge.plans.layers import HEXAGONS
 from sedge.plans.roads import cell_roads
-from sedge.plans.soil_targets import SOIL_TABLES, cell_targets, require_sample_type
+from sedge.plans.soil_targets import cell_targets, listed_units, require_sample_type
 from sedge.plans.uk_squares import flood_features
 from sedge.plans.water import cell_streams
 from sedge.plans.weather import cell_weather
-from sedge.sources.tables import read_table, scan_table, spread, table_path
+from sedge.session import side_by_side
+from sedge.sources.tables import SOIL_TABLES, read_table, scan_table, spread
 from sedge.workspace import SchemaChanged, Workspace, require_same_columns
 
 log = logging.getLogger(__name__)
 
 SPLITS = ("train", "test")
+_LOADS = (*SOIL_TABLES, "weather")
 # The column whose sum is reported as a check on each kind of feature table.
 _CONTROL_COLUMNS = ("weather_band_1", "target", "flood_warning")
 
 
 def attach_raw_tables(workspace: Workspace, root: str, *names: str) -> list[DataFrame]:
     """Enter raw tables in the catalog where they lie, as ``raw_<name>``, and read them from there."""
-    return [workspace.attach(f"raw_{name}", table_path(root, name)) for name in names]
+    return [workspace.attach(root, name, f"raw_{name}") for name in names]
 
 
 def train_test_feature_tables(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
@@ -47,8 +49,8 @@ def train_test_feature_tables(spark: SparkSession, root: str, workspace: Workspa
         cell_roads(roads).select(*CELL, "road_m"),
         cell_streams(spread(hydrography)).select(*CELL, "water_line_m"),
     ]
-    features = join_left(cell_targets(*soil, keys, with_shape=False), layers, CELL).fillna(0, ["road_m", "water_line_m"])
-    features = storage.checkpoint(HEXAGONS.named(features))
+    features = join_left(cell_targets(*soil, keys, with_shape=False), layers, CELL)
+    features = storage.checkpoint(HEXAGONS.named(features.fillna(0, ["road_m", "water_line_m"])))
     tables = {f"features_{split}": features.where(F.col("split") == split).drop("split") for split in SPLITS}
     saved = list(workspace.save_all(tables, replace_schema=True).values())
     require_same_columns(*saved, "features_test")
@@ -56,12 +58,11 @@ def train_test_feature_tables(spark: SparkSession, root: str, workspace: Workspa
 
 
 def _stages(workspace: Workspace, root: str, sample_type: str) -> dict[str, Callable[[], DataFrame]]:
-    """Each table of the build with the way to make it, in order."""
+    """Each table of the build with the way to make it, in order. Only those after ``_LOADS`` read other ones."""
     spark = workspace.spark
 
     def targets() -> DataFrame:
-        keys = read_table(spark, root, "sample_keys").where(F.col("sample_type") == sample_type).select("mukey")
-        return HEXAGONS.named(cell_targets(*map(workspace.table, SOIL_TABLES), keys))
+        return HEXAGONS.named(cell_targets(*map(workspace.table, SOIL_TABLES), listed_units(spark, root, sample_type)))
 
     return {
         "mupolygon": lambda: scan_table(spark, root, "mupolygon"),
@@ -89,19 +90,21 @@ def build_features(
     stages = _stages(workspace, root, require_sample_type(sample_type))
     if stop_after not in (None, *stages):
         raise ValueError(f"unknown stage {stop_after!r}; choose from {list(stages)}")
-    reports = []
-    for name, make in stages.items():
-        record = workspace.path("finished", workspace.schema, name)
-        if storage.is_committed(spark, record) and workspace.has(name):
+    names = list(stages)
+    names = names[: names.index(stop_after) + 1] if stop_after else names
+
+    def finish(name: str) -> DataFrame:
+        mark = workspace.path("finished", workspace.schema, name)
+        if storage.exists(spark, mark) and workspace.has(name):
             log.info("%s is already finished", name)
         else:
-            workspace.save(make(), name, replace_schema=True)
-            note = spark.range(1, numPartitions=1).select(F.lit(root).alias("root"), F.now().alias("finished_at"))
-            note.write.mode("overwrite").json(record)
-        reports.append(_report(name, workspace.table(name)))
-        if name == stop_after:
-            break
-    return stack(reports)
+            workspace.save(stages[name](), name, replace_schema=True)
+            storage.touch(spark, mark)
+        return _report(name, workspace.table(name))
+
+    loaded = side_by_side(spark, finish, [name for name in names if name in _LOADS])
+    derived = side_by_side(spark, finish, [name for name in names if name not in _LOADS])
+    return stack(loaded + derived)
 
 
 def _report(name: str, table: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def _report(name: str, table: DataFrame) -> DataFrame:
 
 
 def build_in_two_runs(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
-    """Build everything with a stop after the weather table, to prove that a new cluster's storage can resume."""
+    """A restart drill: build up to the weather table, stop, and let a second run finish all map units."""
     workspace = workspace or Workspace.scratch(spark)
     build_features(spark, root, workspace, "all", stop_after="weather")
     return build_features(spark, root, workspace, "all")

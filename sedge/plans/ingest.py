@@ -4,22 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 from sedge.functions import geojson, geometry
 from sedge.functions.columns import by_type
 from sedge.operators import raster
-from sedge.operators.features import stack
+from sedge.operators.features import distinct_values, stack
 from sedge.plans.landing import ROAD_FOLDER
 from sedge.plans.layers import FEATURE_LAYERS
-from sedge.sources import netcdf, shapefile
+from sedge.sources import geodatabase, netcdf, shapefile
 from sedge.sources.files import read_files
 from sedge.sources.geojson import read_layers
-from sedge.sources.tables import scan_table
+from sedge.sources.tables import SCHEMAS, SOIL_TABLES, scan_table
 from sedge.storage import checkpoint
 from sedge.workspace import Workspace
 
 DEGREE_BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
+SOIL_FOLDER = "soil"
 WEATHER_FOLDER = "weather/data"
 
 # Each catalog table with the raw table and the rows that it is loaded from.
@@ -40,6 +41,11 @@ def _readable(decoded: DataFrame, workspace: Workspace, problems_table: str) ->
     return decoded.where("problem IS NULL")
 
 
+def _require_layers(layers: Sequence[str], known: Sequence[str]) -> None:
+    if unknown := sorted(set(layers) - set(known)):
+        raise ValueError(f"unknown layers {unknown}; choose from {known}")
+
+
 def _attributes(*names: str) -> list:
     return [F.col("attributes")[name.upper()].alias(name) for name in names]
 
@@ -47,7 +53,7 @@ def _attributes(*names: str) -> list:
 def ingest_road_archives(spark: SparkSession, landing: str, workspace: Workspace | None = None) -> DataFrame:
     """Load all zipped road shapefiles into table ``roads``; failures go to ``unreadable_road_archives``."""
     workspace = workspace or Workspace.scratch(spark)
-    decoded = shapefile.read_zipped(read_files(spark, landing, ROAD_FOLDER, "*.zip"))
+    decoded = shapefile.read_zipped(read_files(spark, landing, ROAD_FOLDER, ["*.zip"]))
     roads = _readable(decoded, workspace, "unreadable_road_archives").select(
         "file_path",
         "record_no",
@@ -65,7 +71,8 @@ def ingest_water_shapefiles(spark: SparkSession, landing: str, workspace: Worksp
     Failures go to ``unreadable_water_shapefiles``.
     """
     workspace = workspace or Workspace.scratch(spark)
-    files = read_files(spark, landing, glob="water_{area,line}.{shp,dbf}").where("contains(file_path, '/')")
+    names = ["water_area.shp", "water_area.dbf", "water_line.shp", "water_line.dbf"]
+    files = read_files(spark, landing, globs=names).where("contains(file_path, '/')")
     records = _readable(shapefile.read_loose(files), workspace, "unreadable_water_shapefiles")
     tables = {
         f"hydrography_{layer}": records.where(F.col("file_path").endswith(f"_{layer}.shp")).select(
@@ -84,12 +91,42 @@ def ingest_water_shapefiles(spark: SparkSession, landing: str, workspace: Worksp
     return stack(workspace.save_all(tables).values())
 
 
+def ingest_soil_geodatabase(
+    spark: SparkSession, landing: str, workspace: Workspace | None = None, layers: Sequence[str] = SOIL_TABLES
+) -> DataFrame:
+    """Load soil layers from zipped file geodatabases into tables of their names, and account for their rows.
+
+    An archive is loaded whole or not at all; failures go to ``unreadable_soil_archives``. Each archive
+    counts its polygons from 1, so ``objectid`` is a hash of their ``file_path`` and ``record_no``.
+    """
+    _require_layers(layers, SOIL_TABLES)
+    workspace = workspace or Workspace.scratch(spark)
+    decoded = geodatabase.read_zipped(read_files(spark, landing, SOIL_FOLDER, ["*.zip"]), layers)
+    records = _readable(decoded, workspace, "unreadable_soil_archives")
+    if not (failed := workspace.table("unreadable_soil_archives")).isEmpty():
+        records = records.join(failed, "file_path", "anti")
+    saved = workspace.save_all({name: _soil_table(records, name) for name in layers}, replace_schema=True)
+    return stack(_account(name, table) for name, table in saved.items())
+
+
+def _soil_table(records: DataFrame, layer: str) -> DataFrame:
+    """The declared columns of a raw soil table, followed by whatever other attributes the layer has."""
+    records = records.where(F.col("layer_name") == layer)
+    layouts = records.selectExpr("arrays_zip(map_keys(attributes), types) AS fields")
+    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[layer])}
+    types |= {name: kind for fields in distinct_values(layouts, "fields") for name, kind in fields if name not in types}
+    columns = {name: F.col("attributes")[name].try_cast(kind) for name, kind in types.items()}
+    if "shape" in columns:
+        origin = {name: F.col(name) for name in ("file_path", "record_no")}
+        columns |= {"objectid": F.xxhash64(*origin), "shape": geometry.to_wkb(), "shape_srid": F.col("srid")} | origin
+    return records.select(*(column.alias(name) for name, column in columns.items()))
+
+
 def load_vector_layers(
     spark: SparkSession, root: str, workspace: Workspace | None = None, layers: Sequence[str] = tuple(VECTOR_LAYERS)
 ) -> DataFrame:
     """Copy decoded road, water and soil layers into the catalog unchanged, and account for their rows."""
-    if unknown := sorted(set(layers) - set(VECTOR_LAYERS)):
-        raise ValueError(f"unknown layers {unknown}; choose from {list(VECTOR_LAYERS)}")
+    _require_layers(layers, list(VECTOR_LAYERS))
     workspace = workspace or Workspace.scratch(spark)
     chosen = {name: VECTOR_LAYERS[name] for name in layers}
     saved = workspace.save_all({name: scan_table(spark, root, raw).where(rows) for name, (raw, rows) in chosen.items()})
@@ -108,7 +145,7 @@ def _account(name: str, table: DataFrame) -> DataFrame:
 
 
 def ingest_geojson_layers(
-    spark: SparkSession, folder: str, workspace: Workspace | None = None, layers: Sequence[str] = FEATURE_LAYERS
+    spark: SparkSession, layer_folder: str, workspace: Workspace | None = None, layers: Sequence[str] = FEATURE_LAYERS
 ) -> DataFrame:
     """Load GeoJSON layers into one table ``uk_<layer>`` each, with property columns and WKB; return them all.
 
@@ -116,7 +153,7 @@ def ingest_geojson_layers(
     """
     workspace = workspace or Workspace.scratch(spark)
     features = checkpoint(
-        geojson.parse_features(read_layers(spark, folder, layers)).select(
+        geojson.parse_features(read_layers(spark, layer_folder, layers)).select(
             "feature_id",
             "layer_name",
             *(f"properties.{name}" for name in ("qdial", "name", "alc_grade")),
@@ -136,7 +173,7 @@ def ingest_geojson_layers(
 
 def raster_file_catalog(spark: SparkSession, landing: str, subdataset: str = "precip") -> DataFrame:
     """Describe each landed NetCDF file and summarise one of its subdatasets, without keeping any content."""
-    files = read_files(spark, landing, WEATHER_FOLDER, "*.nc")
+    files = read_files(spark, landing, WEATHER_FOLDER, ["*.nc"])
     values = raster.summary(netcdf.read_tiles(files, subdataset, as_stored=True), ["file_path"], has_pixels="true")
     return (
         netcdf.describe(files)

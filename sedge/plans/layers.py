@@ -50,7 +50,9 @@ def water_areas(hydrography: DataFrame) -> DataFrame:
     return _usable(areas, ["water_id"], geometry.usable_polygon("geom_0", LON_LAT, CONUS_ALBERS), CONUS_ALBERS)
 
 
-def uk_polygons(features: DataFrame, layers: Sequence[str] | None, *columns: Column | str, orient: bool = True) -> DataFrame:
+def uk_polygons(
+    features: DataFrame, layers: Sequence[str] | None, *columns: Column | str, orient: bool = True
+) -> DataFrame:
     """Valid polygons of the named layers, or of all, with ``feature_id`` and ``layer_name``.
 
     ``columns`` may draw on the feature's ``properties``.

@@ -7,10 +7,10 @@ from sedge.functions import geometry, labels
 from sedge.functions.grids import CELL, without_slivers
 from sedge.functions.projections import LON_LAT
 from sedge.operators import cover, graph, measures, proximity, raster
-from sedge.operators.features import restrict
+from sedge.operators.features import restrict, sieve, stack
 from sedge.plans.layers import HEXAGONS, road_lines, soil_polygons, water_lines
 from sedge.plans.soil_targets import flood_prone_cells
-from sedge.sources.tables import read_table, scan_table
+from sedge.sources.tables import read_table, scan_table, spread
 from sedge.storage import checkpoint
 
 # Road class codes.
@@ -48,8 +48,9 @@ def road_water_crossings(spark: SparkSession, root: str) -> DataFrame:
 def flood_prone_road_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Measure how much of each road runs over map units with a soil that floods frequently."""
     frequent = read_table(spark, root, "comonth").where(labels.flood_rating() >= labels.FLOOD_PRONE_RATING)
-    units = restrict(scan_table(spark, root, "component"), frequent, "cokey")
-    ground = soil_polygons(restrict(read_table(spark, root, "mupolygon"), units, "mukey"))
+    units = checkpoint(restrict(scan_table(spark, root, "component"), frequent, "cokey").select("mukey"))
+    mupolygon = scan_table(spark, root, "mupolygon")
+    ground = soil_polygons(spread(restrict(sieve(mupolygon, units, "mukey"), units, "mukey"), like=mupolygon))
     roads = checkpoint(road_lines(read_table(spark, root, "roads"), "mtfcc"))
     return (
         measures.line_lengths(roads, ["road_id", "mtfcc"])
@@ -70,7 +71,7 @@ def roads_cut_off_by_floods(spark: SparkSession, root: str) -> DataFrame:
     Roads connect where they share a stored vertex. ``network_id`` is the smallest road of a network.
     """
     roads = road_lines(read_table(spark, root, "roads"), "mtfcc", srid=LON_LAT)
-    roads = checkpoint(roads.select(F.col("road_id").alias("node"), F.col("mtfcc").eqNullSafe(PRIMARY).alias("is_primary"), "geom"))
+    roads = checkpoint(roads.selectExpr("road_id AS node", f"mtfcc <=> '{PRIMARY}' AS is_primary", "geom"))
     vertices = roads.select("node", "is_primary", geometry.vertices()).withColumnsRenamed({"x": "lon", "y": "lat"})
     at_risk = raster.in_cells(vertices.where("NOT is_primary"), HEXAGONS)
     closed = checkpoint(at_risk.join(flood_prone_cells(spark, root), CELL, "semi").select("node").distinct())
@@ -85,5 +86,5 @@ def roads_cut_off_by_floods(spark: SparkSession, root: str) -> DataFrame:
         F.min("node").alias("network_id"),
         F.count("*").alias("network_roads"),
     )
-    open_roads = members.join(networks, "component").selectExpr("node AS road_id", "status", "network_id", "network_roads")
-    return open_roads.union(closed.selectExpr("node", "'closed'", "NULL", "NULL"))
+    judged = stack([members.join(networks, "component"), closed.withColumn("status", F.lit("closed"))])
+    return judged.selectExpr("node AS road_id", "status", "network_id", "network_roads")

@@ -6,6 +6,7 @@ map unit, and the two are multiplied. So each polygon is cut once, and no shape
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,17 +15,18 @@ from sedge.functions import geometry, labels
 from sedge.functions.grids import CELL, Grid, Hexagons
 from sedge.functions.projections import LON_LAT
 from sedge.operators import cover, tessellate
-from sedge.operators.features import restrict, stack
+from sedge.operators.features import in_lists, sieve, stack
 from sedge.operators.summarise import Tally
 from sedge.plans.components import read_scored, scored
 from sedge.plans.layers import HEXAGONS, soil_polygons
+from sedge.session import side_by_side
+from sedge.sinks.files import write_features
 from sedge.sources.key_lists import read_key_list
-from sedge.sources.tables import read_table, scan_table, spread
+from sedge.sources.tables import SOIL_TABLES, read_table, scan_table, spread
 from sedge.storage import checkpoint
 from sedge.workspace import Workspace
 
 SAMPLE_TYPES = ("sample_small", "sample", "test", "all")
-SOIL_TABLES = ("component", "comonth", "mupolygon")
 
 
 def require_sample_type(name: str) -> str:
@@ -33,25 +35,28 @@ def require_sample_type(name: str) -> str:
     return name
 
 
+def listed_units(spark: SparkSession, root: str, sample_type: str) -> DataFrame:
+    """The ``mukey`` entries of one list of the raw table ``sample_keys``."""
+    entries = read_table(spark, root, "sample_keys")
+    return entries.where(F.col("sample_type") == require_sample_type(sample_type)).select("mukey")
+
+
 def soil_chips(mupolygon: DataFrame, grid: Grid = HEXAGONS) -> DataFrame:
     """``objectid``, ``mukey``, the cell and ``chip_area`` of every chip of a usable soil polygon."""
     return cover.polygon_cells(soil_polygons(mupolygon, srid=grid.srid), ["objectid", "mukey"], grid)
 
 
 def unit_cells(mupolygon: DataFrame, grid: Grid = HEXAGONS) -> DataFrame:
-    """Per cell and map unit: its ``n_chips``, their ``area_m2`` and the first polygon that has one."""
-    return (
-        soil_chips(mupolygon, grid)
-        .groupBy(*CELL, "mukey")
-        .agg(F.count("*").alias("n_chips"), F.sum("chip_area").alias("area_m2"), F.min("objectid").alias("objectid"))
-    )
+    """Per cell and map unit: its ``n_chips``, their ``area_m2`` and the ``objectid`` with the largest."""
+    totals = ("count(*) AS n_chips", "sum(chip_area) AS area_m2", "max_by(objectid, chip_area) AS objectid")
+    return soil_chips(mupolygon, grid).groupBy(*CELL, "mukey").agg(*map(F.expr, totals))
 
 
 def cell_means(spark: SparkSession, root: str, attributes: Sequence[str] = ()) -> DataFrame:
     """The cell, the means of some numeric attributes and ``target``, over all map units."""
     component = scan_table(spark, root, "component").select("cokey", "mukey", *attributes)
     tally = Tally.of(scored(component, read_table(spark, root, "comonth")), ["mukey"], skip=["cokey"])
-    return tally.through(unit_cells(read_table(spark, root, "mupolygon")), CELL, "n_chips").wide()
+    return tally.through(unit_cells(read_table(spark, root, "mupolygon")), CELL, "n_chips")
 
 
 def flood_prone_cells(spark: SparkSession, root: str, threshold: float = 2.0) -> DataFrame:
@@ -59,6 +64,16 @@ def flood_prone_cells(spark: SparkSession, root: str, threshold: float = 2.0) ->
     return cell_means(spark, root).where(F.round("target", 6) > threshold)
 
 
+def unit_tally(component: DataFrame, comonth: DataFrame, keys: DataFrame) -> Tally:
+    """The attributes and scores of the scored components of each listed map unit, by all columns of ``keys``."""
+    return Tally.of(scored(in_lists(component, keys, "mukey"), comonth), keys.columns, skip=["cokey"]).stored()
+
+
+def likely_polygons(mupolygon: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose key is listed and a few others, found before any shape is decoded or shuffled."""
+    return spread(sieve(mupolygon, keys, on), like=mupolygon)
+
+
 def cell_targets(
     component: DataFrame,
     comonth: DataFrame,
@@ -74,42 +89,73 @@ def cell_targets(
     longitude and latitude, for drawing the table on a map.
     """
     place = [*(name for name in keys.columns if name != "mukey"), *CELL]
-    components = scored(restrict(component, keys, "mukey"), comonth)
-    keys = keys.distinct().join(components, "mukey", "semi")
-    cells = unit_cells(spread(restrict(mupolygon, keys, "mukey"), like=mupolygon), grid).join(keys, "mukey")
-    tally = Tally.of(components, ["mukey"], skip=["cokey"])
+    tally = unit_tally(component, comonth, keys)
+    units = tally.rows.select(*tally.keys)
+    cells = unit_cells(likely_polygons(mupolygon, units, "mukey"), grid).join(units.distinct(), "mukey")
     if not with_shape:
-        return tally.through(cells, place, "n_chips").wide()
+        return tally.through(cells, place, "n_chips")
     cells = checkpoint(cells)
-    return _example_chips(cells, place, mupolygon, grid).join(tally.through(cells, place, "n_chips").wide(), place)
+    return _example_chips(cells, place, mupolygon, grid).join(tally.through(cells, place, "n_chips"), place)
 
 
 def _example_chips(cells: DataFrame, place: list[str], mupolygon: DataFrame, grid: Grid) -> DataFrame:
     """For each place, a chip of the map unit with the most ground there. Only those polygons are clipped."""
-    chosen = cells.groupBy(*place).agg(F.expr("min_by(objectid, struct(-round(area_m2), mukey)) AS objectid"))
-    polygons = soil_polygons(spread(restrict(mupolygon, chosen, "objectid"), like=mupolygon), srid=grid.srid)
+    chosen = checkpoint(cells.groupBy(*place).agg(F.expr("max_by(objectid, area_m2) AS objectid")))
+    polygons = soil_polygons(likely_polygons(mupolygon, chosen, "objectid"), srid=grid.srid)
     chips = tessellate.pieces(polygons, grid).join(chosen, ["objectid", *CELL])
     shape = geometry.reproject(geometry.repaired_polygon("geom", grid.srid, grid.srid), grid.srid, LON_LAT)
     return chips.select(*place, geometry.to_wkb(shape).alias("wkb"))
 
 
 def build_targets(
-    workspace: Workspace, key_lists: str, sample_types: Sequence[str] = ("sample_small",), resolution: int = 7
+    workspace: Workspace, key_lists: str, sample_types: Sequence[str], resolution: int = 7, root: str | None = None
 ) -> dict[str, DataFrame]:
-    """Build ``targets_<sample type>`` from the workspace's soil tables, replacing any earlier columns.
+    """Build ``targets_<sample type>`` from the catalog's soil tables, replacing any earlier columns.
 
-    Each sample type's map units are read from ``<sample type>.json`` in the folder ``key_lists``.
+    Each sample type's map units are read from ``<sample type>.json`` in the folder ``key_lists``. With
+    ``root``, the raw soil tables there are first entered in the catalog, so they need not be loaded.
     """
-    spark, grid = workspace.spark, Hexagons(resolution)
-    names = [require_sample_type(name) for name in ([sample_types] if isinstance(sample_types, str) else sample_types)]
+    spark, grid, names = workspace.spark, Hexagons(resolution), list(map(require_sample_type, sample_types))
+    soil = side_by_side(spark, partial(workspace.attach, root) if root else workspace.table, SOIL_TABLES)
     lists = [read_key_list(spark, f"{key_lists}/{name}.json").withColumn("sample_type", F.lit(name)) for name in names]
-    targets = grid.named(cell_targets(*map(workspace.table, SOIL_TABLES), stack(lists), grid))
+    targets = grid.named(cell_targets(*soil, stack(lists), grid))
     if len(names) > 1:
         targets = checkpoint(targets)
     tables = {f"targets_{name}": targets.where(F.col("sample_type") == name).drop("sample_type") for name in names}
     return dict(zip(names, workspace.save_all(tables, replace_schema=True).values()))
 
 
+def soil_cell_targets(
+    workspace: Workspace,
+    key_lists: str,
+    sample_type: str = "sample_small",
+    resolution: int = 7,
+    root: str | None = None,
+) -> DataFrame:
+    """Build the flood target table of one key list: soil attributes and the mean flood score per hex cell."""
+    return build_targets(workspace, key_lists, [sample_type], resolution, root)[sample_type]
+
+
+def soil_targets_per_sample(
+    workspace: Workspace,
+    key_lists: str,
+    sample_types: Sequence[str] = ("sample_small",),
+    resolution: int = 7,
+    root: str | None = None,
+) -> DataFrame:
+    """Build the target tables of several key lists in one pass over the polygons; return them without shapes."""
+    tables = build_targets(workspace, key_lists, sample_types, resolution, root)
+    return stack(table.select(F.lit(name).alias("sample_type"), "*").drop("wkb") for name, table in tables.items())
+
+
+def soil_target_map(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
+    """Write every cell with a target to ``target_map`` as a GeoJSON hexagon in degrees, to check it by eye."""
+    workspace = workspace or Workspace.scratch(spark)
+    outline = geometry.reproject(HEXAGONS.outline(), HEXAGONS.srid, LON_LAT).alias("geom")
+    cells = cell_means(spark, root).select(HEXAGONS.cell_id(), "target", outline)
+    return write_features(cells, ["cell_id", "target"], workspace.path("target_map"))
+
+
 def area_weighted_soil_targets(spark: SparkSession, root: str) -> DataFrame:
     """Weigh each soil by the ground it covers in a cell: the chips' area times its share of the map unit."""
     components = (
@@ -156,7 +202,10 @@ def monthly_flood_profile(spark: SparkSession, root: str) -> DataFrame:
         unit_cells(read_table(spark, root, "mupolygon"))
         .join(units, "mukey")
         .groupBy(*CELL, "monthseq")
-        .agg(F.expr("sum(n_chips * n_rows) AS n_pairs"), F.expr("sum(n_chips * rating) / sum(n_chips * n_rows) AS target"))
+        .agg(
+            F.expr("sum(n_chips * n_rows) AS n_pairs"),
+            F.expr("sum(n_chips * rating) / sum(n_chips * n_rows) AS target"),
+        )
         .withColumn("is_peak", F.row_number().over(by_rating) == 1)
     )
     return HEXAGONS.named(profile)

@@ -21,7 +21,8 @@ _OUTSET = -(2**63)
 class FeatureStore:
     """The current version of every feature. Deleted ones are remembered, so no older edit revives them."""
 
-    SCHEMA = "feature_id bigint, layer_name string, feature string, change_id bigint, changed_at timestamp, removed boolean"
+    SCHEMA = """feature_id bigint, layer_name string, feature string, change_id bigint, changed_at timestamp,
+        removed boolean"""
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame):
         """Open the store, filling it from ``initial`` if it is new."""
@@ -47,7 +48,10 @@ class FeatureStore:
             .select("feature_id", "edit.*")
         )
         stored = self.table.read(before=version, among=deciding).selectExpr(
-            "feature_id", "layer_name AS old_layer_name", "feature AS old_feature", "struct(changed_at, change_id) AS age"
+            "feature_id",
+            "layer_name AS old_layer_name",
+            "feature AS old_feature",
+            "struct(changed_at, change_id) AS age",
         )
         newer = deciding.join(stored, "feature_id", "left").where("age IS NULL OR struct(changed_at, change_id) > age")
         return newer.drop("age")
@@ -82,12 +86,12 @@ class SquareCounts:
         """
         version = self.features.table.version() + 1 if version is None else version
         edits = checkpoint(self.features.effective(changes, version))
-        shapes = edits.selectExpr(
-            "feature_id", "stack(2, -1, old_layer_name, old_feature, 1, layer_name, feature) AS (step, layer_name, feature)"
-        )
-        chips = cover.polygon_cells(uk_polygons(shapes, FLOOD_LAYERS, "step"), ["feature_id", "step", "layer_name"], HECTARE_SQUARES)
+        old_and_new = "stack(2, -1, old_layer_name, old_feature, 1, layer_name, feature) AS (step, layer_name, feature)"
+        polygons = uk_polygons(edits.selectExpr("feature_id", old_and_new), FLOOD_LAYERS, "step")
+        chips = cover.polygon_cells(polygons, ["feature_id", "step", "layer_name"], HECTARE_SQUARES)
         sums = [F.expr(f"sum(if(layer_name = '{layer}', step, 0)) AS {layer}") for layer in FLOOD_LAYERS]
-        steps = checkpoint(HECTARE_SQUARES.named(chips.groupBy(*CELL).agg(*sums).where("warning != 0 OR historic != 0")))
+        steps = chips.groupBy(*CELL).agg(*sums).where("warning != 0 OR historic != 0")
+        steps = checkpoint(HECTARE_SQUARES.named(steps))
         touched = (
             steps.join(self.table.read(before=version, among=steps), "index_id", "left")
             .fillna(0)
@@ -97,7 +101,8 @@ class SquareCounts:
                 *(f"n_{layer} + {layer} AS n_{layer}" for layer in FLOOD_LAYERS),
             )
         )
-        self.table.commit(touched.selectExpr("index_id", "n_warning", "n_historic", "n_warning + n_historic = 0 AS deleted"), version)
+        counts = touched.selectExpr("index_id", "n_warning", "n_historic", "n_warning + n_historic = 0 AS deleted")
+        self.table.commit(counts, version)
         self.features.commit(edits, version)
         return touched
 
@@ -135,14 +140,16 @@ def warning_cell_history(spark: SparkSession, root: str) -> DataFrame:
     """
     hour = F.expr(f"at div {_MICROS_PER_HOUR}")
     initial = read_table(spark, root, "uk_features").where("layer_name = 'warning'")
+    warning = "if(change_kind = 'upsert' AND layer_name = 'warning', feature, NULL)"
     edits = (
         read_table(spark, root, "uk_feature_changes")
         .where(_EDITS)
         .groupBy("feature_id", F.unix_micros("changed_at").alias("at"))
-        .agg(F.expr("max_by(if(change_kind = 'upsert' AND layer_name = 'warning', feature, NULL), change_id) AS feature"))
+        .agg(F.expr(f"max_by({warning}, change_id) AS feature"))
     )
-    versions = edits.union(initial.select("feature_id", F.lit(_OUTSET), "feature")).withColumn("layer_name", F.lit("warning"))
-    versions = uk_polygons(ordered.successor(versions, ["feature_id"], "at", hour, "until"), None, "at", "until")
+    versions = edits.union(initial.select("feature_id", F.lit(_OUTSET), "feature"))
+    versions = ordered.successor(versions, ["feature_id"], "at", hour, "until")
+    versions = uk_polygons(versions.withColumn("layer_name", F.lit("warning")), None, "at", "until")
     steps = (
         cover.polygon_cells(versions, ["feature_id", "at", "until"], HECTARE_SQUARES)
         .selectExpr(*CELL, "stack(2, at, 1, until, -1) AS (at, step)")

@@ -28,13 +28,16 @@ def _warning_chips(spark: SparkSession, root: str) -> DataFrame:
 def warning_area_chips(spark: SparkSession, root: str) -> DataFrame:
     """Cut flood warning areas of any size into their piece in each 100 m square, as valid WKB."""
     shape = geometry.to_wkb(geometry.repaired_polygon("geom", BRITISH_GRID, BRITISH_GRID))
-    return _warning_chips(spark, root).select("feature_id", "index_id", "qdial", "chip_area", "is_core", shape.alias("wkb"))
+    chips = _warning_chips(spark, root)
+    return chips.select("feature_id", "index_id", "qdial", "chip_area", "is_core", shape.alias("wkb"))
 
 
-def map_preview_geojson(spark: SparkSession, root: str, workspace: Workspace | None = None, rows: int = 10_000) -> DataFrame:
+def map_preview_geojson(
+    spark: SparkSession, root: str, workspace: Workspace | None = None, rows: int = 10_000
+) -> DataFrame:
     """Write as many warning chips as a map viewer can draw to ``map_preview``, one GeoJSON Feature per line."""
     workspace = workspace or Workspace.scratch(spark)
-    shown = preview(_warning_chips(spark, root), rows, order=["index_id", "feature_id"])
+    shown = checkpoint(preview(_warning_chips(spark, root), rows, order=["index_id", "feature_id"]))
     shape = geometry.repaired_polygon("geom", BRITISH_GRID, BRITISH_GRID).alias("geom")
     shown = shown.select("index_id", "feature_id", "qdial", "chip_area", shape)
     return write_features(shown, ["index_id", "qdial"], workspace.path("map_preview"))
@@ -61,9 +64,11 @@ def reproject_uk_features(spark: SparkSession, root: str) -> DataFrame:
 def simplify_map_outlines(spark: SparkSession, root: str, tolerance_m: float = 10.0) -> DataFrame:
     """Thin warning and flood outlines, keeping them valid, so that whole layers fit on a map."""
     thinned = uk_polygons(read_table(spark, root, "uk_features"), FLOOD_LAYERS, orient=False).select(
-        "feature_id", geometry.n_points().alias("n_points"), once(geometry.simplified("geom", tolerance_m)).alias("thin")
+        "feature_id",
+        geometry.n_points().alias("n_points"),
+        once(geometry.simplified("geom", tolerance_m)).alias("geom"),
     )
-    return thinned.select("feature_id", "n_points", geometry.n_points("thin").alias("n_kept"), geometry.to_wkb("thin").alias("wkb"))
+    return thinned.select("feature_id", "n_points", geometry.n_points().alias("n_kept"), geometry.to_wkb().alias("wkb"))
 
 
 def dissolve_land_grades(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +144,8 @@ def unwarned_flood_area(spark: SparkSession, root: str) -> DataFrame:
 def farmland_exposure_by_warning(spark: SparkSession, root: str) -> DataFrame:
     """Report the hectares of each farmland grade inside each flood warning area."""
     grade = F.when(F.col("layer_name") == "land_class", land_grade()).alias("alc_grade")
-    shapes, rows = _distinct_layers(spark, root, ["warning", "land_class"], "properties.qdial", grade, within=["alc_grade"])
+    layers = ["warning", "land_class"]
+    shapes, rows = _distinct_layers(spark, root, layers, "properties.qdial", grade, within=["alc_grade"])
     tiles = checkpoint(polygon_tiles(shapes, OVERLAP_TILE_M))
     near = tile_join(_layer(tiles, "warning"), _layer(tiles, "land_class"))
     exposure = (

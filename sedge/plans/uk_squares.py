@@ -52,12 +52,12 @@ def flood_features(features: DataFrame, grid: BritishGrid = HECTARE_SQUARES) ->
     return repeat_rows(grid.named(feature_counts(features, grid)), pairings).withColumns(flags)
 
 
-def uk_cell_features(spark: SparkSession, folder: str, workspace: Workspace | None = None, resolution: int = 4) -> DataFrame:
-    """Build ``uk_flood_features`` from the GeoJSON layers in ``folder``, leaving out invalid polygons."""
+def uk_cell_features(
+    spark: SparkSession, layer_folder: str, workspace: Workspace | None = None, resolution: int = 4
+) -> DataFrame:
+    """Build ``uk_flood_features`` from the GeoJSON layers in a folder, leaving out invalid polygons."""
     workspace, grid = workspace or Workspace.scratch(spark), BritishGrid(resolution)
-    # Files need not give their features ids, so the rows are numbered once they are safely stored.
-    features = checkpoint(read_layers(spark, folder, FEATURE_LAYERS).drop("feature_id"))
-    features = features.withColumn("feature_id", F.monotonically_increasing_id())
+    features = read_layers(spark, layer_folder, FEATURE_LAYERS, renumber=True)
     return workspace.save(flood_features(features, grid), "uk_flood_features")
 
 
@@ -91,7 +91,8 @@ def uk_cell_cover_shares(spark: SparkSession, root: str) -> DataFrame:
     """Measure the share of each 100 m square that is warned, that has flooded, and that is both."""
     chips = tessellate.chips(uk_polygons(read_table(spark, root, "uk_features"), FLOOD_LAYERS), HECTARE_SQUARES)
     outlines = [
-        F.expr(f"flatten(collect_list(edges) FILTER (WHERE layer_name = '{layer}')) AS {layer}") for layer in FLOOD_LAYERS
+        F.expr(f"flatten(collect_list(edges) FILTER (WHERE layer_name = '{layer}')) AS {layer}")
+        for layer in FLOOD_LAYERS
     ]
     together = geometry.outline_of(F.expr("if(size(warning) > 0 AND size(historic) > 0, warning || historic, NULL)"))
     areas = (
@@ -139,7 +140,8 @@ def compact_warning_cells(spark: SparkSession, root: str) -> DataFrame:
     grid = BritishGrid(5)
     warned = cover.polygon_runs(uk_polygons(read_table(spark, root, "uk_features"), ["warning"]), ["feature_id"], grid)
     squares = runs.compact(warned, levels=grid.resolution - 1)
-    return squares.select(square_id(f"{grid.resolution} - level"), F.expr(f"int({grid.side} * pow(10, level)) AS side_m"))
+    side = F.expr(f"int({grid.side} * pow(10, level)) AS side_m")
+    return squares.select(square_id(f"{grid.resolution} - level"), side)
 
 
 def uk_metre_cell_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -215,6 +217,8 @@ def contiguous_flood_zones(spark: SparkSession, root: str) -> DataFrame:
     links = links.join(flooded.select(F.col("node").alias("dst")), "dst", "semi")
     members = checkpoint(HECTARE_SQUARES.named(graph.connected_components(flooded, links)))
     zones = members.groupBy("component").agg(
-        F.min("index_id").alias("zone_id"), F.count("*").alias("zone_squares"), F.expr("count_if(warning > 0) AS zone_warned")
+        F.min("index_id").alias("zone_id"),
+        F.count("*").alias("zone_squares"),
+        F.expr("count_if(warning > 0) AS zone_warned"),
     )
     return members.join(zones, "component").select("index_id", "zone_id", "zone_squares", "zone_warned")

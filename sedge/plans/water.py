@@ -28,7 +28,8 @@ def water_features_by_cell(spark: SparkSession, root: str) -> DataFrame:
     hydrography = read_table(spark, root, "hydrography")
     lakes = overlay.dissolve(tessellate.chips(water_areas(hydrography), HEXAGONS), CELL)
     share = F.least(geometry.enclosed_area() / HEXAGONS.cell_area, F.lit(1.0))
-    layers = stack([cell_streams(hydrography), lakes.select(*CELL, F.col("n_parts").alias("n_areas"), share.alias("water_share"))])
+    lakes = lakes.select(*CELL, F.col("n_parts").alias("n_areas"), share.alias("water_share"))
+    layers = stack([cell_streams(hydrography), lakes])
     totals = [F.sum(name).alias(name) for name in layers.columns if name not in CELL]
     return HEXAGONS.named(layers.groupBy(*CELL).agg(*totals).fillna(0))
 

@@ -1,5 +1,7 @@
 """Rain and other rasters as features of hex cells and of soil."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,13 +35,15 @@ LAND_COVER_GROUPS = {
 }
 
 
-def _tiles_once(spark: SparkSession, root: str, subdataset: str, bands=None) -> DataFrame:
+def tiles_once(spark: SparkSession, root: str, subdataset: str, bands: Sequence[int] | None = None) -> DataFrame:
+    """The tiles of one subdataset, without repeated deliveries."""
     return spread(raster.distinct_tiles(raster.subdataset(scan_table(spark, root, "raster_tiles"), subdataset, bands)))
 
 
 def cell_weather(tiles: DataFrame, grid: Grid = HEXAGONS, subdataset: str = RAIN) -> DataFrame:
     """One row per cell with the mean of each of the first nine bands."""
-    return raster.band_columns(raster.subdataset(tiles, subdataset), grid, FEATURE_BANDS, BAND_PREFIX)
+    located = raster.in_cells(raster.pixels(raster.subdataset(tiles, subdataset)), grid)
+    return raster.band_columns(located, CELL, FEATURE_BANDS, BAND_PREFIX)
 
 
 def weather_cell_table(
@@ -56,7 +60,7 @@ def landed_weather_table(
 ) -> DataFrame:
     """Build table ``weather`` straight from NetCDF files: those of a ``landing`` folder, or of ``landed_files``."""
     workspace = workspace or Workspace.scratch(spark)
-    files = read_files(spark, landing, WEATHER_FOLDER, "*.nc") if landing else read_table(spark, root, "landed_files")
+    files = read_files(spark, landing, WEATHER_FOLDER, ["*.nc"]) if landing else read_table(spark, root, "landed_files")
     tiles = netcdf.read_tiles(files.where(F.col("file_path").like(f"{WEATHER_FOLDER}/%.nc")), RAIN, FEATURE_BANDS)
     return workspace.save(HEXAGONS.named(cell_weather(tiles)), "weather")
 
@@ -64,7 +68,7 @@ def landed_weather_table(
 def raster_pixel_cells(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
     """Unpack the rain raster into table ``rain_pixels``: one located row per good pixel, with its cell."""
     workspace = workspace or Workspace.scratch(spark)
-    pixels = raster.in_cells(raster.pixels(_tiles_once(spark, root, RAIN)), HEXAGONS)
+    pixels = raster.in_cells(raster.pixels(tiles_once(spark, root, RAIN)), HEXAGONS)
     place = ["tile_id", "pixel_row", "pixel_col", "band_id", "lon", "lat"]
     return workspace.save(pixels.select(*place, HEXAGONS.cell_id(), F.col("value").alias("measure")), "rain_pixels")
 
@@ -92,7 +96,8 @@ def raster_to_grid_measures(spark: SparkSession, root: str) -> DataFrame:
 
 def land_cover_by_cell(spark: SparkSession, root: str) -> DataFrame:
     """Give each hex cell its commonest land cover class and the shares of the class groups."""
-    pixels = raster.pixels(_tiles_once(spark, root, "land_cover", [1])).where("value BETWEEN 1 AND 255 AND value % 1 = 0")
+    tiles = tiles_once(spark, root, "land_cover", [1])
+    pixels = raster.pixels(tiles).where("value BETWEEN 1 AND 255 AND value % 1 = 0")
     groups = {name: F.col("value").isin(*codes) for name, codes in LAND_COVER_GROUPS.items()}
     groups["other"] = ~F.col("value").isin([code for codes in LAND_COVER_GROUPS.values() for code in codes])
     shares = [
@@ -136,7 +141,7 @@ def rain_extremes_by_cell(spark: SparkSession, root: str) -> DataFrame:
 def approx_rain_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Find each day's median, 90th and 99th percentile of rain over all pixels, to a rank error of 0.05 %."""
     return (
-        raster.pixels(_tiles_once(spark, root, RAIN))
+        raster.pixels(tiles_once(spark, root, RAIN))
         .groupBy("band_id")
         .agg(
             F.count("*").alias("n_pixels"),
@@ -149,7 +154,7 @@ def approx_rain_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def zonal_rain_by_map_unit(spark: SparkSession, root: str) -> DataFrame:
     """Summarise each day's rain over the pixels whose centre lies on a map unit's ground."""
-    pixels = raster.pixels(_tiles_once(spark, root, RAIN))
+    pixels = raster.pixels(tiles_once(spark, root, RAIN))
     # All days share their pixel centres, so each centre is tested against the polygons only once.
     centres = checkpoint(project_points(pixels.select("lon", "lat").distinct(), "lon", "lat", LON_LAT, CONUS_ALBERS))
     ground = without_copies(soil_polygons(read_table(spark, root, "mupolygon")), ["mukey"])
@@ -166,7 +171,7 @@ def rain_at_soil_centroids(spark: SparkSession, root: str) -> DataFrame:
     centres = measures.polygon_measures(soil_polygons(read_table(spark, root, "mupolygon")), ["objectid"])
     centres = project_points(centres, "centroid_x", "centroid_y", CONUS_ALBERS, LON_LAT, into=("lon", "lat"))
     centres = checkpoint(centres.select("objectid", "lon", "lat"))
-    readings = raster.readings_at(centres, "objectid", _tiles_once(spark, root, RAIN))
+    readings = raster.readings_at(centres, "objectid", tiles_once(spark, root, RAIN))
     return centres.join(readings, "objectid", "left").selectExpr(
         "objectid", "coalesce(n_readings, 0) AS n_readings", "mean_value AS mean_mm", "max_value AS max_mm"
     )

@@ -14,6 +14,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled shape or tile stands for far more work than its bytes suggest.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Estimates miss how far a shape multiplies into cells, so only sizes measured at run time allow a broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    # Spark removes a checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share much generated code; keeping it spares compiling and warming it up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column would take longer than planning most jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

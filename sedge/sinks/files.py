@@ -6,10 +6,8 @@ import posixpath
 import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ def create_file(folder_url: str, relative_path: str) -> Iterator[pa.NativeFile]:
     """Open a file below a shared folder from inside a task. It only appears once it is complete."""
     if relative_path.startswith("/") or ".." in relative_path.split("/"):
         raise ValueError(f"{relative_path!r} would be written outside {folder_url}")
-    system, folder = pyarrow.fs.FileSystem.from_uri(quote(folder_url, safe="/:@"))
+    system, folder = storage.reach_from_task(folder_url)
     target = posixpath.join(folder, relative_path)
     draft = posixpath.join(posixpath.dirname(target), f"_{uuid.uuid4().hex}")
     system.create_dir(posixpath.dirname(target))

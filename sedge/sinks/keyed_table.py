@@ -20,7 +20,9 @@ class KeyedTable:
     snapshot, after which the older folders are no longer read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER
+    ):
         self.spark, self.folder, self.schema = spark, folder, schema
         self.keys, self.compact_after = list(keys), compact_after
 
@@ -30,8 +32,8 @@ class KeyedTable:
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table, optionally as it was ``before`` a version, or only for the keys found in ``among``."""
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean")
-        parts = [reader.parquet(path).withColumn("_version", F.lit(v)) for v, path in self._live_folders(before).items()]
+        reader, live = self.spark.read.schema(f"{self.schema}, deleted boolean"), self._live_folders(before)
+        parts = [reader.parquet(path).withColumn("_version", F.lit(version)) for version, path in live.items()]
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         rows = stack(parts) if among is None else stack(parts).join(among, self.keys, "semi")

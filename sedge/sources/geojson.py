@@ -1,38 +1,135 @@
 """GeoJSON files as rows of ``feature_id``, ``layer_name`` and the text of one ``feature``."""
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sedge.operators.features import stack
 from sedge.operators.partitioning import scatter
 from sedge.sources.files import relative_path
 from sedge.sources.tables import spread
+from sedge.storage import checkpoint
 
 COLLECTION_FILES = "*.{geojson,json}"
 LINE_FILES = "*.{geojsonl,jsonl,ndjson,txt}"
+# A collection larger than this is read in parts, by many tasks.
+WHOLE_BYTES = 32 << 20
 
+_PARTS = "file_path string, block bigint, place bigint, part int, is_feature boolean, text string"
+_OBJECT_IN_A_LIST = re.compile(r"[\[,]\s*\{")
 
-def read_layers(spark: SparkSession, folder: str, layers: Sequence[str] | None = None) -> DataFrame:
+
+def read_layers(
+    spark: SparkSession,
+    folder: str,
+    layers: Sequence[str] | None = None,
+    renumber: bool = False,
+    whole_bytes: int = WHOLE_BYTES,
+) -> DataFrame:
     """The features of all files under ``folder``, or only those of the named ``layers``.
 
-    A layer is named by what lies directly under ``folder`` (``warning.json``, ``warning/`` or
-    ``layer=warning/``), unless a FeatureCollection gives a ``name`` itself. Files with one feature per
-    line are split over tasks; a collection is opened by one task and its features are then dealt out.
-    A line, or a whole collection, that cannot be parsed still gives a row, so that it can be set aside.
+    A file is a FeatureCollection or has one feature per line. A layer is named by what lies directly under
+    ``folder`` (``warning.json``, ``warning/`` or ``layer=warning/``), unless a collection gives a ``name``
+    itself. Text that cannot be parsed still gives a row, so that it can be set aside. ``feature_id`` is a
+    feature's own ``id``, if any; with ``renumber`` it is a number that no other row has.
     """
-    by_path = F.regexp_extract(relative_path(spark, folder), r"^(?:\w+=)?([^/]*?)(/|\.\w+\z)", 1).alias("layer_name")
     lines = spark.read.text(folder, pathGlobFilter=LINE_FILES, recursiveFileLookup=True)
-    lines = spread(lines.select(by_path, F.col("value").alias("feature")).where("trim(feature) != ''"))
-    collections = (
-        spark.read.text(folder, wholetext=True, pathGlobFilter=COLLECTION_FILES, recursiveFileLookup=True)
-        .select(by_path, "value", F.expr("inline(array(from_json(value, 'name string, features array<string>')))"))
-        .selectExpr("coalesce(name, layer_name)", "explode(coalesce(features, array(value)))")
-    )
-    features = lines.union(scatter(collections))
+    lines = lines.select(relative_path(spark, folder), F.expr("string(NULL) AS name"), F.col("value").alias("feature"))
+    collections = _collections(spark, folder, whole_bytes)
+    by_path = F.regexp_extract("file_path", r"^(?:\w+=)?([^/]*?)(/|\.\w+\z)", 1)
+    features = stack([lines.where("trim(feature) != ''"), *collections])
+    features = features.withColumn("layer_name", F.coalesce("name", by_path))
     if layers is not None:
         features = features.where(F.col("layer_name").isin(*layers))
-    # An id that comes first can be told even when the rest of the feature is cut off.
-    leading_id = F.regexp_extract("feature", r'^\s*\{\s*("type"\s*:\s*"Feature"\s*,\s*)?"id"\s*:\s*(-?\d+)\s*[,}]', 2)
-    feature_id = F.coalesce(leading_id.try_cast("bigint"), F.get_json_object("feature", "$.id").try_cast("bigint"))
-    return features.select(feature_id.alias("feature_id"), "layer_name", "feature")
+    # Rows are numbered as they come from files, before any shuffle, so a repeated task repeats its numbers.
+    feature_id = F.monotonically_increasing_id() if renumber else _own_id()
+    features = features.select(feature_id.alias("feature_id"), "layer_name", "feature")
+    return scatter(features) if collections else spread(features)
+
+
+def _own_id() -> Column:
+    """An id that comes first can be told even when the rest of the feature is cut off."""
+    leading = F.regexp_extract("feature", r'^\s*\{\s*("type"\s*:\s*"Feature"\s*,\s*)?"id"\s*:\s*(-?\d+)\s*[,}]', 2)
+    return F.coalesce(leading.try_cast("bigint"), F.get_json_object("feature", "$.id").try_cast("bigint"))
+
+
+def _collections(spark: SparkSession, folder: str, whole_bytes: int) -> list[DataFrame]:
+    """``file_path``, ``name`` and ``feature`` from the small and the large collections, where there are any."""
+
+    def read(size: str, **layout) -> DataFrame:
+        texts = spark.read.text(folder, pathGlobFilter=COLLECTION_FILES, recursiveFileLookup=True, **layout)
+        block = F.col("_metadata.file_block_start").alias("block")
+        return texts.where(f"_metadata.file_size {size}").select(relative_path(spark, folder), block, "value")
+
+    small = read(f"<= {whole_bytes}", wholetext=True)
+    if not small.inputFiles():
+        return []
+    small = small.selectExpr("*", "inline(array(from_json(value, 'name string, features array<string>')))")
+    small = small.selectExpr("file_path", "name", "explode(coalesce(features, array(value))) AS feature")
+    fragments = read(f"> {whole_bytes}", lineSep="{")
+    return [small] if fragments.isEmpty() else [small, _reassembled(fragments)]
+
+
+def _reassembled(fragments: DataFrame) -> DataFrame:
+    """The features of collections that Spark has split at opening braces.
+
+    Each task keeps the features that it holds whole. The little text before its first and after its last
+    feature is joined to that of its neighbours and searched again. What is then left is the collection's
+    head with its name, commas, its tail, and any damaged text.
+    """
+    fragments = fragments.selectExpr("*", "monotonically_increasing_id() AS place", "value || '{' AS text")
+    parts = checkpoint(fragments.drop("value").mapInPandas(_cut_runs, _PARTS))
+    in_order = Window.partitionBy("file_path").orderBy("block", "place", "part")
+    joined = "array_join(sort_array(collect_list(struct(block, place, part, text))).text, '') AS text"
+    seams = (
+        parts.where("NOT is_feature")
+        .withColumn("seam", F.count_if(F.col("part") > 0).over(in_order))
+        .groupBy("file_path", "seam")
+        .agg(F.expr(joined))
+        .selectExpr("file_path", "seam AS block", "0L AS place", "text")
+    )
+    seams = checkpoint(seams.mapInPandas(_cut_runs, _PARTS))
+
+    is_head = F.expr("block = 0 AND part = 0")
+    opening = r'(?s)\A.*?"features"\s*:\s*\['
+    name = F.from_json(F.concat(F.regexp_extract("text", opening, 0), F.lit("]}")), "name string")["name"]
+    rest = F.when(is_head, F.regexp_replace("text", opening, "")).otherwise(F.col("text"))
+    damaged = F.regexp_replace(rest, r"(?s)\A\s*\].*|\A[\s,]+|[\s,]*\{?\z", "")
+    features = (
+        parts.where("is_feature")
+        .union(seams)
+        .select("file_path", F.when(F.col("is_feature"), F.col("text")).otherwise(damaged).alias("feature"))
+        .where("feature != ''")
+    )
+    return checkpoint(features.join(seams.where(is_head).select("file_path", name.alias("name")), "file_path", "left"))
+
+
+def _cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Join the texts of each block of a file within a batch, and cut them into features and the rest."""
+    for batch in batches:
+        rows = []
+        for (path, block), run in batch.groupby(["file_path", "block"], sort=False):
+            place = run["place"].iloc[0]
+            rows += [(path, block, place, part, *cut) for part, cut in enumerate(_cut("".join(run["text"])))]
+        yield pd.DataFrame(rows)
+
+
+def _cut(text: str) -> Iterator[tuple[bool, str]]:
+    """Yield ``(is_feature, text)`` for whole features and for all text around them but single commas."""
+    decoder, done, position = json.JSONDecoder(), 0, 0
+    while found := _OBJECT_IN_A_LIST.search(text, position):
+        start, position = found.end() - 1, found.end()
+        try:
+            value, stop = decoder.raw_decode(text, start)
+        except (ValueError, RecursionError):
+            continue
+        if value.get("type") == "Feature":
+            if not done or text[done:start].strip() != ",":
+                yield False, text[done:start]
+            yield True, text[start:stop]
+            done = position = stop
+    yield False, text[done:]

@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from sedge.functions.columns import arrow_schema
 from sedge.functions.geometry import GEOMETRY
 from sedge.kernels import ragged
 from sedge.kernels.shapes import loose_rings, nest_rings
@@ -29,7 +28,8 @@ _NULL_SHAPE, _LINES, _POLYGONS = 0, (3, 13, 23), (5, 15, 25)
 _FILE_CODE, _HEADER_BYTES = 9994, 100
 _RECORDS_PER_BATCH = 10_000
 
-DAMAGE = (ValueError, struct.error, zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+# What decoding raises for a damaged archive or file.
+DAMAGE = (ValueError, LookupError, struct.error, zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
 
 
 def read_zipped(files: DataFrame) -> DataFrame:
@@ -39,18 +39,13 @@ def read_zipped(files: DataFrame) -> DataFrame:
 
 def read_loose(files: DataFrame) -> DataFrame:
     """The records of each ``.shp`` among ``files``, with the attributes of the ``.dbf`` of the same stem."""
-
-    def with_ending(ending: str) -> DataFrame:
-        chosen = files.where(F.col("file_path").endswith(f".{ending}"))
-        return chosen.selectExpr("left(file_path, length(file_path) - 4) AS stem", f"file_bytes AS {ending}")
-
-    pairs = with_ending("shp").join(with_ending("dbf").hint("merge"), "stem", "left")
-    return _decode(pairs.selectExpr("stem || '.shp' AS file_path", "shp", "dbf"), lambda shp, dbf: (shp, dbf))
+    contents = [F.expr(f"max(file_bytes) FILTER (WHERE file_path LIKE '%.{end}') AS {end}") for end in ("shp", "dbf")]
+    pairs = files.groupBy(F.expr("left(file_path, length(file_path) - 4) || '.shp' AS file_path")).agg(*contents)
+    return _decode(pairs.where("shp IS NOT NULL"), lambda shp, dbf: (shp, dbf))
 
 
 def _decode(files: DataFrame, unpack: Callable) -> DataFrame:
-    columns = StructType.fromDDL(RECORDS)
-    schema = to_arrow_schema(columns)
+    schema = arrow_schema(RECORDS)
 
     def decode_shapefiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,7 +57,7 @@ def _decode(files: DataFrame, unpack: Callable) -> DataFrame:
                     table = pa.Table.from_pylist([{"file_path": path, "problem": str(error)}], schema)
                 yield from table.to_batches(_RECORDS_PER_BATCH)
 
-    return files.mapInArrow(decode_shapefiles, columns)
+    return files.mapInArrow(decode_shapefiles, RECORDS)
 
 
 def _unzip(content: bytes) -> tuple[bytes, bytes | None]:

@@ -3,6 +3,7 @@
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sedge import storage
 
@@ -25,6 +26,7 @@ SCHEMAS = {
     "listing_pages": "listing_id bigint, url string, fetched_at timestamp, html string",
     "landed_files": "file_path string, size_bytes bigint, modified_at timestamp, file_bytes binary",
 }
+SOIL_TABLES = ("component", "comonth", "mupolygon")
 
 # Jobs summarise whatever attributes a component has, so its columns come from the files.
 _OPEN_ENDED = {"component"}
@@ -40,6 +42,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_schema(spark: SparkSession, root: str, name: str) -> StructType:
+    """The columns that ``read_table`` gives."""
+    return read_table(spark, root, name).schema if name in _OPEN_ENDED else StructType.fromDDL(SCHEMAS[name])
+
+
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw table with its declared schema, partitioned as its files are."""
     path = table_path(root, name)

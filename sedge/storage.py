@@ -1,8 +1,11 @@
 """The shared folder that outlives executors, and small questions to the file system."""
 
+import re
 import tempfile
 import uuid
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,6 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Leave an empty file as a mark, unless it is there already."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -64,9 +73,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """The ``url`` of every file behind a scan. Spark has listed them already; they stay in the JVM."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    urls = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(urls, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("url")
+def reach_from_task(url: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and the path of a ``qualified`` URL, for Python code that runs on an executor."""
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", url), safe="/:@"))

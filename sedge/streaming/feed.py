@@ -26,7 +26,9 @@ class Feed:
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
         return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(self.folder)
 
-    def run(self, updates: DataFrame, workspace: Workspace, name: str, write: Callable[[DataFrame, int], object]) -> None:
+    def run(
+        self, updates: DataFrame, workspace: Workspace, name: str, write: Callable[[DataFrame, int], object]
+    ) -> None:
         """Hand each batch's changed rows and number to ``write``, which must bear being called twice."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write)

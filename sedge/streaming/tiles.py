@@ -21,7 +21,8 @@ from sedge.workspace import Workspace
 HEAVY_RAIN_MM = 25.0
 
 _CELL_RAIN = "cell_id string, band_id int, n_pixels bigint, measure double, last_received_at timestamp"
-_ALERTS = "tile_id bigint, cell_id string, band_id int, received_at timestamp, n_heavy bigint, peak_mm double, target double"
+_ALERTS = """tile_id bigint, cell_id string, band_id int, received_at timestamp, n_heavy bigint, peak_mm double,
+    target double"""
 _ARRIVALS = """day_start timestamp, subdataset string, n_deliveries bigint, n_tiles bigint, n_failed bigint,
     min_band int, max_band int, good_share double"""
 
@@ -33,7 +34,11 @@ def stream_weather_table(spark: SparkSession, feed: Feed, workspace: Workspace)
     rain = (
         raster.in_cells(raster.pixels(tiles), HEXAGONS)
         .groupBy(*CELL, "band_id")
-        .agg(F.count("*").alias("n_pixels"), F.avg("value").alias("measure"), F.max("received_at").alias("last_received_at"))
+        .agg(
+            F.count("*").alias("n_pixels"),
+            F.avg("value").alias("measure"),
+            F.max("received_at").alias("last_received_at"),
+        )
     )
     feed.run(HEXAGONS.named(rain), workspace, "cell_rain", table.commit)
     return table.read()

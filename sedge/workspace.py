@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from sedge import storage
-from sedge.functions.columns import quoted
 from sedge.session import side_by_side
+from sedge.sources.tables import table_path, table_schema
 
 
 class SchemaChanged(ValueError):
@@ -53,12 +53,14 @@ class Workspace:
             self.spark.catalog.createTable(self._qualified(name), self._location(name), "parquet")
         return self.spark.read.table(self._qualified(name))
 
-    def attach(self, name: str, path: str) -> DataFrame:
-        """Enter Parquet files that lie elsewhere in the catalog, as a view that nothing can overwrite."""
+    def attach(self, root: str, raw_table: str, name: str | None = None) -> DataFrame:
+        """Enter a raw table in the catalog where it lies. Saving under that name later leaves its files alone."""
+        name, catalog = self._qualified(name or raw_table), self.spark.catalog
         self._create_schema()
-        files = quoted(storage.qualified(self.spark, path))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS SELECT * FROM parquet.{files}")
-        return self.spark.read.table(self._qualified(name))
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        files = storage.qualified(self.spark, table_path(root, raw_table))
+        return catalog.createTable(name, files, "parquet", table_schema(self.spark, root, raw_table))
 
     def save(self, frame: DataFrame, name: str, replace_schema: bool = False) -> DataFrame:
         """Overwrite a table and read it back. Other columns are refused unless ``replace_schema``."""

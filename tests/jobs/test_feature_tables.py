@@ -34,7 +34,7 @@ def test_a_stopped_build_ends_with_the_right_tables(spark, root, truth):
     rainy = {cell for cell, band in truth.cell_rain if band in BANDS}
     targets = [summary[-1] for summary in truth.summaries(truth.listed("all")).values()]
     squares = layers_by_square(truth.uk_polygons("warning", "historic", "land_class")).values()
-    flags = [found["warning"] > 0 for found in squares for _ in range((found["warning"] or 1) * (found["historic"] or 1))]
+    flags = [n["warning"] > 0 for n in squares for _ in range((n["warning"] or 1) * (n["historic"] or 1))]
     expected += [
         ("weather", len(rainy), len(rainy), math.fsum(truth.cell_rain.get((cell, 1), 0) for cell in rainy)),
         ("targets_all", len(targets), len(targets), math.fsum(targets)),

@@ -31,7 +31,8 @@ def test_road_archives_load_and_damaged_ones_are_listed(spark, landing, workspac
     assert_rows(roads.drop("geom_0"), [(f"road/shapefile/{name}.zip", *row) for name in names for row in described])
     shapes = {row.record_no: formats.read_wkb(row.geom_0)[1] for row in records(roads)}
     assert shapes == {1: [[[(-77, 42), (-76.5, 42.5)]]], 2: None, 3: [[[(1, 1), (2, 2)]], [[(3, 3), (4, 4), (5, 3)]]]}
-    problems = {row.file_path.split("/")[2]: row.problem for row in records(workspace.table("unreadable_road_archives"))}
+    failed = records(workspace.table("unreadable_road_archives"))
+    problems = {row.file_path.split("/")[2]: row.problem for row in failed}
     assert problems == {
         "tl_rd22_36005_roads.zip": "the archive is empty",
         "cut.zip": "File is not a zip file",
@@ -66,7 +67,8 @@ def test_the_raster_catalog_describes_whole_and_damaged_files(spark, landing):
         ("cut", False, *[None] * 9),
         ("empty", False, *[None] * 9),
     ]
-    assert_rows(ingest.raster_file_catalog(spark, landing), [(f"weather/data/{name}.nc", *row) for name, *row in expected])
+    expected = [(f"weather/data/{name}.nc", *row) for name, *row in expected]
+    assert_rows(ingest.raster_file_catalog(spark, landing), expected)
 
 
 def test_geojson_layers_load_from_lines_and_collections(spark, truth, workspace, tmp_path):

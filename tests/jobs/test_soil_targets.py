@@ -1,9 +1,10 @@
 import json
+import math
 
 import pytest
 
 from sedge.plans import soil_targets
-from sedge.sources.tables import table_path
+from sedge.sources.tables import SOIL_TABLES
 from tests.support import maps, planar
 from tests.support.compare import assert_rows, records
 from tests.support.truth import RATINGS, grouped, judge_wkb, mean, once_each
@@ -12,8 +13,8 @@ from tests.support.truth import RATINGS, grouped, judge_wkb, mean, once_each
 @pytest.fixture
 def key_lists(tmp_path, root, truth, workspace):
     """A folder of JSON key lists, with the soil tables entered in the workspace."""
-    for name in soil_targets.SOIL_TABLES:
-        workspace.attach(name, table_path(root, name))
+    for name in SOIL_TABLES:
+        workspace.attach(root, name)
     for name in soil_targets.SAMPLE_TYPES:
         entries = [row.mukey for row in truth.sample_keys if row.sample_type == name]
         (tmp_path / f"{name}.json").write_text(json.dumps(entries))
@@ -41,6 +42,18 @@ def test_an_unknown_sample_type_is_refused_before_anything_is_written(workspace,
     assert not workspace.has("targets_all")
 
 
+def test_the_target_map_draws_each_cell_in_degrees(spark, root, truth, workspace):
+    cells = soil_targets.soil_target_map(spark, root, workspace)
+
+    assert_rows(cells.drop("geojson"), [(maps.hex_name(cell), target) for cell, target in truth.targets.items()])
+    assert_rows(spark.read.text(workspace.path("target_map")), cells.select("geojson"))
+    for row in records(cells):
+        feature = json.loads(row.geojson)
+        corners = planar.points(planar.mapped(feature["geometry"]["coordinates"], maps.albers))
+        assert feature["properties"] == {"cell_id": row.cell_id, "target": row.target}
+        assert max(map(math.dist, corners, maps.hex_ring(maps.hex_of_name(row.cell_id)))) < 0.001
+
+
 def test_targets_weighted_by_ground(spark, root, truth):
     def weighted_mean(pairs, name):
         pairs = [(weight, getattr(row, name)) for weight, row in pairs if getattr(row, name) is not None]

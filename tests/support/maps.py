@@ -131,7 +131,7 @@ def square_chips(polygon, side):
 
 
 def square_name(square, side=100):
-    """The grid reference of a square given by column and row."""
+    """The national-grid name of a square given by column and row."""
     letters = [list(row) for row in ("VWXYZ", "QRSTU", "LMNOP", "FGHJK", "ABCDE")]
     east, north = (index * side for index in square)
     big = letters[north // 500_000 + 1][east // 500_000 + 2]
