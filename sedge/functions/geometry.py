@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sedge.functions import projections
 from sedge.kernels import outline, simplify, validity, wkb
-from sedge.kernels.shapes import Shapes
+from sedge.kernels.shapes import Shapes, edges_from_arrow, edges_to_arrow
 
 GEOMETRY = "array<array<struct<x: array<double>, y: array<double>>>>"
 EDGES = "array<struct<x0: double, y0: double, x1: double, y1: double>>"
@@ -253,7 +253,7 @@ def outline_of(edges: Column | str, even_odd: bool = False) -> Column:
     """The edges around the ground that oriented rings cover together, or cover by the even-odd rule."""
 
     def trace_outlines(edges: pa.Array) -> pa.Array:
-        return outline.to_arrow(outline.outline(outline.from_arrow(edges), even_odd), len(edges))
+        return edges_to_arrow(outline.outline(edges_from_arrow(edges), even_odd), len(edges))
 
     return F.arrow_udf(trace_outlines, EDGES)(edges)
 
@@ -262,7 +262,7 @@ def polygon_from_outline(edges: Column | str) -> Column:
     """The valid polygon that a result of ``outline_of`` bounds."""
 
     def chain_outlines(edges: pa.Array) -> pa.Array:
-        return outline.polygons(outline.from_arrow(edges), len(edges)).to_arrow(_nulls(edges))
+        return outline.polygons(edges_from_arrow(edges), len(edges)).to_arrow(_nulls(edges))
 
     return F.arrow_udf(chain_outlines, GEOMETRY)(edges)
 
@@ -271,6 +271,6 @@ def connected_parts(edges: Column | str) -> Column:
     """How many separate pieces a list of edges and points forms."""
 
     def count_parts(edges: pa.Array) -> pa.Array:
-        return pa.array(outline.count_parts(outline.from_arrow(edges), len(edges)), pa.int32())
+        return pa.array(outline.count_parts(edges_from_arrow(edges), len(edges)), pa.int32())
 
     return F.arrow_udf(count_parts, "int")(edges)

@@ -20,6 +20,18 @@ def as_lists(values, sizes: np.ndarray, null: np.ndarray | None = None) -> pa.Ar
     return pa.ListArray.from_arrays(pa.array(ragged.offsets(sizes), pa.int32()), values, mask=mask)
 
 
+def edges_from_arrow(column: pa.Array) -> Edges:
+    """The edges of a column of edge lists, grouped by row."""
+    ends = (values.to_numpy(zero_copy_only=False) for values in column.flatten().flatten())
+    return Edges(ragged.owners(list_sizes(column)), *ends)
+
+
+def edges_to_arrow(edges: Edges, count: int) -> pa.Array:
+    """One edge list for each of ``count`` groups; the edges must be in group order."""
+    ends = pa.StructArray.from_arrays(list(edges[1:]), Edges._fields[1:])
+    return as_lists(ends, np.bincount(edges.group, minlength=count))
+
+
 class Shapes(NamedTuple):
     """Members per shape, rings per member, points per ring, and the points.
 
@@ -98,6 +110,11 @@ class Shapes(NamedTuple):
         start = np.flatnonzero((ring[1:] == ring[:-1]) & ((x[1:] != x[:-1]) | (y[1:] != y[:-1])))
         return Edges(ring[start], x[start], y[start], x[start + 1], y[start + 1])
 
+    def edge_lists(self) -> pa.Array:
+        """The edges of each shape as one Arrow list."""
+        edges = self.edges()
+        return edges_to_arrow(edges._replace(group=self.ring_shapes()[edges.group]), self.size)
+
     def ring_areas(self) -> np.ndarray:
         """The signed area of each closed ring: positive if it runs anticlockwise."""
         first = np.repeat(ragged.offsets(self.points)[:-1], self.points)

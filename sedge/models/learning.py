@@ -112,11 +112,15 @@ def report_error(scored: DataFrame, workspace: Workspace, name: str) -> None:
     log.info("%s: %s", name, workspace.save(metrics, f"{name}_metrics").first().asDict())
 
 
-def report_ranking(scored: DataFrame, label: str, workspace: Workspace, name: str) -> None:
-    """Save the area under the test ROC curve as ``<name>_metrics``; null unless both classes are tested."""
-    test = scored.where("split = 'test' AND probability IS NOT NULL").withColumn("label", F.col(label).cast("double"))
-    count, positives = test.selectExpr("count(*)", "count_if(label > 0)").first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+def report_ranking(scored: DataFrame, label: str, workspace: Workspace, name: str, times: str = "1L") -> None:
+    """Save the area under the test ROC curve as ``<name>_metrics``; null unless both classes are tested.
+
+    Each row stands for ``times`` examples, given in SQL.
+    """
+    test = scored.where("split = 'test' AND probability IS NOT NULL")
+    test = test.selectExpr("probability", f"double({label}) AS label", f"{times} AS times")
+    count, positives = test.selectExpr("sum(times)", "sum(times * label)").fillna(0).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", weightCol="times")
     area = evaluator.evaluate(test) if 0 < positives < count else None
     metrics = (F.lit(count).cast("bigint").alias("n_test"), F.lit(area).cast("double").alias("test_auc"))
     workspace.save(workspace.spark.range(1, numPartitions=1).select(*metrics), f"{name}_metrics")

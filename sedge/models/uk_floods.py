@@ -29,11 +29,13 @@ def historic_flood_classifier(spark: SparkSession, root: str, workspace: Workspa
         .select("*", F.sum("flood_warning").over(block).alias("warned_nearby"))
         .select("*", learning.holdout("cell_col div 10 + 2 * (cell_row div 10)"))
     )
-    # Squares fall into few distinct cases, so the learner only passes over those, with their counts.
+    # Squares fall into few distinct cases, so the model only ever meets those, with their counts.
     inputs = [*flags, "warned_nearby"]
-    cases = checkpoint(squares.where("split = 'train'").groupBy(LABEL, *inputs).count())
-    model = learning.fit(learning.logistic(weightCol="count"), cases, LABEL, inputs)
-    scored = learning.with_probability(squares, model).select(HECTARE_SQUARES.cell_id(), "split", LABEL, "probability")
+    case = ["split", LABEL, *inputs]
+    cases = checkpoint(squares.groupBy(*case).count())
+    model = learning.fit(learning.logistic(weightCol="count"), cases.where("split = 'train'"), LABEL, inputs)
+    cases = checkpoint(learning.with_probability(cases, model))
     learning.save(model, workspace, "historic_flood")
-    learning.report_ranking(scored, LABEL, workspace, "historic_flood")
-    return scored
+    learning.report_ranking(cases, LABEL, workspace, "historic_flood", times="count")
+    # Twelve two-valued columns and a count of up to 25 make at most 106,496 cases.
+    return squares.join(F.broadcast(cases), case).select(HECTARE_SQUARES.cell_id(), "split", LABEL, "probability")

@@ -108,61 +108,83 @@ def line_cells(lines: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
 
 
 def _border_cells(polygons: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
-    """One row per cell on an outline: its ``area`` and the run of chips that starts in or after it.
+    """One row per cell on an outline, with its ``area``, and what follows it along its row of cells.
 
     ``rise`` is how much of the row's height the outline climbs in a cell. Summed from the left, it is
-    minus the share of the cell's right side that lies inside the polygon.
+    minus the share of a cell's side that lies inside the polygon. The area in a cell is that share of the
+    whole cell, taken at its left side, plus the ``gain`` from the pieces of outline within it.
     """
     full, half = double(grid.cell_area), double(grid.cell_area / 2)
     tallest, taper = double(grid.height + 2 * grid.zigzag), double(8 * grid.zigzag / grid.width)
     levels = [f"y{end} / ({tallest} - {taper} * abs(x{end}))" for end in (0, 1)]
-    areas_left = [f"({half} + x{end} * ({tallest} - {taper} * abs(x{end}) / 2))" for end in (0, 1)]
-    swept = f"{areas_left[1]} * {levels[1]} - {areas_left[0]} * {levels[0]} - (x1 - x0) * (y0 + y1) / 2"
+    areas_right = [f"({half} - x{end} * ({tallest} - {taper} * abs(x{end}) / 2))" for end in (0, 1)]
+    gain = f"{areas_right[0]} * {levels[0]} - {areas_right[1]} * {levels[1]} - (x1 - x0) * (y0 + y1) / 2"
     along_row = Window.partitionBy(*keys, "cell_row").orderBy("cell_col")
     return (
         cell_pieces(polygons, keys, grid)
         .groupBy(*keys, *CELL)
-        .agg(F.expr(f"sum({swept}) AS swept"), F.expr(f"sum({levels[1]} - {levels[0]}) AS rise"))
+        .agg(F.expr(f"sum({gain}) AS gain"), F.expr(f"sum({levels[1]} - {levels[0]}) AS rise"))
         .select(
             "*",
-            (-F.sum("rise").over(along_row.rowsBetween(Window.unboundedPreceding, 0))).alias("inside"),
+            F.sum("rise").over(along_row.rowsBetween(Window.unboundedPreceding, -1)).alias("risen"),
             F.lead("cell_col").over(along_row).alias("next_col"),
+            F.lead("gain").over(along_row).alias("next_gain"),
         )
-        .selectExpr("*", f"least(swept + inside * {full}, {full}) AS area")
         .selectExpr(
             *keys,
             *CELL,
-            "area",
-            f"greatest(cell_col + int(area <= {double(SLIVER)}), {grid.limits[0]}) AS first_col",
-            f"least(if(inside > 0.5D, next_col - 1, cell_col), {grid.limits[2]}) AS last_col",
+            "risen IS NULL AS is_first",
+            f"least(gain - coalesce(risen, 0) * {full}, {full}) AS area",
+            "next_col IS NOT NULL AND coalesce(risen, 0) + rise < -0.5D AS filled_to_next",
+            "next_col",
+            f"next_gain - (coalesce(risen, 0) + rise) * {full} AS next_area",
         )
-        .where("first_col <= last_col")
     )
 
 
+def polygon_runs(polygons: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
+    """All chips as runs ``first_col`` to ``last_col`` of a ``cell_row``; ``geom`` must be oriented.
+
+    The cells of a run are whole, except that ``border_col`` has the given ``area`` if it is among them.
+    ``keys`` must tell the polygons apart.
+    """
+    runs = _border_cells(polygons, keys, grid).selectExpr(
+        *keys,
+        "cell_row",
+        "cell_col AS border_col",
+        "area",
+        f"greatest(cell_col + int(area <= {double(SLIVER)}), {grid.limits[0]}) AS first_col",
+        f"least(if(filled_to_next, next_col - 1, cell_col), {grid.limits[2]}) AS last_col",
+    )
+    return runs.where("first_col <= last_col")
+
+
 def polygon_cells(polygons: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
     """One row per chip, without its shape: ``keys``, the cell and ``chip_area``.
 
     ``keys`` must tell the polygons apart, and ``geom`` must be oriented.
     """
     return (
-        _border_cells(polygons, keys, grid)
-        .withColumnRenamed("cell_col", "border_col")
+        polygon_runs(polygons, keys, grid)
         .selectExpr("*", "explode(sequence(first_col, last_col)) AS cell_col")
         .selectExpr(*keys, *CELL, f"if(cell_col = border_col, area, {double(grid.cell_area)}) AS chip_area")
     )
 
 
-def polygon_runs(polygons: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
-    """The same chips as unbroken runs ``first_col`` to ``last_col`` of a ``cell_row``, for fine grids."""
-    along_row = Window.partitionBy(*keys, "cell_row").orderBy("cell_col")
-    continues = F.lag(F.col("last_col") + 1).over(along_row).eqNullSafe(F.col("first_col"))
+def polygon_steps(polygons: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
+    """The same chips as the columns ``at`` which they begin, ``step`` 1, or end, -1, along a ``cell_row``.
+
+    This is the smallest form, for grids so fine that even the cells on an outline are too many to shuffle.
+    """
+    sliver = double(SLIVER)
+    steps = "cell_col, if(is_first, here, 0), cell_col + 1, gap - here, next_col, there - gap"
     return (
         _border_cells(polygons, keys, grid)
-        .withColumn("start", F.when(~continues, F.col("first_col")))
-        .withColumn("first_col", F.max("start").over(along_row.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "cell_row", "first_col")
-        .agg(F.max("last_col").alias("last_col"))
+        .selectExpr("*", f"int(area > {sliver}) AS here", f"int(next_area > {sliver}) AS there")
+        .selectExpr("*", "if(next_col = cell_col + 1, here, int(filled_to_next)) AS gap")
+        .selectExpr(*keys, "cell_row", f"stack(3, {steps}) AS (at, step)")
+        .where("step != 0")
+        .withColumn("at", F.expr(f"least(greatest(at, {grid.limits[0]}), {grid.limits[2] + 1})"))
     )
 
 

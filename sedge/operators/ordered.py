@@ -15,7 +15,7 @@ def _so_far(keys: Sequence[str], order: Sequence[str]):
 def stretches(events: DataFrame, keys: Sequence[str], at: str, steps: Sequence[str]) -> DataFrame:
     """Turn steps up and down at positions ``at`` into the level that holds from there ``until`` the next.
 
-    Steps at one position are added up before the shuffle. ``keys`` should name a short piece of a line.
+    Steps at one position are added up before the shuffle. ``keys`` should name a bounded piece of a line.
     """
     merged = events.groupBy(*keys, at).agg(*(F.sum(step).alias(step) for step in steps))
     levels = [F.sum(step).over(_so_far(keys, [at])).alias(step) for step in steps]

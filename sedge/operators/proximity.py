@@ -45,31 +45,22 @@ def tile_pieces(lines: DataFrame, keys: Sequence[str], side: float) -> DataFrame
     return cover.cell_pieces(lines, keys, Squares(side)).selectExpr(*keys, *CELL, *ends)
 
 
-def points_in_polygons(points: DataFrame, polygons: DataFrame, side: float) -> DataFrame:
-    """Pair each point ``x, y`` with the polygons it lies in or on; their columns get the prefix ``other_``."""
-    pairs = tile_join(point_tiles(points, side), checkpoint(polygon_tiles(polygons, side, _OVERHANG)))
-    passes_east = f"(e.y0 > y) != (e.y1 > y) AND ({_offset('x', 'y', 'e.')} > 0) = (e.y1 > e.y0)"
-    near = f"y BETWEEN least(e.y0, e.y1) - {double(SNAP)} AND greatest(e.y0, e.y1) + {double(SNAP)}"
-    touches = f"{near} AND {distance_to_edge('x', 'y', 'e.')} <= {double(SNAP)}"
-    inside = f"size(filter(other_edges, e -> {passes_east})) % 2 = 1 OR exists(other_edges, e -> {touches})"
-    carried = [f"other_{name}" for name in polygons.columns if name != "geom"]
-    return pairs.where(inside).select(*points.columns, *carried)
-
+def _boxed(edges: DataFrame, margin: float = 0.0) -> DataFrame:
+    """Add the box of each edge, widened by ``margin``."""
+    lows = (f"least({v}0, {v}1) - {double(margin)} AS {v}min" for v in "xy")
+    highs = (f"greatest({v}0, {v}1) + {double(margin)} AS {v}max" for v in "xy")
+    return edges.selectExpr("*", *lows, *highs)
 
-def _edge_pairs(left: DataFrame, right: DataFrame, distance: float, side: float) -> DataFrame:
-    """Pairs of edges, each from west to east, that may be within ``distance``; a pair may come twice.
 
-    ``side0`` and ``side1`` place the ends of the left edge against the other one, and ``other_side0``
-    and ``other_side1`` do the reverse.
-    """
+def _encloses(edges: str, x: str, y: str) -> str:
+    """SQL for whether an odd number of a list of edges pass east of a point."""
+    passes_east = f"(e.y0 > {y}) != (e.y1 > {y}) AND ({_offset(x, y, 'e.')} > 0) = (e.y1 > e.y0)"
+    return f"size(filter({edges}, e -> {passes_east})) % 2 = 1"
 
-    def tiled(shapes: DataFrame, margin: float) -> DataFrame:
-        forward = "x0 < x1 OR x0 = x1 AND y0 < y1"
-        ends = {f"{v}{end}": F.expr(f"if({forward}, {v}{end}, {v}{1 - end})") for end in (0, 1) for v in "xy"}
-        edges = geometry.explode_edges(shapes).where("x0 != x1 OR y0 != y1").drop("ring_no", "edge_no")
-        return edge_tiles(edges.withColumns(ends), side, margin + SNAP)
 
-    return tile_join(tiled(left, 0.0), tiled(right, distance)).selectExpr(
+def _with_sides(pairs: DataFrame) -> DataFrame:
+    """Add ``side0`` and ``side1``, which place the ends of an edge against the other edge, and the reverse."""
+    return pairs.selectExpr(
         "*",
         *(f"{_offset(f'x{end}', f'y{end}', 'other_')} AS side{end}" for end in (0, 1)),
         *(f"{_offset(f'other_x{end}', f'other_y{end}')} AS other_side{end}" for end in (0, 1)),
@@ -80,30 +71,55 @@ def _pair_keys(left: DataFrame, right: DataFrame) -> list[str]:
     return [*left.drop("geom").columns, *(f"other_{name}" for name in right.drop("geom").columns)]
 
 
+def points_in_polygons(points: DataFrame, polygons: DataFrame, side: float) -> DataFrame:
+    """Pair each point ``x, y`` with the polygons it lies in or on; their columns get the prefix ``other_``."""
+    pairs = tile_join(point_tiles(points, side), checkpoint(polygon_tiles(polygons, side, _OVERHANG)))
+    near = f"y BETWEEN least(e.y0, e.y1) - {double(SNAP)} AND greatest(e.y0, e.y1) + {double(SNAP)}"
+    touches = f"{near} AND {distance_to_edge('x', 'y', 'e.')} <= {double(SNAP)}"
+    inside = f"{_encloses('other_edges', 'x', 'y')} OR exists(other_edges, e -> {touches})"
+    carried = [f"other_{name}" for name in polygons.columns if name != "geom"]
+    return pairs.where(inside).select(*points.columns, *carried)
+
+
 def within_distance(polygons: DataFrame, others: DataFrame, distance: float, side: float) -> DataFrame:
     """One row per polygon and other shape at most ``distance`` apart, with ``distance_m``.
 
     ``others`` may mix lines and polygons, told apart by its column ``is_area``. Interiors count: where
-    no outlines meet, one vertex of each member shows whether it lies inside the other shape.
+    no outlines meet, one vertex of each ring shows whether it lies inside the other shape. The polygons'
+    edges stay packed through the join, and are only unpacked beside another shape's edge.
     """
     keys = _pair_keys(polygons, others)
+    pieces = tile_pieces(others, [*others.drop("geom").columns, "edge_no"], side)
+    pairs = tile_join(checkpoint(polygon_tiles(polygons, side, distance + _OVERHANG)), _boxed(pieces, distance))
+    # A piece that starts inside the polygon is measured against its own start.
+    own_start = "array(struct(other_x0 AS x0, other_y0 AS y0, other_x0 AS x1, other_y0 AS y1))"
+    within_box = [f"greatest({v}0, {v}1) >= other_{v}min AND least({v}0, {v}1) <= other_{v}max" for v in "xy"]
     gaps = [distance_to_edge(f"x{end}", f"y{end}", "other_") for end in (0, 1)]
     gaps += [distance_to_edge(f"other_x{end}", f"other_y{end}") for end in (0, 1)]
     gap = f"if(side0 * side1 < 0 AND other_side0 * other_side1 < 0, 0D, least({', '.join(gaps)}))"
-    outlines = _edge_pairs(polygons, others, distance, side).selectExpr(*keys, f"{gap} AS distance_m")
-
-    def corners(shapes: DataFrame) -> DataFrame:
-        firsts = "transform(filter(geom, m -> size(m) > 0), m -> struct(m[0].x[0], m[0].y[0]))"
-        return shapes.selectExpr("* EXCEPT (geom)", f"inline({firsts}) AS (x, y)")
+    outlines = (
+        pairs.selectExpr("*", f"other_edge_no = 1 AND {_encloses('edges', 'other_x0', 'other_y0')} AS starts_inside")
+        .selectExpr("*", f"inline(if(starts_inside, {own_start}, edges))")
+        .where(" AND ".join(within_box))
+        .transform(_with_sides)
+        .selectExpr(*keys, f"{gap} AS distance_m")
+    )
 
-    holding = points_in_polygons(corners(others), polygons, 8 * side).drop("x", "y")
-    swapped = [name.removeprefix("other_") if name.startswith("other_") else f"other_{name}" for name in keys]
-    held = points_in_polygons(corners(polygons), others.where("is_area"), 8 * side)
-    nested = held.select(*keys).union(holding.select(*swapped)).withColumn("distance_m", F.lit(0.0))
-    nearest = outlines.union(nested).groupBy(*keys).agg(F.min("distance_m").alias("distance_m"))
+    firsts = "transform(filter(geom, m -> size(m) > 0), m -> struct(m[0].x[0], m[0].y[0]))"
+    corners = polygons.selectExpr("* EXCEPT (geom)", f"inline({firsts}) AS (x, y)")
+    held = points_in_polygons(corners, others.where("is_area"), side).selectExpr(*keys, "0D")
+    nearest = outlines.union(held).groupBy(*keys).agg(F.min("distance_m").alias("distance_m"))
     return nearest.where(F.col("distance_m") <= distance)
 
 
+def _eastward_edges(lines: DataFrame, side: float) -> DataFrame:
+    """The edges of ``geom``, each from west to east, in every tile that it touches."""
+    forward = "x0 < x1 OR x0 = x1 AND y0 < y1"
+    ends = {f"{v}{end}": F.expr(f"if({forward}, {v}{end}, {v}{1 - end})") for end in (0, 1) for v in "xy"}
+    edges = geometry.explode_edges(lines).where("x0 != x1 OR y0 != y1").drop("ring_no", "edge_no")
+    return edge_tiles(edges.withColumns(ends), side, SNAP)
+
+
 def crossings(lines: DataFrame, others: DataFrame, side: float) -> DataFrame:
     """One row per pair of lines that share a point.
 
@@ -117,7 +133,7 @@ def crossings(lines: DataFrame, others: DataFrame, side: float) -> DataFrame:
     start = f"""CASE WHEN {in_line} THEN greatest({a0}, {b0}) WHEN side0 = 0 THEN {a0} WHEN side1 = 0 THEN {a1}
                      WHEN other_side0 = 0 THEN {b0} WHEN other_side1 = 0 THEN {b1} ELSE struct({between}) END"""
     return (
-        _edge_pairs(lines, others, 0.0, side)
+        _with_sides(tile_join(_eastward_edges(lines, side), _eastward_edges(others, side)))
         .where("side0 * side1 <= 0 AND other_side0 * other_side1 <= 0")
         .where(f"NOT ({in_line}) OR greatest({a0}, {b0}) <= least({a1}, {b1})")
         .selectExpr("*", f"{start} AS start")
@@ -138,12 +154,7 @@ def covered_length(lines: DataFrame, key: str, polygons: DataFrame, side: float)
     distance along that piece. The piece is covered wherever the steps so far add up to more than 0.
     """
     piece = [key, "ring_no", "edge_no", *CELL]
-    pieces = (
-        tile_pieces(lines, [key, "ring_no", "edge_no"], side)
-        .selectExpr("*", "least(x0, x1) AS xmin", "least(y0, y1) AS ymin")
-        .selectExpr("*", "greatest(x0, x1) AS xmax", "greatest(y0, y1) AS ymax")
-        .withColumn("length", geometry.edge_length())
-    )
+    pieces = _boxed(tile_pieces(lines, [key, "ring_no", "edge_no"], side)).withColumn("length", geometry.edge_length())
     pairs = tile_join(pieces, checkpoint(polygon_tiles(without_copies(polygons), side, _OVERHANG)))
 
     def measured(end: int) -> list[str]:

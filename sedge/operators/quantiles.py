@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 from sedge.operators import ordered
 from sedge.storage import checkpoint
 
-# The most distinct values of one group that a task sorts in memory.
+# The most values of one group that a task sorts in memory.
 VALUES_PER_TASK = 200_000
 
 
 def describe(frame: DataFrame, keys: Sequence[str], value: str, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
     """``count``, ``mean``, ``min``, ``max`` and exact ``median`` of a finite ``value`` by non-null ``keys``.
 
-    Equal values are counted before the shuffle. A group with more distinct values than one task should
-    hold is ranked in sections instead, which keep the leading four digits of a value apart.
+    The groups are counted first. One with more values than a task should hold is ranked in sections
+    instead, which keep the leading four digits of a value apart.
     """
     keys = list(keys)
-    counts = checkpoint(frame.groupBy(*keys, F.col(value).alias("v")).agg(F.count("*").alias("n")))
+    values = frame.select(*keys, F.col(value).alias("v"), F.lit(1).alias("n"))
     moments = [F.expr(m) for m in ("sum(n) AS count", "sum(v * n) / sum(n) AS mean", "min(v) AS min", "max(v) AS max")]
-    large = counts.groupBy(*keys).agg(F.count("*").alias("size"), F.sum("n").alias("total"))
-    large = large.where(F.col("size") > values_per_task)
+    median = F.expr("percentile(v, 0.5, n) AS median")
+    large = checkpoint(values.groupBy(*keys).agg(F.count("*").alias("total")).where(F.col("total") > values_per_task))
     if large.isEmpty():
-        return counts.groupBy(*keys).agg(*moments, F.expr("percentile(v, 0.5, n) AS median"))
+        return values.groupBy(*keys).agg(*moments, median)
 
-    direct = counts.join(large, keys, "anti").groupBy(*keys).agg(*moments, F.expr("percentile(v, 0.5, n) AS median"))
+    counts = checkpoint(values.groupBy(*keys, "v").agg(F.count("*").alias("n")))
+    direct = counts.join(large, keys, "anti").groupBy(*keys).agg(*moments, median)
     section = F.expr("if(v = 0, 0, sign(v) * floor(10000 * (1000 + ln(abs(v)))))")
     ranked = ordered.running_total(counts.join(large, keys), keys, ["v"], section, F.col("n"), "rank")
     middle = "(min(v) FILTER (WHERE 2 * rank >= total) + min(v) FILTER (WHERE 2 * rank > total)) / 2"

@@ -91,12 +91,13 @@ def summary(tiles: DataFrame, keys: Sequence[str], has_pixels: str = HAS_PIXELS)
 def readings_at(points: DataFrame, key: str, tiles: DataFrame) -> DataFrame:
     """``n_readings``, ``mean_value`` and ``max_value`` of the good pixels that cover each ``lon, lat``.
 
-    A pixel includes its west and north edges. Tiles with the same footprint are summed first, so a point
-    meets each footprint once however many bands lie on it. Points under no good pixel give no row.
+    A pixel includes its west and north edges, and a repeated tile counts once. Tiles with the same
+    footprint are summed first, so a point meets each footprint once however many bands lie on it. Points
+    under no good pixel give no row.
     """
-    tiles = tiles.where(HAS_PIXELS)
     footprints = (
         tiles.select(*FOOTPRINT)
+        .where("least(n_cols, n_rows, pixel_width, pixel_height) > 0")
         .distinct()
         .selectExpr("*", "explode(array(0, 360)) AS turn")
         .selectExpr(
@@ -121,6 +122,6 @@ def readings_at(points: DataFrame, key: str, tiles: DataFrame) -> DataFrame:
     )
     place = [*FOOTPRINT, "pixel_row", "pixel_col"]
     totals = ("count(*) AS n", "sum(value) AS sum", "max(value) AS top")
-    stacks = pixels(tiles).groupBy(*place).agg(*map(F.expr, totals))
+    stacks = pixels(distinct_tiles(tiles)).groupBy(*place).agg(*map(F.expr, totals))
     measures = ("sum(n) AS n_readings", "sum(sum) / sum(n) AS mean_value", "max(top) AS max_value")
     return under.join(stacks, place).groupBy(key).agg(*map(F.expr, measures))

@@ -21,19 +21,20 @@ def _by_block(runs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def overlay_runs(runs: DataFrame, layers: Sequence[str], factor: int) -> DataFrame:
+def overlay_steps(steps: DataFrame, column: str, layers: Sequence[str], factor: int) -> DataFrame:
     """Stretches of ``n_squares`` squares under the same layers, in the cell of a grid ``factor`` times coarser.
 
-    Each of ``layers`` is a column that is 1 for the runs of that layer; in the result it counts the runs
-    over the stretch.
+    ``column`` names the layer of each step. The result has a column for each of ``layers`` that counts its
+    polygons over the stretch. However many there are, a row has no more stretches than it has squares.
     """
-    up, down = ", ".join(layers), ", ".join(f"-{layer}" for layer in layers)
-    steps = f"stack(2, start, {up}, stop, {down}) AS (at, {up})"
-    events = _by_block(runs, factor).selectExpr("cell_row", "block", steps)
-    return (
-        ordered.stretches(events, ["cell_row", "block"], "at", layers)
+    by_layer = {layer: F.when(F.col(column) == layer, F.col("step")).otherwise(0) for layer in layers}
+    runs = (
+        ordered.stretches(steps.withColumns(by_layer), ["cell_row"], "at", layers)
         .where(" OR ".join(f"{layer} > 0" for layer in layers))
-        .selectExpr("block AS cell_col", f"cell_row div {factor} AS cell_row", "until - at AS n_squares", *layers)
+        .selectExpr("cell_row", "at AS first_col", "until - 1 AS last_col", *layers)
+    )
+    return _by_block(runs, factor).selectExpr(
+        "block AS cell_col", f"cell_row div {factor} AS cell_row", "stop - start AS n_squares", *layers
     )
 
 

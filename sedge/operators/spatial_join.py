@@ -31,8 +31,13 @@ class DistinctShapes(NamedTuple):
 def distinct_shapes(layer: DataFrame, within: Sequence[str] = ()) -> DistinctShapes:
     """Keep equal shapes once, so that a thousand copies cost one comparison instead of a million."""
     layer = checkpoint(layer.withColumn("shape_key", geometry.fingerprint()))
-    shapes = layer.groupBy(*within, "shape_key").agg(F.first("geom").alias("geom"), F.count("*").alias("n_copies"))
-    return DistinctShapes(shapes, layer.drop("geom"))
+    return DistinctShapes(count_copies(layer, within), layer.drop("geom"))
+
+
+def count_copies(layer: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``within``, ``shape_key``, ``geom`` and ``n_copies`` of each distinct shape."""
+    key = "shape_key" if "shape_key" in layer.columns else geometry.fingerprint().alias("shape_key")
+    return layer.groupBy(*within, key).agg(F.first("geom").alias("geom"), F.count("*").alias("n_copies"))
 
 
 def expand_pairs(pairs: DataFrame, rows: DataFrame, other_rows: DataFrame) -> DataFrame:
@@ -50,13 +55,13 @@ def expand_pairs(pairs: DataFrame, rows: DataFrame, other_rows: DataFrame) -> Da
 
 def without_copies(layer: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``within`` and ``geom`` of each distinct shape, where it does not matter which rows had it."""
-    return layer.groupBy(*within, geometry.fingerprint()).agg(F.first("geom").alias("geom")).select(*within, "geom")
+    return count_copies(layer, within).select(*within, "geom")
 
 
 def polygon_tiles(polygons: DataFrame, side: float, margin: float = 0.0) -> DataFrame:
     """Replace oriented polygons by their piece in each tile: the tile, the piece's box and its ``edges``."""
-    pieces = tessellate.pieces(polygons, Squares(side), margin)
-    return pieces.select("*", *geometry.bounds(), geometry.edge_list().alias("edges")).drop("geom", "chip_area")
+    box = (f"array_{end}(edges.{axis}0) AS {axis}{end}" for end in ("min", "max") for axis in "xy")
+    return tessellate.piece_edges(polygons, Squares(side), margin).selectExpr("*", *box)
 
 
 def point_tiles(points: DataFrame, side: float, x: str = "x", y: str = "y") -> DataFrame:

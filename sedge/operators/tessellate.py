@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sedge.functions.columns import double
-from sedge.functions.geometry import GEOMETRY
+from sedge.functions.geometry import EDGES, GEOMETRY
 from sedge.functions.grids import CELL, SLIVER, Grid
 from sedge.kernels import clip
 from sedge.kernels.shapes import Shapes
@@ -19,10 +19,12 @@ _WINDOW = [*CELL, "last_col", "last_row"]
 BLOCK_CELLS = 32
 
 
-def _cut(polygons: DataFrame, grid: Grid, span: int, margin: float) -> DataFrame:
+def _cut(polygons: DataFrame, grid: Grid, span: int, margin: float = 0.0, as_edges: bool = False) -> DataFrame:
     """Cut ``geom`` into windows of at most ``span`` cells a side, within the row's window if it has one."""
+    require_grid_system(polygons, grid)
     carried = polygons.drop("geom", "chip_area", *_WINDOW).schema
     names, has_window = carried.names, "last_col" in polygons.columns
+    result, kind, encode = ("edges", EDGES, Shapes.edge_lists) if as_edges else ("geom", GEOMETRY, Shapes.to_arrow)
 
     def cut_polygons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -32,23 +34,27 @@ def _cut(polygons: DataFrame, grid: Grid, span: int, margin: float) -> DataFrame
             else:
                 windows = clip.windows_of(shapes, grid, margin)
             for source, window, area, pieces in clip.cut(shapes, windows, grid, span, margin):
-                columns = [*(batch[name].take(source) for name in names), *window.T, area, pieces.to_arrow()]
-                yield pa.RecordBatch.from_arrays(columns, [*names, *_WINDOW, "chip_area", "geom"])
+                columns = [*(batch[name].take(source) for name in names), *window.T, area, encode(pieces)]
+                yield pa.RecordBatch.from_arrays(columns, [*names, *_WINDOW, "chip_area", result])
 
-    added = [*(f"{name} bigint" for name in _WINDOW), "chip_area double", f"geom {GEOMETRY}"]
+    added = [*(f"{name} bigint" for name in _WINDOW), "chip_area double", f"{result} {kind}"]
     return polygons.mapInArrow(cut_polygons, ", ".join(filter(None, [carried.toDDL(), *added])))
 
 
-def pieces(polygons: DataFrame, grid: Grid, margin: float = 0.0, block_cells: int | None = None) -> DataFrame:
+def pieces(polygons: DataFrame, grid: Grid, block_cells: int | None = None) -> DataFrame:
     """Replace the oriented ``geom`` by its overlap with each cell, however small, and add ``chip_area``.
 
-    ``margin`` widens the cells. With ``block_cells``, shapes are first cut into blocks of that many
-    cells a side and shuffled, so that a polygon covering millions of cells is finished by many tasks.
+    With ``block_cells``, shapes are first cut into blocks of that many cells a side and shuffled, so that
+    a polygon covering millions of cells is finished by many tasks.
     """
-    require_grid_system(polygons, grid)
     if block_cells:
-        polygons = scatter(_cut(polygons, grid, block_cells, margin))
-    return _cut(polygons, grid, 1, margin).drop("last_col", "last_row")
+        polygons = scatter(_cut(polygons, grid, block_cells))
+    return _cut(polygons, grid, 1).drop("last_col", "last_row")
+
+
+def piece_edges(polygons: DataFrame, grid: Grid, margin: float = 0.0) -> DataFrame:
+    """Replace the oriented ``geom`` by the ``edges`` of its overlap with each cell, widened by ``margin``."""
+    return _cut(polygons, grid, 1, margin, as_edges=True).drop("last_col", "last_row", "chip_area")
 
 
 def chips(polygons: DataFrame, grid: Grid, block_cells: int | None = BLOCK_CELLS) -> DataFrame:

@@ -10,7 +10,8 @@ from sedge.functions.columns import ascii_lower, snake_cased
 from sedge.functions.grids import CELL, BritishGrid, square_id, without_slivers
 from sedge.operators import cover, graph, overlay, runs, tessellate
 from sedge.operators.features import count_classes, distinct_values
-from sedge.operators.partitioning import repeat_rows
+from sedge.operators.partitioning import repeat_rows, scatter
+from sedge.operators.spatial_join import count_copies
 from sedge.plans.layers import FEATURE_LAYERS, FLOOD_LAYERS, HECTARE_SQUARES, uk_polygons
 from sedge.sources.geojson import read_layers
 from sedge.sources.tables import read_table
@@ -147,17 +148,20 @@ def compact_warning_cells(spark: SparkSession, root: str) -> DataFrame:
 def uk_metre_cell_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count, in each kilometre square, the one-metre squares that are warned, have flooded, or both."""
     polygons = uk_polygons(read_table(spark, root, "uk_features"), FLOOD_LAYERS)
-    marks = [f"int(layer_name = '{layer}') AS {layer}" for layer in FLOOD_LAYERS]
-    polygons = checkpoint(polygons.selectExpr("feature_id", "geom", *marks))
-    features = cover.polygon_cells(polygons, ["feature_id"], BritishGrid(3)).groupBy(*CELL)
-    metres = cover.polygon_runs(polygons, ["feature_id", *FLOOD_LAYERS], BritishGrid(6))
+    shapes, keys = checkpoint(scatter(count_copies(polygons, ["layer_name"]))), ["shape_key", "layer_name"]
+    features = cover.polygon_cells(shapes, [*keys, "n_copies"], BritishGrid(3)).groupBy(*CELL)
+    # A number is far cheaper than a fingerprint and a name to sort and shuffle for every metre of outline.
+    number = F.expr("monotonically_increasing_id() * 2 + int(layer_name = 'historic')")
+    steps = cover.polygon_steps(shapes.withColumn("number", number), ["number"], BritishGrid(6))
+    steps = steps.withColumn("layer_name", F.expr("if(number % 2 = 1, 'historic', 'warning')"))
     counted = {"n_warning": "warning > 0", "n_historic": "historic > 0", "n_both": "warning > 0 AND historic > 0"}
     counts = (
-        runs.overlay_runs(metres, FLOOD_LAYERS, factor=1000)
+        runs.overlay_steps(steps, "layer_name", FLOOD_LAYERS, factor=1000)
         .groupBy(*CELL)
         .agg(*(F.expr(f"sum(if({under}, n_squares, 0)) AS {name}") for name, under in counted.items()))
     )
-    return BritishGrid(3).named(features.agg(F.count("*").alias("n_features")).join(counts, CELL, "left").fillna(0))
+    features = features.agg(F.sum("n_copies").alias("n_features"))
+    return BritishGrid(3).named(features.join(counts, CELL, "left").fillna(0))
 
 
 def tessellation_size_estimate(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,7 @@ def soil_near_water(spark: SparkSession, root: str, distance_m: float = 100.0) -
     water = distinct_shapes(water.union(water_areas(hydrography).selectExpr("geom", "true")), ["is_area"])
     ground = checkpoint(soil.shapes.drop("n_copies"))
     near = (
-        proximity.within_distance(ground, checkpoint(water.shapes), distance_m, side=max(250.0, 2.5 * distance_m))
+        proximity.within_distance(ground, checkpoint(water.shapes), distance_m, side=max(2000.0, 10 * distance_m))
         .groupBy("shape_key")
         .agg(
             F.expr("sum(if(other_is_area, 0, other_n_copies)) AS n_lines"),

@@ -156,7 +156,8 @@ def zonal_rain_by_map_unit(spark: SparkSession, root: str) -> DataFrame:
     """Summarise each day's rain over the pixels whose centre lies on a map unit's ground."""
     pixels = raster.pixels(tiles_once(spark, root, RAIN))
     # All days share their pixel centres, so each centre is tested against the polygons only once.
-    centres = checkpoint(project_points(pixels.select("lon", "lat").distinct(), "lon", "lat", LON_LAT, CONUS_ALBERS))
+    centres = raster.pixels(raster.subdataset(read_table(spark, root, "raster_tiles"), RAIN)).select("lon", "lat")
+    centres = checkpoint(project_points(centres.distinct(), "lon", "lat", LON_LAT, CONUS_ALBERS))
     ground = without_copies(soil_polygons(read_table(spark, root, "mupolygon")), ["mukey"])
     zones = proximity.points_in_polygons(centres, ground, side=2000).selectExpr("lon", "lat", "other_mukey AS mukey")
     return (
@@ -171,7 +172,7 @@ def rain_at_soil_centroids(spark: SparkSession, root: str) -> DataFrame:
     centres = measures.polygon_measures(soil_polygons(read_table(spark, root, "mupolygon")), ["objectid"])
     centres = project_points(centres, "centroid_x", "centroid_y", CONUS_ALBERS, LON_LAT, into=("lon", "lat"))
     centres = checkpoint(centres.select("objectid", "lon", "lat"))
-    readings = raster.readings_at(centres, "objectid", tiles_once(spark, root, RAIN))
+    readings = raster.readings_at(centres, "objectid", raster.subdataset(scan_table(spark, root, "raster_tiles"), RAIN))
     return centres.join(readings, "objectid", "left").selectExpr(
         "objectid", "coalesce(n_readings, 0) AS n_readings", "mean_value AS mean_mm", "max_value AS max_mm"
     )
