@@ -12,6 +12,8 @@ from sedge.session import build_session
 from sedge.streaming.feed import Feed
 from sedge.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sedge", description="Flood-risk features per grid cell.")
@@ -23,6 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
         output = command.add_argument_group("output")
         output.add_argument("--folder", help="where tables and files go; without it, a new folder for this run")
         output.add_argument("--schema", default="flood", help="the catalog schema of the tables in that folder")
+        output.add_argument("--format", default="parquet", help="their format: parquet, orc or delta")
         output.add_argument("--save", metavar="TABLE", help="save the job's result under this name")
         output.add_argument("--show", metavar="ROWS", type=int, default=20, help="how many result rows to print")
     return parser
@@ -51,7 +54,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("sedge").setLevel(logging.INFO)
 
     job, spark = JOBS[options.job], SparkSession.getActiveSession() or build_session()
-    workspace = Workspace(spark, options.folder, options.schema) if options.folder else Workspace.scratch(spark)
+    if options.folder:
+        workspace = Workspace(spark, options.folder, options.schema, options.format)
+    else:
+        workspace = Workspace.scratch(spark)
+    log.info("tables and files go to %s", workspace.folder)
     values = vars(options) | {"spark": spark, "workspace": workspace}
     if "feed" in values:
         values["feed"] = Feed(options.feed, every=options.every)

@@ -89,6 +89,7 @@ _NATIONAL_GRID = (
     uk_squares.alert_area_cell_lookup,
     uk_squares.contiguous_flood_zones,
     uk_shapes.warning_area_chips,
+    uk_shapes.uk_layer_chips,
     uk_shapes.map_preview_geojson,
     uk_shapes.reproject_uk_features,
     uk_shapes.simplify_map_outlines,

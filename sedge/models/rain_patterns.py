@@ -1,6 +1,7 @@
 """Patterns in the nine weather bands, over the cells that have all of them."""
 
 import itertools
+import math
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -18,6 +19,7 @@ from sedge.workspace import Workspace
 
 FEWEST_CELLS_FOR_AXES = 10
 _STARTS = 10
+_SWEEPS = 12
 
 
 def _complete_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -59,6 +61,24 @@ def _clustered(cells: DataFrame, most: int) -> DataFrame:
     return model.transform(assembler.transform(cells))
 
 
+def principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The variances in falling order, and the unit axis of each.
+
+    Jacobi rotations stay accurate where one band dwarfs the others, as it does when a fill value was not
+    declared (Demmel and Veselic 1992). ``numpy.linalg.eigh`` would then give noise for all later axes.
+    """
+    size = len(covariance)
+    axes = np.eye(size)
+    for i, j in list(itertools.combinations(range(size), 2)) * _SWEEPS:
+        gap = covariance[i, i] - covariance[j, j]
+        angle = math.atan2(math.copysign(2, gap) * covariance[i, j], abs(gap)) / 2
+        turn = np.eye(size)
+        turn[[i, i, j, j], [i, j, i, j]] = math.cos(angle), math.sin(angle), -math.sin(angle), math.cos(angle)
+        covariance, axes = turn @ covariance @ turn.T, turn @ axes
+    order = np.argsort(-np.diag(covariance))
+    return np.diag(covariance)[order], axes[order]
+
+
 def weather_band_components(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
     """Condense the bands into three principal components; band means and axes are saved as ``weather_axes``."""
     workspace, cells, size = workspace or Workspace.scratch(spark), _complete_cells(spark, root), len(BAND_COLUMNS)
@@ -73,8 +93,8 @@ def weather_band_components(spark: SparkSession, root: str, workspace: Workspace
 
     matrix = np.zeros((size, size))
     matrix[np.triu_indices(size)] = covariances
-    variances, vectors = np.linalg.eigh(matrix, "U")
-    axes = vectors.T[:-4:-1]
+    variances, axes = principal_axes(matrix + np.triu(matrix, 1).T)
+    axes = axes[:3]
     axes *= np.sign(axes[np.arange(3), np.abs(axes).round(12).argmax(axis=1)])[:, None]
     rows = [f"'{name}', " + ", ".join(map(double, values)) for name, *values in zip(BAND_COLUMNS, means, *axes)]
     workspace.save(spark.sql(f"SELECT stack({size}, {', '.join(rows)}) AS (band, mean, pc1, pc2, pc3)"), "weather_axes")
@@ -82,6 +102,6 @@ def weather_band_components(spark: SparkSession, root: str, workspace: Workspace
     def along(axis: np.ndarray) -> str:
         return " + ".join(f"({name} - {double(m)}) * {double(w)}" for name, m, w in zip(BAND_COLUMNS, means, axis))
 
-    share = double(min(variances[-3:].sum() / variances.sum(), 1)) if variances.sum() > NO_SPREAD**2 else "double(NULL)"
+    share = double(min(variances[:3].sum() / variances.sum(), 1)) if variances.sum() > NO_SPREAD**2 else "double(NULL)"
     components = [f"{along(axis)} AS pc{place}" for place, axis in enumerate(axes, 1)]
     return cells.selectExpr("cell_id", *components, f"{share} AS explained_share")

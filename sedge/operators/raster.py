@@ -14,6 +14,7 @@ FOOTPRINT = ["west", "north", "pixel_width", "pixel_height", "n_cols", "n_rows"]
 COMBINERS = {"mean": F.avg, "min": F.min, "max": F.max, "sum": F.sum, "count": F.count}
 
 HAS_PIXELS = """coalesce(least(n_cols, n_rows, pixel_width, pixel_height) > 0
+                         AND NOT isnan(pixel_width + pixel_height)
                          AND array_size(pixels) = bigint(n_cols) * n_rows, false)"""
 _LOOKUP_DEGREES = 0.25
 
@@ -35,9 +36,12 @@ def distinct_tiles(tiles: DataFrame) -> DataFrame:
 
 
 def pixels(tiles: DataFrame) -> DataFrame:
-    """One row per good pixel: its tile's columns, ``pixel_row``, ``pixel_col``, ``lon``, ``lat``, ``value``."""
+    """One row per good pixel: its tile's columns, ``pixel_row``, ``pixel_col``, ``lon``, ``lat``, ``value``.
+
+    A tile without a finite position lies nowhere, and gives no rows.
+    """
     return (
-        tiles.where(HAS_PIXELS)
+        tiles.where(f"{HAS_PIXELS} AND abs(west + north + pixel_width + pixel_height) < double('inf')")
         .selectExpr("* EXCEPT (pixels)", "posexplode(pixels) AS (_place, _value)")
         .where(is_good("_value"))
         .selectExpr("*", "int(_place div n_cols) AS pixel_row", "_place % n_cols AS pixel_col")

@@ -25,12 +25,16 @@ _MEAN = "try_divide(sum(total) FILTER (WHERE {0}), sum(weight) FILTER (WHERE {0}
 
 @dataclass(frozen=True)
 class Tally:
-    """The ``weight`` and weighted ``total`` of each attribute value, by ``keys``."""
+    """The ``weight`` and weighted ``total`` of each attribute value, by ``keys``.
+
+    An attribute's ``slot`` is its position among ``texts`` and then ``numbers``.
+    """
 
     rows: DataFrame
     keys: list[str]
     texts: list[str]
     numbers: list[str]
+    long_keys: DataFrame | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str], skip: Collection[str] = (), weight: str = "1L") -> "Tally":
@@ -49,22 +53,23 @@ class Tally:
         )
         return cls(rows, list(keys), texts, numbers)
 
-    def stored(self) -> "Tally":
-        """The same tally, computed once."""
-        return replace(self, rows=checkpoint(self.rows))
+    def stored(self, long_tally: int = LONG_TALLY) -> "Tally":
+        """The same tally, computed once and knowing its ``long_keys``. Store texts before they go ``through``."""
+        rows = checkpoint(self.rows)
+        long_keys = rows.groupBy(*self.keys).count().where(F.col("count") > long_tally)
+        return replace(self, rows=rows, long_keys=None if long_keys.isEmpty() else long_keys)
 
-    def through(self, links: DataFrame, keys: Sequence[str], times: str, long_tally: int = LONG_TALLY) -> DataFrame:
+    def through(self, links: DataFrame, keys: Sequence[str], times: str) -> DataFrame:
         """The ``wide`` summary, by ``keys``, of a join with distinct ``links`` that stand for ``times`` rows each."""
         keys = list(keys)
         links = links.selectExpr(*dict.fromkeys(keys + self.keys), f"{times} AS times")
-        lengths = self.rows.groupBy(*self.keys).count().where(f"count > {long_tally}") if self.texts else None
-        if lengths is None or lengths.isEmpty():
+        if self.long_keys is None:
             rows = _added_up(links.join(self.rows, self.keys), keys)
         else:
-            rows = self._contenders(checkpoint(links), keys, lengths)
-        return replace(self, rows=rows, keys=keys).wide()
+            rows = self._contenders(checkpoint(links), keys)
+        return Tally(rows, keys, self.texts, self.numbers).wide()
 
-    def _contenders(self, links: DataFrame, keys: list[str], lengths: DataFrame) -> DataFrame:
+    def _contenders(self, links: DataFrame, keys: list[str]) -> DataFrame:
         """The exact entries of all numbers and of every text that can be the commonest, for long tallies.
 
         Copying a long tally to all its links would be quadratic. But a text found only in a result's
@@ -72,7 +77,8 @@ class Tally:
         links are the only contenders, and just they are looked up in the longest tally.
         """
         top = F.max(F.struct("count", *links.columns)).alias("top")
-        longest = checkpoint(links.join(lengths, self.keys).groupBy(*keys).agg(top).select("top.*").drop("count"))
+        longest = links.join(self.long_keys, self.keys).groupBy(*keys).agg(top)
+        longest = checkpoint(longest.select("top.*").drop("count"))
         others = checkpoint(_added_up(links.join(longest, links.columns, "anti").join(self.rows, self.keys), keys))
         leaders = self.rows.groupBy(*self.keys, "slot").agg(F.expr(_MODE.format("true")).alias("text"))
 

@@ -5,6 +5,7 @@ its pairs. The pairs are never built: chips are counted per cell and map unit, c
 map unit, and the two are multiplied. So each polygon is cut once, and no shape takes part in the join.
 """
 
+import operator
 from collections.abc import Sequence
 from functools import partial
 
@@ -89,13 +90,16 @@ def cell_targets(
     longitude and latitude, for drawing the table on a map.
     """
     place = [*(name for name in keys.columns if name != "mukey"), *CELL]
-    tally = unit_tally(component, comonth, keys)
-    units = tally.rows.select(*tally.keys)
-    cells = unit_cells(likely_polygons(mupolygon, units, "mukey"), grid).join(units.distinct(), "mukey")
+    steps = (
+        lambda: checkpoint(in_lists(unit_cells(likely_polygons(mupolygon, keys, "mukey"), grid), keys, "mukey")),
+        lambda: unit_tally(component, comonth, keys),
+    )
+    cells, tally = side_by_side(keys.sparkSession, operator.call, steps)
+    targets = tally.through(cells, place, "n_chips")
     if not with_shape:
-        return tally.through(cells, place, "n_chips")
-    cells = checkpoint(cells)
-    return _example_chips(cells, place, mupolygon, grid).join(tally.through(cells, place, "n_chips"), place)
+        return targets
+    paired = cells.join(tally.rows, "mukey", "semi")
+    return _example_chips(paired, place, mupolygon, grid).join(targets, place)
 
 
 def _example_chips(cells: DataFrame, place: list[str], mupolygon: DataFrame, grid: Grid) -> DataFrame:

@@ -1,6 +1,8 @@
 """The national-grid layers as shapes: chips, exports for maps, and true overlaps between layers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge.functions import geometry
@@ -25,11 +27,24 @@ def _warning_chips(spark: SparkSession, root: str) -> DataFrame:
     return HECTARE_SQUARES.named(tessellate.chips(warnings.drop("layer_name"), HECTARE_SQUARES))
 
 
+def _valid_wkb() -> Column:
+    """Cutting may join the separate parts of a chip by edges without width, which other tools refuse."""
+    return geometry.to_wkb(geometry.repaired_polygon("geom", BRITISH_GRID, BRITISH_GRID)).alias("wkb")
+
+
 def warning_area_chips(spark: SparkSession, root: str) -> DataFrame:
     """Cut flood warning areas of any size into their piece in each 100 m square, as valid WKB."""
-    shape = geometry.to_wkb(geometry.repaired_polygon("geom", BRITISH_GRID, BRITISH_GRID))
-    chips = _warning_chips(spark, root)
-    return chips.select("feature_id", "index_id", "qdial", "chip_area", "is_core", shape.alias("wkb"))
+    return _warning_chips(spark, root).select("feature_id", "index_id", "qdial", "chip_area", "is_core", _valid_wkb())
+
+
+def uk_layer_chips(
+    spark: SparkSession, root: str, workspace: Workspace | None = None, resolution: int = 4
+) -> DataFrame:
+    """Save the chips of past floods and land grades, with their shapes, as ``uk_layer_chips`` for maps and joins."""
+    workspace, grid = workspace or Workspace.scratch(spark), BritishGrid(resolution)
+    polygons = uk_polygons(read_table(spark, root, "uk_features"), ["historic", "land_class"], "properties.alc_grade")
+    described = ["feature_id", "layer_name", "alc_grade", "chip_area", "is_core", _valid_wkb()]
+    return workspace.save(tessellate.chips(polygons, grid).select(grid.cell_id(), *described), "uk_layer_chips")
 
 
 def map_preview_geojson(
@@ -86,7 +101,9 @@ def dissolve_land_grades(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _distinct_layers(spark: SparkSession, root: str, layers, *columns, within=()) -> DistinctShapes:
+def _distinct_layers(
+    spark: SparkSession, root: str, layers: Sequence[str], *columns: Column | str, within: Sequence[str] = ()
+) -> DistinctShapes:
     polygons = uk_polygons(read_table(spark, root, "uk_features"), layers, *columns)
     return distinct_shapes(polygons.withColumn("area_m2", geometry.area()), ["layer_name", *within])
 

@@ -26,10 +26,13 @@ def _identifier(name: str) -> str:
 
 
 class Workspace:
-    """Tables in catalog schema ``schema``, with their files and all other outputs under ``folder``."""
+    """Tables in catalog schema ``schema``, with their files and all other outputs under ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self.spark = spark
+    ``table_format`` may be ``parquet``, ``orc`` or, where the cluster has it, ``delta``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, table_format: str = "parquet"):
+        self.spark, self.table_format = spark, table_format
         self.folder = storage.qualified(spark, folder)
         self.schema = _identifier(schema)
 
@@ -44,13 +47,16 @@ class Workspace:
 
     def has(self, name: str) -> bool:
         """Whether the table was saved completely, by this session or an earlier one."""
+        if self.table_format == "delta":
+            log = storage.names_in(self.spark, f"{self._location(name)}/_delta_log")
+            return any(re.fullmatch(r"\d+\.json", entry) for entry in log)
         return storage.is_committed(self.spark, self._location(name))
 
     def table(self, name: str) -> DataFrame:
         """Read a table by name, entering it in the catalog again if only its files are left."""
         if not self.spark.catalog.tableExists(self._qualified(name)) and self.has(name):
             self._create_schema()
-            self.spark.catalog.createTable(self._qualified(name), self._location(name), "parquet")
+            self.spark.catalog.createTable(self._qualified(name), self._location(name), self.table_format)
         return self.spark.read.table(self._qualified(name))
 
     def attach(self, root: str, raw_table: str, name: str | None = None) -> DataFrame:
@@ -67,7 +73,7 @@ class Workspace:
         if not replace_schema and self.has(name):
             require_same_columns(self.table(name), frame, name)
         self._create_schema()
-        frame.write.saveAsTable(self._qualified(name), "parquet", "overwrite", path=self._location(name))
+        frame.write.saveAsTable(self._qualified(name), self.table_format, "overwrite", path=self._location(name))
         return self.spark.read.table(self._qualified(name))
 
     def save_all(self, frames: Mapping[str, DataFrame], replace_schema: bool = False) -> dict[str, DataFrame]:

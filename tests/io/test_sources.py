@@ -16,6 +16,7 @@ from tests.support.frames import as_geom, frame, settings
 
 def test_a_listing_has_every_file_once_even_if_it_is_empty_or_hidden(spark, tmp_path):
     sizes = {"a.zip": 3, "x y/é+%.zip": 1, "empty.zip": 0, ".a.zip": 2, "_b/c.zip": 2, "_k=v/d.zip": 4, "_e.zip": 0}
+    sizes |= {"_metadata.zip": 1, "_metadata/f.zip": 2}
     for name, size in (sizes | {"a.ZIP": 1, ".other": 0}).items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(bytes(size))
@@ -85,6 +86,14 @@ def test_packed_rasters_that_run_northward_are_cut_into_located_tiles(spark):
     assert_rows(found, [(t + 1, lons[col] - 360, lats[row], stored[t, row, col] / 2) for t, row, col in places])
 
 
+def test_a_tile_without_a_position_gives_no_pixels(spark):
+    columns = """west double, north double, pixel_width double, pixel_height double, n_cols int, n_rows int,
+        nodata float, pixels array<float>"""
+    places = [(0, 1, 1, 1), (None, 1, 1, 1), (np.inf, 1, 1, 1), (0, np.nan, 1, 1), (0, 1, np.nan, 1)]
+    tiles = frame(spark, columns, [(*place, 1, 1, None, [4.0]) for place in places])
+    assert_rows(raster.pixels(tiles).select("lon", "lat", "value"), [(0.5, 0.5, 4.0)])
+
+
 def _table_files(stem, fields, rows):
     """A geodatabase table from the bytes of its field descriptions and rows; None is a deleted row."""
 

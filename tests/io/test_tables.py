@@ -20,6 +20,14 @@ def test_other_columns_replace_a_table_only_when_asked_to(spark, workspace):
     assert_rows(workspace.save(frame(spark, "a string", [("x",)]), "layout", replace_schema=True), [("x",)])
 
 
+def test_a_table_is_found_again_from_its_files_in_any_format(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path), "in_orc", "orc")
+    workspace.save(spark.range(2), "numbers")
+    spark.sql("DROP TABLE in_orc.numbers")
+    assert_rows(workspace.table("numbers"), [(0,), (1,)])
+    assert list(tmp_path.glob("in_orc.db/numbers/*.orc"))
+
+
 def test_saving_over_an_attached_table_leaves_the_raw_files_alone(handmade_root, workspace):
     raw = Path(table_path(handmade_root, "roads"))
     before = raw.read_bytes()

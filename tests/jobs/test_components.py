@@ -36,7 +36,8 @@ def test_the_drawn_map_units_are_written_as_a_key_list(spark, root, truth, works
 def test_key_lists_are_compared_pair_by_pair(spark, root, truth, tmp_path):
     lists = grouped((row.sample_type, row.mukey) for row in truth.sample_keys)
     for name, entries in lists.items():
-        (tmp_path / f"{quote(name, safe='').replace('_', '%5F')}.json").write_text(json.dumps(entries, indent=1))
+        stem = quote(name, safe="").replace("_", "%5F") or "sample_type="
+        (tmp_path / f"{stem}.json").write_text(json.dumps(entries, indent=1))
     mapped = {row.mukey for row in truth.mupolygon}
     expected = [
         (a, b, len(lists[a]), len(keys), len(keys - mapped), len(keys & set(lists[b])), keys <= set(lists[b]))

@@ -25,8 +25,9 @@ def test_a_tally_through_links_equals_the_expanded_join(spark, long_tally):
     links = [(cell, unit, dice.randint(1, 4)) for cell in range(60) for unit in dice.sample(range(13), cell % 5)]
     links += [(60, 0, 1), (61, 50, 2), (62, 0, 1), (62, 1, 3)]
 
-    tally = Tally.of(frame(spark, "unit int, `odd.name` string, size int", rows), ["unit"])
-    found = tally.through(frame(spark, "cell int, unit int, n int", links), ["cell"], "n", long_tally)
+    tally = Tally.of(frame(spark, "unit int, `odd.name` string, size int", rows), ["unit"]).stored(long_tally)
+    found = tally.through(frame(spark, "cell int, unit int, n int", links), ["cell"], "n")
+    assert (tally.long_keys is None) == (long_tally > len(rows))
 
     joined = grouped((cell, row) for cell, unit, n in links for row in rows * n if row[0] == unit)
     expected = [(cell, commonest(r[1] for r in met), mean(r[2] for r in met)) for cell, met in joined.items()]

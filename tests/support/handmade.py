@@ -161,6 +161,7 @@ def _sample_keys():
         "test": [107, 108, 109, 110, 114, 556],
         "sample_small": [101, 102],
         "Sample ": [101],
+        "": [102, 555],
         "_trial/é 100%": [112, 112],
     }
     return [(mukey, name) for name, keys in lists.items() for mukey in keys]
