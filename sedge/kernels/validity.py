@@ -20,9 +20,9 @@ def verdicts(shapes: Shapes) -> np.ndarray:
     verdict = np.full(shapes.size, VALID)
     verdict[shapes.ring_shapes()[~sound]] = BAD_RING
     verdict[shapes.point_counts() == 0] = EMPTY
-    shapes = shapes.only(verdict == VALID)
-    edges, shape = shapes.edges(), shapes.ring_shapes()
     with np.errstate(over="ignore", invalid="ignore"):
+        shapes = shapes.only((verdict == VALID) & ~_is_one_star(shapes))
+        edges, shape = shapes.edges(), shapes.ring_shapes()
         broken, (a, b, x, y) = _contacts(edges, shape)
         broken |= _cut_interiors(ragged.owners(shapes.rings), edges.group[a], edges.group[b], x, y)
         broken |= _misplaced(shapes, edges, np.append(a, b), np.tile(x, 2), np.tile(y, 2))
@@ -30,6 +30,22 @@ def verdicts(shapes: Shapes) -> np.ndarray:
     return verdict
 
 
+def _is_one_star(shapes: Shapes) -> np.ndarray:
+    """Whether a shape is one ring that goes once around its mean point, always turning the same way.
+
+    Such a ring cannot touch itself, which spares most parcels and chips the search for edges that meet.
+    """
+    (ring, x0, y0, x1, y1), count = shapes.edges(), len(shapes.points)
+    sizes = np.bincount(ring, minlength=count)
+    x, y = ((np.bincount(ring, values, count) / np.maximum(sizes, 1))[ring] for values in (x0, y0))
+    first, second = (x0 - x) * (y1 - y), (x1 - x) * (y0 - y)
+    clear_turn = np.sign(first - second) * (np.abs(first - second) > 1e-12 * (np.abs(first) + np.abs(second)))
+    laps = np.bincount(ring, (y0 < y) & (y1 >= y), count)
+    star = (np.abs(np.bincount(ring, clear_turn, count)) == sizes) & (laps == 1)
+    rings = ragged.totals(shapes.rings, shapes.members)
+    return (rings == 1) & (ragged.totals(star, rings) == 1)
+
+
 def _contacts(edges: Edges, ring_shape: np.ndarray) -> tuple[np.ndarray, list]:
     """Flag rings that fold back, touch themselves, cross or run along a ring; list the other touches."""
     ring = edges.group

@@ -33,7 +33,11 @@ def _split_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cell_target_regression(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
-    """Learn the flood target on four fifths of the cells, save model ``cell_target``, and score every cell."""
+    """Learn the flood target on four fifths of the cells, save model ``cell_target``, and score every cell.
+
+    The model is a ridge regression on the soil and weather inputs, any of which may be missing. Its test
+    error goes to ``cell_target_metrics``, beside that of always predicting the training mean.
+    """
     workspace, cells = workspace or Workspace.scratch(spark), _split_cells(spark, root)
     model = learning.fit(learning.ridge(), cells.where("split = 'train'"), "target", CELL_INPUTS)
     scored = learning.with_prediction(cells, model).select(HEXAGONS.cell_id(), "split", "target", "prediction")
@@ -78,7 +82,10 @@ def _predict_fold(cells: DataFrame, fold: int) -> DataFrame:
 
 
 def flood_feature_importance(spark: SparkSession, root: str) -> DataFrame:
-    """Rank the inputs by how much the test error rises when their values are shuffled among test cells."""
+    """Rank the inputs by how much the test error rises when their values are shuffled among test cells.
+
+    ``importance`` is that rise over ``base_rmse``; for an input of no use it is near 0 and may be negative.
+    """
     cells = _split_cells(spark, root)
     model = learning.fit(learning.ridge(), cells.where("split = 'train'"), "target", CELL_INPUTS)
     test = cells.where("split = 'test'").withColumn("own", F.struct(*CELL_INPUTS))

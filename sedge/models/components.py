@@ -17,7 +17,11 @@ def _attributes(components: DataFrame) -> list[list[str]]:
 
 
 def component_flood_classifier(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
-    """Learn whether a component has any flood risk, save model ``any_flood``, and give each its probability."""
+    """Learn whether a component has any flood risk, save model ``any_flood``, and give each its probability.
+
+    The model is a logistic regression on all text and numeric attributes. The area under its test ROC curve
+    goes to ``any_flood_metrics``.
+    """
     workspace = workspace or Workspace.scratch(spark)
     any_flood = F.expr("target > 0 AS any_flood")
     components = checkpoint(read_scored(spark, root).select("*", learning.holdout("mukey"), any_flood))

@@ -29,7 +29,10 @@ def _complete_cells(spark: SparkSession, root: str) -> DataFrame:
 def rain_regime_clusters(
     spark: SparkSession, root: str, workspace: Workspace | None = None, regimes: int = 5
 ) -> DataFrame:
-    """Group cells into rainfall regimes, numbered from dry to wet; their means are saved as ``rain_regimes``."""
+    """Group cells into rainfall regimes, numbered from dry to wet; their means are saved as ``rain_regimes``.
+
+    The regimes are k-means clusters of the unscaled bands. ``distance`` is from a cell to its regime's mean.
+    """
     workspace = workspace or Workspace.scratch(spark)
     cells = _clustered(_complete_cells(spark, root), regimes).selectExpr("*", f"{' + '.join(BAND_COLUMNS)} AS total_mm")
     means = (
@@ -80,7 +83,10 @@ def principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def weather_band_components(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
-    """Condense the bands into three principal components; band means and axes are saved as ``weather_axes``."""
+    """Condense the bands into three principal components; band means and axes are saved as ``weather_axes``.
+
+    ``explained_share`` is how much of the bands' variance the three keep. Fewer than ten cells give no rows.
+    """
     workspace, cells, size = workspace or Workspace.scratch(spark), _complete_cells(spark, root), len(BAND_COLUMNS)
     pairs = itertools.combinations_with_replacement(BAND_COLUMNS, 2)
     count, means, covariances = cells.selectExpr(

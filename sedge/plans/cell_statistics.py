@@ -27,7 +27,10 @@ def cell_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def neighbourhood_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Smooth the flood target over two rings of neighbours, halving the weight with each step."""
+    """Smooth the flood target over two rings of neighbours, halving the weight with each step.
+
+    Cells without a target are left out rather than taken as 0. The size and mean of each ring are given too.
+    """
     measures = ["max(target) FILTER (WHERE steps = 0) AS target"]
     measures += [f"int(count_if(steps = {ring})) AS n_ring{ring}" for ring in (1, 2)]
     measures += [f"avg(target) FILTER (WHERE steps = {ring}) AS ring{ring}_mean" for ring in (1, 2)]
@@ -37,7 +40,11 @@ def neighbourhood_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flood_hotspots(spark: SparkSession, root: str) -> DataFrame:
-    """Mark the cells whose neighbourhood floods unusually often or seldom, by the Getis-Ord statistic."""
+    """Mark the cells whose neighbourhood floods unusually often or seldom, by the Getis-Ord statistic.
+
+    ``gi_z`` compares a cell and its six neighbours with all cells. Beyond 1.96 either way, the ``spot`` is
+    ``hot`` or ``cold``.
+    """
     targets = checkpoint(cell_means(spark, root))
     n, mean, spread = targets.agg(F.count("*"), F.avg("target"), F.stddev_pop("target")).na.fill(0).first()
     local = F.col("n_local").cast("double")
@@ -59,7 +66,11 @@ def flood_hotspots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_target_correlations(spark: SparkSession, root: str) -> DataFrame:
-    """Profile each cell input: how often it is missing, its range and spread, and how it tracks the target."""
+    """Profile each cell input: how often it is missing, its range and spread, and how it tracks the target.
+
+    One row per input, over the cells with a target. The Pearson ``correlation`` is null where either side
+    does not vary.
+    """
 
     def profile(name: str) -> str:
         spreads = f"stddev_pop({name}), stddev_pop(target) FILTER (WHERE {name} IS NOT NULL)"
@@ -75,7 +86,11 @@ def feature_target_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_leakage_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Show where test cells share a map unit, a cell or a border with training cells, flattering a holdout."""
+    """Show where test cells share a map unit, a cell or a border with training cells, flattering a holdout.
+
+    One row per cell with a test unit. ``leakage`` is the closest contact: ``same_unit``, ``same_cell``,
+    ``neighbour`` or ``none``.
+    """
     units = (
         read_table(spark, root, "sample_keys")
         .where("sample_type IN ('test', 'sample')")

@@ -45,19 +45,31 @@ def _component_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def component_flood_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Turn each component's monthly flood frequency classes into one score from 0 to 5."""
+    """Turn each component's monthly flood frequency classes into one score from 0 to 5.
+
+    ``target`` is the mean rating over the component's month rows and ``worst`` the highest. A label that is
+    not spelt exactly rates 0, and ``n_unrecognised`` shows how often that happened.
+    """
     return _component_keys(spark, root).join(flood_scores(read_table(spark, root, "comonth")), "cokey")
 
 
 def map_unit_typed_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Summarise every attribute of the component table per map unit, whichever attributes it has."""
+    """Summarise every attribute of the component table per map unit, whichever attributes it has.
+
+    One row per unit and ``attribute``: the commonest value of a text, ties to the smallest, or the mean of a
+    number. Nulls are skipped.
+    """
     return Tally.of(read_table(spark, root, "component"), ["mukey"], skip=["cokey"]).long()
 
 
 def stratified_component_holdout(
     spark: SparkSession, root: str, workspace: Workspace | None = None, test_share: float = 0.2, seed: int = 0
 ) -> DataFrame:
-    """Split components into ``component_train`` and ``component_test``, with flood risk equally common in both."""
+    """Split components into ``component_train`` and ``component_test``, with flood risk equally common in both.
+
+    Components with and without ``any_flood`` each give exactly their share to the test side. The split
+    depends on the keys and the ``seed`` alone, so every run repeats it.
+    """
     workspace = workspace or Workspace.scratch(spark)
     any_flood = "coalesce(target, 0) > 0 AS any_flood"
     components = read_scored(spark, root, "left").selectExpr("* EXCEPT (target)", any_flood)
@@ -69,7 +81,11 @@ def stratified_component_holdout(
 def sample_map_units(
     spark: SparkSession, root: str, workspace: Workspace | None = None, one_in: int = 25, seed: int = 0
 ) -> DataFrame:
-    """Draw whole map units for trial runs, and write them as key list ``key_lists/sample_small.json``."""
+    """Draw whole map units for trial runs, and write them as key list ``key_lists/sample_small.json``.
+
+    Every unit with both components and polygons has the same chance. All of them are returned, with
+    ``chosen`` true for one in ``one_in``, rounded up.
+    """
     workspace = workspace or Workspace.scratch(spark)
     components = _component_keys(spark, root).groupBy("mukey").agg(F.count("*").alias("n_components"))
     polygons = scan_table(spark, root, "mupolygon").groupBy("mukey").agg(F.count("*").alias("n_polygons"))
@@ -80,7 +96,11 @@ def sample_map_units(
 
 
 def key_list_overlap(spark: SparkSession, root: str, key_lists: str) -> DataFrame:
-    """Compare the key lists in a folder pair by pair, to catch repeats, unknown keys and shared keys."""
+    """Compare the key lists in a folder pair by pair, to catch repeats, unknown keys and shared keys.
+
+    A test list that shares keys with a training list makes a model look better than it is. The counts
+    describe ``list_a``; ``n_shared`` and ``is_subset`` compare it with ``list_b``.
+    """
     mapped = scan_table(spark, root, "mupolygon").selectExpr("mukey", "true AS known").distinct()
     entries = checkpoint(read_key_lists(spark, key_lists).groupBy("mukey", "sample_type").count())
     lists = (
@@ -114,7 +134,11 @@ def key_list_overlap(spark: SparkSession, root: str, key_lists: str) -> DataFram
 
 
 def soil_join_loss_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Say for every map unit whether the target job keeps it, or at which join or filter it is lost."""
+    """Say for every map unit whether the target job keeps it, or at which join or filter it is lost.
+
+    Inner joins drop units without a word. Each row counts a unit's components, scored components, polygons
+    and usable polygons, and ``outcome`` names the first thing it lacks.
+    """
     components = scored(_component_keys(spark, root), read_table(spark, root, "comonth"), "left")
     sightings = [
         read_table(spark, root, "sample_keys").selectExpr("mukey", "if(sample_type = 'all', 1, NULL) AS listed"),

@@ -51,7 +51,11 @@ def _attributes(*names: str) -> list:
 
 
 def ingest_road_archives(spark: SparkSession, landing: str, workspace: Workspace | None = None) -> DataFrame:
-    """Load all zipped road shapefiles into table ``roads``; failures go to ``unreadable_road_archives``."""
+    """Load all zipped road shapefiles into table ``roads``; failures go to ``unreadable_road_archives``.
+
+    Each record keeps its file, its position there, its attributes, its box and its lines as WKB. Nothing is
+    checked or removed, so the table can be reconciled with the source.
+    """
     workspace = workspace or Workspace.scratch(spark)
     decoded = shapefile.read_zipped(read_files(spark, landing, ROAD_FOLDER, ["*.zip"]))
     roads = _readable(decoded, workspace, "unreadable_road_archives").select(
@@ -125,7 +129,11 @@ def _soil_table(records: DataFrame, layer: str) -> DataFrame:
 def load_vector_layers(
     spark: SparkSession, root: str, workspace: Workspace | None = None, layers: Sequence[str] = tuple(VECTOR_LAYERS)
 ) -> DataFrame:
-    """Copy decoded road, water and soil layers into the catalog unchanged, and account for their rows."""
+    """Copy decoded road, water and soil layers into the catalog unchanged, and account for their rows.
+
+    The result has one row per table, counted after writing: its rows, distinct ids, shapes and bytes of
+    shapes.
+    """
     _require_layers(layers, list(VECTOR_LAYERS))
     workspace = workspace or Workspace.scratch(spark)
     chosen = {name: VECTOR_LAYERS[name] for name in layers}
@@ -172,7 +180,11 @@ def ingest_geojson_layers(
 
 
 def raster_file_catalog(spark: SparkSession, landing: str, subdataset: str = "precip") -> DataFrame:
-    """Describe each landed NetCDF file and summarise one of its subdatasets, without keeping any content."""
+    """Describe each landed NetCDF file and summarise one of its subdatasets, without keeping any content.
+
+    A file that is cut off or of another format has ``readable`` false and nothing else. The summary is over
+    the stored values, leaving out the declared missing value.
+    """
     files = read_files(spark, landing, WEATHER_FOLDER, ["*.nc"])
     values = raster.summary(netcdf.read_tiles(files, subdataset, as_stored=True), ["file_path"], has_pixels="true")
     return (

@@ -28,7 +28,11 @@ def listed_links(pages: DataFrame, prefix: str = NEW_YORK_ROADS) -> DataFrame:
 def road_file_manifest(
     spark: SparkSession, pages_folder: str, workspace: Workspace | None = None, prefix: str = NEW_YORK_ROADS
 ) -> DataFrame:
-    """List the road archives of one state from saved directory pages, as table ``road_manifest``."""
+    """List the road archives of one state from saved directory pages, as table ``road_manifest``.
+
+    Only links within a page's first table count. Each row gives the page's ``listing_id``, the ``row_num`` of
+    the line and its ``href``; a link that is listed twice stays twice.
+    """
     workspace = workspace or Workspace.scratch(spark)
     links = listed_links(listing.read_pages(spark, pages_folder), prefix)
     manifest = workspace.save(links.select("listing_id", "row_num", "href"), "road_manifest")
@@ -74,7 +78,11 @@ def pending_road_downloads(
 def shapefile_bundles(
     spark: SparkSession, root: str, workspace: Workspace | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Zip each loose shapefile with its sidecars into ``bundles/<stem>.shp.zip``, and describe the bundles."""
+    """Zip each loose shapefile with its sidecars into ``bundles/<stem>.shp.zip``, and describe the bundles.
+
+    A shapefile is only of use with its sidecars, so they should travel as one file. A bundle is ``complete``
+    if it has its shp, shx and dbf.
+    """
     workspace = workspace or Workspace.scratch(spark)
     members = bundle_members(read_files(spark, landing) if landing else read_table(spark, root, "landed_files"))
     written = write_archives(members.selectExpr("*", "stem || '.shp.zip' AS archive"), workspace.path("bundles"))

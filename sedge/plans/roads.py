@@ -8,8 +8,10 @@ from sedge.functions.grids import CELL, without_slivers
 from sedge.functions.projections import LON_LAT
 from sedge.operators import cover, graph, measures, proximity, raster
 from sedge.operators.features import restrict, sieve, stack
+from sedge.operators.spatial_join import distinct_shapes, expand_pairs
 from sedge.plans.layers import HEXAGONS, road_lines, soil_polygons, water_lines
 from sedge.plans.soil_targets import flood_prone_cells
+from sedge.session import side_by_side
 from sedge.sources.tables import read_table, scan_table, spread
 from sedge.storage import checkpoint
 
@@ -27,15 +29,24 @@ def cell_roads(roads: DataFrame) -> DataFrame:
 
 
 def road_length_by_cell(spark: SparkSession, root: str) -> DataFrame:
-    """Turn road lines into cell features: how many roads cross a cell, and their length by class."""
+    """Turn road lines into cell features: how many roads cross a cell, and their length by class.
+
+    Lines are cut at cell borders, so a road counts even in cells where it has no vertex. Lengths are in
+    metres.
+    """
     return HEXAGONS.named(cell_roads(read_table(spark, root, "roads")))
 
 
 def road_water_crossings(spark: SparkSession, root: str) -> DataFrame:
-    """Find where roads meet streams: the bridges, culverts and fords that a flood reaches first."""
-    roads = checkpoint(road_lines(read_table(spark, root, "roads")))
-    streams = checkpoint(water_lines(read_table(spark, root, "hydrography")))
-    return HEXAGONS.locate(proximity.crossings(roads, streams, side=500)).select(
+    """Find where roads meet streams: the bridges, culverts and fords that a flood reaches first.
+
+    One row per road and stream that cross or touch. ``n_crossings`` counts the separate points and stretches
+    they share; the westernmost is given in EPSG:5070, with its cell.
+    """
+    layers = road_lines(read_table(spark, root, "roads")), water_lines(read_table(spark, root, "hydrography"))
+    roads, streams = side_by_side(spark, distinct_shapes, layers)
+    crossings = proximity.crossings(roads.shapes, streams.shapes, side=500)
+    return HEXAGONS.locate(expand_pairs(crossings, roads.rows, streams.rows)).select(
         "road_id",
         F.col("other_water_id").alias("water_id"),
         "n_crossings",
@@ -46,7 +57,11 @@ def road_water_crossings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flood_prone_road_lengths(spark: SparkSession, root: str) -> DataFrame:
-    """Measure how much of each road runs over map units with a soil that floods frequently."""
+    """Measure how much of each road runs over map units with a soil that floods frequently.
+
+    Every usable road gets its ``length_m``, its ``prone_m`` and their ratio. A stretch under several polygons
+    counts once.
+    """
     frequent = read_table(spark, root, "comonth").where(labels.flood_rating() >= labels.FLOOD_PRONE_RATING)
     units = checkpoint(restrict(scan_table(spark, root, "component"), frequent, "cokey").select("mukey"))
     mupolygon = scan_table(spark, root, "mupolygon")

@@ -136,7 +136,13 @@ def soil_cell_targets(
     resolution: int = 7,
     root: str | None = None,
 ) -> DataFrame:
-    """Build the flood target table of one key list: soil attributes and the mean flood score per hex cell."""
+    """Build the flood target table of one key list: soil attributes and the mean flood score per hex cell.
+
+    Every chip of a listed unit pairs with every component of that unit that has monthly data. Over its pairs
+    a cell gets the commonest value of each text, the mean of each number and the mean score as ``target``;
+    ``wkb`` is one of its chips, in degrees. The table is ``targets_<sample type>``. The soil tables are read
+    from the catalog, or from ``root`` if that is given.
+    """
     return build_targets(workspace, key_lists, [sample_type], resolution, root)[sample_type]
 
 
@@ -161,7 +167,11 @@ def soil_target_map(spark: SparkSession, root: str, workspace: Workspace | None
 
 
 def area_weighted_soil_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Weigh each soil by the ground it covers in a cell: the chips' area times its share of the map unit."""
+    """Weigh each soil by the ground it covers in a cell: the chips' area times its share of the map unit.
+
+    The plain target lets a sliver count as much as a whole field. Here ``target``, ``slope_r`` and
+    ``main_drainagecl`` follow the ground, so cutting a polygon in two changes nothing.
+    """
     components = (
         read_scored(spark, root)
         .where("comppct_r > 0")
@@ -191,7 +201,11 @@ def area_weighted_soil_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_flood_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Follow each cell's flood rating through the months of the year, and mark its peak."""
+    """Follow each cell's flood rating through the months of the year, and mark its peak.
+
+    One row per cell and month with data; a missing month is not taken as dry. Of equal peaks the earliest
+    wins.
+    """
     months = (
         read_table(spark, root, "comonth")
         .where("monthseq BETWEEN 1 AND 12")

@@ -108,7 +108,11 @@ class SquareCounts:
 
 
 def merge_feature_changes(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
-    """Merge inserts, updates and deletes into the stored layers, where the latest edit of a feature wins."""
+    """Merge inserts, updates and deletes into the stored layers, where the latest edit of a feature wins.
+
+    Edits are ordered by ``changed_at``, then ``change_id``, never by their arrival. A merge is applied whole
+    or not at all, and repeating it changes nothing. Returns the features that are left.
+    """
     workspace = workspace or Workspace.scratch(spark)
     store = FeatureStore(spark, workspace.path("uk_features"), scan_table(spark, root, "uk_features"))
     store.merge(read_table(spark, root, "uk_feature_changes"))
@@ -116,7 +120,11 @@ def merge_feature_changes(spark: SparkSession, root: str, workspace: Workspace |
 
 
 def refresh_changed_cells(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
-    """Bring the stored square table up to date after edits, and report the squares whose flags changed."""
+    """Bring the stored square table up to date after edits, and report the squares whose flags changed.
+
+    Only edited features are cut again, and a square that another feature still covers keeps its flag. Each
+    row has the old and new flags, and whether that is an ``insert``, ``update`` or ``delete``.
+    """
     workspace = workspace or Workspace.scratch(spark)
     squares = SquareCounts(spark, workspace.path("uk_squares"), scan_table(spark, root, "uk_features"))
     change_kind = """CASE WHEN old_warning + old_historic = 0 THEN 'insert'

@@ -33,7 +33,10 @@ def _valid_wkb() -> Column:
 
 
 def warning_area_chips(spark: SparkSession, root: str) -> DataFrame:
-    """Cut flood warning areas of any size into their piece in each 100 m square, as valid WKB."""
+    """Cut flood warning areas of any size into their piece in each 100 m square, as valid WKB.
+
+    Each chip keeps its area's dial code ``qdial``. ``is_core`` marks the chips that fill their square.
+    """
     return _warning_chips(spark, root).select("feature_id", "index_id", "qdial", "chip_area", "is_core", _valid_wkb())
 
 
@@ -59,7 +62,11 @@ def map_preview_geojson(
 
 
 def reproject_uk_features(spark: SparkSession, root: str) -> DataFrame:
-    """Convert the features within the national grid to WGS84 degrees, for web maps and outside data."""
+    """Convert the features within the national grid to WGS84 degrees, for web maps and outside data.
+
+    The datum is shifted with seven parameters, which is good to a few metres. Rings and points keep their
+    order, and equal vertices stay equal.
+    """
     east, north = BritishGrid.EXTENT
     return (
         uk_polygons(read_table(spark, root, "uk_features"), None, orient=False)
@@ -77,7 +84,11 @@ def reproject_uk_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def simplify_map_outlines(spark: SparkSession, root: str, tolerance_m: float = 10.0) -> DataFrame:
-    """Thin warning and flood outlines, keeping them valid, so that whole layers fit on a map."""
+    """Thin warning and flood outlines, keeping them valid, so that whole layers fit on a map.
+
+    No outline moves by more than ``tolerance_m``, and all members and holes stay. ``n_kept`` of the
+    ``n_points`` are left in ``wkb``.
+    """
     thinned = uk_polygons(read_table(spark, root, "uk_features"), FLOOD_LAYERS, orient=False).select(
         "feature_id",
         geometry.n_points().alias("n_points"),
@@ -87,7 +98,11 @@ def simplify_map_outlines(spark: SparkSession, root: str, tolerance_m: float = 1
 
 
 def dissolve_land_grades(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the parcels of each grade into one shape per 10 km map sheet."""
+    """Merge the parcels of each grade into one shape per 10 km map sheet.
+
+    Borders between parcels vanish and overlapping ground counts once. Each shape comes with its number of
+    parcels, its area and the length of its whole boundary.
+    """
     sheets = BritishGrid(2)
     parcels = uk_polygons(read_table(spark, root, "uk_features"), ["land_class"], land_grade())
     chips = tessellate.chips(parcels.select("alc_grade", "geom"), sheets, block_cells=None)
@@ -113,7 +128,11 @@ def _layer(frame: DataFrame, name: str) -> DataFrame:
 
 
 def warning_history_overlaps(spark: SparkSession, root: str) -> DataFrame:
-    """Pair warnings with the past floods they share a 100 m square with, and measure what they truly share."""
+    """Pair warnings with the past floods they share a 100 m square with, and measure what they truly share.
+
+    A pair with an ``overlap_m2`` of 0 is one that the square features wrongly show as overlapping.
+    ``flood_share`` is the overlap over the past flood's area.
+    """
     shapes, rows = _distinct_layers(spark, root, FLOOD_LAYERS)
     squares = cover.polygon_cells(shapes, ["layer_name", "shape_key"], HECTARE_SQUARES).drop("chip_area")
     squares = checkpoint(squares).withColumns(dict(zip(geometry.BOX, map(F.col, CELL * 2))))
@@ -131,7 +150,10 @@ def warning_history_overlaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unwarned_flood_area(spark: SparkSession, root: str) -> DataFrame:
-    """Split each past flood into the area that some warning covers and the area that none does."""
+    """Split each past flood into the area that some warning covers and the area that none does.
+
+    Ground under several warnings counts once; ``n_warnings`` counts those that overlap the flood.
+    """
     shapes, rows = _distinct_layers(spark, root, FLOOD_LAYERS)
     tiles = checkpoint(polygon_tiles(shapes, OVERLAP_TILE_M))
     floods = _layer(tiles, "historic")
@@ -159,7 +181,11 @@ def unwarned_flood_area(spark: SparkSession, root: str) -> DataFrame:
 
 
 def farmland_exposure_by_warning(spark: SparkSession, root: str) -> DataFrame:
-    """Report the hectares of each farmland grade inside each flood warning area."""
+    """Report the hectares of each farmland grade inside each flood warning area.
+
+    One row per warning and grade that truly overlap. Overlapping parcels each count, so a warning's shares
+    may add up to more than 1.
+    """
     grade = F.when(F.col("layer_name") == "land_class", land_grade()).alias("alc_grade")
     layers = ["warning", "land_class"]
     shapes, rows = _distinct_layers(spark, root, layers, "properties.qdial", grade, within=["alc_grade"])

@@ -56,7 +56,12 @@ def flood_features(features: DataFrame, grid: BritishGrid = HECTARE_SQUARES) ->
 def uk_cell_features(
     spark: SparkSession, layer_folder: str, workspace: Workspace | None = None, resolution: int = 4
 ) -> DataFrame:
-    """Build ``uk_flood_features`` from the GeoJSON layers in a folder, leaving out invalid polygons."""
+    """Build ``uk_flood_features`` from the GeoJSON layers in a folder, leaving out invalid polygons.
+
+    Each square has 0 or 1 for ``flood_warning`` and ``historical_floods``, and a count of its parcels of each
+    grade. It is repeated for every pairing of its warnings and past floods, as a join of the layers would
+    repeat it; ``uk_cell_features_distinct`` has each square once. Resolution 4 is 100 m.
+    """
     workspace, grid = workspace or Workspace.scratch(spark), BritishGrid(resolution)
     features = read_layers(spark, layer_folder, FEATURE_LAYERS, renumber=True)
     return workspace.save(flood_features(features, grid), "uk_flood_features")
@@ -89,7 +94,11 @@ def grade_columns_from_data(spark: SparkSession, root: str, workspace: Workspace
 
 
 def uk_cell_cover_shares(spark: SparkSession, root: str) -> DataFrame:
-    """Measure the share of each 100 m square that is warned, that has flooded, and that is both."""
+    """Measure the share of each 100 m square that is warned, that has flooded, and that is both.
+
+    A flag is set by the smallest corner of a polygon; a share is not. Ground under several features of a
+    layer counts once.
+    """
     chips = tessellate.chips(uk_polygons(read_table(spark, root, "uk_features"), FLOOD_LAYERS), HECTARE_SQUARES)
     outlines = [
         F.expr(f"flatten(collect_list(edges) FILTER (WHERE layer_name = '{layer}')) AS {layer}")
@@ -112,7 +121,11 @@ def uk_cell_cover_shares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def uk_grid_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Count warned and flooded 100 m squares per 1, 10 and 100 km square and for the whole grid (``ALL``)."""
+    """Count warned and flooded 100 m squares per 1, 10 and 100 km square and for the whole grid (``ALL``).
+
+    ``warned_share`` is the share of the flooded squares that are also warned, which shows where warnings fall
+    short. It is null where nothing has flooded.
+    """
     counted = {
         "n_squares": "true",
         "n_warning": "warning > 0",
@@ -137,7 +150,10 @@ def uk_grid_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_warning_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Store the warned ground at 10 m detail as the fewest national-grid squares of mixed sizes."""
+    """Store the warned ground at 10 m detail as the fewest national-grid squares of mixed sizes.
+
+    Wherever all hundred squares within a larger one are warned, that one replaces them. Rows never overlap.
+    """
     grid = BritishGrid(5)
     warned = cover.polygon_runs(uk_polygons(read_table(spark, root, "uk_features"), ["warning"]), ["feature_id"], grid)
     squares = runs.compact(warned, levels=grid.resolution - 1)
@@ -146,7 +162,11 @@ def compact_warning_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def uk_metre_cell_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Count, in each kilometre square, the one-metre squares that are warned, have flooded, or both."""
+    """Count, in each kilometre square, the one-metre squares that are warned, have flooded, or both.
+
+    A square counts if any part of it is covered, and once under any number of features. Only the ends of each
+    run of squares are worked out, so the cost follows the outlines rather than the area.
+    """
     polygons = uk_polygons(read_table(spark, root, "uk_features"), FLOOD_LAYERS)
     shapes, keys = checkpoint(scatter(count_copies(polygons, ["layer_name"]))), ["shape_key", "layer_name"]
     features = cover.polygon_cells(shapes, [*keys, "n_copies"], BritishGrid(3)).groupBy(*CELL)
@@ -165,7 +185,10 @@ def uk_metre_cell_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tessellation_size_estimate(spark: SparkSession, root: str) -> DataFrame:
-    """Estimate each layer's number of chips at every resolution, to choose one before cutting anything."""
+    """Estimate each layer's number of chips at every resolution, to choose one before cutting anything.
+
+    The numbers of features and their area are exact. ``est_chips`` never falls as the resolution rises.
+    """
     polygons = uk_polygons(read_table(spark, root, "uk_features"), None)
     grids = [BritishGrid(resolution) for resolution in BritishGrid.RESOLUTIONS]
     sums = ", ".join(f"{g.resolution}, {g.side}, sum(chips[{place}])" for place, g in enumerate(grids))
@@ -183,7 +206,11 @@ def tessellation_size_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_area_cell_lookup(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
-    """Save ``uk_square_layers``, then answer every area of interest from it by square name alone."""
+    """Save ``uk_square_layers``, then answer every area of interest from it by square name alone.
+
+    The areas are the polygons of layer ``alert``. Each gets its number of 100 m squares, and how many of them
+    are known, warned, flooded, and flooded without being warned.
+    """
     workspace, features = workspace or Workspace.scratch(spark), read_table(spark, root, "uk_features")
     counts = HECTARE_SQUARES.named(layer_counts(features, FEATURE_LAYERS))
     flags = counts.selectExpr("index_id", *(f"{layer} > 0 AS {layer}" for layer in FEATURE_LAYERS))
@@ -209,7 +236,10 @@ def look_up_areas(areas: DataFrame, square_layers: DataFrame) -> DataFrame:
 
 
 def contiguous_flood_zones(spark: SparkSession, root: str) -> DataFrame:
-    """Group flooded 100 m squares that share a side into zones, each named by its first square."""
+    """Group flooded 100 m squares that share a side into zones, each named by its first square.
+
+    One row per flooded square, with the size of its zone and how many squares of that zone are warned.
+    """
     bits = max(HECTARE_SQUARES.limits).bit_length() + 1
     flooded = checkpoint(
         layer_counts(read_table(spark, root, "uk_features"), FLOOD_LAYERS)

@@ -8,9 +8,10 @@ from sedge.functions.grids import CELL, without_slivers
 from sedge.functions.projections import CONUS_ALBERS, LON_LAT
 from sedge.operators import cover, graph, nearest, overlay, proximity, tessellate, waves
 from sedge.operators.features import stack
-from sedge.operators.spatial_join import distinct_shapes
+from sedge.operators.spatial_join import count_copies, distinct_shapes
 from sedge.plans.layers import HEXAGONS, soil_polygons, water_areas, water_lines
 from sedge.plans.soil_targets import soil_chips
+from sedge.session import side_by_side
 from sedge.sources.tables import read_table
 from sedge.storage import checkpoint
 
@@ -35,7 +36,11 @@ def water_features_by_cell(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nearest_water_line(spark: SparkSession, root: str) -> DataFrame:
-    """Give each soil cell the stream nearest to its centre, however far away that is."""
+    """Give each soil cell the stream nearest to its centre, however far away that is.
+
+    ``distance_m`` is to any point of the line, not only to its vertices. Of lines within a millimetre of
+    that, the smallest ``water_id`` wins. Both are null only if there is no stream at all.
+    """
     cells = soil_chips(read_table(spark, root, "mupolygon")).select(*CELL).distinct()
     centres = checkpoint(cells.withColumns(dict(zip("xy", HEXAGONS.centre(*map(F.col, CELL))))))
     streams = water_lines(read_table(spark, root, "hydrography"))
@@ -45,14 +50,18 @@ def nearest_water_line(spark: SparkSession, root: str) -> DataFrame:
 
 
 def soil_near_water(spark: SparkSession, root: str, distance_m: float = 100.0) -> DataFrame:
-    """Find the soil polygons within ``distance_m`` of a stream or of open water, and count that water."""
+    """Find the soil polygons within ``distance_m`` of a stream or of open water, and count that water.
+
+    The distance is 0 where the two touch or one lies inside the other. Water in a hole is measured to the
+    hole's edge.
+    """
     hydrography = read_table(spark, root, "hydrography")
     soil = distinct_shapes(soil_polygons(read_table(spark, root, "mupolygon")))
     water = water_lines(hydrography).selectExpr("geom", "false AS is_area")
-    water = distinct_shapes(water.union(water_areas(hydrography).selectExpr("geom", "true")), ["is_area"])
-    ground = checkpoint(soil.shapes.drop("n_copies"))
+    water = count_copies(water.union(water_areas(hydrography).selectExpr("geom", "true")), ["is_area"])
+    ground, water = side_by_side(spark, checkpoint, [soil.shapes.drop("n_copies"), water])
     near = (
-        proximity.within_distance(ground, checkpoint(water.shapes), distance_m, side=max(2000.0, 10 * distance_m))
+        proximity.within_distance(ground, water, distance_m, side=max(2000.0, 10 * distance_m))
         .groupBy("shape_key")
         .agg(
             F.expr("sum(if(other_is_area, 0, other_n_copies)) AS n_lines"),
@@ -64,7 +73,11 @@ def soil_near_water(spark: SparkSession, root: str, distance_m: float = 100.0) -
 
 
 def steps_to_open_water(spark: SparkSession, root: str) -> DataFrame:
-    """Count each soil cell's steps over mapped land to the nearest cell with open water."""
+    """Count each soil cell's steps over mapped land to the nearest cell with open water.
+
+    ``source_cell_id`` is that cell, the first by name if several are equally near. Both are null on land from
+    which no water can be reached.
+    """
     land = soil_chips(read_table(spark, root, "mupolygon")).selectExpr(*CELL, "true AS is_land")
     water = cover.polygon_cells(water_areas(read_table(spark, root, "hydrography")), ["water_id"], HEXAGONS)
     cells = (

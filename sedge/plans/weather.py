@@ -9,6 +9,7 @@ from sedge.functions.grids import CELL, Grid, Hexagons
 from sedge.functions.projections import CONUS_ALBERS, LON_LAT, project_points
 from sedge.operators import measures, proximity, quantiles, raster, waves
 from sedge.operators.features import stack
+from sedge.operators.partitioning import scatter
 from sedge.operators.spatial_join import without_copies
 from sedge.plans.ingest import WEATHER_FOLDER
 from sedge.plans.layers import HEXAGONS, soil_polygons
@@ -49,7 +50,11 @@ def cell_weather(tiles: DataFrame, grid: Grid = HEXAGONS, subdataset: str = RAIN
 def weather_cell_table(
     spark: SparkSession, root: str, workspace: Workspace | None = None, resolution: int = 7, subdataset: str = RAIN
 ) -> DataFrame:
-    """Average the first nine bands of a raster onto hex cells, as table ``weather``."""
+    """Average the first nine bands of a raster onto hex cells, as table ``weather``.
+
+    A pixel belongs to the cell that holds its centre. Pixels without a measurement are skipped, and a band
+    with none in a cell is null there.
+    """
     workspace, grid = workspace or Workspace.scratch(spark), Hexagons(resolution)
     weather = cell_weather(read_table(spark, root, "raster_tiles"), grid, subdataset)
     return workspace.save(grid.named(weather), "weather")
@@ -62,7 +67,8 @@ def landed_weather_table(
     workspace = workspace or Workspace.scratch(spark)
     files = read_files(spark, landing, WEATHER_FOLDER, ["*.nc"]) if landing else read_table(spark, root, "landed_files")
     tiles = netcdf.read_tiles(files.where(F.col("file_path").like(f"{WEATHER_FOLDER}/%.nc")), RAIN, FEATURE_BANDS)
-    return workspace.save(HEXAGONS.named(cell_weather(tiles)), "weather")
+    # One file may hold the whole raster, so its tiles are dealt out before their pixels are placed.
+    return workspace.save(HEXAGONS.named(cell_weather(scatter(tiles))), "weather")
 
 
 def raster_pixel_cells(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
@@ -74,7 +80,11 @@ def raster_pixel_cells(spark: SparkSession, root: str, workspace: Workspace | No
 
 
 def raster_band_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Summarise every band of every subdataset of every raster file, also bands without pixels."""
+    """Summarise every band of every subdataset of every raster file, also bands without pixels.
+
+    Tiles, pixels and good pixels are counted, which shows gaps in a feed; the range, mean and spread are over
+    the good pixels. A repeated tile counts once.
+    """
     band = ["file_path", "subdataset", "band_id"]
     summary = raster.summary(raster.distinct_tiles(scan_table(spark, root, "raster_tiles")), band)
     num_bands = F.count("*").over(Window.partitionBy("file_path", "subdataset")).cast("int").alias("num_bands")
@@ -82,7 +92,10 @@ def raster_band_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raster_to_grid_measures(spark: SparkSession, root: str) -> DataFrame:
-    """Put every band on the hex grid in long form, with the count, mean, range and median of its pixels."""
+    """Put every band on the hex grid in long form, with the count, mean, range and median of its pixels.
+
+    One row per subdataset, band and cell. ``measure`` is the mean, and the median is exact.
+    """
     pixels = raster.in_cells(raster.pixels(read_table(spark, root, "raster_tiles")), HEXAGONS)
     return quantiles.describe(pixels, ["subdataset", "band_id", *CELL], "value").select(
         "subdataset",
@@ -95,7 +108,10 @@ def raster_to_grid_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_cover_by_cell(spark: SparkSession, root: str) -> DataFrame:
-    """Give each hex cell its commonest land cover class and the shares of the class groups."""
+    """Give each hex cell its commonest land cover class and the shares of the class groups.
+
+    Shares are of the pixels centred in the cell and add up to 1. Of equally common classes the smallest wins.
+    """
     tiles = tiles_once(spark, root, "land_cover", [1])
     pixels = raster.pixels(tiles).where("value BETWEEN 1 AND 255 AND value % 1 = 0")
     groups = {name: F.col("value").isin(*codes) for name, codes in LAND_COVER_GROUPS.items()}
@@ -110,7 +126,10 @@ def land_cover_by_cell(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rain_extremes_by_cell(spark: SparkSession, root: str) -> DataFrame:
-    """Find each cell's wettest day, wettest five days and longest wet spell. A missing day breaks a run."""
+    """Find each cell's wettest day, wettest five days and longest wet spell. A missing day breaks a run.
+
+    Floods follow heavy and lasting rain rather than its mean. Each band is a day, which is wet from 1 mm.
+    """
     days = raster.to_grid(raster.subdataset(read_table(spark, root, "raster_tiles"), RAIN), HEXAGONS)
     by_day = Window.partitionBy(*CELL).orderBy("band_id")
     five_days, so_far = by_day.rowsBetween(-4, 0), by_day.rowsBetween(Window.unboundedPreceding, 0)
@@ -153,7 +172,11 @@ def approx_rain_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zonal_rain_by_map_unit(spark: SparkSession, root: str) -> DataFrame:
-    """Summarise each day's rain over the pixels whose centre lies on a map unit's ground."""
+    """Summarise each day's rain over the pixels whose centre lies on a map unit's ground.
+
+    A pixel counts once per unit, however many of its polygons cover it. A unit too small to hold a pixel
+    centre gives no row; ``rain_at_soil_centroids`` serves those.
+    """
     pixels = raster.pixels(tiles_once(spark, root, RAIN))
     # All days share their pixel centres, so each centre is tested against the polygons only once.
     centres = raster.pixels(raster.subdataset(read_table(spark, root, "raster_tiles"), RAIN)).select("lon", "lat")
@@ -168,7 +191,11 @@ def zonal_rain_by_map_unit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rain_at_soil_centroids(spark: SparkSession, root: str) -> DataFrame:
-    """Read the rain at each soil polygon's centre, so that polygons smaller than a pixel get weather too."""
+    """Read the rain at each soil polygon's centre, so that polygons smaller than a pixel get weather too.
+
+    The readings are the pixels that cover the centre, over all days and files, without interpolation. A
+    polygon with none has a null ``mean_mm`` and ``max_mm``.
+    """
     centres = measures.polygon_measures(soil_polygons(read_table(spark, root, "mupolygon")), ["objectid"])
     centres = project_points(centres, "centroid_x", "centroid_y", CONUS_ALBERS, LON_LAT, into=("lon", "lat"))
     centres = checkpoint(centres.select("objectid", "lon", "lat"))

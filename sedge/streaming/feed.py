@@ -32,4 +32,5 @@ class Feed:
         """Hand each batch's changed rows and number to ``write``, which must bear being called twice."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write)
+        writer = writer.queryName(f"{workspace.schema}_{name}")
         writer.option("checkpointLocation", workspace.path("streams", name)).start().awaitTermination()
