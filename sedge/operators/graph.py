@@ -90,41 +90,60 @@ def upstream_totals(nodes: DataFrame, links: DataFrame, weights: Sequence[str],
     """For each ``node``, the sums of ``weights`` over itself and all nodes with a directed path to it.
 
     A node counts once even if it arrives by several ways or lies in a loop. Nodes with one way out are
-    folded into the next fork or junction downstream, which also closes braids. Only what cannot be folded,
-    such as a mesh of canals, needs its paths listed. Totals are then handed back up through the folds.
+    folded into the next fork or junction downstream, which also closes braids. When that stalls, dead ends
+    are cut off, which frees their forks for folding. Only what then remains, such as a mesh of canals,
+    needs its paths listed. Totals are finally handed back to the removed nodes, last removed first.
     """
     sums = ["_nodes", *weights]
     nodes = checkpoint(nodes.selectExpr("node", "1D AS _nodes", *(f"double({w}) AS {w}" for w in weights)))
     links = checkpoint(links.where("src != dst").select("src", "dst").distinct())
-    folds, size = [], links.count()
-    while size:
-        moved = checkpoint(_fold(nodes, links, sums, portion))
-        folded = moved.where("folded").withColumnRenamed("src", "node")
-        folds.append(folded)
-        nodes = checkpoint(
-            nodes.join(folded.select("node", "dst"), "node", "left")
-            .groupBy(F.coalesce("dst", "node").alias("node"))
-            .agg(*(F.sum(name).alias(name) for name in sums))
-        )
-        links = checkpoint(moved.where("NOT folded AND src != dst").select("src", "dst").distinct())
+    removals, size, stalls = [], links.count(), 0
+    while size and stalls < 2:
+        nodes, links, removed = _cut_dead_ends(nodes, links) if stalls else _fold(nodes, links, sums, portion)
+        removals.append(removed)
         before, size = size, links.count()
-        if size > 0.9 * before:
-            break
+        stalls = stalls + 1 if size > 0.9 * before else 0
 
     totals = _sum_along_paths(nodes, links, sums) if size else nodes
-    for folded in reversed(folds):
-        # A folded node lies in a loop, and so adds nothing, if the nodes on either side have one upstream set.
+    for removed in reversed(removals):
+        # A removed node lies in a loop, and so adds nothing, if the nodes on either side have one upstream set.
         rule = "if(above__nodes = below__nodes, above_{0}, coalesce(above_{0}, 0) + {0}) AS {0}"
         restored = (
-            folded.join(prefixed(totals, "above_"), F.col("above") == F.col("above_node"), "left")
-            .join(prefixed(totals, "below_"), F.col("dst") == F.col("below_node"))
+            removed.join(prefixed(totals, "above_"), F.col("above") == F.col("above_node"), "left")
+            .join(prefixed(totals, "below_"), F.col("dst") == F.col("below_node"), "left")
             .selectExpr("node", *map(rule.format, sums))
         )
         totals = checkpoint(totals.union(restored))
     return totals.drop("_nodes")
 
 
-def _fold(nodes: DataFrame, links: DataFrame, sums: list[str], portion: int) -> DataFrame:
+def _degrees(links: DataFrame) -> DataFrame:
+    ends = links.selectExpr("stack(2, src, 0, dst, 1) AS (node, inward)")
+    return ends.groupBy("node").agg(F.expr("sum(inward) AS n_in"), F.expr("sum(1 - inward) AS n_out"))
+
+
+def _cut_dead_ends(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The nodes and links that stay, and the nodes with one way in, from ``above``, and none out."""
+    ends = nodes.join(_degrees(links).where("n_in = 1 AND n_out = 0"), "node", "semi")
+    ends = checkpoint(ends.join(links.selectExpr("dst AS node", "src AS above", "bigint(NULL) AS dst"), "node"))
+    links = links.join(ends.selectExpr("node AS dst"), "dst", "anti").select("src", "dst")
+    return checkpoint(nodes.join(ends, "node", "anti")), checkpoint(links), ends
+
+
+def _fold(nodes: DataFrame, links: DataFrame, sums: list[str], portion: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The nodes and links that stay, and the folded nodes with the staying ones ``above`` and at ``dst``."""
+    moved = checkpoint(_moved_links(nodes, links, sums, portion))
+    folded = moved.where("folded").withColumnRenamed("src", "node")
+    nodes = (
+        nodes.join(folded.select("node", "dst"), "node", "left")
+        .groupBy(F.coalesce("dst", "node").alias("node"))
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )
+    links = moved.where("NOT folded AND src != dst").select("src", "dst").distinct()
+    return checkpoint(nodes), checkpoint(links), folded
+
+
+def _moved_links(nodes: DataFrame, links: DataFrame, sums: list[str], portion: int) -> DataFrame:
     """Each link with ``dst`` moved to the next node that stays, and what is known of a ``folded`` source."""
 
     def fold_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,12 +153,7 @@ def _fold(nodes: DataFrame, links: DataFrame, sums: list[str], portion: int) ->
             columns = {"src": part["src"], "dst": dst, "folded": folded, "above": pa.array(above, mask=~fed)}
             yield pa.record_batch(columns | dict(zip(sums, totals.T)))
 
-    degrees = (
-        links.selectExpr("stack(2, src, 0, dst, 1) AS (node, inward)")
-        .groupBy("node")
-        .agg(F.expr("sum(inward) AS n_in"), F.expr("sum(1 - inward) AS n_out"))
-    )
-    described = links.join(nodes.join(degrees, "node").withColumnRenamed("node", "src"), "src")
+    described = links.join(nodes.join(_degrees(links), "node").withColumnRenamed("node", "src"), "src")
     schema = ", ".join(["src bigint, dst bigint, folded boolean, above bigint", *(f"{s} double" for s in sums)])
     return _by_source(described).mapInArrow(fold_portions, schema)
 

@@ -69,17 +69,25 @@ def ingest_road_archives(spark: SparkSession, landing: str, workspace: Workspace
     return workspace.save(roads, "roads")
 
 
-def ingest_water_shapefiles(spark: SparkSession, landing: str, workspace: Workspace | None = None) -> DataFrame:
+def ingest_water_shapefiles(
+    spark: SparkSession,
+    landing: str,
+    workspace: Workspace | None = None,
+    area_stem: str = "water_area",
+    line_stem: str = "water_line",
+) -> DataFrame:
     """Load loose water shapefiles into ``hydrography_area`` and ``hydrography_line``, and return both.
 
-    Failures go to ``unreadable_water_shapefiles``.
+    The files may lie in any subfolder, and are told by their stems. Each hole is put under the ring that
+    encloses it. Failures go to ``unreadable_water_shapefiles``.
     """
     workspace = workspace or Workspace.scratch(spark)
-    names = ["water_area.shp", "water_area.dbf", "water_line.shp", "water_line.dbf"]
+    stems = {"area": area_stem, "line": line_stem}
+    names = [f"{stem}.{ending}" for stem in stems.values() for ending in ("shp", "dbf")]
     files = read_files(spark, landing, globs=names).where("contains(file_path, '/')")
     records = _readable(shapefile.read_loose(files), workspace, "unreadable_water_shapefiles")
     tables = {
-        f"hydrography_{layer}": records.where(F.col("file_path").endswith(f"_{layer}.shp")).select(
+        f"hydrography_{layer}": records.where(F.col("file_path").endswith(f"/{stem}.shp")).select(
             "file_path",
             "record_no",
             F.lit(layer).alias("layer_name"),
@@ -90,7 +98,7 @@ def ingest_water_shapefiles(spark: SparkSession, landing: str, workspace: Worksp
             "n_holes",
             geometry.to_wkb(lines=layer == "line").alias("geom_0"),
         )
-        for layer in ("area", "line")
+        for layer, stem in stems.items()
     }
     return stack(workspace.save_all(tables).values())
 
@@ -158,6 +166,7 @@ def ingest_geojson_layers(
     """Load GeoJSON layers into one table ``uk_<layer>`` each, with property columns and WKB; return them all.
 
     Features that are no complete JSON object go to ``unreadable_features``. Shapes are not checked here.
+    The tables also keep all ``properties`` as a map of texts, so that nothing in the files is lost.
     """
     workspace = workspace or Workspace.scratch(spark)
     features = checkpoint(
@@ -169,6 +178,7 @@ def ingest_geojson_layers(
             geometry.n_points().alias("n_points"),
             *geometry.bounds(names=("min_x", "min_y", "max_x", "max_y")),
             geometry.to_wkb(multi=F.col("geometry_type") == "MultiPolygon").alias("geom_0"),
+            "properties",
             F.expr("if(readable, NULL, coalesce(feature, '')) AS unreadable_text"),
         )
     )
@@ -176,7 +186,7 @@ def ingest_geojson_layers(
     tables = {f"uk_{layer.lower().replace(' ', '_')}": readable.where(F.col("layer_name") == layer) for layer in layers}
     set_aside = features.where("unreadable_text IS NOT NULL").select("feature_id", "layer_name", "unreadable_text")
     saved = workspace.save_all(tables | {"unreadable_features": set_aside})
-    return stack(saved[name] for name in tables)
+    return stack(saved[name] for name in tables).drop("properties")
 
 
 def raster_file_catalog(spark: SparkSession, landing: str, subdataset: str = "precip") -> DataFrame:

@@ -54,16 +54,23 @@ def flood_features(features: DataFrame, grid: BritishGrid = HECTARE_SQUARES) ->
 
 
 def uk_cell_features(
-    spark: SparkSession, layer_folder: str, workspace: Workspace | None = None, resolution: int = 4
+    spark: SparkSession,
+    layer_folder: str,
+    workspace: Workspace | None = None,
+    resolution: int = 4,
+    layers: Sequence[str] = FEATURE_LAYERS,
 ) -> DataFrame:
     """Build ``uk_flood_features`` from the GeoJSON layers in a folder, leaving out invalid polygons.
 
     Each square has 0 or 1 for ``flood_warning`` and ``historical_floods``, and a count of its parcels of each
     grade. It is repeated for every pairing of its warnings and past floods, as a join of the layers would
     repeat it; ``uk_cell_features_distinct`` has each square once. Resolution 4 is 100 m.
+
+    ``layers`` are the names that the files give the warnings, the past floods and the land grades.
     """
     workspace, grid = workspace or Workspace.scratch(spark), BritishGrid(resolution)
-    features = read_layers(spark, layer_folder, FEATURE_LAYERS, renumber=True)
+    features = read_layers(spark, layer_folder, layers, renumber=True)
+    features = features.replace(list(layers), list(FEATURE_LAYERS), "layer_name")
     return workspace.save(flood_features(features, grid), "uk_flood_features")
 
 

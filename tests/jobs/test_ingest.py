@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from sedge.plans import ingest
+from sedge.plans import ingest, uk_squares
 from sedge.sources.tables import scan_table, table_path
 from tests.support import formats, planar
 from tests.support.compare import assert_rows, records
@@ -95,6 +95,19 @@ def test_geojson_layers_load_from_lines_and_collections(spark, truth, workspace,
     assert {row.feature_id: formats.read_wkb(row.geom_0) for row in records(loaded)} == shapes
     assert_rows(workspace.table("unreadable_features"), [(-1, "warning", '{"id": -1, "ty')])
     assert workspace.table("uk_historic").count() == len(layers["historic"])
+    assert workspace.table("uk_warning").where("NOT properties.qdial <=> qdial").isEmpty()
+
+
+def test_layers_may_have_other_names_in_their_files(spark, tmp_path):
+    names = ["Warning_Areas", "Past floods", "warning"]
+    for name, east in zip(names, (100, 200, 300)):
+        outline = {"type": "Polygon", "coordinates": [rectangle(0, 0, east, 100)]}
+        feature = {"type": "Feature", "properties": {"alc_grade": "Urban"}, "geometry": outline}
+        (tmp_path / f"{name}.json").write_text(json.dumps({"type": "FeatureCollection", "features": [feature]}))
+
+    squares = uk_squares.uk_cell_features(spark, str(tmp_path), layers=names)
+    expected = [("SV000000", 1, 1, 1), ("SV001000", 0, 1, 1), ("SV002000", 0, 0, 1)]
+    assert_rows(squares.select("index_id", "flood_warning", "historical_floods", "urban"), expected)
 
 
 def test_layers_load_alike_from_many_files_and_when_loaded_twice(spark, handmade_root, workspace, tmp_path):

@@ -38,6 +38,14 @@ def test_upstream_nodes_count_once_through_braids_loops_and_meshes(spark, portio
     assert_rows(found, [(node, len(sources), sum(sources) / 4) for node, sources in above.items()])
 
 
+def test_a_long_river_with_many_offtakes_never_lists_its_paths(spark, monkeypatch):
+    monkeypatch.delattr(graph, "_sum_along_paths")
+    # Every third node is on the river. Each also feeds a canal of the next two nodes, which leads nowhere.
+    links = spark.range(0, 60_000, 3).selectExpr("stack(3, id, id + 3, id, id + 1, id + 1, id + 2) AS (src, dst)")
+    totals = graph.upstream_totals(spark.range(60_001).selectExpr("id AS node", "1 AS one"), links, ["one"])
+    assert totals.selectExpr("count(*)", "count_if(one = node div 3 + 1 + node % 3)").first() == (60_001, 60_001)
+
+
 @pytest.mark.parametrize(("name", "combine"), [("mean", mean), ("min", min)])
 def test_waves_run_on_beyond_blocks_and_halos(spark, name, combine):
     dice = random.Random(13)
