@@ -80,11 +80,13 @@ def build_features(
     workspace: Workspace | None = None,
     sample_type: str = "sample_small",
     stop_after: str | None = None,
+    edition: int = 1,
 ) -> DataFrame:
     """Build every table from the raw layers, going on from where an earlier run in ``workspace`` stopped.
 
     A stage is recorded under ``finished`` only after its table is committed, so a half-written table is
-    built again. Returns the rows, keys and control total of each finished table.
+    built again. When the raw layers have changed, a new ``edition`` builds everything anew. Returns the
+    rows, keys and control total of each finished table.
     """
     workspace = workspace or Workspace.scratch(spark)
     stages = _stages(workspace, root, require_sample_type(sample_type))
@@ -94,7 +96,7 @@ def build_features(
     names = names[: names.index(stop_after) + 1] if stop_after else names
 
     def finish(name: str) -> DataFrame:
-        mark = workspace.path("finished", workspace.schema, name)
+        mark = workspace.path("finished", workspace.schema, f"{edition:d}", name)
         if storage.exists(spark, mark) and workspace.has(name):
             log.info("%s is already finished", name)
         else:

@@ -106,7 +106,8 @@ def _example_chips(cells: DataFrame, place: list[str], mupolygon: DataFrame, gri
     """For each place, a chip of the map unit with the most ground there. Only those polygons are clipped."""
     chosen = checkpoint(cells.groupBy(*place).agg(F.expr("max_by(objectid, area_m2) AS objectid")))
     polygons = soil_polygons(likely_polygons(mupolygon, chosen, "objectid"), srid=grid.srid)
-    chips = tessellate.pieces(polygons, grid).join(chosen, ["objectid", *CELL])
+    # Spark cannot foresee how many pieces a polygon gives, so it must not choose to broadcast them.
+    chips = tessellate.pieces(polygons, grid).join(chosen.hint("merge"), ["objectid", *CELL])
     shape = geometry.reproject(geometry.repaired_polygon("geom", grid.srid, grid.srid), grid.srid, LON_LAT)
     return chips.select(*place, geometry.to_wkb(shape).alias("wkb"))
 

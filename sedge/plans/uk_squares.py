@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sedge.functions import geometry
@@ -107,17 +107,22 @@ def uk_cell_cover_shares(spark: SparkSession, root: str) -> DataFrame:
     layer counts once.
     """
     chips = tessellate.chips(uk_polygons(read_table(spark, root, "uk_features"), FLOOD_LAYERS), HECTARE_SQUARES)
-    outlines = [
-        F.expr(f"flatten(collect_list(edges) FILTER (WHERE layer_name = '{layer}')) AS {layer}")
-        for layer in FLOOD_LAYERS
-    ]
-    together = geometry.outline_of(F.expr("if(size(warning) > 0 AND size(historic) > 0, warning || historic, NULL)"))
+    # A chip that fills its square needs no shape, and most chips of a large polygon do.
+    chips = chips.withColumn("geom", F.expr("if(is_core, array(), geom)"))
+    per_layer = ("flatten(collect_list(edges) FILTER ({0})) AS {1}", "bool_or(is_core) FILTER ({0}) AS {1}_fills")
+    per_layer = [F.expr(sql.format(f"WHERE layer_name = '{name}'", name)) for name in FLOOD_LAYERS for sql in per_layer]
+    together = geometry.outline_of(F.expr("if(NOT warning_fills AND NOT historic_fills, warning || historic, NULL)"))
+
+    def area(name: str) -> Column:
+        filled = F.when(F.col(f"{name}_fills"), HECTARE_SQUARES.cell_area)
+        return filled.otherwise(geometry.enclosed_area(name)).alias(name)
+
     areas = (
-        overlay.dissolve(chips, [*CELL, "layer_name"])
+        overlay.dissolve(chips, [*CELL, "layer_name", "is_core"])
         .groupBy(*CELL)
-        .agg(*outlines)
-        .withColumn("either", together)
-        .select(*CELL, *(geometry.enclosed_area(name).alias(name) for name in (*FLOOD_LAYERS, "either")))
+        .agg(*per_layer)
+        .withColumns({"either": together, "either_fills": F.expr("warning_fills OR historic_fills")})
+        .select(*CELL, *map(area, (*FLOOD_LAYERS, "either")))
         .selectExpr("*", "if(either > 0, least(warning + historic - either, warning, historic), 0) AS `both`")
     )
     shares = [

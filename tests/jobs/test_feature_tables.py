@@ -44,8 +44,8 @@ def test_a_stopped_build_ends_with_the_right_tables(spark, root, truth):
 
 
 def test_a_restart_skips_finished_tables_and_rebuilds_half_written_ones(spark, handmade_root, tmp_path):
-    def run():
-        return feature_tables.build_features(spark, handmade_root, workspace, stop_after="weather")
+    def run(edition=1):
+        return feature_tables.build_features(spark, handmade_root, workspace, stop_after="weather", edition=edition)
 
     def files(table):
         return {path.name for path in (tmp_path / "restarted.db" / table).glob("part-*")}
@@ -59,6 +59,9 @@ def test_a_restart_skips_finished_tables_and_rebuilds_half_written_ones(spark, h
     assert_rows(run(), first)
     assert [table for table in before if files(table) != before[table]] == ["weather"]
 
+    assert_rows(run(edition=2), first)
+    assert all(files(table) != before[table] for table in before)
+
 
 @pytest.mark.parametrize("arguments", [{"sample_type": "most"}, {"stop_after": "lunch"}])
 def test_unknown_names_are_refused_before_the_build_starts(spark, handmade_root, workspace, arguments):

@@ -3,11 +3,12 @@ import math
 
 import pytest
 
+from sedge.operators.summarise import LONG_TALLY
 from sedge.plans import soil_targets
 from sedge.sources.tables import SOIL_TABLES
-from tests.support import maps, planar
+from tests.support import handmade, maps, planar
 from tests.support.compare import assert_rows, records
-from tests.support.truth import RATINGS, grouped, judge_wkb, mean, once_each
+from tests.support.truth import RATINGS, Truth, grouped, judge_wkb, mean, once_each
 
 
 @pytest.fixture
@@ -36,6 +37,21 @@ def test_each_key_list_gets_its_own_target_table(truth, workspace, key_lists):
             assert pytest.approx(planar.area(chip), abs=0.01) in areas[cell]
 
 
+def test_a_map_unit_with_a_thousand_different_soils_is_summarised_exactly(workspace, tmp_path):
+    tables, lists = handmade.odd_tables(), {"all": range(100, 120), "test": [100, 107]}
+    for cokey in range(10**6, 10**6 + LONG_TALLY):
+        tables["component"].append((cokey, 100, f"soil {cokey}", "No", None, "A", f"form {cokey % 700}", 1, 2, None, 3))
+        tables["comonth"].append((cokey, cokey, 1, "January", "Rare", None, None))
+    for name, keys in lists.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps(list(keys)))
+    truth = Truth(handmade.write_tables(tmp_path, **tables))
+
+    found = soil_targets.soil_targets_per_sample(workspace, str(tmp_path), list(lists), root=truth.root)
+    summaries = {name: truth.summaries(keys) for name, keys in lists.items()}
+    assert any(chip.mukey == 100 for chip in truth.soil_chips)
+    assert_rows(found, [(name, maps.hex_name(cell), *row) for name in lists for cell, row in summaries[name].items()])
+
+
 def test_an_unknown_sample_type_is_refused_before_anything_is_written(workspace, tmp_path):
     with pytest.raises(ValueError, match="unknown sample type"):
         soil_targets.build_targets(workspace, str(tmp_path), ["all", "everything"])
