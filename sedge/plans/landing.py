@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sedge.functions.columns import ascii_lower
 from sedge.sinks.files import write_archives
 from sedge.sources import listing
-from sedge.sources.files import bundle_members, list_files, read_files
+from sedge.sources.files import bundle_members, landed_files
 from sedge.sources.tables import read_table
 from sedge.workspace import Workspace
 
@@ -56,11 +56,6 @@ def download_status(pages: DataFrame, landed: DataFrame, prefix: str = NEW_YORK_
     )
 
 
-def _landed(spark: SparkSession, root: str, landing: str | None) -> DataFrame:
-    """The files in a ``landing`` folder, or else those recorded in the raw table ``landed_files``."""
-    return list_files(spark, landing) if landing else read_table(spark, root, "landed_files")
-
-
 def pending_road_downloads(
     spark: SparkSession, root: str, workspace: Workspace | None = None, landing: str | None = None
 ) -> DataFrame:
@@ -69,14 +64,14 @@ def pending_road_downloads(
     The list follows from what has landed and from nothing else, so a restarted download skips those files.
     """
     workspace = workspace or Workspace.scratch(spark)
-    status = download_status(read_table(spark, root, "listing_pages"), _landed(spark, root, landing))
-    status = workspace.save(status, "road_downloads")
+    pages, landed = read_table(spark, root, "listing_pages"), landed_files(spark, root, landing, ROAD_FOLDER)
+    status = workspace.save(download_status(pages, landed), "road_downloads")
     workspace.save(status.where("status = 'pending'").select("href", "fetch_url"), "pending_downloads")
     return status
 
 
 def shapefile_bundles(
-    spark: SparkSession, root: str, workspace: Workspace | None = None, landing: str | None = None
+    spark: SparkSession, root: str | None = None, workspace: Workspace | None = None, landing: str | None = None
 ) -> DataFrame:
     """Zip each loose shapefile with its sidecars into ``bundles/<stem>.shp.zip``, and describe the bundles.
 
@@ -84,7 +79,7 @@ def shapefile_bundles(
     if it has its shp, shx and dbf.
     """
     workspace = workspace or Workspace.scratch(spark)
-    members = bundle_members(read_files(spark, landing) if landing else read_table(spark, root, "landed_files"))
+    members = bundle_members(landed_files(spark, root, landing))
     written = write_archives(members.selectExpr("*", "stem || '.shp.zip' AS archive"), workspace.path("bundles"))
     log.info("%d bundles written", written)
     return (
@@ -106,6 +101,6 @@ def inventory(files: DataFrame) -> DataFrame:
     )
 
 
-def landed_file_inventory(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
+def landed_file_inventory(spark: SparkSession, root: str | None = None, landing: str | None = None) -> DataFrame:
     """Show what has landed, by source folder and kind of file, before anything is loaded."""
-    return inventory(_landed(spark, root, landing))
+    return inventory(landed_files(spark, root, landing))

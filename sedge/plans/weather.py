@@ -15,7 +15,7 @@ from sedge.plans.ingest import WEATHER_FOLDER
 from sedge.plans.layers import HEXAGONS, soil_polygons
 from sedge.plans.soil_targets import soil_chips
 from sedge.sources import netcdf
-from sedge.sources.files import read_files
+from sedge.sources.files import landed_files
 from sedge.sources.tables import read_table, scan_table, spread
 from sedge.storage import checkpoint
 from sedge.workspace import Workspace
@@ -61,12 +61,12 @@ def weather_cell_table(
 
 
 def landed_weather_table(
-    spark: SparkSession, root: str, workspace: Workspace | None = None, landing: str | None = None
+    spark: SparkSession, root: str | None = None, workspace: Workspace | None = None, landing: str | None = None
 ) -> DataFrame:
     """Build table ``weather`` straight from NetCDF files: those of a ``landing`` folder, or of ``landed_files``."""
     workspace = workspace or Workspace.scratch(spark)
-    files = read_files(spark, landing, WEATHER_FOLDER, ["*.nc"]) if landing else read_table(spark, root, "landed_files")
-    tiles = netcdf.read_tiles(files.where(F.col("file_path").like(f"{WEATHER_FOLDER}/%.nc")), RAIN, FEATURE_BANDS)
+    files = landed_files(spark, root, landing, WEATHER_FOLDER).where(F.col("file_path").endswith(".nc"))
+    tiles = netcdf.read_tiles(files, RAIN, FEATURE_BANDS)
     # One file may hold the whole raster, so its tiles are dealt out before their pixels are placed.
     return workspace.save(HEXAGONS.named(cell_weather(scatter(tiles))), "weather")
 

@@ -2,7 +2,8 @@ import json
 
 import pytest
 
-from sedge.plans import ingest, uk_squares
+from sedge.plans import ingest, uk_squares, weather
+from sedge.plans.landing import landed_file_inventory, pending_road_downloads, shapefile_bundles
 from sedge.sources.tables import scan_table, table_path
 from tests.support import formats, planar
 from tests.support.compare import assert_rows, records
@@ -119,3 +120,11 @@ def test_layers_load_alike_from_many_files_and_when_loaded_twice(spark, handmade
     assert_rows(ingest.load_vector_layers(spark, str(tmp_path), workspace, layers), expected)
     with pytest.raises(ValueError, match="unknown layers"):
         ingest.load_vector_layers(spark, handmade_root, workspace, ["rivers"])
+
+
+@pytest.mark.parametrize(
+    "job", [landed_file_inventory, pending_road_downloads, shapefile_bundles, weather.landed_weather_table]
+)
+def test_a_landing_folder_serves_as_well_as_its_table(spark, handmade_root, landing, job):
+    from_folder, from_table = job(spark, handmade_root, landing=landing), job(spark, handmade_root)
+    assert_rows(from_folder.drop("newest_at"), from_table.drop("newest_at"))
