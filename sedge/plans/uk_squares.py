@@ -10,7 +10,7 @@ from sedge.functions.columns import ascii_lower, snake_cased
 from sedge.functions.grids import CELL, BritishGrid, square_id, without_slivers
 from sedge.operators import cover, graph, overlay, runs, tessellate
 from sedge.operators.features import count_classes, distinct_values
-from sedge.operators.partitioning import repeat_rows, scatter
+from sedge.operators.partitioning import repeat_rows, task_count
 from sedge.operators.spatial_join import count_copies
 from sedge.plans.layers import FEATURE_LAYERS, FLOOD_LAYERS, HECTARE_SQUARES, uk_polygons
 from sedge.sources.geojson import read_layers
@@ -180,11 +180,13 @@ def uk_metre_cell_counts(spark: SparkSession, root: str) -> DataFrame:
     run of squares are worked out, so the cost follows the outlines rather than the area.
     """
     polygons = uk_polygons(read_table(spark, root, "uk_features"), FLOOD_LAYERS)
-    shapes, keys = checkpoint(scatter(count_copies(polygons, ["layer_name"]))), ["shape_key", "layer_name"]
-    features = cover.polygon_cells(shapes, [*keys, "n_copies"], BritishGrid(3)).groupBy(*CELL)
-    # A number is far cheaper than a fingerprint and a name to sort and shuffle for every metre of outline.
+    chips = checkpoint(tessellate.chips(count_copies(polygons, ["layer_name"]), BritishGrid(3)))
+    features = chips.groupBy(*CELL).agg(F.sum("n_copies").alias("n_features"))
+    # Each kilometre chip is followed to the metre within one task, so the squares on its outline are never
+    # shuffled. Its number, which is odd for past floods, is all that is sorted along with them.
     number = F.expr("monotonically_increasing_id() * 2 + int(layer_name = 'historic')")
-    steps = cover.polygon_steps(shapes.withColumn("number", number), ["number"], BritishGrid(6))
+    chips = chips.select(number.alias("number"), "geom").repartition(task_count(spark), "number")
+    steps = cover.polygon_steps(chips, ["number"], BritishGrid(6))
     steps = steps.withColumn("layer_name", F.expr("if(number % 2 = 1, 'historic', 'warning')"))
     counted = {"n_warning": "warning > 0", "n_historic": "historic > 0", "n_both": "warning > 0 AND historic > 0"}
     counts = (
@@ -192,7 +194,6 @@ def uk_metre_cell_counts(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(*CELL)
         .agg(*(F.expr(f"sum(if({under}, n_squares, 0)) AS {name}") for name, under in counted.items()))
     )
-    features = features.agg(F.sum("n_copies").alias("n_features"))
     return BritishGrid(3).named(features.join(counts, CELL, "left").fillna(0))
 
 
