@@ -107,9 +107,10 @@ def uk_cell_cover_shares(spark: SparkSession, root: str) -> DataFrame:
     layer counts once.
     """
     chips = tessellate.chips(uk_polygons(read_table(spark, root, "uk_features"), FLOOD_LAYERS), HECTARE_SQUARES)
-    # A chip that fills its square needs no shape, and most chips of a large polygon do.
-    chips = chips.withColumn("geom", F.expr("if(is_core, array(), geom)"))
-    per_layer = ("flatten(collect_list(edges) FILTER ({0})) AS {1}", "bool_or(is_core) FILTER ({0}) AS {1}_fills")
+    # Most chips of a large polygon fill their square, but for rounding, and so need no shape.
+    chips = chips.withColumn("fills", HECTARE_SQUARES.cell_area - F.col("chip_area") < 1e-7)
+    chips = chips.withColumn("geom", F.expr("if(fills, array(), geom)"))
+    per_layer = ("flatten(collect_list(edges) FILTER ({0})) AS {1}", "bool_or(fills) FILTER ({0}) AS {1}_fills")
     per_layer = [F.expr(sql.format(f"WHERE layer_name = '{name}'", name)) for name in FLOOD_LAYERS for sql in per_layer]
     together = geometry.outline_of(F.expr("if(NOT warning_fills AND NOT historic_fills, warning || historic, NULL)"))
 
@@ -118,7 +119,7 @@ def uk_cell_cover_shares(spark: SparkSession, root: str) -> DataFrame:
         return filled.otherwise(geometry.enclosed_area(name)).alias(name)
 
     areas = (
-        overlay.dissolve(chips, [*CELL, "layer_name", "is_core"])
+        overlay.dissolve(chips, [*CELL, "layer_name", "fills"])
         .groupBy(*CELL)
         .agg(*per_layer)
         .withColumns({"either": together, "either_fills": F.expr("warning_fills OR historic_fills")})
