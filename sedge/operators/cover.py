@@ -189,29 +189,44 @@ def polygon_steps(polygons: DataFrame, keys: Sequence[str], grid: Grid) -> DataF
 
 
 def estimate_chips(polygons: DataFrame, keys: Sequence[str], grids: Sequence[Squares]) -> DataFrame:
-    """Per member of each polygon: ``area_m2``, and in ``chips`` about how many it has on each grid.
+    """Per polygon and ``side`` of each grid: its ``area_m2``, and about how many ``chips`` it has there.
 
-    A shape falls into as many pieces as it has grid corners inside, plus half the grid lines that its
-    outline crosses, plus one. Its area stands in for the corners, and its box sets an upper limit. This
-    takes one pass over the edges, however fine the grids are.
+    A member falls into as many pieces as it has grid corners inside, plus half the grid lines that its
+    outline crosses, plus one; its area stands in for the corners. Members in one square make one chip, so
+    those that start in the same square, and then all of them, have no more chips than their box has
+    squares. This takes one pass over the edges, however fine the grids are.
     """
 
-    def chips(grid: Squares) -> str:
+    def estimate(grid: Squares) -> str:
         side = double(grid.width)
         lines = [f"ceil(greatest({v}0, {v}1) / {side}) - floor(least({v}0, {v}1) / {side}) - 1" for v in "xy"]
         crossed = " + ".join(f"sum(greatest({count}, 0))" for count in lines)
         ends = [(f"floor(min({v}0) / {side})", f"ceil(max({v}0) / {side})") for v in "xy"]
         box = " * ".join(f"(double({stop}) - {first})" for first, stop in ends)
-        on_grid = " * ".join(
-            f"greatest(double(least({stop}, {grid.limits[axis + 2] + 1})) - greatest({first}, {grid.limits[axis]}), 0)"
-            for axis, (first, stop) in enumerate(ends)
+        share = f"least(try_divide(sum(swept) / {double(grid.cell_area)} + ({crossed}) / 2 + 1, {box}), 1)"
+        on_grid = (
+            f"double(least(greatest({end}, {grid.limits[axis]}), {grid.limits[axis + 2] + 1}))"
+            for axis in (0, 1)
+            for end in ends[axis]
         )
-        return f"least(try_divide(sum(swept) / {double(grid.cell_area)} + ({crossed}) / 2 + 1, {box}), 1) * {on_grid}"
+        return ", ".join([side, share, *on_grid])
 
+    pooled = (
+        "sum(area_m2) AS area_m2",
+        "least(sum(chips), (max(east) - min(west)) * (max(north) - min(south))) AS chips",
+        "max(east) AS east",
+        "max(north) AS north",
+    )
+    estimates = f"stack({len(grids)}, {', '.join(map(estimate, grids))}) AS (side, share, west, east, south, north)"
     members = polygons.selectExpr(*keys, "posexplode(geom) AS (member, rings)").selectExpr("*", "array(rings) AS geom")
     return (
         geometry.explode_edges(members)
         .selectExpr("*", "(x0 - x1) * (y0 + y1) / 2 AS swept")
         .groupBy(*keys, "member")
-        .agg(F.sum("swept").alias("area_m2"), F.expr(f"array({', '.join(map(chips, grids))}) AS chips"))
+        .agg(F.sum("swept").alias("area_m2"), F.expr(estimates))
+        .selectExpr("*", "share * (east - west) * (north - south) AS chips")
+        .groupBy(*keys, "side", "west", "south")
+        .agg(*map(F.expr, pooled))
+        .groupBy(*keys, "side")
+        .agg(*map(F.expr, pooled[:2]))
     )

@@ -205,15 +205,15 @@ def tessellation_size_estimate(spark: SparkSession, root: str) -> DataFrame:
     """
     polygons = uk_polygons(read_table(spark, root, "uk_features"), None)
     grids = [BritishGrid(resolution) for resolution in BritishGrid.RESOLUTIONS]
-    sums = ", ".join(f"{g.resolution}, {g.side}, sum(chips[{place}])" for place, g in enumerate(grids))
     layers = (
         cover.estimate_chips(polygons, ["feature_id", "layer_name"], grids)
-        .groupBy("layer_name")
+        .groupBy("layer_name", F.expr("int(side) AS side_m"))
         .agg(
-            F.count_distinct("feature_id").alias("n_features"),
+            F.count("*").alias("n_features"),
             without_slivers("sum(area_m2)").alias("area_m2"),
-            F.expr(f"stack({len(grids)}, {sums}) AS (resolution, side_m, chips)"),
+            F.sum("chips").alias("chips"),
         )
+        .withColumn("resolution", F.array_position(F.lit([grid.side for grid in grids]), F.col("side_m")).cast("int"))
     )
     rising = F.max(F.round("chips").cast("bigint")).over(Window.partitionBy("layer_name").orderBy("resolution"))
     return layers.select("layer_name", "resolution", "side_m", "n_features", "area_m2", rising.alias("est_chips"))

@@ -41,6 +41,13 @@ def test_a_polygon_of_a_million_cells_keeps_its_area(spark):
     assert count > 1_000_000 and area == pytest.approx(planar.area(country), abs=1)
 
 
+def test_members_that_share_a_square_are_estimated_as_one_chip(spark):
+    islets = [[rectangle(far + x, 1, far + x + 2, 3)] for far in (0, 250_000) for x in range(1, 90, 20)]
+    grids = [BritishGrid(resolution) for resolution in BritishGrid.RESOLUTIONS]
+    expected = [(0, 100_000, 40, 2), (0, 10_000, 40, 2), (0, 1000, 40, 2), (0, 100, 40, 2), (0, 10, 40, 10)]
+    assert_rows(cover.estimate_chips(layer(spark, [islets]), ["id"], grids), [*expected, (0, 1, 40, 40)])
+
+
 def test_shapes_in_another_system_than_the_grid_are_refused(spark):
     degrees = layer(spark, SHAPES).withMetadata("geom", {"srid": 4326})
     with pytest.raises(ValueError, match="EPSG:4326"):
