@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sedge.functions.columns import quoted
+from sedge.operators.partitioning import lookup
 
 # A sieve has at most 2 ** 21 words of 64 bits, so it is never more than 32 MB of broadcast rows.
 _SIEVE_WORD_BITS = 21
@@ -23,19 +24,20 @@ def restrict(frame: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 
 def in_lists(frame: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Like ``restrict``, with a row for each list that has its key; the other columns of ``keys`` name the list."""
-    return _numbered(frame, on).join(_numbered(keys, on).distinct(), on)
+    return lookup(_numbered(frame, on), _numbered(keys, on).distinct(), on)
 
 
-def sieve(frame: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+def sieve(frame: DataFrame, keys: DataFrame, on: str, how: str = "semi") -> DataFrame:
     """Drop nearly all rows whose key is not listed, without a shuffle. An exact join must follow.
 
     Each listed key sets one bit of a hashed bitmap, which has a fixed greatest size however long the list
     is. So bulky rows, such as shapes, are filtered where they are read and never cross the network.
+    With ``how="anti"`` the result is the dropped rows instead, none of which is listed.
     """
     word, bit = f"shiftright(xxhash64({on}), {64 - _SIEVE_WORD_BITS})", f"int(xxhash64({on}) & 63)"
     words = _numbered(keys, on).groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
     passes = F.expr(f"{word} = _word AND bit_get(_bits, {bit}) = 1")
-    return _numbered(frame, on).join(F.broadcast(words), passes, "semi")
+    return _numbered(frame, on).join(F.broadcast(words), passes, how)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Share out rows that stand for much more work than their size shows."""
+"""Share out hot keys, and rows that stand for much more work than their size shows."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from sedge.storage import checkpoint
+
 _COPIES_PER_ROW = 100_000
 
 
@@ -15,6 +17,15 @@ def scatter(frame: DataFrame) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession))
 
 
+def lookup(frame: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a table that was grouped by the key, in such a way that Spark can split a hot key of ``frame``.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate on the join key
+    would stand between the two, so the table is stored first and shuffled anew.
+    """
+    return frame.join(checkpoint(table), on, how)
+
+
 def repeat_rows(frame: DataFrame, times: Column, portion: int = _COPIES_PER_ROW) -> DataFrame:
     """Give each row ``times`` times. Large counts are dealt out in portions before they are expanded."""
     portions = (
