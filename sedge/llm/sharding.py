@@ -113,7 +113,7 @@ def _moved_together(points: DataFrame, most_bytes: float) -> DataFrame:
 
 def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
     """Move each point one level down. A node is named by its first shard, and its upper child by ``upper``."""
-    moved = points.join(cuts, "shard", "left").withColumn("shard", F.expr("if(keys[axis] > cut, upper, shard)"))
+    moved = points.join(cuts, "shard", "left").withColumn("shard", F.expr("if(get(keys, axis) > cut, upper, shard)"))
     return moved.select(*points.columns)
 
 
