@@ -16,6 +16,8 @@ _INVISIBLE = ("Cf", "Mn", "Me")
 
 # Hits are counted per so many words, and every text counts as longer by the padding, so that one word is no verdict.
 _PER_WORDS, _PADDING_WORDS = 100, 50
+# The log-odds of a text without any hit.
+BASELINE = -2.5
 
 
 class _Characters(dict):
@@ -84,6 +86,7 @@ class Lexicon:
         return hits
 
     def score(self, text: str | None) -> float:
-        """From 0 to 1: one minus e to the minus weighted hits per hundred words. Null and empty texts score 0."""
+        """From 0 to 1: the weighted hits per hundred words are log-odds on top of ``BASELINE``."""
         folded = fold(text)
-        return 1.0 - math.exp(-sum(self._weights[number] for number, _ in self.hits(folded)) / exposure(folded))
+        weight = sum(self._weights[number] for number, _ in self.hits(folded))
+        return 1 / (1 + math.exp(-BASELINE - weight / exposure(folded)))

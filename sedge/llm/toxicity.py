@@ -1,7 +1,7 @@
 """Learn a weighted lexicon of toxic terms from labelled documents, and score or filter a corpus with it.
 
-A score depends on the text alone. Null and empty texts score 0, each repeated row gets its own score, and an
-empty table gives no rows.
+A score depends on the text alone. Null and empty texts get the least score, like all without a hit. Each repeated
+row gets its own score, and an empty table gives no rows.
 """
 
 from collections import Counter
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sedge.functions.columns import arrow_schema
 from sedge.llm import frames
 from sedge.llm.batches import portions
-from sedge.llm.lexicon import Lexicon, exposure, fold
+from sedge.llm.lexicon import BASELINE, Lexicon, exposure, fold
 from sedge.operators.partitioning import task_count
 from sedge.storage import checkpoint
 
@@ -25,9 +25,9 @@ THRESHOLD = 0.7
 
 _STEM_LENGTHS = range(3, 9)
 _RATES = "label int, key bigint, terms array<int>, rates array<float>"
-# The rate of toxic texts that no term explains, the pull of every weight towards 0, and the weight that counts as 0.
-_BACKGROUND, _PENALTY, _NEGLIGIBLE = 0.01, 0.1, 0.02
-_ITERATIONS = 400
+# The penalties on each weight and on half its square, and the weight that counts as none.
+_LASSO, _RIDGE, _NEGLIGIBLE = 0.05, 0.01, 0.02
+_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def fit_lexicon(
     labels, which drops the terms that merely keep company with others.
 
     Labels other than 0 and 1 are ignored. Copies of a text count once, as toxic if any label says so. Without
-    toxic texts the lexicon is empty and scores everything 0.
+    toxic texts the lexicon is empty and rejects nothing.
     """
     texts = _training_texts(docs, labels, training.documents_per_label, id_col, text_col, label_col)
     candidates = dict.fromkeys(_candidate_terms(texts, training), 1.0)
@@ -135,7 +135,11 @@ def _candidate_terms(texts: DataFrame, training: Training) -> list[str]:
         (F.col("toxic") >= training.term_support)
         & (F.col("toxic") * (1 - share) >= F.col("clean") * share * training.term_lift)
     )
-    return [row.feature for row in telling.orderBy(gain.desc(), "feature").take(training.most_terms)]
+    support = {row.feature: row.toxic for row in telling.orderBy(gain.desc(), "feature").take(training.most_terms)}
+    # A stem that finds no more toxic texts than a longer term does would only add false alarms.
+    stems = ((term, f"{term[:length]}*") for term in support for length in _STEM_LENGTHS)
+    needless = {stem for term, stem in stems if stem != term and support.get(stem) == support[term]}
+    return [term for term in support if term not in needless]
 
 
 def _exceptions(texts: DataFrame, candidates: Lexicon, training: Training) -> list[str]:
@@ -168,14 +172,15 @@ def _rates(texts: DataFrame, candidates: Lexicon) -> pa.Table:
 
 
 def _fit_weights(sample: pa.Table, terms: int) -> np.ndarray:
-    """Expectation-maximisation for a noisy OR, in which any hit may be what makes its text toxic."""
+    """Logistic regression with weights of 0 or more, by accelerated projected gradient steps."""
     text = pc.list_parent_indices(sample["terms"].combine_chunks()).to_numpy()
     term, rate = (pc.list_flatten(sample[name]).to_numpy() for name in ("terms", "rates"))
-    chances = np.bincount(term, rate, terms) + _PENALTY
-    toxic = sample["label"].to_numpy()[text] == 1
-    text, term, rate = text[toxic], term[toxic], rate[toxic]
-    weights = np.ones(terms)
-    for _ in range(_ITERATIONS):
-        scores = -np.expm1(-_BACKGROUND - np.bincount(text, weights[term] * rate, len(sample)))
-        weights *= np.bincount(term, rate / scores[text], terms) / chances
+    labels = sample["label"].to_numpy()
+    curvature = np.bincount(term, rate * np.bincount(text, rate)[text], terms) / 4 + _RIDGE
+    weights = ahead = np.zeros(terms)
+    for step in range(_ITERATIONS):
+        scores = 1 / (1 + np.exp(-BASELINE - np.bincount(text, ahead[term] * rate, len(sample))))
+        slope = np.bincount(term, (scores - labels)[text] * rate, terms) + _LASSO + _RIDGE * ahead
+        before, weights = weights, np.maximum(0, ahead - slope / curvature)
+        ahead = weights + step / (step + 3) * (weights - before)
     return weights
