@@ -76,7 +76,8 @@ def assign_shards(
     if together is not None and total:
         points = _moved_together(points, max(largest, group_share * total / shards))
 
-    points = points.withColumn("shard", F.lit(0))
+    # All rows start at node 0. Written as a literal, it would turn the join with the first cut into a nested loop.
+    points = points.withColumn("shard", F.expr(f"int(shiftright(keys[0], {KEY_BITS}))"))
     placed = reduce(_descend, _grow_tree(points.select("shard", "keys", "size"), len(axes), shards), points)
     section = F.pmod("tie", F.lit(math.ceil(16 * task_count(docs.sparkSession) / shards)))
     counted = running_total(placed.select("shard", "tie", "size", "doc"), ["shard"], ["tie"], section, F.lit(1), "nth")
