@@ -2,6 +2,7 @@
 
 import os
 import re
+from functools import partial
 from itertools import batched, chain, islice, pairwise
 from pathlib import Path
 
@@ -31,20 +32,18 @@ class Encoder:
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
-        vocabulary = Path(path).read_text(encoding="utf-8")
         self._end = np.array([end_id], ID_TYPE).tobytes()
-        self._by_word = _works_by_word(_load(vocabulary))
         # A worker keeps its copy of a broadcast from task to task, and with it whatever is added to this one.
-        self._worker = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+        self._worker = spark.sparkContext.broadcast({"vocabulary": Path(path).read_text(encoding="utf-8")})
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each whole text, without added special tokens, followed by the end id. Null is empty."""
         worker, texts = self._worker.value, [text or "" for text in texts]
-        if "tokenizer" not in worker:
-            worker["tokenizer"] = _load(worker["vocabulary"])
-            worker["memory"] = _WordMemory(worker["tokenizer"]) if self._by_word else None
-        encode = worker["memory"].encode if self._by_word else lambda some: _encode(worker["tokenizer"], some)
-        return [ids + self._end for some in batched(texts, _TEXTS_AT_ONCE) for ids in encode(some)]
+        if "encode" not in worker:
+            tokenizer = _load(worker["vocabulary"])
+            by_word = _works_by_word(tokenizer)
+            worker["encode"] = _WordMemory(tokenizer).encode if by_word else partial(_encode, tokenizer)
+        return [ids + self._end for some in batched(texts, _TEXTS_AT_ONCE) for ids in worker["encode"](some)]
 
 
 def _load(vocabulary: str) -> Tokenizer:
