@@ -56,6 +56,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, portion: int = PORT
 
     Each node merges into the best-ranked node that any task can connect it to. Ranks are hashed anew in
     each pass, so the number of passes grows with the logarithm of the graph at worst (Lacki et al. 2018).
+    The last pass is the one in which the links that are left fit into a single ``portion``.
     """
 
     def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,21 +66,20 @@ def connected_components(nodes: DataFrame, links: DataFrame, portion: int = PORT
             leader = first[ragged.linked_labels(len(first), *place.reshape(2, -1))]
             yield pa.record_batch({"node": node[first], "leader": node[leader], "rank": rank[leader]})
 
+    def leaders_of(portions: DataFrame) -> DataFrame:
+        ranked = portions.selectExpr("*", *(f"xxhash64({len(merges)}, {end}) AS {end}_rank" for end in ("src", "dst")))
+        return ranked.mapInArrow(local_leaders, "node bigint, leader bigint, rank bigint")
+
     merges = []
     links = checkpoint(links.where("src != dst").select("src", "dst"))
-    while not links.isEmpty():
+    while links.count() > portion:
         both_ways = _by_source(links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)"))
-        leaders = checkpoint(
-            both_ways.selectExpr("*", *(f"xxhash64({len(merges)}, {end}) AS {end}_rank" for end in ("src", "dst")))
-            .mapInArrow(local_leaders, "node bigint, leader bigint, rank bigint")
-            .groupBy("node")
-            .agg(F.min_by("leader", "rank").alias("leader"))
-        )
+        leaders = checkpoint(leaders_of(both_ways).groupBy("node").agg(F.min_by("leader", "rank").alias("leader")))
         merges.append(leaders)
         merged = links.join(leaders.toDF("src", "a"), "src").join(leaders.toDF("dst", "b"), "dst")
         links = checkpoint(merged.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct())
 
-    labels = links.selectExpr("src AS node", "dst AS component")
+    labels = checkpoint(leaders_of(links.repartition(1)).selectExpr("node", "leader AS component"))
     for leaders in reversed(merges):
         labelled = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = labelled.selectExpr("node", "coalesce(component, leader) AS component")
