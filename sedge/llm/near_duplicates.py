@@ -204,7 +204,7 @@ class _Block:
         return labelled & np.uint32(len(self._marks) - 1), self._similarity.sketch(shingles, labelled)
 
     def _link(self, component: int, shingles: np.ndarray, slots: np.ndarray, sketch: np.ndarray, hosts: int):
-        """Align a text with its candidates among the first ``hosts``, best first, until each is connected or refuted."""
+        """Align a text with its candidates among the first ``hosts``, best first, until all are settled."""
         agreeing = (self._sketches[:hosts] == sketch).sum(axis=1) >= self._similarity.min_agreeing
         candidates = np.flatnonzero(agreeing & (self._components[:hosts] != component))
         if not len(candidates):

@@ -61,7 +61,7 @@ def odd_rows():
         (2, "", None),
         (3, " \t\n", "web"),
         (4, prose(60_000, 4), "books"),
-        (5, "Ünïcödé 😀 中文, it's é <|endoftext|> <|ENDOFTEXT|> İ ΟΔΟΣ x\x1f!?. 42.", "é"),
+        (5, "Ünïcödé 😀 中文, it's e\u0301 <|endoftext|> <|ENDOFTEXT|> İ ΟΔΟΣ\u00a0x\x1f!?. 42.", "é"),
         (6, prose(40, 6), "web"),
         (6, prose(40, 6), "web"),
         (6, prose(30, 7), None),

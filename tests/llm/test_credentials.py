@@ -18,7 +18,8 @@ BASE = (
     ("hex", r"[0-9a-f]+", 0, 24),
 )
 PIECES = [ACCESS, ACCESS[:-1], BARE_KEY, HEX, HEX[:23], "token", "API_KEY", "toKen", "pwd", "user", "host", "abc"]
-PIECES += ["=", " : ", '"', " ", " ", "\n", "\n\n", "\n[db]\n", "😀é", "db://ann:pw@h.test ", "https://a.test/", " " * 30]
+PIECES += ["=", " : ", '"', " ", " ", "\n", "\n\n", "\n[db]\n", "😀é"]
+PIECES += ["db://ann:pw@h.test ", "https://a.test/", " " * 30]
 
 
 def jumbles(count):

@@ -61,8 +61,8 @@ def test_notices_are_told_apart_and_survive_edits(spark):
 
 
 def test_odd_rows_report_every_base_phrase(spark, tmp_path):
-    texts = ["CC_BY-nc cc cc by nc.", "écc by nc, cc by nc", "x " * 99_999 + "UNDER the\nMIT License", NOTICES["apache-2"]]
-    rows = [*corpus.odd_rows(), *enumerate(texts, 50)]
+    texts = ["CC_BY-nc cc cc by nc.", "écc by nc, cc by\u00a0nc", "x " * 99_999 + "UNDER the\nMIT License"]
+    rows = [*corpus.odd_rows(), (49, NOTICES["apache-2"]), *enumerate(texts, 50)]
     corpus.documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.licence_report(spark, str(tmp_path)).collect()
     assert sorted((row[:6] for row in found), key=repr) == sorted((base_report(*row[:2]) for row in rows), key=repr)
@@ -72,6 +72,7 @@ def test_odd_rows_report_every_base_phrase(spark, tmp_path):
 
 def test_the_corpus_keeps_its_base_labels_among_the_others(spark):
     found = sorted(queries.licence_report(spark, corpus.folder()).collect())
-    assert [row[:6] for row in found] == sorted(base_report(r["doc_id"], r["text"]) for r in corpus.table_rows("documents"))
+    expected = sorted(base_report(row["doc_id"], row["text"]) for row in corpus.table_rows("documents"))
+    assert [row[:6] for row in found] == expected
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in found)
     assert any("gpl-3" in row.labels for row in found)

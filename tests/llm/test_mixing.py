@@ -56,7 +56,8 @@ def test_mixes_are_nested_and_do_not_depend_on_partitions(spark):
 
 
 def test_odd_rows_and_sources_in_code_point_order(spark):
-    rows = [*corpus.odd_rows(), (20, corpus.prose(40_000, 1), "😀"), (21, corpus.prose(50_000, 2), "￿"), (22, "", "Z")]
+    rows = [*corpus.odd_rows(), (20, corpus.prose(40_000, 1), "😀"), (21, corpus.prose(50_000, 2), "\uffff")]
+    rows.append((22, "", "Z"))
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     mix = mixing.plan_mix(docs, mixing.cycled_weights((5, 2, 1)))
     order = [*sorted({row[2] for row in rows} - {None}), None]

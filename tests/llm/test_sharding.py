@@ -75,7 +75,8 @@ def test_an_empty_table_has_no_shards(spark):
 def test_the_corpus_is_cut_into_sixteen_even_shards(spark):
     texts = {row["doc_id"]: row["text"].encode() for row in corpus.table_rows("documents")}
     rows = queries.document_shards(spark, corpus.folder()).collect()
-    assert sorted(row[:4] for row in rows) == [(n, len(t) + 1, zlib.crc32(t), "bytes") for n, t in sorted(texts.items())]
+    expected = [(key, len(text) + 1, zlib.crc32(text), "bytes") for key, text in texts.items()]
+    assert sorted(row[:4] for row in rows) == sorted(expected)
     sizes = [sum(row.size for row in some) for _, some in sorted(by_shard(rows).items())]
     assert len(sizes) == 16
     assert all(abs(size - sum(sizes) / 16) <= max(map(len, texts.values())) for size in sizes)

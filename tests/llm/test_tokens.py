@@ -16,7 +16,7 @@ from sedge.llm.tokenizing import Encoder, vocabulary_path
 from tests.llm import corpus
 from tests.support import frames
 
-TRICKY = st.sampled_from([*"aZé É.,!'s5\t\n\x0b\x1c\x85\xa0́̌ ßİΣ×😀", "<|endoftext|>", "'ll", "Word"])
+TRICKY = st.sampled_from([*"aZé É.,!'s5\t\n\x0b\x1c\x85\xa0\u0301\u030c\u2003ßİΣ×😀", "<|endoftext|>", "'ll", "Word"])
 
 
 def as_bytes(ids):
@@ -39,7 +39,8 @@ def test_remembered_words_give_the_ids_of_the_library(spark, monkeypatch, name):
         texts.append(text)
 
     gather()
-    assert Encoder(spark, vocabulary_path(name), 7).encode(texts) == list(map(as_bytes, corpus.token_ids(texts, 7, name)))
+    encoder = Encoder(spark, vocabulary_path(name), 7)
+    assert encoder.encode(texts) == list(map(as_bytes, corpus.token_ids(texts, 7, name)))
 
 
 @pytest.mark.parametrize("most_open", [1, 3, 50])
@@ -102,7 +103,7 @@ def test_the_stored_corpus_reads_back(spark):
     assert sorted(queries.stored_tokens(spark, corpus.folder()).collect()) == expected
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize("encoding, stored_as", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
 def test_a_store_has_its_layout_and_serves_any_span(spark, vocabulary, tmp_path, encoding, stored_as):
     rows = corpus.odd_rows() + [(n, corpus.prose(150, n), "web") for n in range(1000, 100, -1)]
     layout = Layout(encoding, row_group_bytes=64 << 10, page_bytes=16 << 10, page_rows=16)
@@ -116,7 +117,8 @@ def test_a_store_has_its_layout_and_serves_any_span(spark, vocabulary, tmp_path,
     assert [ids for file in files for ids in file.read()["ids"].to_pylist()] == encoded
     groups = [file.metadata.row_group(n) for file in files for n in range(file.num_row_groups)]
     assert len(groups) > len(files) > 1
-    assert all(group.column(n).has_column_index and group.column(n).has_offset_index for group in groups for n in (0, 4))
+    chunks = [group.column(n) for group in groups for n in range(group.num_columns)]
+    assert all(chunk.has_column_index and chunk.has_offset_index for chunk in chunks)
     assert all(stored_as in group.column(4).encodings for group in groups if group.num_rows > 16)
 
     stream = list(chain.from_iterable(encoded))

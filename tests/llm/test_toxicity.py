@@ -14,7 +14,7 @@ from tests.support.frames import frame
 LEXICON = Lexicon({"dolt": 2.0, "sock puppet": 1.0, "nitwit*": 3.0}, ["dolt database", "nitwitty"])
 
 
-@pytest.mark.parametrize("text", ["DOLT!", "d0lt", "dоlt", "dΟl7", "ｄｏｌｔ", "𝐝𝐨𝐥𝐭", "do​lt", "d̶olt"])
+@pytest.mark.parametrize("text", ["DOLT!", "d0lt", "dоlt", "dΟl7", "ｄｏｌｔ", "𝐝𝐨𝐥𝐭", "do\u200blt", "d\u0336olt"])
 def test_disguises_are_folded_away(text):
     assert fold(text) == " dolt "
 
