@@ -43,6 +43,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only folders that they have named and written themselves in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty file as a mark, unless it is there already."""
     system, location = _locate(spark, path)

@@ -4,6 +4,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sedge import storage
 from sedge.session import side_by_side
@@ -28,13 +29,15 @@ def _identifier(name: str) -> str:
 class Workspace:
     """Tables in catalog schema ``schema``, with their files and all other outputs under ``folder``.
 
-    ``table_format`` may be ``parquet``, ``orc`` or, where the cluster has it, ``delta``.
+    ``table_format`` may be ``parquet``, ``orc`` or, where the cluster has it, ``delta``. Plain files cannot be
+    replaced in one step, so each save writes a numbered folder, and the catalog points at the newest complete one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, table_format: str = "parquet"):
         self.spark, self.table_format = spark, table_format
         self.folder = storage.qualified(spark, folder)
         self.schema = _identifier(schema)
+        self._written: dict[str, list[str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
@@ -47,40 +50,71 @@ class Workspace:
 
     def has(self, name: str) -> bool:
         """Whether the table was saved completely, by this session or an earlier one."""
+        return self.files(name) is not None
+
+    def files(self, name: str) -> str | None:
+        """The folder of the table's newest complete version, if it has one."""
+        home = self._location(name)
         if self.table_format == "delta":
-            log = storage.names_in(self.spark, f"{self._location(name)}/_delta_log")
-            return any(re.fullmatch(r"\d+\.json", entry) for entry in log)
-        return storage.is_committed(self.spark, self._location(name))
+            log = storage.names_in(self.spark, f"{home}/_delta_log")
+            return home if any(re.fullmatch(r"\d+\.json", entry) for entry in log) else None
+        folders = (f"{home}/{version}" for version in reversed(self._versions(name)))
+        return next((folder for folder in folders if storage.is_committed(self.spark, folder)), None)
 
     def table(self, name: str) -> DataFrame:
         """Read a table by name, entering it in the catalog again if only its files are left."""
-        if not self.spark.catalog.tableExists(self._qualified(name)) and self.has(name):
-            self._create_schema()
-            self.spark.catalog.createTable(self._qualified(name), self._location(name), self.table_format)
+        if not self.spark.catalog.tableExists(self._qualified(name)) and (files := self.files(name)):
+            return self._enter(name, files, self.table_format)
         return self.spark.read.table(self._qualified(name))
 
     def attach(self, root: str, raw_table: str, name: str | None = None) -> DataFrame:
         """Enter a raw table in the catalog where it lies. Saving under that name later leaves its files alone."""
-        name, catalog = self._qualified(name or raw_table), self.spark.catalog
-        self._create_schema()
-        if catalog.tableExists(name) and catalog.getTable(name).tableType == "EXTERNAL":
-            self.spark.sql(f"DROP TABLE {name}")
         files = storage.qualified(self.spark, table_path(root, raw_table))
-        return catalog.createTable(name, files, "parquet", table_schema(self.spark, root, raw_table))
+        return self._enter(name or raw_table, files, "parquet", table_schema(self.spark, root, raw_table))
 
     def save(self, frame: DataFrame, name: str, replace_schema: bool = False) -> DataFrame:
-        """Overwrite a table and read it back. Other columns are refused unless ``replace_schema``."""
+        """Overwrite a table and read it back. Other columns are refused unless ``replace_schema``.
+
+        The old table stays readable until the new one is complete, and for good if the write fails. The files
+        of the version before are left for running readers; older ones go if this workspace wrote them.
+        """
         if not replace_schema and self.has(name):
             require_same_columns(self.table(name), frame, name)
-        self._create_schema()
-        frame.write.saveAsTable(self._qualified(name), self.table_format, "overwrite", path=self._location(name))
-        return self.spark.read.table(self._qualified(name))
+        if self.table_format == "delta":
+            self._create_schema()
+            options = {"path": self._location(name), "overwriteSchema": replace_schema}
+            frame.write.saveAsTable(self._qualified(name), "delta", "overwrite", **options)
+            return self.table(name)
+
+        number = max((int(version.partition("-")[0]) for version in self._versions(name)), default=0) + 1
+        files = f"{self._location(name)}/{number:08d}-{storage.fresh_name()}"
+        try:
+            frame.write.save(files, self.table_format)
+        except Exception:
+            storage.remove(self.spark, files)
+            raise
+        table, written = self._enter(name, files, self.table_format, frame.schema), self._written.setdefault(name, [])
+        written.append(files)
+        if len(written) > 2:
+            storage.remove(self.spark, written.pop(0))
+        return table
 
     def save_all(self, frames: Mapping[str, DataFrame], replace_schema: bool = False) -> dict[str, DataFrame]:
         """``save`` several tables side by side."""
         saved = side_by_side(self.spark, lambda name: self.save(frames[name], name, replace_schema), frames)
         return dict(zip(frames, saved))
 
+    def _enter(self, name: str, files: str, table_format: str, schema: StructType | None = None) -> DataFrame:
+        """Point a name at files. Dropping an external table leaves its own files alone."""
+        name, catalog = self._qualified(name), self.spark.catalog
+        self._create_schema()
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        return catalog.createTable(name, files, table_format, schema and schema.toNullable())
+
+    def _versions(self, name: str) -> list[str]:
+        return [entry for entry in storage.names_in(self.spark, self._location(name)) if re.match(r"\d+-", entry)]
+
     def _qualified(self, name: str) -> str:
         return f"{self.schema}.{_identifier(name)}"
 
