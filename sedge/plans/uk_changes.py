@@ -23,10 +23,11 @@ class FeatureStore:
 
     SCHEMA = """feature_id bigint, layer_name string, feature string, change_id bigint, changed_at timestamp,
         removed boolean"""
+    BUCKET = "pmod(xxhash64(feature_id), 32)"
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame):
         """Open the store, filling it from ``initial`` if it is new."""
-        self.table = KeyedTable(spark, folder, self.SCHEMA, ["feature_id"])
+        self.table = KeyedTable(spark, folder, self.SCHEMA, ["feature_id"], partition=self.BUCKET)
         if self.table.version() < 0:
             untouched = ("bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at", "false AS removed")
             self.table.commit(initial.selectExpr("feature_id", "layer_name", "feature", *untouched))
@@ -41,7 +42,7 @@ class FeatureStore:
         """
         edit = """struct(layer_name, if(change_kind = 'delete', NULL, feature) AS feature, change_id, changed_at,
                          change_kind = 'delete' AS removed)"""
-        deciding = (
+        deciding = checkpoint(
             changes.where(_EDITS)
             .groupBy("feature_id")
             .agg(F.expr(f"max_by({edit}, struct(changed_at, change_id)) AS edit"))
@@ -69,10 +70,11 @@ class SquareCounts:
     """How many warnings and past floods reach each 100 m square; only edited features are ever cut again."""
 
     SCHEMA = "index_id string, n_warning bigint, n_historic bigint"
+    MAP_SHEET = "left(index_id, 2)"
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame):
         """Open the counts and their features, filling both from ``initial`` if they are new."""
-        self.table = KeyedTable(spark, f"{folder}/counts", self.SCHEMA, ["index_id"])
+        self.table = KeyedTable(spark, f"{folder}/counts", self.SCHEMA, ["index_id"], partition=self.MAP_SHEET)
         self.features = FeatureStore(spark, f"{folder}/features", initial)
         if self.table.version() < 0:
             counts = HECTARE_SQUARES.named(layer_counts(spread(self.features.read()), FLOOD_LAYERS))

@@ -1,46 +1,63 @@
 """Upserts and deletes on plain Parquet, for clusters without a transactional table format."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sedge import storage
-from sedge.operators.features import stack
+from sedge.operators.features import distinct_values, sieve, stack
 
 COMPACT_AFTER = 16
 
 
 class KeyedTable:
-    """A table of one row per key, stored as numbered folders of changed rows.
+    """A table of one row per key, stored as folders of changed rows that are named by the versions they cover.
 
     A commit writes only what changed, and counts once Spark has marked its folder as finished. So a
     stopped writer leaves the earlier table readable, and a replayed version is applied only once.
-    Readers take each key's newest row. Every ``compact_after`` commits the whole table is written as a
-    snapshot, after which the older folders are no longer read.
+    Readers take each key's newest row. At ``compact_after`` folders, a commit takes in the newest ones, but
+    none that is much larger than those together, so the bulk of the table is rarely written again.
+
+    ``partition`` is SQL on the keys with a few thousand values at most. Looking up keys reads only their partitions.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], compact_after: int = COMPACT_AFTER
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int = COMPACT_AFTER,
+        partition: str = "0",
     ):
         self.spark, self.folder, self.schema = spark, folder, schema
         self.keys, self.compact_after = list(keys), compact_after
+        self._partition, self._written = F.expr(f"string({partition}) AS part"), set()
 
     def version(self) -> int:
         """The newest committed version; -1 before the first."""
         return max(self._live_folders(), default=-1)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table, optionally as it was ``before`` a version, or only for the keys found in ``among``."""
-        reader, live = self.spark.read.schema(f"{self.schema}, deleted boolean"), self._live_folders(before)
-        parts = [reader.parquet(path).withColumn("_version", F.lit(version)) for version, path in live.items()]
-        if not parts:
+        """The table, optionally as it was ``before`` its newest version, or only for the keys found in ``among``."""
+        if not (live := self._live_folders(before)):
             return self.spark.createDataFrame([], self.schema)
-        rows = stack(parts) if among is None else stack(parts).join(among, self.keys, "semi")
-        return (self._newest(rows) if len(parts) > 1 else rows).where("NOT deleted").select(*parts[0].columns[:-2])
+        rows = self._rows(live)
+        if among is not None:
+            key = F.xxhash64(*self.keys).alias("_key")
+            touched = rows.where(F.col("part").isin(distinct_values(among.select(self._partition), "part")))
+            rows = sieve(touched.select("*", key), among.select(key), "_key").join(among, self.keys, "semi")
+        columns = StructType.fromDDL(self.schema).names
+        return (self._newest(rows) if len(live) > 1 else rows).where("NOT deleted").select(*columns)
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
-        """Upsert rows with distinct keys; rows with a true column ``deleted`` remove their key."""
+        """Upsert rows with distinct keys; rows with a true column ``deleted`` remove their key.
+
+        Folders that this writer made are removed once neither this version nor the one before needs them.
+        """
         live = self._live_folders()
         newest = max(live, default=-1)
         version = newest + 1 if version is None else version
@@ -50,24 +67,41 @@ class KeyedTable:
             return
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        kind = "snapshot" if len(live) >= self.compact_after else "changes"
-        if kind == "snapshot":
-            stored = self.read().selectExpr("*", "false AS deleted", "0 AS _version")
-            changes = self._newest(stack([stored, changes.selectExpr("*", "1 AS _version")])).where("NOT deleted")
-        changes.write.mode("overwrite").parquet(f"{self.folder}/{version:010d}-{kind}")
+        merged = self._worth_merging(live) if len(live) >= self.compact_after else {}
+        first = max(live.keys() - merged, default=-1) + 1
+        if merged:
+            rows = stack([self._rows(merged).drop("part"), changes.withColumn("_version", F.lit(version))])
+            changes = self._newest(rows).where(F.lit(first > 0) | ~F.col("deleted"))
+        path = f"{self.folder}/{version:010d}-from-{first}"
+        changes.select("*", self._partition).hint("rebalance", "part").write.parquet(path, "overwrite", "part")
+        for replaced in self._written - set(live.values()):
+            storage.remove(self.spark, replaced)
+        self._written = self._written & set(live.values()) | {path}
+
+    def _rows(self, folders: dict[int, str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, part string")
+        return stack(reader.parquet(path).withColumn("_version", F.lit(version)) for version, path in folders.items())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in (*self.keys, "_version")))
         return rows.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_row")).select(*self.keys, "_row.*")
 
+    def _worth_merging(self, live: dict[int, str]) -> dict[int, str]:
+        """The newer half of the folders, and older ones for as long as each is at most twice all that is newer."""
+        merged, total = {}, 0
+        for version, path in live.items():
+            size = storage.size_in_bytes(self.spark, path)
+            if 2 * len(merged) >= len(live) and size > 2 * total:
+                break
+            merged[version], total = path, total + size
+        return merged
+
     def _live_folders(self, before: int | None = None) -> dict[int, str]:
-        """The committed folders by version, back to the newest snapshot."""
+        """The committed folders that no later one covers, by their last version, newest first."""
         live = {}
         for name in reversed(storage.names_in(self.spark, self.folder)):
-            number, _, kind = name.partition("-")
-            wanted = number.isdigit() and (before is None or int(number) < before)
+            covers = re.fullmatch(r"(\d+)-from-(\d+)", name)
+            wanted = covers and (before is None or int(covers[1]) < before)
             if wanted and storage.is_committed(self.spark, f"{self.folder}/{name}"):
-                live[int(number)] = f"{self.folder}/{name}"
-                if kind == "snapshot":
-                    break
+                live[int(covers[1])], before = f"{self.folder}/{name}", int(covers[2])
         return live

@@ -20,12 +20,24 @@ def test_other_columns_replace_a_table_only_when_asked_to(spark, workspace):
     assert_rows(workspace.save(frame(spark, "a string", [("x",)]), "layout", replace_schema=True), [("x",)])
 
 
+def test_a_failed_save_leaves_the_old_table_for_this_session_and_the_next(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path), "guarded")
+    for number in range(4):
+        workspace.save(spark.range(number, number + 1), "numbers")
+    with pytest.raises(SparkRuntimeException):
+        workspace.save(spark.range(9).selectExpr("if(id < 8, 'a', raise_error('stop')) AS other"), "numbers", True)
+    assert_rows(spark.table("guarded.numbers"), [(3,)])
+    spark.sql("DROP TABLE guarded.numbers")
+    assert_rows(Workspace(spark, str(tmp_path), "guarded").table("numbers"), [(3,)])
+    assert len(list((tmp_path / "guarded.db" / "numbers").iterdir())) == 2
+
+
 def test_a_table_is_found_again_from_its_files_in_any_format(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path), "in_orc", "orc")
     workspace.save(spark.range(2), "numbers")
     spark.sql("DROP TABLE in_orc.numbers")
     assert_rows(workspace.table("numbers"), [(0,), (1,)])
-    assert list(tmp_path.glob("in_orc.db/numbers/*.orc"))
+    assert list(tmp_path.glob("in_orc.db/numbers/*/*.orc"))
 
 
 def test_saving_over_an_attached_table_leaves_the_raw_files_alone(handmade_root, workspace):
@@ -55,13 +67,33 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
 
 def test_a_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], compact_after=2), {}
-    assert table.read().isEmpty()
+    earlier = table.read().collect()
+    assert not earlier
     for version in range(5):
         changes = [(version, "new", False), (None, f"v{version}", False), (version - 2, None, version % 2 == 0)]
         table.commit(frame(spark, "key int, value string, deleted boolean", changes))
         expected |= {key: (value, deleted) for key, value, deleted in changes}
         assert_rows(table.read(), [(key, value) for key, (value, deleted) in expected.items() if not deleted])
-    assert_rows(table.read(before=1), [(0, "new"), (None, "v0")])
+        assert_rows(table.read(before=version), earlier)
+        earlier = table.read().collect()
+
+
+def test_small_commits_leave_the_bulk_alone_and_replaced_ones_are_removed(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"], 3, partition="id div 5000")
+
+    opened().commit(spark.range(20_000).selectExpr("id", "md5(string(id)) AS value"))
+    table = opened()
+    for key in range(7):
+        table.commit(spark.range(key, key + 1).selectExpr("id", "'edited' AS value", "id = 0 AS deleted"))
+    folders = sorted(path.name for path in tmp_path.iterdir())
+    assert folders[0] == "0000000000-from-0" and len(folders) <= 4
+    assert table.read().selectExpr("count(*)", "count_if(value = 'edited')").first() == (19_999, 6)
+
+    # With the files of all other partitions spoilt, a lookup can only succeed by not reading them.
+    for path in tmp_path.glob("*/part=[123]/*.parquet"):
+        path.write_bytes(b"spoilt for the test")
+    assert_rows(table.read(among=spark.range(2)), [(1, "edited")])
 
 
 def test_a_failed_or_replayed_commit_changes_nothing(spark, tmp_path):
