@@ -1,5 +1,8 @@
 """Fold the tree-like parts of one portion of a directed graph, by pointer doubling."""
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 
 
@@ -40,3 +43,58 @@ def _drain(onward: np.ndarray, stays: np.ndarray, load: np.ndarray) -> tuple[np.
         np.add.at(load, ahead[moving], load[moving])
         ahead = ahead[ahead]
     return ahead, load
+
+
+def sweep(src: np.ndarray, dst: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the sum of the rows ``own`` of all nodes with a path to each, itself included.
+
+    Nodes are visited in downstream order, a loop as one. Whatever has been passed is pooled by the set of
+    unvisited nodes that it flows into, so only the open front is held and nothing arrives anywhere twice.
+    """
+    loop = _loops(len(own), src, dst)
+    totals = np.zeros((loop.max() + 1, own.shape[1]))
+    np.add.at(totals, loop, own)
+    below = _neighbours(len(totals), loop[src], loop[dst])
+    pools, fronts_at = {}, defaultdict(set)
+    for node in range(len(totals)):
+        arriving = [(front, pools.pop(front)) for front in fronts_at.pop(node, ())]
+        passing = [(frozenset(), totals[node].copy()), *arriving]
+        for front, weight in arriving:
+            totals[node] += weight
+            for other in front - {node}:
+                fronts_at[other].remove(front)
+        for front, weight in passing:
+            if front := front.union(below[node]) - {node}:
+                pools[front] = pools.get(front, 0) + weight
+                for other in front:
+                    fronts_at[other].add(front)
+    return totals[loop]
+
+
+def _neighbours(count: int, src: np.ndarray, dst: np.ndarray) -> list[list[int]]:
+    lists = [[] for _ in range(count)]
+    for start, end in zip(src.tolist(), dst.tolist()):
+        lists[start].append(end)
+    return lists
+
+
+def _loops(count: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Number the strongly connected components in downstream order, by Kosaraju's two searches."""
+
+    def finishing(start: int, neighbours: list[list[int]], seen: list[bool]) -> Iterator[int]:
+        path = [] if seen[start] else [(start, iter(neighbours[start]))]
+        while path:
+            node, ways = path[-1]
+            seen[node] = True
+            onward = next((other for other in ways if not seen[other]), None)
+            if onward is None:
+                yield path.pop()[0]
+            else:
+                path.append((onward, iter(neighbours[onward])))
+
+    below, seen = _neighbours(count, src, dst), [False] * count
+    order = [node for start in range(count) for node in finishing(start, below, seen)]
+    above, seen, loop = _neighbours(count, dst, src), [False] * count, np.empty(count, np.int64)
+    for number, start in enumerate(node for node in reversed(order) if not seen[node]):
+        loop[list(finishing(start, above, seen))] = number
+    return loop

@@ -91,8 +91,9 @@ def upstream_totals(nodes: DataFrame, links: DataFrame, weights: Sequence[str],
 
     A node counts once even if it arrives by several ways or lies in a loop. Nodes with one way out are
     folded into the next fork or junction downstream, which also closes braids. When that stalls, dead ends
-    are cut off, which frees their forks for folding. Only what then remains, such as a mesh of canals,
-    needs its paths listed. Totals are finally handed back to the removed nodes, last removed first.
+    are cut off, which frees their forks for folding. What then remains are separate meshes, such as canals or
+    overlapping braids, and each is swept in downstream order. Totals are finally handed back to the removed
+    nodes, last removed first.
     """
     sums = ["_nodes", *weights]
     nodes = checkpoint(nodes.selectExpr("node", "1D AS _nodes", *(f"double({w}) AS {w}" for w in weights)))
@@ -104,7 +105,7 @@ def upstream_totals(nodes: DataFrame, links: DataFrame, weights: Sequence[str],
         before, size = size, links.count()
         stalls = stalls + 1 if size > 0.9 * before else 0
 
-    totals = _sum_along_paths(nodes, links, sums) if size else nodes
+    totals = _sweep_meshes(nodes, links, sums, portion) if size else nodes
     for removed in reversed(removals):
         # A removed node lies in a loop, and so adds nothing, if the nodes on either side have one upstream set.
         rule = "if(above__nodes = below__nodes, above_{0}, coalesce(above_{0}, 0) + {0}) AS {0}"
@@ -158,13 +159,18 @@ def _moved_links(nodes: DataFrame, links: DataFrame, sums: list[str], portion: i
     return _by_source(described).mapInArrow(fold_portions, schema)
 
 
-def _sum_along_paths(nodes: DataFrame, links: DataFrame, sums: list[str]) -> DataFrame:
-    """Upstream totals from the transitive closure, which doubles its longest path in each pass."""
-    paths, longest = links.withColumn("steps", F.lit(1)), 1
-    while not (frontier := paths.where(F.col("steps") == longest)).isEmpty():
-        onward = paths.selectExpr("src AS via", "dst", f"steps + {longest} AS steps")
-        longer = frontier.selectExpr("src", "dst AS via").join(onward, "via").where("src != dst").drop("via")
-        paths = checkpoint(paths.unionByName(longer).groupBy("src", "dst").agg(F.min("steps").alias("steps")))
-        longest *= 2
-    received = nodes.withColumnRenamed("node", "src").join(paths, "src").select("dst", *sums)
-    return nodes.union(received).groupBy("node").agg(*(F.sum(name).alias(name) for name in sums))
+def _sweep_meshes(nodes: DataFrame, links: DataFrame, sums: list[str], portion: int) -> DataFrame:
+    """Upstream totals for the links that nothing folds. A task holds the forks and junctions of one mesh at a time."""
+
+    def sweep_mesh(mesh: pa.Table) -> pa.Table:
+        mesh = mesh.sort_by("node")
+        ids, below = mesh["node"].to_numpy(), mesh["below"].combine_chunks()
+        src, dst = below.value_parent_indices().to_numpy(), np.searchsorted(ids, below.flatten().to_numpy())
+        totals = drainage.sweep(src, dst, np.column_stack([mesh[name].to_numpy() for name in sums]))
+        return pa.table({"node": ids} | dict(zip(sums, totals.T)))
+
+    ends = links.selectExpr("stack(2, src, dst, dst, bigint(NULL)) AS (node, below)")
+    linked = checkpoint(ends.groupBy("node").agg(F.collect_list("below").alias("below")))
+    meshes = connected_components(nodes.join(linked, "node"), links, portion).groupBy("component")
+    swept = meshes.applyInArrow(sweep_mesh, ", ".join(["node bigint", *(f"{name} double" for name in sums)]))
+    return checkpoint(nodes.join(linked, "node", "anti").union(swept))

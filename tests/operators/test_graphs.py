@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from sedge.kernels import drainage
 from sedge.operators import graph, waves
 from tests.support import maps, planar
 from tests.support.compare import assert_rows, records
@@ -38,14 +40,28 @@ def test_upstream_nodes_count_once_through_braids_loops_and_meshes(spark, portio
     assert_rows(found, [(node, len(sources), sum(sources) / 4) for node, sources in above.items()])
 
 
-def test_a_long_river_with_many_offtakes_never_lists_its_paths(spark, monkeypatch):
-    monkeypatch.delattr(graph, "_sum_along_paths")
+def test_a_long_river_with_many_offtakes_is_folded_without_a_sweep(spark, monkeypatch):
+    monkeypatch.delattr(graph, "_sweep_meshes")
     # Every third node is on the river. Each also feeds a canal of the next two nodes, which leads nowhere.
     links = spark.range(0, 60_000, 3).selectExpr("stack(3, id, id + 3, id, id + 1, id + 1, id + 2) AS (src, dst)")
     totals = graph.upstream_totals(spark.range(60_001).selectExpr("id AS node", "1 AS one"), links, ["one"])
     assert totals.selectExpr("count(*)", "count_if(one = node div 3 + 1 + node % 3)").first() == (60_001, 60_001)
 
 
+def test_a_hundred_thousand_links_of_overlapping_braids_are_summed_exactly(spark):
+    links = spark.range(50_000).selectExpr("stack(2, id, id + 1, id, id + 3) AS (src, dst)").where("dst <= 50000")
+    totals = graph.upstream_totals(spark.range(50_001).selectExpr("id AS node", "1 AS one"), links, ["one"])
+    assert totals.selectExpr("count(*)", "count_if(one = node + 1)").first() == (50_001, 50_001)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_sweep_equals_the_transitive_closure(seed):
+    dice = np.random.default_rng(seed)
+    (src, dst), own, reaches = dice.integers(40, size=(2, 30 + 2 * seed)), dice.random((40, 2)), np.eye(40, dtype=bool)
+    reaches[dst, src] = True
+    assert drainage.sweep(src, dst, own) == pytest.approx(np.linalg.matrix_power(reaches, 64) @ own)
+
+
 @pytest.mark.parametrize(("name", "combine"), [("mean", mean), ("min", min)])
 def test_waves_run_on_beyond_blocks_and_halos(spark, name, combine):
     dice = random.Random(13)
