@@ -25,6 +25,9 @@ from sedge.operators import cover
 # The layout of an index: a mark, the resolution, the base cell, and three bits for each of 15 digits.
 _CELL_MARK, _RESOLUTION_SHIFT, _BASE_SHIFT, _FINEST = 1 << 59, 52, 45, 15
 
+# Shapes that span more radians than this may come near the horizon of a face that they reach.
+_WIDE_SPAN = 0.25
+
 # For even and for odd resolutions: the parent of cell i, j, and the digit that leads back from it.
 _STEPS_UP = (
     ("(2 * _i + _j) / 7", "(3 * _j - _i) / 7", "pmod(4 * _i + 2 * _j, 7)"),
@@ -85,8 +88,8 @@ class Globe:
     def polygon_cells(self, polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``keys``, ``cell`` and ``chip_area`` for every cell that an oriented polygon in degrees overlaps.
 
-        Edges follow great circles, so they may cross the date line. Areas are in square metres on the
-        grid's sphere, at the scale of the cell's centre.
+        Edges follow great circles, so they may cross the date line; the inside of a ring is the side that fits
+        into a hemisphere. Areas are in square metres on the grid's sphere, at the scale of the cell's centre.
         """
         cover.require_grid_system(polygons, self)
         chips = cover.polygon_cells(self._on_faces(polygons, keys), [*keys, "_face"], self.plane)
@@ -103,7 +106,7 @@ class Globe:
 
         def map_on_faces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for face, source, mapped in _nearby_maps(Shapes.from_arrow(batch["geom"]), faces):
+                for face, source, mapped in _nearby_maps(Shapes.from_arrow(batch["geom"]), faces, inward):
                     geom = clip.within(mapped, inward, -RADIUS * SPACING).to_arrow()
                     carried = {key: batch[key].take(source) for key in keys}
                     yield pa.record_batch(carried | {"_face": np.full(len(source), face), "geom": geom})
@@ -134,18 +137,38 @@ class Globe:
         )
 
 
-def _nearby_maps(shapes: Shapes, faces: np.ndarray) -> Iterator[tuple[int, np.ndarray, Shapes]]:
+def _nearby_maps(shapes: Shapes, faces: np.ndarray, inward: list[tuple]) -> Iterator[tuple[int, np.ndarray, Shapes]]:
     """Yield each face with the positions of the shapes that may reach it, and those shapes on its map."""
     counts = shapes.point_counts()
     points = direction(np.radians(shapes.x), np.radians(shapes.y))
     present, starts = np.flatnonzero(counts), ragged.offsets(counts[counts > 0])[:-1]
     closeness = np.einsum("ij,ij->i", points, np.repeat(points[starts], counts[present], axis=0))
     spans = np.arccos(np.clip(np.minimum.reduceat(closeness, starts), -1, 1))
-    if (REACH + 2 * spans >= math.pi / 2).any():
-        raise ValueError("a polygon is too wide for one map; cut it into parts of under 2,900 km")
     for face, frame in enumerate(faces):
-        source = present[points[starts] @ frame[0] >= np.cos(REACH + spans + 1e-6)]
-        if len(source):
-            nearby = shapes.take(source)
-            height, x, y = frame @ points[ragged.ranges(ragged.offsets(counts)[source], counts[source])].T
-            yield face, source, nearby._replace(x=RADIUS * x / height, y=RADIUS * y / height)
+        near = points[starts] @ frame[0] >= np.cos(np.minimum(REACH + spans + 1e-6, math.pi))
+        for wide in (False, True):
+            source = present[near & ((spans > _WIDE_SPAN) == wide)]
+            if len(source):
+                nearby = shapes.take(source)
+                local = points[ragged.ranges(ragged.offsets(counts)[source], counts[source])] @ frame.T
+                if wide:
+                    rings = [_around_face(ring, inward) for ring in np.split(local, np.cumsum(nearby.points)[:-1])]
+                    nearby, local = nearby._replace(points=np.array(list(map(len, rings)))), np.vstack(rings)
+                height, x, y = local.T
+                yield face, source, nearby._replace(x=RADIUS * x / height, y=RADIUS * y / height)
+
+
+def _around_face(ring: np.ndarray, inward: list[tuple]) -> np.ndarray:
+    """Clip a closed ring of directions, in a face's frame, to a triangle twice the face's size.
+
+    A face's map ends at its horizon, so wide shapes are cut on the sphere, by planes through its centre.
+    """
+    for east, north in inward:
+        depth = ring @ (2 * SPACING, east, north)
+        inside = depth >= 0
+        crosses = inside[:-1] != inside[1:]
+        share = depth[:-1] / np.where(crosses, depth[:-1] - depth[1:], 1)
+        crossings = ring[:-1] + share[:, None] * np.diff(ring, axis=0)
+        ring = np.stack([ring[:-1], crossings], axis=1)[np.column_stack([inside[:-1], crosses])]
+        ring = np.vstack([ring, ring[:1]])
+    return ring

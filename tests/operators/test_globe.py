@@ -73,3 +73,18 @@ def test_polygons_cover_the_cells_of_their_points_across_faces_and_the_date_line
         shares = {chip.cell: chip.chip_area / area for chip in chips if chip.id == n}
         assert sum(shares.values()) == pytest.approx(1, rel=1e-3)
         assert shares == pytest.approx({cell: hits.get((n, cell), 0) / samples for cell in shares}, abs=0.012)
+
+
+@pytest.mark.parametrize(("box", "resolution"), [((-100, 0, -71.2, 0.00045), 7), ((-150, -40, 10, 55), 3)])
+def test_polygons_wider_than_any_map_are_indexed(spark, box, resolution):
+    """A strip of 3,200 km by 50 m, and a third of the world."""
+    (west, south, east, north), dice, globe = box, random.Random(15), Globe(resolution)
+    lons = np.linspace(west, east, 321).tolist()
+    ring = [*((lon, south) for lon in lons), *((lon, north) for lon in reversed(lons)), (west, south)]
+    chips = records(globe.polygon_cells(layer(spark, [[[ring]]]), ["id"]))
+    points = [(dice.uniform(west, east), dice.uniform(south, north)) for _ in range(3000)]
+
+    located = records(globe.locate(frame(spark, "lon double, lat double", points)))
+    assert {row.cell for row in located} <= {chip.cell for chip in chips}
+    area = RADIUS**2 * math.radians(east - west) * (math.sin(math.radians(north)) - math.sin(math.radians(south)))
+    assert sum(chip.chip_area for chip in chips) == pytest.approx(area, rel=1e-3)
