@@ -6,7 +6,7 @@ import math
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge.functions.columns import double
@@ -18,7 +18,9 @@ from sedge.storage import checkpoint
 from sedge.workspace import Workspace
 
 FEWEST_CELLS_FOR_AXES = 10
-_STARTS = 10
+# A move of the centres that counts as none, relative to the spread of the cells; and the share that may be misplaced.
+_SETTLED, _STRAY_SHARE = 1e-3, 0.01
+_MOST_ITERATIONS = 100
 _SWEEPS = 12
 
 
@@ -49,19 +51,39 @@ def rain_regime_clusters(
 
 
 def _clustered(cells: DataFrame, most: int) -> DataFrame:
-    """Add a k-means ``cluster``, starting again from other centres if a cluster ends up empty."""
-    assembler = VectorAssembler(inputCols=BAND_COLUMNS, outputCol="features")
-    distinct = checkpoint(assembler.transform(cells.groupBy(*BAND_COLUMNS).count().sortWithinPartitions(*BAND_COLUMNS)))
-    wanted = min(distinct.count(), most)
+    """Add a k-means ``cluster``. None is empty, and all but a hundredth of the cells are nearest to their own.
+
+    Spark ML stops when its centres move little, which promises neither. So its centres are checked, and moved
+    on until both hold; an empty cluster starts again at the cell that is furthest from its centre.
+    """
+    distinct = checkpoint(cells.groupBy(*BAND_COLUMNS).count().sortWithinPartitions(*BAND_COLUMNS))
+    vectors, total, variance = distinct.agg(F.count("*"), F.sum("count"), sum(map(F.var_pop, BAND_COLUMNS))).first()
+    wanted = min(vectors, most)
     if wanted < 2:
         return cells.withColumn("cluster", F.lit(0))
-    for seed in range(_STARTS):
-        model = KMeans(
-            k=wanted, initMode="random", maxIter=100, tol=0.01, seed=seed, weightCol="count", predictionCol="cluster"
-        ).fit(distinct)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(assembler.transform(cells))
+    k_means = KMeans(k=wanted, initMode="random", tol=_SETTLED * math.sqrt(variance), seed=0, weightCol="count")
+    assembled = VectorAssembler(inputCols=BAND_COLUMNS, outputCol="features").transform(distinct)
+    centres = k_means.setMaxIter(_MOST_ITERATIONS).fit(assembled).clusterCenters()
+    while True:
+        placed = distinct.withColumn("nearest", _nearest(centres)).withColumn("cluster", F.col("nearest.cluster"))
+        sums = placed.groupBy("cluster").agg(*(F.expr(f"sum(count * {name}) / sum(count)") for name in BAND_COLUMNS))
+        means = {cluster: mean for cluster, *mean in sums.collect()}
+        if len(means) < wanted:
+            furthest = placed.orderBy(F.desc("nearest.square"), *BAND_COLUMNS).select(*BAND_COLUMNS).first()
+            centres = [*(centres[cluster] for cluster in sorted(means)), furthest]
+            continue
+        moved = [means[cluster] for cluster in range(wanted)]
+        strays = placed.where(_nearest(moved)["cluster"] != F.col("cluster")).agg(F.sum("count")).first()[0]
+        if vectors == wanted or (strays or 0) <= _STRAY_SHARE * total:
+            return cells.withColumn("cluster", _nearest(centres)["cluster"])
+        centres = moved
+
+
+def _nearest(centres: list) -> Column:
+    """The ``cluster`` with the nearest centre and the ``square`` of its distance."""
+    squares = (" + ".join(f"pow({n} - {double(x)}, 2)" for n, x in zip(BAND_COLUMNS, centre)) for centre in centres)
+    choices = (f"struct({square} AS square, {cluster} AS cluster)" for cluster, square in enumerate(squares))
+    return F.expr(f"array_min(array({', '.join(choices)}))")
 
 
 def principal_axes(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
