@@ -1,17 +1,27 @@
 """Areas that polygons share, and the union of many polygons."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sedge.functions import geometry
 from sedge.functions.columns import once
-from sedge.operators.partitioning import task_count
+from sedge.kernels import halving
+from sedge.kernels.shapes import as_lists
+from sedge.operators.partitioning import scatter, task_count
 from sedge.storage import checkpoint
 
 # About how many parts one task merges for one result.
 FAN_IN = 32
+# Two outlines with more pairs of edges than this are cut into parts with at most the second number.
+EDGE_PAIRS, PART_EDGE_PAIRS = 1 << 17, 1 << 13
+
+_OUTLINES = ("edges", "other_edges")
+_PARTS_PER_BATCH = 1000
 
 
 def shared_area(pairs: DataFrame, keys: Sequence[str], name: str = "overlap_m2") -> DataFrame:
@@ -19,7 +29,7 @@ def shared_area(pairs: DataFrame, keys: Sequence[str], name: str = "overlap_m2")
 
     Along an upright line, the length inside both shapes is a signed sum of the distances between their
     edges. The area is that sum integrated over x, edge pair by edge pair. No crossing has to be found or
-    ordered, so shared borders and touching corners need no special care.
+    ordered, so shared borders and touching corners need no special care. Detailed outlines go ``in_small_parts``.
     """
 
     def height(edge: str, x: str) -> str:
@@ -31,7 +41,8 @@ def shared_area(pairs: DataFrame, keys: Sequence[str], name: str = "overlap_m2")
     mean_distance = """if(gap0 * gap1 >= 0, abs(gap0 + gap1),
                           try_divide(gap0 * gap0 + gap1 * gap1, abs(gap0 - gap1))) / 2"""
     return (
-        pairs.selectExpr(*keys, "other_edges", "inline(edges) AS (ax0, ay0, ax1, ay1)")
+        in_small_parts(pairs, keys)
+        .selectExpr(*keys, "other_edges", "inline(edges) AS (ax0, ay0, ax1, ay1)")
         .selectExpr("* EXCEPT (other_edges)", "inline(other_edges) AS (bx0, by0, bx1, by1)")
         .selectExpr(
             "*",
@@ -45,6 +56,31 @@ def shared_area(pairs: DataFrame, keys: Sequence[str], name: str = "overlap_m2")
     )
 
 
+def in_small_parts(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys``, ``edges`` and ``other_edges``, with detailed pairs halved again and again and dealt out over tasks.
+
+    The pairs of edges that are left grow in proportion to the outlines, rather than with their product.
+    """
+
+    def as_array(edges: pa.ListScalar) -> np.ndarray:
+        return np.column_stack([end.to_numpy() for end in edges.values.flatten()])
+
+    def as_column(outlines: Sequence[np.ndarray]) -> pa.Array:
+        edges = pa.StructArray.from_arrays(list(np.vstack(outlines).T), geometry.ENDS)
+        return as_lists(edges, np.array([len(outline) for outline in outlines]))
+
+    def halve_outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
+            parts = halving.small_parts(*(as_array(batch[name][row]) for name in _OUTLINES), PART_EDGE_PAIRS)
+            while some := list(islice(parts, _PARTS_PER_BATCH)):
+                carried = [batch[key].take([row] * len(some)) for key in keys]
+                yield pa.record_batch([*carried, *map(as_column, zip(*some))], [*keys, *_OUTLINES])
+
+    pairs, detailed = pairs.select(*keys, *_OUTLINES), f"bigint(size(edges)) * size(other_edges) > {EDGE_PAIRS}"
+    parts = pairs.where(detailed).mapInArrow(halve_outlines, pairs.schema.toNullable())
+    return pairs.where(f"NOT {detailed}").union(scatter(parts))
+
+
 def dissolve(parts: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
     """Merge the oriented polygons ``geom`` of each key into the ``edges`` around their union.
 

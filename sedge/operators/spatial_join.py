@@ -11,7 +11,7 @@ from sedge.functions.columns import double, prefixed
 from sedge.functions.geometry import BOX
 from sedge.functions.grids import CELL, Squares
 from sedge.operators import tessellate
-from sedge.operators.partitioning import task_count
+from sedge.operators.partitioning import lookup, scatter, task_count
 from sedge.storage import checkpoint
 
 # No task compares more than about CROWD rows with CROWD rows for one join key.
@@ -40,17 +40,26 @@ def count_copies(layer: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return layer.groupBy(*within, key).agg(F.first("geom").alias("geom"), F.count("*").alias("n_copies"))
 
 
-def expand_pairs(pairs: DataFrame, rows: DataFrame, other_rows: DataFrame) -> DataFrame:
+def expand_pairs(pairs: DataFrame, rows: DataFrame, other_rows: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Turn results for pairs of distinct shapes into results for all the rows that have those shapes.
 
-    The copies of a shape are salted, so that the output for a shape with very many comes from many tasks.
+    On both sides the copies of a shape are salted into lanes of about ``crowd``. Pairs of lanes are dealt out
+    before they are expanded, so the output for shapes with very many copies comes from many tasks.
     """
-    lanes = rows.groupBy("shape_key").agg(F.ceil(F.count("*") / CROWD).alias("_lanes"))
-    pairs = pairs.join(lanes, "shape_key").selectExpr("*", "explode(sequence(0, _lanes - 1)) AS _lane").drop("_lanes")
-    rows = rows.withColumn("_hash", F.xxhash64("*")).join(lanes, "shape_key")
-    rows = rows.selectExpr("* EXCEPT (_hash, _lanes)", "pmod(_hash, _lanes) AS _lane")
-    halves = pairs.join(prefixed(other_rows, "other_"), "other_shape_key")
-    return halves.join(rows, ["shape_key", "_lane"]).drop("_lane")
+    lanes = _in_lanes(rows, crowd)
+    other_lanes = lanes if other_rows is rows else _in_lanes(other_rows, crowd)
+    joined = pairs.join(lanes, "shape_key").join(prefixed(other_lanes, "other_"), "other_shape_key")
+    other_names = ", ".join(prefixed(other_rows.drop("shape_key"), "other_").columns)
+    halves = scatter(joined).selectExpr("* EXCEPT (lane)", "inline(lane)")
+    return halves.selectExpr("* EXCEPT (other_lane)", f"inline(other_lane) AS ({other_names})")
+
+
+def _in_lanes(rows: DataFrame, crowd: int) -> DataFrame:
+    """``shape_key`` and a ``lane`` of its rows, as often as needed."""
+    counts = rows.groupBy("shape_key").agg(F.ceil(F.count("*") / crowd).alias("lanes"))
+    members = lookup(rows.selectExpr("shape_key", "struct(* EXCEPT (shape_key)) AS row"), counts, "shape_key")
+    lanes = members.groupBy("shape_key", F.pmod(F.xxhash64("row"), "lanes")).agg(F.collect_list("row").alias("lane"))
+    return checkpoint(lanes.select("shape_key", "lane"))
 
 
 def without_copies(layer: DataFrame, within: Sequence[str] = ()) -> DataFrame:

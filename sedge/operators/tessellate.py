@@ -13,7 +13,7 @@ from sedge.functions.grids import CELL, SLIVER, Grid
 from sedge.kernels import clip
 from sedge.kernels.shapes import Shapes
 from sedge.operators.cover import require_grid_system
-from sedge.operators.partitioning import scatter
+from sedge.operators.partitioning import scatter, task_count
 
 _WINDOW = [*CELL, "last_col", "last_row"]
 BLOCK_CELLS = 32
@@ -41,23 +41,40 @@ def _cut(polygons: DataFrame, grid: Grid, span: int, margin: float = 0.0, as_edg
     return polygons.mapInArrow(cut_polygons, ", ".join(filter(None, [carried.toDDL(), *added])))
 
 
-def pieces(polygons: DataFrame, grid: Grid, block_cells: int | None = None) -> DataFrame:
+def pieces(polygons: DataFrame, grid: Grid, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """Replace the oriented ``geom`` by its overlap with each cell, however small, and add ``chip_area``.
 
-    With ``block_cells``, shapes are first cut into blocks of that many cells a side and shuffled, so that
-    a polygon covering millions of cells is finished by many tasks.
+    Shapes are first cut into blocks of ``block_cells`` cells a side and shuffled, so that a polygon covering
+    millions of cells is finished by many tasks.
     """
-    if block_cells:
-        polygons = scatter(_cut(polygons, grid, block_cells))
-    return _cut(polygons, grid, 1).drop("last_col", "last_row")
+    return _cut(scatter(_cut(polygons, grid, block_cells)), grid, 1).drop("last_col", "last_row")
 
 
-def piece_edges(polygons: DataFrame, grid: Grid, margin: float = 0.0) -> DataFrame:
+def pieces_at(polygons: DataFrame, wanted: DataFrame, key: str, grid: Grid) -> DataFrame:
+    """Add ``geom`` to the rows of ``wanted``: the piece of polygon ``key`` in their cell. No other piece is made."""
+    blocks = _cut(polygons.select(key, "geom"), grid, BLOCK_CELLS)
+    for first, last in zip(CELL, _WINDOW[2:]):
+        sheets = f"explode(sequence(floor({first} / {BLOCK_CELLS}), floor({last} / {BLOCK_CELLS}))) AS sheet_{first}"
+        blocks = blocks.selectExpr("*", sheets).withColumnRenamed(first, f"first_{first}")
+        wanted = wanted.withColumn(f"sheet_{first}", F.floor(F.col(first) / BLOCK_CELLS))
+    # A block meets only the wanted cells of the few sheets that it reaches, however many its polygon has.
+    sheet, tasks = [key, *(f"sheet_{name}" for name in CELL)], task_count(polygons.sparkSession)
+    windows = (
+        wanted.repartition(tasks, *sheet)
+        .join(blocks.repartition(tasks, *sheet).hint("merge"), sheet)
+        .where("cell_col BETWEEN first_cell_col AND last_col AND cell_row BETWEEN first_cell_row AND last_row")
+        .selectExpr(*wanted.drop(*sheet[1:]).columns, "cell_col AS last_col", "cell_row AS last_row", "geom")
+    )
+    return _cut(windows, grid, 1).drop("last_col", "last_row", "chip_area")
+
+
+def piece_edges(polygons: DataFrame, grid: Grid, margin: float = 0.0, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """Replace the oriented ``geom`` by the ``edges`` of its overlap with each cell, widened by ``margin``."""
-    return _cut(polygons, grid, 1, margin, as_edges=True).drop("last_col", "last_row", "chip_area")
+    blocks = scatter(_cut(polygons, grid, block_cells, margin))
+    return _cut(blocks, grid, 1, margin, as_edges=True).drop("last_col", "last_row", "chip_area")
 
 
-def chips(polygons: DataFrame, grid: Grid, block_cells: int | None = BLOCK_CELLS) -> DataFrame:
+def chips(polygons: DataFrame, grid: Grid, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """The ``pieces`` larger than a sliver; ``is_core`` marks those that fill their cell."""
     return (
         pieces(polygons, grid, block_cells=block_cells)

@@ -105,7 +105,7 @@ def dissolve_land_grades(spark: SparkSession, root: str) -> DataFrame:
     """
     sheets = BritishGrid(2)
     parcels = uk_polygons(read_table(spark, root, "uk_features"), ["land_class"], land_grade())
-    chips = tessellate.chips(parcels.select("alc_grade", "geom"), sheets, block_cells=None)
+    chips = tessellate.chips(parcels.select("alc_grade", "geom"), sheets)
     return overlay.dissolve(chips, [*CELL, "alc_grade"]).select(
         sheets.cell_id(),
         "alc_grade",

@@ -2,12 +2,16 @@
 
 import itertools
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sedge.functions import geometry
 from sedge.functions.grids import CELL, BritishGrid, Hexagons, Squares
 from sedge.operators import cover, nearest, overlay, spatial_join, tessellate
+from sedge.storage import checkpoint
 from tests.support import maps, planar
 from tests.support.compare import assert_rows, records
 from tests.support.frames import as_shape, frame, layer
@@ -110,3 +114,60 @@ def test_points_lie_in_the_cell_with_the_nearest_centre(spark):
     points = frame(spark, "x double, y double", places)
     assert_rows(Hexagons().locate(points), [(x, y, *maps.hex_at(x, y)) for x, y in places])
     assert_rows(Squares(250).locate(points), [(x, y, int(x // 250), int(y // 250)) for x, y in places])
+
+
+def wavy_ring(vertices, shift):
+    turn = np.linspace(0, 2 * np.pi, vertices + 1) % (2 * np.pi)
+    radius = 400 + 20 * np.sin(37 * turn)
+    return list(zip((radius * np.cos(turn) + 500 + shift).tolist(), (radius * np.sin(turn) + 500).tolist()))
+
+
+def test_the_edges_compared_in_an_overlay_grow_in_proportion_and_are_dealt_out(spark):
+    def pair(vertices):
+        tiles = spatial_join.polygon_tiles(layer(spark, [[[wavy_ring(vertices, shift)]] for shift in (0, 15)]), 1000)
+        other = tiles.where("id = 1").selectExpr(*CELL, "edges AS other_edges")
+        return checkpoint(tiles.where("id = 0").join(other, CELL))
+
+    def work(pairs):
+        parts = overlay.in_small_parts(pairs, ["id"]).selectExpr("size(edges) * size(other_edges) AS n")
+        return [row.n for row in parts.groupBy(F.spark_partition_id()).agg(F.sum("n").alias("n")).collect()]
+
+    coarse, fine, finest = pair(500), pair(12_500), pair(50_000)
+    tasks = work(finest)
+    assert sum(tasks) < 5 * sum(work(fine)) and sum(tasks) < 50_000 * 100 and max(tasks) < sum(tasks) / 3
+    exact = planar.overlap([[wavy_ring(500, 0)]], [[wavy_ring(500, 15)]])
+    assert_rows(overlay.shared_area(coarse, ["id"]), [(0, exact)], tolerance=1e-4)
+    assert_rows(overlay.shared_area(finest, ["id"]), [(0, exact)], tolerance=exact / 1000)
+
+
+@pytest.mark.parametrize("most_pairs", [4, 64])
+def test_small_parts_share_as_much_as_whole_outlines(spark, monkeypatch, most_pairs):
+    monkeypatch.setattr(overlay, "EDGE_PAIRS", 0)
+    monkeypatch.setattr(overlay, "PART_EDGE_PAIRS", most_pairs)
+    dice = random.Random(16)
+    shapes = [[[blob(dice, 500, 500, 300)]] for _ in range(4)] + [[[rectangle(400, 300, 600, 500)]]]
+    shapes.append([[rectangle(300, 300, 700, 700), rectangle(400, 400, 600, 600)[::-1]]])
+    tiles = checkpoint(spatial_join.polygon_tiles(layer(spark, shapes), 2000))
+    found = overlay.shared_area(spatial_join.tile_join(tiles, tiles), ["id", "other_id"])
+    pairs = itertools.product(enumerate(shapes), repeat=2)
+    assert_rows(found, [(a, b, planar.overlap(one, other)) for (a, one), (b, other) in pairs], tolerance=1e-5)
+
+
+def test_a_large_polygon_is_finished_by_many_tasks_and_only_wanted_pieces_are_made(spark):
+    polygon, grid = layer(spark, [[[rectangle(-4995, -4995, 4995, 4995)]]]), Squares(10)
+    tasks = tessellate.piece_edges(polygon, grid).groupBy(F.spark_partition_id()).count()
+    assert tasks.selectExpr("sum(count) = 1000000 AND max(count) < 250000").first()[0]
+
+    cells = [(0, -500, -500), (0, -33, 31), (0, 32, 499), (0, 500, 0), (1, 0, 0)]
+    wanted = frame(spark, "id bigint, cell_col bigint, cell_row bigint", cells)
+    found = tessellate.pieces_at(polygon, wanted, "id", grid).select(*CELL, geometry.area())
+    assert_rows(found, [(-500, -500, 25.0), (-33, 31, 100.0), (32, 499, 50.0)])
+
+
+def test_the_copies_on_both_sides_of_a_pair_are_expanded_by_many_tasks(spark):
+    pairs = frame(spark, "shape_key int, other_shape_key int", [(0, 1)])
+    few, many = (spark.range(count).selectExpr("id", f"{key} AS shape_key") for key, count in enumerate((2, 5000)))
+    expanded = spatial_join.expand_pairs(pairs, few, many, crowd=50).withColumn("task", F.spark_partition_id())
+    rows = records(expanded)
+    assert sorted((row.id, row.other_id) for row in rows) == list(itertools.product(range(2), range(5000)))
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
