@@ -1,13 +1,18 @@
 """GeoJSON features to and from geometry columns, with Spark's own JSON functions."""
 
+import json
+import struct
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 _ENVELOPE = """feature struct<properties: map<string, string>, geometry: struct<type: string>>,
     complete boolean, misfit string"""
+# Geometry types in the order of their WKB codes, from 1.
+_WKB_TYPES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon", "GeometryCollection")
 
 
 def parse_features(frame: DataFrame, text: str = "feature") -> DataFrame:
@@ -62,3 +67,35 @@ def to_feature(properties: Sequence[str], geom: str = "geom") -> Column:
         F.expr(f"struct('MultiPolygon' AS type, {coordinates} AS coordinates) AS geometry"),
     )
     return F.to_json(feature, {"ignoreNullFields": "false"})
+
+
+def plain_wkb(geometry: Column) -> Column:
+    """Two-dimensional WKB of the text of any geometry, such as a point or a line; null if it is malformed."""
+
+    def convert(text: str | None) -> bytes | None:
+        try:
+            return text and _encoded(json.loads(text))
+        except (ValueError, LookupError, TypeError, OverflowError, RecursionError, struct.error):
+            return None
+
+    def geojson_to_wkb(texts: pa.Array) -> pa.Array:
+        return pa.array(map(convert, texts.to_pylist()), pa.binary())
+
+    return F.arrow_udf(geojson_to_wkb, "binary")(geometry)
+
+
+def _encoded(geometry: dict) -> bytes:
+    def listed(parts: list[bytes]) -> bytes:
+        return struct.pack("<I", len(parts)) + b"".join(parts)
+
+    def nested(values: list, depth: int) -> bytes:
+        return listed([nested(value, depth - 1) for value in values]) if depth else struct.pack("<2d", *values[:2])
+
+    kind = _WKB_TYPES.index(geometry["type"])
+    if kind < 3:
+        body = nested(geometry["coordinates"], kind)
+    elif kind < 6:
+        body = listed([_encoded({"type": _WKB_TYPES[kind - 3], "coordinates": c}) for c in geometry["coordinates"]])
+    else:
+        body = listed([_encoded(member) for member in geometry["geometries"]])
+    return struct.pack("<BI", 1, kind + 1) + body

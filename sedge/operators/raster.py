@@ -1,6 +1,6 @@
 """Raster tiles as rows: one band of one tile each, with its pixels row by row from the north-west."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,15 +62,21 @@ def in_cells(points: DataFrame, grid: Grid) -> DataFrame:
 
 def to_grid(tiles: DataFrame, grid: Grid, combiner: str = "mean") -> DataFrame:
     """The cell, ``band_id`` and ``measure``: the good pixels centred in the cell, combined."""
-    if combiner not in COMBINERS:
-        raise ValueError(f"unknown combiner {combiner!r}; choose from {sorted(COMBINERS)}")
-    return in_cells(pixels(tiles), grid).groupBy(*CELL, "band_id").agg(COMBINERS[combiner]("value").alias("measure"))
+    return in_cells(pixels(tiles), grid).groupBy(*CELL, "band_id").agg(_combiner(combiner)("value").alias("measure"))
 
 
-def band_columns(located: DataFrame, keys: Sequence[str], bands: Sequence[int], prefix: str) -> DataFrame:
-    """One row per key of some pixels, with the mean of each of ``bands`` as a column, in a single shuffle."""
-    means = [F.expr(f"avg(value) FILTER (WHERE band_id = {band:d}) AS `{band}`") for band in bands]
-    return prefixed(located.where(F.col("band_id").isin(*bands)).groupBy(*keys).agg(*means), prefix, keep=keys)
+def _combiner(name: str) -> Callable:
+    if name not in COMBINERS:
+        raise ValueError(f"unknown combiner {name!r}; choose from {sorted(COMBINERS)}")
+    return COMBINERS[name]
+
+
+def band_columns(
+    located: DataFrame, keys: Sequence[str], bands: Sequence[int], prefix: str, combiner: str = "mean"
+) -> DataFrame:
+    """One row per key of some pixels, with each of ``bands`` combined in a column, in a single shuffle."""
+    columns = [_combiner(combiner)(F.expr(f"if(band_id = {band:d}, value, NULL)")).alias(f"{band}") for band in bands]
+    return prefixed(located.where(F.col("band_id").isin(*bands)).groupBy(*keys).agg(*columns), prefix, keep=keys)
 
 
 def summary(tiles: DataFrame, keys: Sequence[str], has_pixels: str = HAS_PIXELS) -> DataFrame:

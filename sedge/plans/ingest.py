@@ -2,18 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from sedge.functions import geojson, geometry
 from sedge.functions.columns import by_type
+from sedge.functions.projections import LON_LAT
 from sedge.operators import raster
-from sedge.operators.features import distinct_values, stack
+from sedge.operators.features import stack
+from sedge.operators.partitioning import lookup
 from sedge.plans.landing import ROAD_FOLDER
 from sedge.plans.layers import FEATURE_LAYERS
-from sedge.sources import geodatabase, netcdf, shapefile
-from sedge.sources.files import read_files
+from sedge.session import side_by_side
+from sedge.sources import attributes, geodatabase, netcdf, shapefile, vector_layers
+from sedge.sources.files import list_files, read_files
 from sedge.sources.geojson import read_layers
 from sedge.sources.tables import SCHEMAS, SOIL_TABLES, scan_table
 from sedge.storage import checkpoint
@@ -34,10 +38,11 @@ VECTOR_LAYERS = {
 }
 
 
-def _readable(decoded: DataFrame, workspace: Workspace, problems_table: str) -> DataFrame:
+def set_problems_aside(decoded: DataFrame, workspace: Workspace, problems_table: str) -> DataFrame:
     """Decode once, save the files that failed with their reason, and go on with the rest."""
     decoded = checkpoint(decoded)
-    workspace.save(decoded.where("problem IS NOT NULL").select("file_path", "problem"), problems_table)
+    described = [name for name in ("file_path", "member", "problem") if name in decoded.columns]
+    workspace.save(decoded.where("problem IS NOT NULL").select(*described), problems_table)
     return decoded.where("problem IS NULL")
 
 
@@ -46,27 +51,41 @@ def _require_layers(layers: Sequence[str], known: Sequence[str]) -> None:
         raise ValueError(f"unknown layers {unknown}; choose from {known}")
 
 
-def _attributes(*names: str) -> list:
-    return [F.col("attributes")[name.upper()].alias(name) for name in names]
+def _attribute(name: str) -> Column:
+    """An attribute as text, in whatever case its name is stored."""
+    return F.expr(f"attributes[get(filter(map_keys(attributes), key -> lower(key) = '{name}'), 0)] AS {name}")
+
+
+def _with_the_rest(records: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns, ``srid``, and a typed column for every attribute that is not among them."""
+    taken = records.select(*columns, "srid").columns
+    rest = [field for field in attributes.declared_fields(records) if field[0].lower() not in taken]
+    return records.select(*columns, "srid", *attributes.typed_columns(attributes.column_names(rest, taken)))
+
+
+def _before_the_rest(table: DataFrame) -> DataFrame:
+    return table.select(*table.columns[: table.columns.index("srid")])
 
 
 def ingest_road_archives(spark: SparkSession, landing: str, workspace: Workspace | None = None) -> DataFrame:
     """Load all zipped road shapefiles into table ``roads``; failures go to ``unreadable_road_archives``.
 
     Each record keeps its file, its position there, its attributes, its box and its lines as WKB. Nothing is
-    checked or removed, so the table can be reconciled with the source.
+    checked or removed, so the table can be reconciled with the source. Beyond the columns returned, the table
+    holds the coordinate system and all further attributes.
     """
     workspace = workspace or Workspace.scratch(spark)
     decoded = shapefile.read_zipped(read_files(spark, landing, ROAD_FOLDER, ["*.zip"]))
-    roads = _readable(decoded, workspace, "unreadable_road_archives").select(
+    roads = _with_the_rest(
+        set_problems_aside(decoded, workspace, "unreadable_road_archives"),
         "file_path",
         "record_no",
-        *_attributes("linearid", "fullname", "rttyp", "mtfcc"),
+        *map(_attribute, ("linearid", "fullname", "rttyp", "mtfcc")),
         F.coalesce(geometry.n_points(), F.lit(0)).alias("n_points"),
         *geometry.bounds(names=DEGREE_BOUNDS),
         geometry.to_wkb(lines=True).alias("geom_0"),
     )
-    return workspace.save(roads, "roads")
+    return _before_the_rest(workspace.save(roads, "roads", replace_schema=True))
 
 
 def ingest_water_shapefiles(
@@ -79,20 +98,22 @@ def ingest_water_shapefiles(
     """Load loose water shapefiles into ``hydrography_area`` and ``hydrography_line``, and return both.
 
     The files may lie in any subfolder, and are told by their stems. Each hole is put under the ring that
-    encloses it. Failures go to ``unreadable_water_shapefiles``.
+    encloses it. Failures go to ``unreadable_water_shapefiles``. Beyond the columns returned, the tables hold
+    the coordinate system and all further attributes.
     """
     workspace = workspace or Workspace.scratch(spark)
     stems = {"area": area_stem, "line": line_stem}
-    names = [f"{stem}.{ending}" for stem in stems.values() for ending in ("shp", "dbf")]
-    files = read_files(spark, landing, globs=names).where("contains(file_path, '/')")
-    records = _readable(shapefile.read_loose(files), workspace, "unreadable_water_shapefiles")
+    names = [pattern.replace("*", stem) for stem in stems.values() for pattern in shapefile.FILES]
+    files = list_files(spark, landing, globs=names).where("contains(file_path, '/')")
+    records = set_problems_aside(shapefile.read_loose(files, landing), workspace, "unreadable_water_shapefiles")
     tables = {
-        f"hydrography_{layer}": records.where(F.col("file_path").endswith(f"/{stem}.shp")).select(
+        f"hydrography_{layer}": _with_the_rest(
+            records.where(F.col("file_path").endswith(f"/{stem}.shp")),
             "file_path",
             "record_no",
             F.lit(layer).alias("layer_name"),
-            *_attributes("perm_id", "gnis_name"),
-            F.expr("try_cast(try_cast(attributes.FTYPE AS double) AS int) AS ftype"),
+            *map(_attribute, ("perm_id", "gnis_name")),
+            _attribute("ftype").try_cast("double").try_cast("int").alias("ftype"),
             F.coalesce(geometry.n_points(), F.lit(0)).alias("n_points"),
             "n_members",
             "n_holes",
@@ -100,7 +121,58 @@ def ingest_water_shapefiles(
         )
         for layer, stem in stems.items()
     }
-    return stack(workspace.save_all(tables).values())
+    return stack(map(_before_the_rest, workspace.save_all(tables, replace_schema=True).values()))
+
+
+def ingest_any_vector_layer(
+    spark: SparkSession,
+    path: str,
+    workspace: Workspace | None = None,
+    table: str = "vector_records",
+    geojson_srid: int = LON_LAT,
+) -> DataFrame:
+    """Load a shapefile, archive or GeoJSON file, or a folder of them, keeping every attribute with its type.
+
+    ``table`` gets each record's ``source``, ``record_id``, ``srid``, ``wkb`` and a typed column per attribute.
+    ``<table>_fields`` says which column holds each attribute of each source, and ``<table>_problems`` lists
+    what could not be read. Returns the saved values in long form, a row per record and attribute of its source.
+    """
+    workspace, fixed = workspace or Workspace.scratch(spark), ["source", "record_id", "srid", "wkb"]
+    decoded = checkpoint(vector_layers.read_records(spark, path, geojson_srid))
+    records = decoded.where("problem IS NULL")
+    names = attributes.column_names(attributes.declared_fields(records), fixed)
+    columns = pa.array([[*field, name] for field, name in names.items()], pa.list_(pa.string()))
+    columns = spark.createDataFrame(pa.table({"entry": columns})).selectExpr(
+        "entry[0] AS attribute", "entry[1] AS attribute_type", "entry[2] AS column_name"
+    )
+    fields = records.selectExpr("source", "explode(types) AS (attribute, attribute_type)").distinct()
+    tables = {
+        table: records.select(*fixed, *attributes.typed_columns(names)),
+        f"{table}_fields": fields.join(columns, ["attribute", "attribute_type"]),
+        f"{table}_problems": decoded.where("problem IS NOT NULL").select("source", "record_id", "problem"),
+    }
+    saved, fields, _ = workspace.save_all(tables, replace_schema=True).values()
+    return _long_form(saved, fields, list(names.values()))
+
+
+def _long_form(records: DataFrame, fields: DataFrame, columns: list[str]) -> DataFrame:
+    listed = fields.groupBy("source").agg(F.expr("collect_list(struct(attribute, attribute_type, column_name)) AS own"))
+    values = F.create_map(*(part for name in columns for part in (F.lit(name), F.col(name).cast("string"))))
+    records = records.select("source", "record_id", "srid", values.cast("map<string, string>").alias("values"))
+    is_number = "attribute_type IN ('bigint', 'double')"
+    return (
+        lookup(records, listed, "source")
+        .selectExpr("*", "inline(own)")
+        .selectExpr(
+            "source",
+            "record_id",
+            "attribute",
+            "attribute_type",
+            f"if({is_number}, NULL, values[column_name]) AS text_value",
+            f"if({is_number}, double(values[column_name]), NULL) AS number_value",
+            "srid",
+        )
+    )
 
 
 def ingest_soil_geodatabase(
@@ -108,32 +180,59 @@ def ingest_soil_geodatabase(
 ) -> DataFrame:
     """Load soil layers from zipped file geodatabases into tables of their names, and account for their rows.
 
-    An archive is loaded whole or not at all; failures go to ``unreadable_soil_archives``. Each archive
-    counts its polygons from 1, so ``objectid`` is a hash of their ``file_path`` and ``record_no``.
+    An archive is loaded whole or not at all. Failures go to ``unreadable_soil_archives``, as do second deliveries
+    of the same tables. A key that is no number becomes null, and its text goes to ``unreadable_soil_keys``. Each
+    archive counts its polygons from 1, so ``objectid`` is a hash of their ``file_path`` and ``record_no``.
     """
     _require_layers(layers, SOIL_TABLES)
     workspace = workspace or Workspace.scratch(spark)
-    decoded = geodatabase.read_zipped(read_files(spark, landing, SOIL_FOLDER, ["*.zip"]), layers)
-    records = _readable(decoded, workspace, "unreadable_soil_archives")
-    if not (failed := workspace.table("unreadable_soil_archives")).isEmpty():
-        records = records.join(failed, "file_path", "anti")
-    saved = workspace.save_all({name: _soil_table(records, name) for name in layers}, replace_schema=True)
-    return stack(_account(name, table) for name, table in saved.items())
+    found = geodatabase.find_layers(list_files(spark, landing, SOIL_FOLDER, ["*.zip"]), landing, layers)
+    refused = checkpoint(stack([_problems(found), _second_deliveries(found)]))
+    sound = checkpoint(found.join(refused, "file_path", "anti"))
+    decoded = side_by_side(spark, lambda layer: checkpoint(geodatabase.read_layer(sound, landing, layer)), layers)
+    failed = workspace.save(stack([refused, *map(_problems, decoded)]).distinct(), "unreadable_soil_archives")
+    if not all(_problems(records).isEmpty() for records in decoded):
+        decoded = [records.join(failed, "file_path", "anti") for records in decoded]
+
+    tables = {layer: _soil_table(records, layer) for layer, records in zip(layers, decoded)}
+    bad_keys = stack(_bad_keys(records, layer) for layer, records in zip(layers, decoded))
+    saved = workspace.save_all(tables | {"unreadable_soil_keys": bad_keys}, replace_schema=True)
+    return stack(_account(name, saved[name]) for name in tables)
+
+
+def _problems(decoded: DataFrame) -> DataFrame:
+    return decoded.where("problem IS NOT NULL").select("file_path", "problem")
+
+
+def _second_deliveries(found: DataFrame) -> DataFrame:
+    whole = found.join(_problems(found), "file_path", "anti")
+    archives = whole.groupBy("file_path").agg(F.expr("sort_array(collect_list(layer_name || checksum)) AS tables"))
+    firsts = lookup(archives, archives.groupBy("tables").agg(F.min("file_path").alias("first")), "tables")
+    return firsts.where("file_path != first").selectExpr("file_path", "'it repeats ' || first AS problem")
+
+
+def _stored_attributes(records: DataFrame) -> dict[str, Column]:
+    return {name: F.col("attributes")[name] for name in records.schema["attributes"].dataType.names}
 
 
 def _soil_table(records: DataFrame, layer: str) -> DataFrame:
     """The declared columns of a raw soil table, followed by whatever other attributes the layer has."""
-    records = records.where(F.col("layer_name") == layer)
-    layouts = records.selectExpr("arrays_zip(map_keys(attributes), types) AS fields")
-    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[layer])}
-    types |= {name: kind for fields in distinct_values(layouts, "fields") for name, kind in fields if name not in types}
-    columns = {name: F.col("attributes")[name].try_cast(kind) for name, kind in types.items()}
+    stored, declared = _stored_attributes(records), StructType.fromDDL(SCHEMAS[layer])
+    columns = {field.name: stored.pop(field.name, F.lit(None)).try_cast(field.dataType) for field in declared} | stored
     if "shape" in columns:
         origin = {name: F.col(name) for name in ("file_path", "record_no")}
         columns |= {"objectid": F.xxhash64(*origin), "shape": geometry.to_wkb(), "shape_srid": F.col("srid")} | origin
     return records.select(*(column.alias(name) for name, column in columns.items()))
 
 
+def _bad_keys(records: DataFrame, layer: str) -> DataFrame:
+    stored = _stored_attributes(records)
+    keys = (name for name in StructType.fromDDL(SCHEMAS[layer]).names if name.endswith("key"))
+    texts = F.create_map(*(part for key in keys for part in (F.lit(key), stored.get(key, F.lit(None)).cast("string"))))
+    listed = records.select("file_path", F.lit(layer).alias("layer_name"), "record_no", F.explode(texts))
+    return listed.where("try_cast(value AS bigint) IS NULL")
+
+
 def load_vector_layers(
     spark: SparkSession, root: str, workspace: Workspace | None = None, layers: Sequence[str] = tuple(VECTOR_LAYERS)
 ) -> DataFrame:
@@ -165,7 +264,8 @@ def ingest_geojson_layers(
 ) -> DataFrame:
     """Load GeoJSON layers into one table ``uk_<layer>`` each, with property columns and WKB; return them all.
 
-    Features that are no complete JSON object go to ``unreadable_features``. Shapes are not checked here.
+    A layer that no file holds is an error. Features that are no complete JSON object go to
+    ``unreadable_features``. Shapes are not checked here.
     The tables also keep all ``properties`` as a map of texts, so that nothing in the files is lost.
     """
     workspace = workspace or Workspace.scratch(spark)
@@ -196,7 +296,8 @@ def raster_file_catalog(spark: SparkSession, landing: str, subdataset: str = "pr
     the stored values, leaving out the declared missing value.
     """
     files = read_files(spark, landing, WEATHER_FOLDER, ["*.nc"])
-    values = raster.summary(netcdf.read_tiles(files, subdataset, as_stored=True), ["file_path"], has_pixels="true")
+    tiles = netcdf.read_tiles(files, subdataset, as_stored=True).where("problem IS NULL")
+    values = raster.summary(tiles, ["file_path"], has_pixels="true")
     return (
         netcdf.describe(files)
         .withColumn("lengths", F.col("subdatasets")[subdataset])
@@ -205,7 +306,7 @@ def raster_file_catalog(spark: SparkSession, landing: str, subdataset: str = "pr
             "file_path",
             "readable",
             "sort_array(map_keys(subdatasets)) AS subdatasets",
-            "transform(sort_array(map_entries(metadata)), entry -> entry.key || '=' || entry.value) AS metadata",
+            "sort_array(transform(map_entries(metadata), entry -> entry.key || '=' || entry.value)) AS metadata",
             "lengths[0] AS num_bands",
             "lengths[1] AS n_rows",
             "lengths[2] AS n_cols",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from sedge.functions.columns import ascii_lower
 from sedge.sinks.files import write_archives
 from sedge.sources import listing
-from sedge.sources.files import bundle_members, landed_files
+from sedge.sources.files import bundle_members, landed_contents, landed_files
 from sedge.sources.tables import read_table
+from sedge.storage import checkpoint
 from sedge.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -79,8 +80,9 @@ def shapefile_bundles(
     if it has its shp, shx and dbf.
     """
     workspace = workspace or Workspace.scratch(spark)
-    members = bundle_members(landed_files(spark, root, landing))
-    written = write_archives(members.selectExpr("*", "stem || '.shp.zip' AS archive"), workspace.path("bundles"))
+    members = checkpoint(bundle_members(landed_files(spark, root, landing)))
+    contents = landed_contents(members.selectExpr("file_path", "stem || '.shp.zip' AS archive"), root, landing)
+    written = write_archives(contents, workspace.path("bundles"))
     log.info("%d bundles written", written)
     return (
         members.groupBy("stem")

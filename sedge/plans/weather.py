@@ -1,5 +1,6 @@
 """Rain and other rasters as features of hex cells and of soil."""
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,11 +12,11 @@ from sedge.operators import measures, proximity, quantiles, raster, waves
 from sedge.operators.features import stack
 from sedge.operators.partitioning import scatter
 from sedge.operators.spatial_join import without_copies
-from sedge.plans.ingest import WEATHER_FOLDER
+from sedge.plans.ingest import WEATHER_FOLDER, set_problems_aside
 from sedge.plans.layers import HEXAGONS, soil_polygons
 from sedge.plans.soil_targets import soil_chips
 from sedge.sources import netcdf
-from sedge.sources.files import landed_files
+from sedge.sources.files import landed_contents, landed_files
 from sedge.sources.tables import read_table, scan_table, spread
 from sedge.storage import checkpoint
 from sedge.workspace import Workspace
@@ -41,10 +42,10 @@ def tiles_once(spark: SparkSession, root: str, subdataset: str, bands: Sequence[
     return spread(raster.distinct_tiles(raster.subdataset(scan_table(spark, root, "raster_tiles"), subdataset, bands)))
 
 
-def cell_weather(tiles: DataFrame, grid: Grid = HEXAGONS, subdataset: str = RAIN) -> DataFrame:
-    """One row per cell with the mean of each of the first nine bands."""
+def cell_weather(tiles: DataFrame, grid: Grid = HEXAGONS, subdataset: str = RAIN, combiner: str = "mean") -> DataFrame:
+    """One row per cell with the mean, or another ``combiner``, of each of the first nine bands."""
     located = raster.in_cells(raster.pixels(raster.subdataset(tiles, subdataset)), grid)
-    return raster.band_columns(located, CELL, FEATURE_BANDS, BAND_PREFIX)
+    return raster.band_columns(located, CELL, FEATURE_BANDS, BAND_PREFIX, combiner)
 
 
 def weather_cell_table(
@@ -61,14 +62,28 @@ def weather_cell_table(
 
 
 def landed_weather_table(
-    spark: SparkSession, root: str | None = None, workspace: Workspace | None = None, landing: str | None = None
+    spark: SparkSession,
+    root: str | None = None,
+    workspace: Workspace | None = None,
+    landing: str | None = None,
+    path: str = WEATHER_FOLDER,
+    resolution: int = 7,
+    subdataset: str = RAIN,
+    combiner: str = "mean",
 ) -> DataFrame:
-    """Build table ``weather`` straight from NetCDF files: those of a ``landing`` folder, or of ``landed_files``."""
-    workspace = workspace or Workspace.scratch(spark)
-    files = landed_files(spark, root, landing, WEATHER_FOLDER).where(F.col("file_path").endswith(".nc"))
-    tiles = netcdf.read_tiles(files, RAIN, FEATURE_BANDS)
+    """Build table ``weather`` straight from NetCDF files: those of a ``landing`` folder, or of ``landed_files``.
+
+    ``path`` names a folder or a single file there. Files that cannot be used go to ``unusable_weather_files``.
+    """
+    workspace, grid = workspace or Workspace.scratch(spark), Hexagons(resolution)
+    if path.endswith(".nc"):
+        listed = landed_files(spark, root, landing, posixpath.dirname(path)).where(F.col("file_path") == path)
+    else:
+        listed = landed_files(spark, root, landing, path).where(F.col("file_path").endswith(".nc"))
+    decoded = netcdf.read_tiles(landed_contents(listed, root, landing), subdataset, FEATURE_BANDS)
+    tiles = set_problems_aside(decoded, workspace, "unusable_weather_files")
     # One file may hold the whole raster, so its tiles are dealt out before their pixels are placed.
-    return workspace.save(HEXAGONS.named(cell_weather(scatter(tiles))), "weather")
+    return workspace.save(grid.named(cell_weather(scatter(tiles), grid, subdataset, combiner)), "weather")
 
 
 def raster_pixel_cells(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
@@ -177,17 +192,15 @@ def zonal_rain_by_map_unit(spark: SparkSession, root: str) -> DataFrame:
     A pixel counts once per unit, however many of its polygons cover it. A unit too small to hold a pixel
     centre gives no row; ``rain_at_soil_centroids`` serves those.
     """
+    sums = ("count(*) AS n_pixels", "sum(value) AS total", "max(value) AS max_mm")
     pixels = raster.pixels(tiles_once(spark, root, RAIN))
+    readings = checkpoint(pixels.groupBy("lon", "lat", "band_id").agg(*map(F.expr, sums)))
     # All days share their pixel centres, so each centre is tested against the polygons only once.
-    centres = raster.pixels(raster.subdataset(read_table(spark, root, "raster_tiles"), RAIN)).select("lon", "lat")
-    centres = checkpoint(project_points(centres.distinct(), "lon", "lat", LON_LAT, CONUS_ALBERS))
+    centres = checkpoint(project_points(readings.select("lon", "lat").distinct(), "lon", "lat", LON_LAT, CONUS_ALBERS))
     ground = without_copies(soil_polygons(read_table(spark, root, "mupolygon")), ["mukey"])
     zones = proximity.points_in_polygons(centres, ground, side=2000).selectExpr("lon", "lat", "other_mukey AS mukey")
-    return (
-        pixels.join(zones.distinct(), ["lon", "lat"])
-        .groupBy("mukey", "band_id")
-        .agg(F.count("*").alias("n_pixels"), F.avg("value").alias("mean_mm"), F.max("value").alias("max_mm"))
-    )
+    measures = ("sum(n_pixels) AS n_pixels", "sum(total) / sum(n_pixels) AS mean_mm", "max(max_mm) AS max_mm")
+    return readings.join(zones.distinct(), ["lon", "lat"]).groupBy("mukey", "band_id").agg(*map(F.expr, measures))
 
 
 def rain_at_soil_centroids(spark: SparkSession, root: str) -> DataFrame:

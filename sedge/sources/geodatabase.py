@@ -1,46 +1,47 @@
 """Attribute and polygon layers of zipped file geodatabases (version 10), decoded on the executors.
 
-A zip member can only be unpacked from its start, so one task streams through each archive and does no
-more than cut its tables into blocks of rows. The blocks are shuffled and decoded all over the cluster.
+Tasks seek into an archive rather than load it, so it may have any size. A compressed member can only be unpacked
+from its start, so one task streams through each table and does no more than cut it into blocks of rows. The
+blocks are shuffled and decoded all over the cluster, column by column.
 """
 
+import contextlib
 import io
 import itertools
 import struct
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sedge.functions.columns import arrow_schema
+from sedge import storage
+from sedge.functions.columns import arrow_schema, quoted
 from sedge.functions.geometry import GEOMETRY
-from sedge.functions.projections import BRITISH_GRID, CONUS_ALBERS, LON_LAT, WEB_MERCATOR
+from sedge.functions.projections import LON_LAT
 from sedge.kernels import ragged
 from sedge.kernels.shapes import loose_rings, nest_rings
 from sedge.operators.partitioning import scatter
+from sedge.sources.attributes import declared_fields
+from sedge.sources.coordinate_systems import NAD83, epsg_code
+from sedge.sources.files import open_file
 from sedge.sources.shapefile import DAMAGE
 
-RECORDS = f"""file_path string, problem string, layer_name string, record_no bigint,
-    attributes map<string, string>, types array<string>, srid int, geom {GEOMETRY}"""
-_BLOCKS = """file_path string, problem string, layer_name string, header binary, record_nos array<bigint>,
-    starts array<bigint>, content binary"""
+LAYERS = "file_path string, problem string, layer_name string, stem string, checksum string, types map<string, string>"
+_BLOCKS = """file_path string, problem string, header binary, record_nos array<bigint>, starts array<bigint>,
+    content binary"""
 BLOCK_BYTES = 1 << 20
 
-# Coordinate systems by the name that a layer gives them.
-_SRIDS = {
-    "GCS_WGS_1984": LON_LAT,
-    "GCS_North_American_1983": LON_LAT,
-    "WGS_1984_Web_Mercator_Auxiliary_Sphere": WEB_MERCATOR,
-    "NAD_1983_Contiguous_USA_Albers": CONUS_ALBERS,
-    "USA_Contiguous_Albers_Equal_Area_Conic_USGS_version": CONUS_ALBERS,
-    "British_National_Grid": BRITISH_GRID,
-}
-# Field type codes. Numbers come with their layout and SQL type; code 5 is a date, in days since 1899-12-30.
-_NUMBERS = {0: ("h", "int"), 1: ("i", "int"), 2: ("f", "double"), 3: ("d", "double"), 5: ("d", "double")}
-_TEXT, _ROW_NUMBER, _SHAPE = 4, 6, 7
+# Field type codes. Fields of a fixed width come with their layout, and all attributes with their SQL type.
+_TEXT, _DATE, _ROW_NUMBER, _SHAPE = 4, 5, 6, 7
+_LAYOUTS = {0: "<i2", 1: "<i4", 2: "<f4", 3: "<f8", 5: "<f8", 10: "V16", 11: "V16"}
+_SQL_TYPES = {0: "int", 1: "int", 2: "double", 3: "double", 4: "string", 5: "timestamp"}
+_SQL_TYPES |= {8: "binary", 10: "binary", 11: "binary", 12: "string"}
+# Dates count days from 1899-12-30; this is the day on which timestamps begin, and the first of the year 10000.
+_EPOCH_DAY, _LAST_DAY = 25_569, 2_958_466
 # Shape type codes of polygons with straight edges: plain, with Z and M, with Z and with M.
 _POLYGONS = (5, 15, 19, 25)
 _CATALOG = "a00000001"
@@ -69,62 +70,110 @@ class _Cursor(io.BytesIO):
         return byte if byte < 128 else byte - 128 + (self.length() << 7)
 
 
-def read_zipped(files: DataFrame, layers: Sequence[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The ``RECORDS`` of the named ``layers`` of each archive. Layer and attribute names are in lower case.
+def find_layers(listing: DataFrame, folder: str, layers: Sequence[str]) -> DataFrame:
+    """Look the named ``layers`` up in each listed archive, reading only its catalog and the heads of its tables.
 
-    ``types`` gives the SQL type of each attribute. An archive that is damaged or lacks a layer gives a row
-    with its ``problem``, beside any records that could be read.
+    Each of the ``LAYERS`` rows has a table's ``checksum`` and the ``types`` of its attributes, or else a
+    ``problem``. Layer and attribute names are in lower case.
     """
-    block_schema, record_schema = arrow_schema(_BLOCKS), arrow_schema(RECORDS)
-
-    def cut_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in _rows(batches):
+    url = storage.qualified(listing.sparkSession, folder)
+
+    def look_up(file: dict) -> Iterator[dict]:
+        with _opened(url, file["file_path"]) as archive:
+            stems = _catalog(archive)
+            for layer in layers:
+                if layer not in stems:
+                    raise ValueError(f"there is no layer {layer}")
+                fields, _ = _fields(_header(archive, stems[layer]))
+                members = (archive.getinfo(f"{stems[layer]}.{ending}") for ending in ("gdbtable", "gdbtablx"))
+                yield {
+                    "layer_name": layer,
+                    "stem": stems[layer],
+                    "checksum": " ".join(f"{member.file_size}:{member.CRC:08x}" for member in members),
+                    "types": {field.name: _SQL_TYPES[field.kind] for field in fields if field.kind != _SHAPE},
+                }
+
+    return storage.checkpoint(_for_each(listing.select("file_path"), look_up, LAYERS))
+
+
+def read_layer(found: DataFrame, folder: str, layer: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``file_path, problem, record_no, srid, geom`` and a struct of typed ``attributes``, for one layer that was found.
+
+    An attribute that an archive lacks is null. Where archives differ in its type, it becomes a double or a text.
+    A damaged table gives a row with its ``problem``, beside any records that could be read.
+    """
+    url, tables = storage.qualified(found.sparkSession, folder), found.where(F.col("layer_name") == layer)
+    types = {}
+    for name, kind in declared_fields(tables):
+        types[name] = kind if name not in types else "double" if {kind, types[name]} == {"int", "double"} else "string"
+    attributes = ", ".join(f"{quoted(name)}: {kind}" for name, kind in types.items())
+    columns = f"file_path string, problem string, record_no bigint, srid int, geom {GEOMETRY}"
+
+    def cut_table(table: dict) -> Iterator[dict]:
+        with _opened(url, table["file_path"]) as archive:
+            yield from _table_blocks(archive, table["stem"], block_bytes)
+
+    def decode(block: dict) -> Iterator[pa.RecordBatch]:
+        values, srid, geom = _columns(block)
+        known = [values.get(name, pa.nulls(len(geom))) for name in types]
+        struct_of = pa.StructArray.from_arrays(known, list(types)) if types else pa.array([{}] * len(geom))
+        shared = {"file_path": [block["file_path"]] * len(geom), "problem": pa.nulls(len(geom))}
+        own = {"record_no": block["record_nos"], "srid": [srid] * len(geom), "geom": geom, "attributes": struct_of}
+        yield pa.record_batch(shared | own)
+
+    blocks = _for_each(tables.select("file_path", "stem"), cut_table, _BLOCKS)
+    return _for_each(blocks, decode, f"{columns}, attributes struct<{attributes}>")
+
+
+def _for_each(rows: DataFrame, work: Callable[[dict], Iterator], columns: str) -> DataFrame:
+    """Deal rows out and apply ``work``, which yields rows or batches. Damage is passed on as a ``problem``."""
+    schema = arrow_schema(columns)
+
+    def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
             try:
-                for block in _blocks(file["file_bytes"], layers, block_bytes):
-                    yield pa.RecordBatch.from_pylist([file | block], block_schema)
+                if row.get("problem"):
+                    raise ValueError(row["problem"])
+                for made in work(row):
+                    is_row = isinstance(made, dict)
+                    yield pa.RecordBatch.from_pylist([row | made], schema) if is_row else made.cast(schema)
             except DAMAGE as error:
-                yield pa.RecordBatch.from_pylist([file | {"problem": str(error)}], block_schema)
+                yield pa.RecordBatch.from_pylist([{"file_path": row["file_path"], "problem": str(error)}], schema)
 
-    def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
-            try:
-                if block["problem"] is not None:
-                    raise ValueError(block["problem"])
-                yield pa.record_batch(_records(block), schema=record_schema)
-            except DAMAGE as error:
-                yield pa.RecordBatch.from_pylist([block | {"problem": str(error)}], record_schema)
+    return scatter(rows).mapInArrow(attempt, columns)
 
-    blocks = files.select("file_path", "file_bytes").mapInArrow(cut_tables, _BLOCKS)
-    return scatter(blocks).mapInArrow(decode_blocks, RECORDS)
 
+@contextlib.contextmanager
+def _opened(folder_url: str, file_path: str) -> Iterator[zipfile.ZipFile]:
+    with open_file(folder_url, file_path) as file:
+        if not file.size():
+            raise ValueError("the archive is empty")
+        with zipfile.ZipFile(file) as archive:
+            yield archive
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
+def _catalog(archive: zipfile.ZipFile) -> dict[str, str]:
+    """The stem of each layer's two files, which are named after its row in the catalog."""
+    catalog = next((name for name in archive.namelist() if name.endswith(f"/{_CATALOG}.gdbtable")), None)
+    if catalog is None:
+        raise ValueError("the archive holds no geodatabase")
+    folder, stems = catalog.rpartition("/")[0], {}
+    for block in _table_blocks(archive, f"{folder}/{_CATALOG}", BLOCK_BYTES):
+        for name, number in zip(_columns(block)[0]["name"].to_pylist(), block["record_nos"]):
+            stems[(name or "").lower()] = f"{folder}/a{number:08x}"
+    return stems
 
-def _blocks(content: bytes, layers: Sequence[str], block_bytes: int) -> Iterator[dict]:
-    """Look the layers up in the catalog, whose row numbers name the tables' files, and cut those tables."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        catalog = next((name for name in archive.namelist() if name.endswith(f"/{_CATALOG}.gdbtable")), None)
-        if catalog is None:
-            raise ValueError("the archive holds no geodatabase")
-        folder, numbers = catalog.rpartition("/")[0], {}
-        for block in _table_blocks(archive, f"{folder}/{_CATALOG}", block_bytes):
-            names = (attributes["name"].lower() for attributes in _records(block)["attributes"])
-            numbers.update(zip(names, block["record_nos"]))
-        for layer in layers:
-            if layer not in numbers:
-                raise ValueError(f"there is no layer {layer}")
-            for block in _table_blocks(archive, f"{folder}/a{numbers[layer]:08x}", block_bytes):
-                yield block | {"layer_name": layer}
+
+def _header(archive: zipfile.ZipFile, stem: str) -> bytes:
+    with archive.open(f"{stem}.gdbtable") as table:
+        table.seek(_Cursor(table.read(40)).number("32xQ"))
+        return table.read(_Cursor(table.read(4)).number("I"))
 
 
 def _table_blocks(archive: zipfile.ZipFile, stem: str, block_bytes: int) -> Iterator[dict]:
-    record_nos, starts = _row_starts(archive.read(f"{stem}.gdbtablx"))
+    header, (record_nos, starts) = _header(archive, stem), _row_starts(archive.read(f"{stem}.gdbtablx"))
     cuts = [*np.unique(starts // block_bytes, return_index=True)[1], len(starts)]
     with archive.open(f"{stem}.gdbtable") as table:
-        table.seek(_Cursor(table.read(40)).number("32xQ"))
-        header = table.read(_Cursor(table.read(4)).number("I"))
         for first, stop in itertools.pairwise(cuts):
             table.seek(int(starts[first]))
             yield {
@@ -157,46 +206,77 @@ def _fields(header: bytes) -> tuple[list[_Field], str]:
         kind = cursor.number("B")
         flags = cursor.number("4xB" if kind == _TEXT else "xB")
         if kind == _SHAPE:
-            system = cursor.take(cursor.number("H")).decode("utf-16-le").partition('"')[2].partition('"')[0]
+            srid = epsg_code(cursor.take(cursor.number("H")).decode("utf-16-le"))
             more_axes = (cursor.number("B") & 6).bit_count()
             lattice = struct.unpack("<3d", cursor.take(24))
             # Tolerances, extents and the sizes of the spatial index are not needed.
             cursor.take(8 * (5 + 3 * more_axes + 2 * (table_flags >> 30).bit_count()))
             cursor.take(8 * cursor.number("xI"))
-            fields.append(_Field(name, kind, bool(flags & 1), _SRIDS.get(system), lattice))
-        elif kind == _TEXT or kind in _NUMBERS:
-            default_size = cursor.length()
+            # Jobs shift no datum in North America, so its degrees count as those of the world.
+            fields.append(_Field(name, kind, bool(flags & 1), LON_LAT if srid == NAD83 else srid, lattice))
+        elif kind in _SQL_TYPES:
+            default_size = cursor.length() if kind <= _DATE else 0
             cursor.take(default_size if flags & 4 else 0)
             fields.append(_Field(name, kind, bool(flags & 1)))
         elif kind != _ROW_NUMBER:
-            raise ValueError(f"field {name} is neither a number, a text nor a shape")
+            raise ValueError(f"field {name} has the unknown type {kind}")
     return fields, "utf-8" if table_flags & 256 else "utf-16-le"
 
 
-def _records(block: dict) -> dict:
-    """The columns of ``RECORDS`` for one block."""
-    (fields, encoding), cursor = _fields(block["header"]), _Cursor(block["content"])
-    null_bytes, rows = -(-sum(field.nullable for field in fields) // 8), []
-    for start in block["starts"]:
-        cursor.seek(start + 4)
-        nulls, row = int.from_bytes(cursor.take(null_bytes), "little"), {}
-        for name, kind, nullable, *_ in fields:
-            if nullable and nulls & 1:
-                row[name] = None
-            elif kind in _NUMBERS:
-                row[name] = repr(cursor.number(_NUMBERS[kind][0]))
-            else:
-                stored = cursor.take(cursor.length())
-                row[name] = stored.decode(encoding) if kind == _TEXT else stored
-            nulls >>= nullable
-        rows.append(row)
-
-    shape = next((field for field in fields if field.kind == _SHAPE), _Field("", _SHAPE, True))
-    geom = _polygons([row.pop(shape.name, None) or b"" for row in rows], *shape.lattice)
-    types = ["string" if field.kind == _TEXT else _NUMBERS[field.kind][1] for field in fields if field is not shape]
-    shared = {name: block.get(name) for name in ("file_path", "problem", "layer_name")}
-    columns = {name: [value] * len(rows) for name, value in (shared | {"types": types, "srid": shape.srid}).items()}
-    return columns | {"record_no": block["record_nos"], "attributes": rows, "geom": geom}
+def _columns(block: dict) -> tuple[dict[str, pa.Array], int | None, pa.Array]:
+    """A block's attributes by name, its coordinate system and its shapes. All rows step through a field together."""
+    (fields, encoding), data = _fields(block["header"]), np.frombuffer(block["content"], np.uint8)
+    flags = np.array(block["starts"]) + 4
+    at, bits = flags - (-sum(field.nullable for field in fields) // 8), itertools.count()
+    values, srid, geom = {}, None, pa.nulls(len(at))
+    if at.max() > len(data):
+        raise ValueError("a table is cut off")
+    for field in fields:
+        present = np.ones(len(at), bool)
+        if field.nullable:
+            byte, bit = divmod(next(bits), 8)
+            present = data[flags + byte] >> bit & 1 == 0
+        if field.kind in _LAYOUTS:
+            sizes = present * np.dtype(_LAYOUTS[field.kind]).itemsize
+        else:
+            sizes, at = _lengths(data, at, present)
+        if (at + sizes > len(data)).any():
+            raise ValueError("a table is cut off")
+        column, at = _typed(field.kind, data[ragged.ranges(at, sizes)], sizes[present], encoding), at + sizes
+        column = column.take(pa.array(np.cumsum(present) - 1, mask=~present))
+        if field.kind == _SHAPE:
+            srid, geom = field.srid, _polygons(column.fill_null(b"").to_pylist(), *field.lattice)
+        else:
+            values[field.name] = column
+    return values, srid, geom
+
+
+def _lengths(data: np.ndarray, at: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The length in groups of seven bits at each present position, and the position after it."""
+    sizes, at, reading = np.zeros(len(at), np.int64), at.copy(), np.flatnonzero(present)
+    for shift in range(0, 35, 7):
+        codes = data[at[reading]].astype(np.int64)
+        sizes[reading] |= (codes & 127) << shift
+        at[reading] += 1
+        reading = reading[codes > 127]
+    return sizes, at
+
+
+def _typed(kind: int, stored: np.ndarray, sizes: np.ndarray, encoding: str) -> pa.Array:
+    if kind == _DATE:
+        days = stored.view(_LAYOUTS[kind])
+        real = (days >= 0) & (days < _LAST_DAY)
+        milliseconds = np.rint((np.where(real, days, 0) - _EPOCH_DAY) * 86_400_000).astype(np.int64)
+        return pa.array(milliseconds, pa.timestamp("ms", "UTC"), mask=~real)
+    if _SQL_TYPES.get(kind) in ("int", "double"):
+        return pa.array(stored.view(_LAYOUTS[kind]))
+    buffers = [None, pa.py_buffer(ragged.offsets(sizes).astype(np.int32)), pa.py_buffer(stored)]
+    contents = pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+    if _SQL_TYPES.get(kind) != "string":
+        return contents
+    if encoding == "utf-8":
+        return contents.cast(pa.string())
+    return pa.array([content.decode(encoding) for content in contents.to_pylist()], pa.string())
 
 
 def _polygons(blobs: list[bytes], x_origin: float, y_origin: float, scale: float) -> pa.Array:

@@ -1,26 +1,44 @@
-"""GeoJSON files as rows of ``feature_id``, ``layer_name`` and the text of one ``feature``."""
+"""GeoJSON files of any size as rows that each hold the text of one ``feature``.
 
+Files are cut into blocks of bytes, and a task takes the features that begin in its block. In a file of one
+feature per line they begin after a line break. In a collection they begin where the list of features is at its
+top level, which a block cannot see by itself. So each block first reports how it changes the nesting, both for
+a start inside a string and for one outside, and adding these reports up tells every block how it really starts.
+"""
+
+import codecs
 import json
 import re
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sedge.operators.features import stack
+from sedge import storage
+from sedge.functions.columns import arrow_schema
 from sedge.operators.partitioning import scatter
-from sedge.sources.files import relative_path
-from sedge.sources.tables import spread
-from sedge.storage import checkpoint
+from sedge.sources.files import list_files, open_file
+
+FILES = tuple(f"*.{ending}" for ending in ("geojson", "json", "geojsonl", "jsonl", "ndjson", "txt"))
+BLOCK_BYTES = 4 << 20
 
-COLLECTION_FILES = "*.{geojson,json}"
-LINE_FILES = "*.{geojsonl,jsonl,ndjson,txt}"
-# A collection larger than this is read in parts, by many tasks.
-WHOLE_BYTES = 32 << 20
+_BLOCKS = """file_path string, layer_name string, srid int, by_line boolean, is_first boolean, start bigint,
+    stop bigint, flips boolean, changes array<bigint>, lows array<bigint>, quoted boolean, depth bigint"""
+_FEATURES = "file_path string, layer_name string, srid int, position bigint, feature string"
+# The names that Spark and other tools use for their own bookkeeping, anywhere along a path.
+_HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))"
+_STEP_BYTES = 64 << 10
+# No longer text fits into one value. It can only be the rest of a damaged file, and comes out cut off.
+_LONGEST_TEXT = 1 << 30
 
-_PARTS = "file_path string, block bigint, place bigint, part int, is_feature boolean, text string"
-_OBJECT_IN_A_LIST = re.compile(r"[\[,]\s*\{")
+_MEMBER = re.compile(r'\s*[{,]\s*("(?:[^"\\\n]|\\.)*")\s*:\s*')
+# The start of a member spans no more, so text that goes on like this is damaged rather than unfinished.
+_THREE_LINES = re.compile(r"(?:\s*\S.*\n){3}")
+_NESTING = np.zeros(256, np.int8)
+_NESTING[list(b"{[")], _NESTING[list(b"}]")] = 1, -1
 
 
 def read_layers(
@@ -28,108 +46,186 @@ def read_layers(
     folder: str,
     layers: Sequence[str] | None = None,
     renumber: bool = False,
-    whole_bytes: int = WHOLE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """``feature_id, layer_name, feature`` from all files under ``folder``, or from those of the named ``layers``.
+
+    A named layer that no file holds is an error. ``feature_id`` is a feature's own ``id``, if any; with
+    ``renumber`` it is a hash of its file and position.
+    """
+    features = read_features(list_files(spark, folder, globs=FILES), folder, layers, block_bytes)
+    return features.select((place_id() if renumber else own_id()).alias("feature_id"), "layer_name", "feature")
+
+
+def read_features(
+    listing: DataFrame, folder: str, layers: Sequence[str] | None = None, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The features of all files under ``folder``, or only those of the named ``layers``.
+    """``file_path, layer_name, srid, position, feature`` from the listed files below ``folder``.
 
-    A file is a FeatureCollection or has one feature per line. A layer is named by what lies directly under
-    ``folder`` (``warning.json``, ``warning/`` or ``layer=warning/``), unless a collection gives a ``name``
-    itself. Text that cannot be parsed still gives a row, so that it can be set aside. ``feature_id`` is a
-    feature's own ``id``, if any; with ``renumber`` it is a number that no other row has.
+    A file's content tells whether it is a collection or has one feature per line. A layer is named by what lies
+    directly under ``folder`` (``warning.json``, ``warning/`` or ``layer=warning/``), unless a collection gives a
+    ``name``, before or after its features. Text that cannot be parsed still gives a row, so that it can be set aside.
     """
-    lines = spark.read.text(folder, pathGlobFilter=LINE_FILES, recursiveFileLookup=True)
-    lines = lines.select(relative_path(spark, folder), F.expr("string(NULL) AS name"), F.col("value").alias("feature"))
-    collections = _collections(spark, folder, whole_bytes)
-    by_path = F.regexp_extract("file_path", r"^(?:\w+=)?([^/]*?)(/|\.\w+\z)", 1)
-    features = stack([lines.where("trim(feature) != ''"), *collections])
-    features = features.withColumn("layer_name", F.coalesce("name", by_path))
+    url, schema = storage.qualified(listing.sparkSession, folder), arrow_schema(_BLOCKS)
+
+    def each(frame: DataFrame, work, columns: str) -> DataFrame:
+        made = arrow_schema(columns)
+
+        def visit_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                with open_file(url, row["file_path"]) as file:
+                    yield pa.RecordBatch.from_pylist([row | found for found in work(file, row)], made)
+
+        return scatter(frame).mapInArrow(visit_files, columns)
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        with open_file(url, blocks["file_path"][0].as_py()) as file:
+            return pa.Table.from_pylist(_with_states(file, blocks.sort_by("start").to_pylist()), schema)
+
+    files = listing.where(~F.col("file_path").rlike(_HIDDEN) & (F.col("size_bytes") > 0)).select("file_path")
+    blocks = each(files, lambda file, row: _blocks(file, row["file_path"], block_bytes), _BLOCKS)
+    blocks = storage.checkpoint(each(blocks, _report, _BLOCKS).groupBy("file_path").applyInArrow(add_up, _BLOCKS))
     if layers is not None:
-        features = features.where(F.col("layer_name").isin(*layers))
-    # Rows are numbered as they come from files, before any shuffle, so a repeated task repeats its numbers.
-    feature_id = F.monotonically_increasing_id() if renumber else _own_id()
-    features = features.select(feature_id.alias("feature_id"), "layer_name", "feature")
-    return scatter(features) if collections else spread(features)
+        blocks = blocks.where(F.col("layer_name").isin(*layers))
+        if missing := set(layers) - {row.layer_name for row in blocks.select("layer_name").distinct().collect()}:
+            raise ValueError(f"no GeoJSON file under {folder} holds the layers {sorted(missing)}")
+    return each(blocks, _features, _FEATURES)
 
 
-def _own_id() -> Column:
-    """An id that comes first can be told even when the rest of the feature is cut off."""
+def own_id() -> Column:
+    """A feature's integer ``id``. One that comes first can be told even when the rest is cut off."""
     leading = F.regexp_extract("feature", r'^\s*\{\s*("type"\s*:\s*"Feature"\s*,\s*)?"id"\s*:\s*(-?\d+)\s*[,}]', 2)
     return F.coalesce(leading.try_cast("bigint"), F.get_json_object("feature", "$.id").try_cast("bigint"))
 
 
-def _collections(spark: SparkSession, folder: str, whole_bytes: int) -> list[DataFrame]:
-    """``file_path``, ``name`` and ``feature`` from the small and the large collections, where there are any."""
+def place_id() -> Column:
+    """A number for a feature that depends only on where it is stored."""
+    return F.xxhash64("file_path", "position")
 
-    def read(size: str, **layout) -> DataFrame:
-        texts = spark.read.text(folder, pathGlobFilter=COLLECTION_FILES, recursiveFileLookup=True, **layout)
-        block = F.col("_metadata.file_block_start").alias("block")
-        return texts.where(f"_metadata.file_size {size}").select(relative_path(spark, folder), block, "value")
 
-    small = read(f"<= {whole_bytes}", wholetext=True)
-    if not small.inputFiles():
-        return []
-    small = small.selectExpr("*", "inline(array(from_json(value, 'name string, features array<string>')))")
-    small = small.selectExpr("file_path", "name", "explode(coalesce(features, array(value))) AS feature")
-    fragments = read(f"> {whole_bytes}", lineSep="{")
-    return [small] if fragments.isEmpty() else [small, _reassembled(fragments)]
+def _blocks(file: pa.NativeFile, path: str, block_bytes: int) -> Iterator[dict]:
+    """Read a file's head, and cut what follows into blocks."""
+    begin = len(codecs.BOM_UTF8) * (file.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8)
+    size = _STEP_BYTES
+    while not (head := _head(file.read_at(size, begin), is_whole=begin + size >= file.size())):
+        size *= 4
+    members, by_line, skipped = head
+    partition, name = re.match(r"(?s)(\w+=)?([^/]*?)(?:/|\.\w+\Z)", path).groups()
+    layer = {"layer_name": unquote(name) if partition else name, "by_line": by_line} | _description(members)
+    for start in range(begin + skipped, file.size() + 1, block_bytes):
+        yield layer | {"is_first": start == begin + skipped, "start": start, "stop": start + block_bytes}
 
 
-def _reassembled(fragments: DataFrame) -> DataFrame:
-    """The features of collections that Spark has split at opening braces.
+def _head(content: bytes, is_whole: bool) -> tuple[dict, bool, int] | None:
+    """A collection's members before its features, whether features come by line, and where they begin.
 
-    Each task keeps the features that it holds whole. The little text before its first and after its last
-    feature is joined to that of its neighbours and searched again. What is then left is the collection's
-    head with its name, commas, its tail, and any damaged text.
+    None if more of the file is needed to tell.
     """
-    fragments = fragments.selectExpr("*", "monotonically_increasing_id() AS place", "value || '{' AS text")
-    parts = checkpoint(fragments.drop("value").mapInPandas(_cut_runs, _PARTS))
-    in_order = Window.partitionBy("file_path").orderBy("block", "place", "part")
-    joined = "array_join(sort_array(collect_list(struct(block, place, part, text))).text, '') AS text"
-    seams = (
-        parts.where("NOT is_feature")
-        .withColumn("seam", F.count_if(F.col("part") > 0).over(in_order))
-        .groupBy("file_path", "seam")
-        .agg(F.expr(joined))
-        .selectExpr("file_path", "seam AS block", "0L AS place", "text")
-    )
-    seams = checkpoint(seams.mapInPandas(_cut_runs, _PARTS))
-
-    is_head = F.expr("block = 0 AND part = 0")
-    opening = r'(?s)\A.*?"features"\s*:\s*\['
-    name = F.from_json(F.concat(F.regexp_extract("text", opening, 0), F.lit("]}")), "name string")["name"]
-    rest = F.when(is_head, F.regexp_replace("text", opening, "")).otherwise(F.col("text"))
-    damaged = F.regexp_replace(rest, r"(?s)\A\s*\].*|\A[\s,]+|[\s,]*\{?\z", "")
-    features = (
-        parts.where("is_feature")
-        .union(seams)
-        .select("file_path", F.when(F.col("is_feature"), F.col("text")).otherwise(damaged).alias("feature"))
-        .where("feature != ''")
-    )
-    return checkpoint(features.join(seams.where(is_head).select("file_path", name.alias("name")), "file_path", "left"))
-
-
-def _cut_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Join the texts of each block of a file within a batch, and cut them into features and the rest."""
-    for batch in batches:
-        rows = []
-        for (path, block), run in batch.groupby(["file_path", "block"], sort=False):
-            place = run["place"].iloc[0]
-            rows += [(path, block, place, part, *cut) for part, cut in enumerate(_cut("".join(run["text"])))]
-        yield pd.DataFrame(rows)
-
-
-def _cut(text: str) -> Iterator[tuple[bool, str]]:
-    """Yield ``(is_feature, text)`` for whole features and for all text around them but single commas."""
-    decoder, done, position = json.JSONDecoder(), 0, 0
-    while found := _OBJECT_IN_A_LIST.search(text, position):
-        start, position = found.end() - 1, found.end()
-        try:
-            value, stop = decoder.raw_decode(text, start)
-        except (ValueError, RecursionError):
-            continue
-        if value.get("type") == "Feature":
-            if not done or text[done:start].strip() != ",":
-                yield False, text[done:start]
-            yield True, text[start:stop]
-            done = position = stop
-    yield False, text[done:]
+    # In this encoding, positions in the text are positions in the file.
+    text, position = content.decode("latin-1"), 0
+    try:
+        while member := _MEMBER.match(text, position):
+            if member[1] == '"features"' and text.startswith("[", member.end()):
+                return _loads(content[: member.end()] + b"0}") or {}, False, member.end() + 1
+            position = json.JSONDecoder().raw_decode(text, member.end())[1]
+    except json.JSONDecodeError as error:
+        position = error.pos
+    except RecursionError:
+        return {}, True, 0
+    else:
+        if position and text[position:].lstrip().startswith("}"):
+            return {}, "\n" not in text[:position].lstrip(), 0
+    return ({}, True, 0) if is_whole or _THREE_LINES.match(text, position) else None
+
+
+def _loads(members: bytes) -> dict | None:
+    try:
+        return json.loads(members.decode(errors="replace"))
+    except (ValueError, RecursionError):
+        return None
+
+
+def _description(members: dict) -> dict:
+    named = {"layer_name": members["name"]} if isinstance(members.get("name"), str) else {}
+    system = re.search(r"EPSG:(?:[\d.]*:)?(\d{4,6})\b", json.dumps(members.get("crs")))
+    return named | ({"srid": int(system[1])} if system else {})
+
+
+def _structure(file: pa.NativeFile, start: int, content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """Each bracket's position, its step in depth, and whether an odd number of quotes precede it; also the end."""
+    backslashes = 0
+    while backslashes < start and file.read_at(1, start - backslashes - 1) == b"\\":
+        backslashes += 1
+    content = b"_" + content[1:] if backslashes % 2 else content
+    codes = np.frombuffer(content.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
+    quotes, brackets = np.flatnonzero(codes == ord('"')), np.flatnonzero(_NESTING[codes])
+    return brackets, _NESTING[codes[brackets]], np.searchsorted(quotes, brackets) % 2 == 1, len(quotes) % 2 == 1
+
+
+def _report(file: pa.NativeFile, block: dict) -> list[dict]:
+    """A block's change in depth and its lowest depth, for a start outside a string and for one inside."""
+    content = b"" if block["by_line"] else file.read_at(block["stop"] - block["start"], block["start"])
+    _, steps, odd, flips = _structure(file, block["start"], content)
+    depths = [np.cumsum(np.append(0, steps[odd == quoted])) for quoted in (False, True)]
+    return [{"flips": flips, "changes": [depth[-1] for depth in depths], "lows": [depth.min() for depth in depths]}]
+
+
+def _with_states(file: pa.NativeFile, blocks: list[dict]) -> list[dict]:
+    """The blocks up to the end of the features, each with its state and with what the file's tail says."""
+    quoted, depth = False, 0
+    for count, block in enumerate(blocks, 1):
+        block.update(quoted=quoted, depth=depth)
+        if depth + block["lows"][quoted] < 0:
+            *_, end = next(_walk(file, block))
+            described = _description(_tail(file, block["start"] + end)[0] or {})
+            return [block | described for block in blocks[:count]]
+        quoted, depth = quoted != block["flips"], depth + block["changes"][quoted]
+    return blocks
+
+
+def _tail(file: pa.NativeFile, end: int) -> tuple[dict | None, bytes]:
+    """The members after the list that closes at ``end``, or None if they are damaged; and their text."""
+    text = file.read_at(min(file.size() - end, _LONGEST_TEXT), end)
+    return _loads(b'{"features":[' + text), text
+
+
+def _walk(file: pa.NativeFile, block: dict) -> Iterator[tuple[bytes, np.ndarray, int | None]]:
+    """A block and then further stretches: their bytes, where features end in them, and where the list ends, if so."""
+    start, size, quoted, depth = block["start"], block["stop"] - block["start"], block["quoted"], block["depth"]
+    while content := file.read_at(size, start):
+        if block["by_line"]:
+            yield content, np.flatnonzero(np.frombuffer(content, np.uint8) == ord("\n")) + 1, None
+        else:
+            brackets, steps, odd, flips = _structure(file, start, content)
+            brackets, steps = brackets[odd == quoted], steps[odd == quoted]
+            depths = depth + np.cumsum(steps, dtype=np.int64)
+            inside = np.minimum.accumulate(depths) >= 0
+            yield content, brackets[inside & (depths == 0)] + 1, None if inside.all() else int(brackets[~inside][0])
+            quoted, depth = quoted != flips, depth + int(steps.sum())
+        start, size = start + len(content), _STEP_BYTES
+
+
+def _features(file: pa.NativeFile, block: dict) -> Iterator[dict]:
+    """The features that follow a feature's end in this block. The last one is read on to its own end."""
+    held, cuts, end = bytearray(), [0] * block["is_first"], None
+    for content, ends, end in _walk(file, block):
+        beyond, offset = bool(held), len(held)
+        held += content
+        cuts += (offset + ends[: 1 if beyond else None]).tolist()
+        if not cuts or beyond and len(ends):
+            end = None
+            break
+        if end is not None or len(held) - cuts[-1] > _LONGEST_TEXT:
+            cuts.append(len(held) if end is None else offset + end)
+            break
+    else:
+        cuts.append(len(held))
+
+    padding = b" \t\r\n\x1e" + b"," * (not block["by_line"])
+    texts = {first: held[first:stop].strip(padding) for first, stop in zip(cuts, cuts[1:])}
+    if end is not None:
+        members, tail = _tail(file, block["start"] + cuts[-1])
+        texts[cuts[-1]] = tail if members is None else b""
+    for first, text in texts.items():
+        if text:
+            yield {"position": block["start"] + first, "feature": text.decode(errors="replace")}

@@ -3,6 +3,7 @@
 Every three-dimensional variable is a subdataset of bands, rows and columns.
 """
 
+import itertools
 import math
 from collections.abc import Container, Iterator
 from typing import NamedTuple
@@ -19,6 +20,8 @@ _DAMAGE = (ValueError, LookupError, TypeError, OverflowError)
 
 TILE_SIDE = 256
 _PIXELS_PER_BATCH = 1 << 20
+# A pixel without a neighbour has a centre but no size.
+_LONE_PIXEL_DEGREES = 2.0**-10
 _DESCRIPTION = "file_path string, readable boolean, metadata map<string, string>, subdatasets map<string, array<int>>"
 _TILE_COLUMNS = {
     "file_path": "string",
@@ -32,6 +35,7 @@ _TILE_COLUMNS = {
     "n_rows": "int",
     "nodata": "double",
     "pixels": "array<double>",
+    "problem": "string",
 }
 
 
@@ -127,22 +131,26 @@ def read_tiles(
     as_stored: bool = False,
     side: int = TILE_SIDE,
 ) -> DataFrame:
-    """The tiles of every readable file, optionally of one subdataset and some bands only.
+    """The tiles of every file, optionally of one subdataset and some bands only.
 
-    Fill values become NaN and packed values are scaled, unless ``as_stored``. The position of a tile is
-    null if the file has no evenly spaced coordinates for it.
+    Fill values become NaN and packed values are scaled. Unevenly spaced axes are cut into even runs. A file
+    that is damaged, or lacks the subdataset or its coordinates, gives one row with only its ``problem``.
+    With ``as_stored``, values stay as they are and tiles have no position.
     """
 
     def decode_rasters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tiles, held = [], 0
         for batch in batches:
             for path, content in zip(batch["file_path"], batch["file_bytes"]):
-                for tile in _tiles(content, subdataset, bands, as_stored, side):
-                    tiles.append((path, *tile))
-                    held += len(tile[-1])
-                    if held > _PIXELS_PER_BATCH:
-                        yield pd.DataFrame(tiles)
-                        tiles, held = [], 0
+                try:
+                    for tile in _tiles(content, subdataset, bands, as_stored, side):
+                        tiles.append((path, *tile, None))
+                        held += len(tile[-1])
+                        if held > _PIXELS_PER_BATCH:
+                            yield pd.DataFrame(tiles)
+                            tiles, held = [], 0
+                except ValueError as error:
+                    yield pd.DataFrame([(path, *[None] * (len(_TILE_COLUMNS) - 2), str(error))])
         if tiles:
             yield pd.DataFrame(tiles)
 
@@ -153,23 +161,27 @@ def read_tiles(
 def _tiles(content: bytes, subdataset: str | None, bands, as_stored: bool, side: int) -> Iterator[tuple]:
     try:
         _, variables = _open(content)
-    except _DAMAGE:
-        return
-    for name, (dimensions, attributes, values) in variables.items():
-        if values.ndim != 3 or values.dtype.char == "S" or subdataset not in (None, name):
-            continue
-        (south, height, northward), (west, width, eastward) = (_axis(variables.get(d)) for d in dimensions[1:])
-        values = values[:, :: -1 if northward else 1, :: 1 if eastward else -1]
-        north = south + height * values.shape[1]
+    except _DAMAGE as error:
+        raise ValueError("the file is cut off or is no classic NetCDF") from error
+    rasters = [name for name, (_, _, values) in variables.items() if values.ndim == 3 and values.dtype.char != "S"]
+    if subdataset not in (None, *rasters):
+        raise ValueError(f"there is no subdataset {subdataset}")
+    for name in [subdataset] if subdataset else rasters:
+        dimensions, attributes, values = variables[name]
+        if as_stored:
+            lats, lons = (np.full(length, np.nan) for length in values.shape[1:])
+        else:
+            lats, lons = (_coordinates(variables, dimension) for dimension in dimensions[1:])
         missing = _number(attributes, "missing_value", math.nan)
-        for band, row, col in np.ndindex(len(values), *(math.ceil(length / side) for length in values.shape[1:])):
-            if bands is not None and band + 1 not in bands:
-                continue
-            block = values[band, row * side : (row + 1) * side, col * side : (col + 1) * side].astype(float)
+        wanted = [band for band in range(len(values)) if bands is None or band + 1 in bands]
+        for band, (rows, top, height), (cols, west, width) in itertools.product(
+            wanted, _even_runs(-lats, side), _even_runs(lons, side)
+        ):
+            block = values[band][np.ix_(rows, cols)].astype(float)
             if not as_stored:
                 block[np.isin(block, (missing, _number(attributes, "_FillValue", math.nan)))] = np.nan
                 block = block * _number(attributes, "scale_factor", 1.0) + _number(attributes, "add_offset", 0.0)
-            place = (west + col * side * width, north - row * side * height, width, height, *block.shape[::-1])
+            place = (west, -top, width, height, len(cols), len(rows))
             yield name, band + 1, *place, missing if as_stored else None, block.ravel()
 
 
@@ -178,12 +190,26 @@ def _number(attributes: dict, name: str, default: float) -> float:
     return float(value[0]) if isinstance(value, np.ndarray) and len(value) else default
 
 
-def _axis(coordinates: _Variable | None) -> tuple[float, float, bool]:
-    """The lower edge and size of the pixels along an axis, and whether it ascends; NaN if it is uneven."""
-    centres = np.empty(0) if coordinates is None else coordinates.values
-    if centres.ndim != 1 or len(centres) < 2 or centres.dtype.char == "S":
-        return math.nan, math.nan, True
-    centres = centres.astype(float)
-    step = (centres[-1] - centres[0]) / (len(centres) - 1)
-    size = abs(step) if np.allclose(np.diff(centres), step, rtol=0.05, atol=0) else math.nan
-    return centres.min() - size / 2, size, step > 0
+def _coordinates(variables: dict[str, _Variable], dimension: str) -> np.ndarray:
+    found = variables.get(dimension)
+    if not found or found.dimensions != [dimension] or found.values.dtype.char == "S":
+        raise ValueError(f"there are no coordinates for {dimension}")
+    if not np.isfinite(found.values).all():
+        raise ValueError(f"the coordinates for {dimension} are not all finite")
+    return found.values
+
+
+def _even_runs(stored: np.ndarray, side: int) -> Iterator[tuple[np.ndarray, float, float]]:
+    """Cut an axis into ascending runs of at most ``side`` evenly spaced pixels: their places, lower edge and size."""
+    order, first = np.argsort(stored, kind="stable"), 0
+    rounding = np.finfo(stored.dtype if stored.dtype.kind == "f" else float).eps
+    while first < len(order):
+        centres = stored[order[first : first + side]].astype(float)
+        while len(centres) > 1:
+            misfit = np.abs(np.linspace(centres[0], centres[-1], len(centres)) - centres).max()
+            if not (misfit > 2 * rounding * np.abs(centres).max() or centres[0] == centres[-1]):
+                break
+            centres = centres[: (len(centres) + 1) // 2]
+        size = (centres[-1] - centres[0]) / (len(centres) - 1) if len(centres) > 1 else _LONE_PIXEL_DEGREES
+        yield order[first : first + len(centres)], centres[0] - size / 2, size
+        first += len(centres)

@@ -1,7 +1,7 @@
 """Line and polygon shapefiles, zipped or loose, decoded on the executors.
 
-Both readers give one row per record, and for a file that cannot be read one row with only ``file_path``
-and ``problem``.
+Both readers give one row per record, and for a file that cannot be read one row with only ``file_path``,
+``member`` and ``problem``. ``attributes`` holds a record's fields as text, and ``types`` their SQL types.
 """
 
 import io
@@ -9,20 +9,31 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sedge import storage
 from sedge.functions.columns import arrow_schema
 from sedge.functions.geometry import GEOMETRY
 from sedge.kernels import ragged
 from sedge.kernels.shapes import loose_rings, nest_rings
-
-RECORDS = f"""file_path string, problem string, record_no int, attributes map<string, string>,
-    is_polygon boolean, n_members int, n_holes int, geom {GEOMETRY}"""
-
+from sedge.operators.partitioning import scatter
+from sedge.sources.coordinate_systems import epsg_code
+from sedge.sources.files import open_file
+
+RECORDS = f"""file_path string, member string, problem string, record_no int, member_record_no int, srid int,
+    attributes map<string, string>, types map<string, string>, is_polygon boolean, n_members int, n_holes int,
+    geom {GEOMETRY}"""
+_PARTS = ("shp", "dbf", "prj")
+FILES = tuple(f"*.{part}" for part in _PARTS)
+
+# The SQL types of dbf field types. Numbers without decimals are integers, and all other fields are text.
+_FIELD_TYPES = {b"N": "double", b"F": "double", b"D": "date", b"L": "boolean"}
 # Shape type codes: plain, with Z and with M.
 _NULL_SHAPE, _LINES, _POLYGONS = 0, (3, 13, 23), (5, 15, 25)
 _FILE_CODE, _HEADER_BYTES = 9994, 100
@@ -33,49 +44,82 @@ DAMAGE = (ValueError, LookupError, struct.error, zipfile.BadZipFile, zlib.error,
 
 
 def read_zipped(files: DataFrame) -> DataFrame:
-    """The records of the shapefile in each archive ``file_bytes``."""
+    """The records of every shapefile in each archive ``file_bytes``.
+
+    ``member_record_no`` counts within the shapefile ``member``, and ``record_no`` through all readable ones.
+    """
     return _decode(files.select("file_path", "file_bytes"), _unzip)
 
 
-def read_loose(files: DataFrame) -> DataFrame:
-    """The records of each ``.shp`` among ``files``, with the attributes of the ``.dbf`` of the same stem."""
-    contents = [F.expr(f"max(file_bytes) FILTER (WHERE file_path LIKE '%.{end}') AS {end}") for end in ("shp", "dbf")]
-    pairs = files.groupBy(F.expr("left(file_path, length(file_path) - 4) || '.shp' AS file_path")).agg(*contents)
-    return _decode(pairs.where("shp IS NOT NULL"), lambda shp, dbf: (shp, dbf))
+def read_loose(listing: DataFrame, folder: str) -> DataFrame:
+    """The records of each listed ``.shp`` below ``folder``, with the ``.dbf`` and ``.prj`` of the same stem."""
+    url = storage.qualified(listing.sparkSession, folder)
+
+    def gather(path: str, endings: list[str]) -> Iterator[tuple[None, Callable]]:
+        def read(part: str) -> bytes | None:
+            if part not in endings:
+                return None
+            with open_file(url, path.removesuffix("shp") + part) as stream:
+                return stream.read()
+
+        yield None, read
+
+    stems = listing.groupBy(F.expr("left(file_path, length(file_path) - 4) || '.shp' AS file_path"))
+    bundles = stems.agg(F.expr("collect_list(right(file_path, 3)) AS endings"))
+    return _decode(scatter(bundles.where("array_contains(endings, 'shp')")), gather)
 
 
 def _decode(files: DataFrame, unpack: Callable) -> DataFrame:
+    """``unpack`` gives the shapefiles of a row, each as its name and a function that reads its parts."""
     schema = arrow_schema(RECORDS)
 
-    def decode_shapefiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in zip(*batch.columns):
-                path, *contents = (value.as_py() for value in row)
+    def failure(path: str, member: str | None, error: Exception) -> pa.Table:
+        return pa.Table.from_pylist([{"file_path": path, "member": member, "problem": str(error)}], schema)
+
+    def tables(path: str, content) -> Iterator[pa.Table]:
+        done = 0
+        try:
+            for member, read in unpack(path, content):
                 try:
-                    table = pa.table(_records(path, *unpack(*contents)), schema=schema)
+                    table = pa.table(_records(path, member, done, *map(read, _PARTS)), schema=schema)
+                    done += len(table)
                 except DAMAGE as error:
-                    table = pa.Table.from_pylist([{"file_path": path, "problem": str(error)}], schema)
-                yield from table.to_batches(_RECORDS_PER_BATCH)
+                    table = failure(path, member, error)
+                yield table
+        except DAMAGE as error:
+            yield failure(path, None, error)
+
+    def decode_shapefiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(*batch.columns):
+                for table in tables(path.as_py(), content.as_py()):
+                    yield from table.to_batches(_RECORDS_PER_BATCH)
 
     return files.mapInArrow(decode_shapefiles, RECORDS)
 
 
-def _unzip(content: bytes) -> tuple[bytes, bytes | None]:
+def _unzip(_: str, content: bytes) -> Iterator[tuple[str, Callable]]:
     if not content:
         raise ValueError("the archive is empty")
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        names = {name.lower(): name for name in archive.namelist() if not name.startswith("__MACOSX/")}
-        shp = min((name for name in names if name.endswith(".shp")), default=None)
-        if shp is None:
+        names = {name for name in archive.namelist() if not name.startswith("__MACOSX/")}
+        in_any_case = {name.lower(): name for name in sorted(names)}
+
+        def read(member: str, part: str) -> bytes | None:
+            exact = member if part == "shp" else member[:-3] + part
+            name = exact if exact in names else in_any_case.get(exact.lower())
+            return name and archive.read(name)
+
+        members = sorted(name for name in names if name.lower().endswith(".shp"))
+        if not members:
             raise ValueError("the .shp is missing")
-        dbf = names.get(shp.removesuffix("shp") + "dbf")
-        return archive.read(names[shp]), archive.read(dbf) if dbf else None
+        yield from ((member, partial(read, member)) for member in members)
 
 
-def _records(path: str, shp: bytes, dbf: bytes | None) -> dict:
+def _records(path: str, member: str | None, done: int, shp: bytes, dbf: bytes | None, prj: bytes | None) -> dict:
     if dbf is None:
         raise ValueError("the .dbf is missing")
-    shapes, attributes = list(_shapes(shp)), _attributes(dbf)
+    shapes, (attributes, types) = list(_shapes(shp)), _attributes(dbf)
     if len(shapes) != len(attributes):
         raise ValueError(f"the .shp has {len(shapes)} records but the .dbf has {len(attributes)}")
     kinds = np.array([kind for kind, _, _ in shapes], np.int64)
@@ -88,9 +132,13 @@ def _records(path: str, shp: bytes, dbf: bytes | None) -> dict:
         geom = rings if is_member.all() else nest_rings(rings, is_member)
     return {
         "file_path": pa.repeat(path, len(kinds)),
+        "member": pa.repeat(pa.scalar(member, pa.string()), len(kinds)),
         "problem": pa.nulls(len(kinds), pa.string()),
-        "record_no": np.arange(1, len(kinds) + 1),
+        "record_no": done + np.arange(1, len(kinds) + 1),
+        "member_record_no": np.arange(1, len(kinds) + 1),
+        "srid": pa.repeat(pa.scalar(epsg_code((prj or b"").decode("latin-1")), pa.int32()), len(kinds)),
         "attributes": attributes,
+        "types": types,
         "is_polygon": is_polygon,
         "n_members": ragged.totals(is_member, n_rings),
         "n_holes": ragged.totals(~is_member, n_rings),
@@ -120,17 +168,29 @@ def _shapes(shp: bytes) -> Iterator[tuple[int, list[int], bytes]]:
         yield kind, [stop - start for start, stop in zip(bounds, bounds[1:])], points
 
 
-def _attributes(dbf: bytes) -> list[dict[str, str | None]]:
-    """Each record's fields by upper-case name, as text without padding; None if blank."""
+def _attributes(dbf: bytes) -> tuple[pa.MapArray, pa.MapArray]:
+    """Each record's fields by name, as text without padding or null if blank; and their types likewise."""
     count, header_size, record_size = struct.unpack_from("<4xIHH", dbf)
     fields, start = {}, 1
     for position in range(32, header_size - 31, 32):
         if dbf[position : position + 1] == b"\r":
             break
-        name, width = struct.unpack_from("<11s5xB", dbf, position)
-        fields[name.partition(b"\0")[0].decode().upper()] = slice(start, start + width)
+        name, code, width, decimals = struct.unpack_from("<11sc4xBB", dbf, position)
+        kind = "bigint" if code == b"N" and not decimals else _FIELD_TYPES.get(code, "string")
+        fields[name.partition(b"\0")[0].decode()] = kind, slice(start, start + width)
         start += width
     if start > record_size or header_size + count * record_size > len(dbf):
         raise ValueError("the .dbf is cut off")
-    records = (dbf[at : at + record_size] for at in range(header_size, header_size + count * record_size, record_size))
-    return [{name: record[part].strip(b" \0").decode() or None for name, part in fields.items()} for record in records]
+
+    records = np.frombuffer(dbf, np.uint8, count * record_size, header_size).reshape(count, record_size)
+    texts = pa.chunked_array([_texts(records[:, part]) for _, part in fields.values()], pa.string()).combine_chunks()
+    record, field = np.divmod(np.arange(count * len(fields)), max(1, len(fields)))
+    bounds, names = np.arange(count + 1) * len(fields), pa.array(list(fields), pa.string()).take(field)
+    types = pa.array([kind for kind, _ in fields.values()], pa.string()).take(field)
+    return tuple(pa.MapArray.from_arrays(bounds, names, items) for items in (texts.take(field * count + record), types))
+
+
+def _texts(column: np.ndarray) -> pa.Array:
+    padded = pa.Array.from_buffers(pa.binary(column.shape[1]), len(column), [None, pa.py_buffer(column.tobytes())])
+    texts = pc.ascii_trim(padded.cast(pa.binary()).cast(pa.string()), " \0")
+    return pc.if_else(pc.equal(texts, ""), None, texts)

@@ -1,6 +1,7 @@
 """Readers on small files. All contents, the damaged ones too, are made up for the tests."""
 
 import json
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,10 +9,10 @@ from pyspark.errors import SparkRuntimeException
 
 from sedge.operators import raster
 from sedge.sinks.files import write_key_list
-from sedge.sources import files, geodatabase, geojson, key_lists, netcdf
+from sedge.sources import files, geodatabase, key_lists, netcdf
 from tests.support import formats
 from tests.support.compare import assert_rows, records
-from tests.support.frames import as_geom, frame, settings
+from tests.support.frames import as_geom, frame
 
 
 def test_a_listing_has_every_file_once_even_if_it_is_empty_or_hidden(spark, tmp_path):
@@ -26,34 +27,17 @@ def test_a_listing_has_every_file_once_even_if_it_is_empty_or_hidden(spark, tmp_
     assert files.list_files(spark, str(tmp_path), "elsewhere").isEmpty()
 
 
-@pytest.mark.parametrize("whole_bytes", [100, 1 << 20])
-def test_a_collection_gives_the_same_features_in_parts_as_whole(spark, tmp_path, whole_bytes):
-    def feature(number):
-        outline = {"type": "Polygon", "coordinates": [[[number, corner] for corner in range(number % 7 * 40)]]}
-        properties = {"note": ['é,{"type":"Feature"}', "[{", "\\", [{"type": "list"}, {}]][number % 4]}
-        members = [("type", "Feature"), ("id", number), ("properties", properties), ("geometry", outline)]
-        return dict(members[:: 1 if number % 3 else -1])
+def test_a_large_tree_is_listed_by_many_tasks_without_opening_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files, "open_file")
+    names = [f"{top}/{below}/{file}.zip" for top in range(12) for below in range(3) for file in range(2)]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x")
 
-    features = [feature(number) for number in range(60)]
-    head = {"type": "FeatureCollection", "crs": {"properties": {"name": "EPSG:27700"}}}
-    (tmp_path / "export.json").write_text(json.dumps(head | {"name": "Past floods", "features": features}, indent=1))
-    (tmp_path / "warning.geojson").write_text(json.dumps({"features": features} | head, separators=(",", ":")))
-    (tmp_path / "none.json").write_text(json.dumps(head | {"features": []}, indent=8))
-
-    small_parts = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
-    with settings(spark, small_parts | {"spark.sql.execution.arrow.maxRecordsPerBatch": "11"}):
-        found = records(geojson.read_layers(spark, str(tmp_path), whole_bytes=whole_bytes))
-    expected = [(n, layer, feature) for layer in ("Past floods", "warning") for n, feature in enumerate(features)]
-    assert_rows([(row.feature_id, row.layer_name, json.loads(row.feature)) for row in found], expected)
-
-
-def test_a_large_collection_that_is_cut_off_keeps_its_whole_features(spark, tmp_path):
-    whole, cut = '{"type": "Feature", "geometry": null}', '{"type": "Feature", "geometry": {"ty'
-    (tmp_path / "warning.json").write_text(f'{{"features": [{whole}, {whole}, {cut}')
-
-    found = records(geojson.read_layers(spark, str(tmp_path), ["warning"], renumber=True, whole_bytes=10))
-    assert sorted(row.feature for row in found) == [whole, whole, cut]
-    assert len({row.feature_id for row in found}) == 3
+    listed = files.list_files(spark, str(tmp_path), entries_per_task=5)
+    found = records(listed.selectExpr("file_path", "spark_partition_id() AS task"))
+    assert sorted(row.file_path for row in found) == sorted(names) and "file_bytes" not in listed.columns
+    assert max(Counter(row.task for row in found).values()) <= len(names) / 4
 
 
 def test_a_long_key_list_comes_back_from_several_files(spark, tmp_path):
@@ -70,9 +54,13 @@ def test_a_key_list_of_something_else_is_refused(spark, tmp_path):
         key_lists.read_key_list(spark, str(tmp_path / "all.json")).collect()
 
 
-def test_packed_rasters_that_run_northward_are_cut_into_located_tiles(spark):
-    lons, lats = np.arange(283.25, 285.5, 0.5), np.arange(41.0, 44.0)
-    stored = np.arange(30).reshape(2, 3, 5).astype(">i2")
+@pytest.mark.parametrize(
+    ("lons", "lats", "side"),
+    [(np.arange(283.25, 285.5, 0.5), np.arange(41.0, 44.0), 2), (283 + np.arange(15) ** 2 / 8, np.array([41.0]), 256)],
+    ids=["northward", "uneven"],
+)
+def test_packed_rasters_are_cut_into_located_tiles(spark, lons, lats, side):
+    stored = np.arange(30).reshape(2, len(lats), len(lons)).astype(">i2")
     packing = {"scale_factor": np.array([0.5], ">f8"), "_FillValue": np.array([17], ">i2")}
     variables = {
         "lat": (["lat"], lats.astype(">f4"), {}),
@@ -110,7 +98,7 @@ def _table_files(stem, fields, rows):
     return {f"x.gdb/{stem}.gdbtable": table, f"x.gdb/{stem}.gdbtablx": index}
 
 
-def test_a_geodatabase_layer_is_found_by_name_and_decoded(spark):
+def test_a_geodatabase_layer_is_found_by_name_and_decoded(spark, tmp_path):
     row_number, text = bytes.fromhex("06 04 02"), bytes.fromhex("04 a0000000 05 00")
     integer_with_default = bytes.fromhex("01 04 05 04 09000000")
     system = 'PROJCS["British_National_Grid"]'.encode("utf-16-le")
@@ -122,13 +110,14 @@ def test_a_geodatabase_layer_is_found_by_name_and_decoded(spark):
     members = _table_files("a00000001", {"ID": row_number, "Name": text}, [None] * 10 + [b"\x00\x05Soils"])
     fields = {"ID": row_number, "Shape": shape, "Key": text, "N": integer_with_default}
     members |= _table_files("a0000000b", fields, rows)
-    archives = frame(spark, "file_path string, file_bytes binary", [("a", formats.zipped(members)), ("b", b"")])
-
-    geom, described = as_geom([[[(0.0, 0.0), (0.0, 3.0), (7.0, 3.0), (0.0, 0.0)]]]), (["string", "int"], 27700)
-    expected = [
-        ("a", None, "soils", 1, [("key", "é7"), ("n", "-2")], *described, geom),
-        ("a", None, "soils", 3, [("key", ""), ("n", None)], *described, None),
-        ("a", "there is no layer roads", *[None] * 6),
-        ("b", "File is not a zip file", *[None] * 6),
-    ]
-    assert_rows(geodatabase.read_zipped(archives, ["soils", "roads"], block_bytes=16), expected)
+    (tmp_path / "a").write_bytes(formats.zipped(members))
+    (tmp_path / "b").write_bytes(b"")
+
+    found = geodatabase.find_layers(files.list_files(spark, str(tmp_path)), str(tmp_path), ["soils", "roads"])
+    problems = [("a", None), ("a", "there is no layer roads"), ("b", "the archive is empty")]
+    assert_rows(found.select("file_path", "problem"), problems)
+    soils = geodatabase.read_layer(found, str(tmp_path), "soils", block_bytes=16)
+    soils = soils.select("problem", "record_no", "attributes.*", "srid", "geom")
+    geom = as_geom([[[(0.0, 0.0), (0.0, 3.0), (7.0, 3.0), (0.0, 0.0)]]])
+    assert_rows(soils, [(None, 1, "é7", -2, 27700, geom), (None, 3, "", None, 27700, None)])
+    assert soils.dtypes[2:4] == [("key", "string"), ("n", "int")]

@@ -1,7 +1,13 @@
+import io
 import json
+import os
+import struct
+import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 
+from sedge.functions import geometry
 from sedge.plans import ingest, uk_squares, weather
 from sedge.plans.landing import landed_file_inventory, pending_road_downloads, shapefile_bundles
 from sedge.sources.tables import scan_table, table_path
@@ -63,7 +69,7 @@ def test_water_shapefiles_load_with_each_hole_under_its_own_shell(spark, landing
 
 def test_the_raster_catalog_describes_whole_and_damaged_files(spark, landing):
     expected = [
-        ("rain", True, ["gauge_count", "precip"], ["title=Rain", "title 2=é"], 2, 2, 3, 10, 1.0, 12.0, 7.0),
+        ("rain", True, ["gauge_count", "precip"], ["title 2=é", "title=Rain"], 2, 2, 3, 10, 1.0, 12.0, 7.0),
         ("gauges", True, ["gauge_count"], [], *[None] * 7),
         ("cut", False, *[None] * 9),
         ("empty", False, *[None] * 9),
@@ -128,3 +134,47 @@ def test_layers_load_alike_from_many_files_and_when_loaded_twice(spark, handmade
 def test_a_landing_folder_serves_as_well_as_its_table(spark, handmade_root, landing, job):
     from_folder, from_table = job(spark, handmade_root, landing=landing), job(spark, handmade_root)
     assert_rows(from_folder.drop("newest_at"), from_table.drop("newest_at"))
+
+
+def test_unusable_weather_files_are_listed_and_one_file_can_be_chosen(spark, landing, workspace):
+    weather.landed_weather_table(spark, workspace=workspace, landing=landing)
+    damaged = "the file is cut off or is no classic NetCDF"
+    problems = {"cut": damaged, "empty": damaged, "gauges": "there is no subdataset precip"}
+    assert_rows(workspace.table("unusable_weather_files"), [(f"weather/data/{n}.nc", p) for n, p in problems.items()])
+
+    options = {"path": "weather/data/rain.nc", "resolution": 0, "combiner": "max"}
+    peaks = weather.landed_weather_table(spark, landing=landing, **options)
+    assert peaks.selectExpr("max(weather_band_2)").first()[0] == 12
+
+
+def live_rows(archive):
+    """The number of rows that are not deleted in each table of a geodatabase, counted from its row index."""
+    for name in archive.namelist():
+        if name.endswith(".gdbtablx"):
+            index = archive.read(name)
+            pages, width = struct.unpack_from("<4xI4xI", index)
+            yield sum(any(index[at : at + width]) for at in range(16, 16 + pages * 1024 * width, width))
+
+
+def test_geodatabases_from_another_writer_load_whole_or_are_listed(spark, workspace, tmp_path):
+    table = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "soil_archives.parquet"))
+    files = dict(zip(table["file_path"].to_pylist(), table["file_bytes"].to_pylist()))
+    files["soil/the_same_again.gdb.zip"] = files[min(files)]
+    (tmp_path / "soil").mkdir()
+    for path, content in files.items():
+        (tmp_path / path).write_bytes(content)
+    ingest.ingest_soil_geodatabase(spark, str(tmp_path), workspace)
+
+    polygons, refused = workspace.table("mupolygon"), dict(workspace.table("unreadable_soil_archives").collect())
+    counts = dict(polygons.groupBy("file_path").count().collect())
+    assert sorted([*counts, *refused]) == sorted(path for path in files if path.endswith(".zip"))
+    assert refused["soil/the_same_again.gdb.zip"] == f"it repeats {min(files)}" and len(counts) > 5
+    assert all(count in live_rows(zipfile.ZipFile(io.BytesIO(files[path]))) for path, count in counts.items())
+
+    sound = polygons.withColumn("valid", geometry.is_valid("shape")).where("valid AND year(edited_at) = 2024")
+    rated = workspace.table("component").join(workspace.table("comonth"), "cokey", "semi")
+    assert sound.join(rated, "mukey", "semi").count() > 0.7 * sum(counts.values())
+    bad_keys = workspace.table("unreadable_soil_keys")
+    assert {"n/a", "", None} < {row.value for row in records(bad_keys)}
+    for layer, key, count in bad_keys.groupBy("layer_name", "key").count().collect():
+        assert workspace.table(layer).where(f"{key} IS NULL").count() == count

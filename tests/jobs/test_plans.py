@@ -6,7 +6,9 @@ import pytest
 
 from sedge.operators.globe import Globe
 from sedge.plans import landing, soil_targets, uk_squares, weather
+from sedge.sources import files
 from sedge.sources.tables import scan_table
+from sedge.storage import checkpoint
 
 
 @pytest.fixture
@@ -34,6 +36,18 @@ def test_an_inventory_reads_no_contents(spark, handmade_root, plan):
     assert "file_bytes" not in plan(landing.landed_file_inventory(spark, handmade_root))
 
 
+def test_only_the_members_of_bundles_have_their_bytes_moved(spark, handmade_root, tmp_path, plan):
+    members = files.bundle_members(files.landed_files(spark, handmade_root, None))
+    assert "file_bytes" not in plan(members)
+    from_folder = plan(files.landed_contents(members, None, str(tmp_path)))
+    assert not any("file_bytes" in columns for columns in shuffled_columns(from_folder))
+
+    # The table's rows pass a broadcast filter on their path before their only shuffle.
+    from_table = plan(files.landed_contents(checkpoint(members), handmade_root, None))
+    assert sum("file_bytes" in columns for columns in shuffled_columns(from_table)) == 1
+    assert re.search(r"Exchange \(\d+\)\n.*Project \(\d+\)\n.*BroadcastHashJoin LeftSemi", from_table)
+
+
 def test_listed_soil_is_decoded_once_and_never_shuffled(spark, handmade_root, plan):
     keys = soil_targets.listed_units(spark, handmade_root, "all")
     polygons = soil_targets.likely_polygons(scan_table(spark, handmade_root, "mupolygon"), keys, "mukey")

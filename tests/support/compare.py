@@ -1,5 +1,6 @@
 """Compare a job's rows with expected ones, in any order."""
 
+import configparser
 import math
 from pathlib import Path
 from types import SimpleNamespace
@@ -25,7 +26,12 @@ def _same(found, expected, tolerance):
 
 
 def assert_rows(found, expected, tolerance=1e-9):
-    """Rows are matched by all their values but the floats, which may then differ by ``tolerance``."""
+    """Rows are matched by all their values but the floats, which may then differ by ``tolerance``.
+
+    If both sides know their column names, those must be equal too.
+    """
+    if hasattr(found, "columns") and hasattr(expected, "columns"):
+        assert found.columns == expected.columns
     found, expected = _tuples(found), _tuples(expected)
     inexact = {place for row in found + expected for place, value in enumerate(row) if isinstance(value, float)}
 
@@ -48,6 +54,13 @@ def assert_rows(found, expected, tolerance=1e-9):
     assert not wrong[:5], f"{len(wrong)} of {len(found)} rows differ"
 
 
+def promised_columns():
+    """The names and types of each job's columns."""
+    promises = configparser.ConfigParser()
+    promises.read(Path(__file__).parent.parent / "jobs" / "columns.ini")
+    return {job: [tuple(column.split()) for column in listed.split(",")] for job, listed in promises["columns"].items()}
+
+
 def run_sql(root, sql):
     """The rows that DuckDB gives for SQL over the tables under ``root``."""
     with duckdb.connect() as database:

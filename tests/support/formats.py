@@ -66,10 +66,11 @@ def shp(shape_type, records):
     return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<ii64x", 1000, shape_type) + body
 
 
-def dbf(names, records, width=24):
-    """A .dbf file of text fields."""
+def dbf(names, records, width=24, kinds=None):
+    """A .dbf file. Its fields are text, but for those that ``kinds`` gives a type code and decimals."""
+    described = ((name, *(kinds or {}).get(name, ("C", 0))) for name in names)
     head = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(names), 1 + width * len(names))
-    fields = b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name in names)
+    fields = b"".join(struct.pack("<11sc4xBB14x", n.encode(), code.encode(), width, d) for n, code, d in described)
     rows = b"".join(b" " + b"".join(value.encode().ljust(width) for value in record) for record in records)
     return head + fields + b"\r" + rows + b"\x1a"
 

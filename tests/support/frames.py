@@ -33,11 +33,13 @@ def layer(spark, shapes, key="id"):
 @contextlib.contextmanager
 def settings(spark, values):
     """Run with other SQL settings for a while."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
