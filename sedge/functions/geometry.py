@@ -210,6 +210,15 @@ def usable_polygon(shape: Column | str, source: Column | int, target: int, orien
     return _with_setting(usable_polygons, GEOMETRY, shape, source)
 
 
+def oriented(shape: Column | str) -> Column:
+    """A polygon, given as WKB or geometry, with its outer rings anticlockwise and its holes clockwise."""
+
+    def orient_rings(shape: pa.Array) -> pa.Array:
+        return _polygons(shape).oriented().to_arrow(_nulls(shape))
+
+    return F.arrow_udf(orient_rings, GEOMETRY)(shape)
+
+
 def usable_line(content: Column | str, source: Column | int, target: int) -> Column:
     """Read and convert WKB; null unless it is a finite line with two distinct points in every member."""
 

@@ -30,6 +30,7 @@ _LOADING = (
     ingest.ingest_water_shapefiles,
     ingest.ingest_soil_geodatabase,
     ingest.ingest_geojson_layers,
+    ingest.ingest_any_vector_layer,
     ingest.load_vector_layers,
     ingest.raster_file_catalog,
 )
@@ -50,6 +51,7 @@ _SOIL = (
     soil_targets.soil_cell_targets,
     soil_targets.soil_targets_per_sample,
     soil_targets.soil_target_map,
+    soil_targets.export_soil_map_layers,
     soil_targets.area_weighted_soil_targets,
     soil_targets.monthly_flood_profile,
 )
@@ -105,6 +107,7 @@ _FEATURE_TABLES = (
     feature_tables.train_test_feature_tables,
     feature_tables.build_features,
     feature_tables.build_in_two_runs,
+    feature_tables.publish_targets_safely,
     feature_tables.migrate_component_table,
     global_cells.global_hex_cell_index,
     global_cells.global_cell_features,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sedge.functions.columns import quoted
-from sedge.operators.partitioning import lookup
+from sedge.storage import checkpoint
 
 # A sieve has at most 2 ** 21 words of 64 bits, so it is never more than 32 MB of broadcast rows.
 _SIEVE_WORD_BITS = 21
@@ -19,12 +19,17 @@ def _numbered(frame: DataFrame, key: str) -> DataFrame:
 
 def restrict(frame: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """The rows whose key is listed, however often. Keys held as text become numbers, or drop out."""
-    return in_lists(frame, keys.select(on), on).select(*map(quoted, frame.columns))
+    return in_lists(frame, listed_once(keys.select(on), on), on).select(*map(quoted, frame.columns))
+
+
+def listed_once(keys: DataFrame, on: str) -> DataFrame:
+    """The distinct entries of key lists. They are stored, or Spark could not split a hot key in joins with them."""
+    return checkpoint(_numbered(keys, on).distinct())
 
 
 def in_lists(frame: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Like ``restrict``, with a row for each list that has its key; the other columns of ``keys`` name the list."""
-    return lookup(_numbered(frame, on), _numbered(keys, on).distinct(), on)
+    """A row for each list that has its key. The ``keys`` are ``listed_once``; their other columns name the list."""
+    return _numbered(frame, on).join(keys, on)
 
 
 def sieve(frame: DataFrame, keys: DataFrame, on: str, how: str = "semi") -> DataFrame:

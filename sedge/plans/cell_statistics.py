@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sedge.functions.grids import CELL
 from sedge.operators.features import join_left
+from sedge.operators.partitioning import lookup
 from sedge.plans.layers import HEXAGONS
 from sedge.plans.soil_targets import cell_means, likely_polygons, unit_cells
 from sedge.plans.weather import BAND_COLUMNS, cell_weather
@@ -99,8 +100,7 @@ def split_leakage_cells(spark: SparkSession, root: str) -> DataFrame:
     )
     counts = {"n_test_units": "test", "n_train_units": "train", "n_shared_units": "test AND train"}
     cells = (
-        unit_cells(likely_polygons(scan_table(spark, root, "mupolygon"), units, "mukey"))
-        .join(units, "mukey")
+        lookup(unit_cells(likely_polygons(scan_table(spark, root, "mupolygon"), units, "mukey")), units, "mukey")
         .groupBy(*CELL)
         .agg(*(F.expr(f"count_if({unit}) AS {name}") for name, unit in counts.items()))
     )

@@ -1,18 +1,21 @@
 """The finished feature tables, and the build that leads to them from the raw layers."""
 
+import hashlib
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge import storage
 from sedge.functions.grids import CELL
-from sedge.operators.features import join_left, stack
-from sedge.plans.components import read_scored
+from sedge.operators.features import join_left, restrict, stack
+from sedge.operators.partitioning import lookup
+from sedge.plans.components import read_scored, scored
 from sedge.plans.layers import HEXAGONS
 from sedge.plans.roads import cell_roads
-from sedge.plans.soil_targets import cell_targets, listed_units, require_sample_type
+from sedge.plans.soil_targets import cell_targets, listed_units, require_sample_type, unit_cells
 from sedge.plans.uk_squares import flood_features
 from sedge.plans.water import cell_streams
 from sedge.plans.weather import cell_weather
@@ -85,8 +88,9 @@ def build_features(
     """Build every table from the raw layers, going on from where an earlier run in ``workspace`` stopped.
 
     A stage is recorded under ``finished`` only after its table is committed, so a half-written table is
-    built again. When the raw layers have changed, a new ``edition`` builds everything anew. Returns the
-    rows, keys and control total of each finished table.
+    built again. The record names ``root`` and the versions of the tables read, so a stage is also redone when
+    those differ. When the raw layers have changed in place, a new ``edition`` builds everything anew. Returns
+    the rows, keys and control total of each finished table.
     """
     workspace = workspace or Workspace.scratch(spark)
     stages = _stages(workspace, root, require_sample_type(sample_type))
@@ -96,12 +100,17 @@ def build_features(
     names = names[: names.index(stop_after) + 1] if stop_after else names
 
     def finish(name: str) -> DataFrame:
-        mark = workspace.path("finished", workspace.schema, f"{edition:d}", name)
-        if storage.exists(spark, mark) and workspace.has(name):
+        tables = SOIL_TABLES if name.startswith("targets_") else ()
+
+        def mark() -> str:
+            made_from = repr([edition, storage.qualified(spark, root), *map(workspace.files, (*tables, name))])
+            return workspace.path("finished", workspace.schema, name, hashlib.sha256(made_from.encode()).hexdigest())
+
+        if storage.exists(spark, mark()) and workspace.has(name):
             log.info("%s is already finished", name)
         else:
             workspace.save(stages[name](), name, replace_schema=True)
-            storage.touch(spark, mark)
+            storage.touch(spark, mark())
         return _report(name, workspace.table(name))
 
     loaded = side_by_side(spark, finish, [name for name in names if name in _LOADS])
@@ -126,6 +135,34 @@ def build_in_two_runs(spark: SparkSession, root: str, workspace: Workspace | Non
     return build_features(spark, root, workspace, "all")
 
 
+def publish_targets_safely(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
+    """A failure drill: publish ``flood_targets``, let its rebuild fail while it writes, and then rebuild it.
+
+    The first version is of the small key list. The rebuild is of all map units, and adds each cell's ``n_pairs``
+    of a chip and a component. Returns what a reader finds by name ``after_failure`` and ``after_retry``.
+    """
+    workspace, name = workspace or Workspace.scratch(spark), "flood_targets"
+    cells = storage.checkpoint(unit_cells(read_table(spark, root, "mupolygon")))
+
+    def targets(sample_type: str) -> DataFrame:
+        listed = restrict(scan_table(spark, root, "component"), listed_units(spark, root, sample_type), "mukey")
+        components = scored(listed, scan_table(spark, root, "comonth"))
+        units = components.groupBy("mukey").agg(F.count("*").alias("n_rows"), F.sum("target").alias("score"))
+        totals = "sum(n_chips * score) / sum(n_chips * n_rows) AS target", "sum(n_chips * n_rows) AS n_pairs"
+        return HEXAGONS.named(lookup(cells, units, "mukey").groupBy(*CELL).agg(*map(F.expr, totals)))
+
+    workspace.save(targets("sample_small").drop("n_pairs"), name, replace_schema=True)
+    rebuilt = storage.checkpoint(targets("all"))
+    last_task = spark.range(1, numPartitions=1).selectExpr("string(raise_error('the drill stops here')) AS cell_id")
+    try:
+        workspace.save(stack([rebuilt, last_task]), name, replace_schema=True)
+    except SparkRuntimeException as failure:
+        log.warning("the rebuild of %s failed, and the old table stays: %s", name, failure)
+    after_failure = storage.checkpoint(workspace.table(name))
+    stages = {"after_failure": after_failure, "after_retry": workspace.save(rebuilt, name, replace_schema=True)}
+    return stack(table.select(F.lit(stage).alias("stage"), "*") for stage, table in stages.items())
+
+
 def migrate_component_table(spark: SparkSession, root: str, workspace: Workspace | None = None) -> DataFrame:
     """Take ``component_summary`` from its first layout, with names, to its second, with drainage and score.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sedge.functions.projections import LON_LAT
 from sedge.operators import raster
-from sedge.operators.features import join_left, stack
+from sedge.operators.features import join_left, listed_once, stack
 from sedge.operators.globe import Globe, cell_name, parent
 from sedge.plans.layers import soil_polygons
 from sedge.plans.soil_targets import likely_polygons, listed_units, unit_tally
@@ -58,7 +58,7 @@ def global_cell_features(
     The columns mean what they do in the target and weather tables on planar hexagons.
     """
     workspace, globe = workspace or Workspace.scratch(spark), Globe(resolution)
-    keys = listed_units(spark, root, sample_type)
+    keys = listed_once(listed_units(spark, root, sample_type), "mukey")
     tally = unit_tally(read_table(spark, root, "component"), read_table(spark, root, "comonth"), keys)
     chips = _soil_chips(likely_polygons(scan_table(spark, root, "mupolygon"), tally.rows, "mukey"), globe)
     targets = tally.through(chips.groupBy("cell", "mukey").count(), ["cell"], "count")

@@ -8,6 +8,7 @@ from sedge.functions.grids import CELL, without_slivers
 from sedge.functions.projections import LON_LAT
 from sedge.operators import cover, graph, measures, proximity, raster
 from sedge.operators.features import restrict, sieve, stack
+from sedge.operators.partitioning import lookup
 from sedge.operators.spatial_join import distinct_shapes, expand_pairs
 from sedge.plans.layers import HEXAGONS, road_lines, soil_polygons, water_lines
 from sedge.plans.soil_targets import flood_prone_cells
@@ -63,9 +64,11 @@ def flood_prone_road_lengths(spark: SparkSession, root: str) -> DataFrame:
     counts once.
     """
     frequent = read_table(spark, root, "comonth").where(labels.flood_rating() >= labels.FLOOD_PRONE_RATING)
-    units = checkpoint(restrict(scan_table(spark, root, "component"), frequent, "cokey").select("mukey"))
+    units = restrict(scan_table(spark, root, "component"), frequent, "cokey")
     mupolygon = scan_table(spark, root, "mupolygon")
-    ground = soil_polygons(spread(restrict(sieve(mupolygon, units, "mukey"), units, "mukey"), like=mupolygon))
+    # Only ids meet by map unit, of which one may hold much of the table. Shapes move by their own id.
+    prone = checkpoint(restrict(mupolygon.select("objectid", "mukey"), units, "mukey").select("objectid"))
+    ground = soil_polygons(spread(sieve(mupolygon, prone, "objectid").join(prone, "objectid", "semi"), like=mupolygon))
     roads = checkpoint(road_lines(read_table(spark, root, "roads"), "mtfcc"))
     return (
         measures.line_lengths(roads, ["road_id", "mtfcc"])
@@ -94,12 +97,12 @@ def roads_cut_off_by_floods(spark: SparkSession, root: str) -> DataFrame:
     # Each road at a junction is linked to the junction's first road only, never to all the others.
     stops = vertices.join(closed, "node", "anti")
     junctions = stops.groupBy("lon", "lat").agg(F.min("node").alias("dst"), F.max("node").alias("last"))
-    links = stops.join(junctions.where("dst < last"), ["lon", "lat"]).selectExpr("node AS src", "dst")
+    links = lookup(stops, junctions.where("dst < last"), ["lon", "lat"]).selectExpr("node AS src", "dst")
     members = checkpoint(graph.connected_components(roads.drop("geom").join(closed, "node", "anti"), links))
     networks = members.groupBy("component").agg(
         F.expr("if(bool_or(is_primary), 'connected', 'cut_off') AS status"),
         F.min("node").alias("network_id"),
         F.count("*").alias("network_roads"),
     )
-    judged = stack([members.join(networks, "component"), closed.withColumn("status", F.lit("closed"))])
+    judged = stack([lookup(members, networks, "component"), closed.withColumn("status", F.lit("closed"))])
     return judged.selectExpr("node AS road_id", "status", "network_id", "network_roads")

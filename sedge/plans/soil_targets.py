@@ -16,7 +16,8 @@ from sedge.functions import geometry, labels
 from sedge.functions.grids import CELL, Grid, Hexagons
 from sedge.functions.projections import LON_LAT
 from sedge.operators import cover, tessellate
-from sedge.operators.features import in_lists, sieve, stack
+from sedge.operators.features import in_lists, listed_once, restrict, sieve, stack
+from sedge.operators.partitioning import lookup
 from sedge.operators.summarise import Tally
 from sedge.plans.components import read_scored, scored
 from sedge.plans.layers import HEXAGONS, soil_polygons
@@ -66,7 +67,7 @@ def flood_prone_cells(spark: SparkSession, root: str, threshold: float = 2.0) ->
 
 
 def unit_tally(component: DataFrame, comonth: DataFrame, keys: DataFrame) -> Tally:
-    """The attributes and scores of the scored components of each listed map unit, by all columns of ``keys``."""
+    """The attributes and scores of the scored components of each map unit in keys that are ``listed_once``."""
     return Tally.of(scored(in_lists(component, keys, "mukey"), comonth), keys.columns, skip=["cokey"]).stored()
 
 
@@ -90,6 +91,7 @@ def cell_targets(
     longitude and latitude, for drawing the table on a map.
     """
     place = [*(name for name in keys.columns if name != "mukey"), *CELL]
+    keys = listed_once(keys, "mukey")
     steps = (
         lambda: checkpoint(in_lists(unit_cells(likely_polygons(mupolygon, keys, "mukey"), grid), keys, "mukey")),
         lambda: unit_tally(component, comonth, keys),
@@ -103,11 +105,10 @@ def cell_targets(
 
 
 def _example_chips(cells: DataFrame, place: list[str], mupolygon: DataFrame, grid: Grid) -> DataFrame:
-    """For each place, a chip of the map unit with the most ground there. Only those polygons are clipped."""
+    """For each place, a chip of the map unit with the most ground there. Only those chips are clipped."""
     chosen = checkpoint(cells.groupBy(*place).agg(F.expr("max_by(objectid, area_m2) AS objectid")))
     polygons = soil_polygons(likely_polygons(mupolygon, chosen, "objectid"), srid=grid.srid)
-    # Spark cannot foresee how many pieces a polygon gives, so it must not choose to broadcast them.
-    chips = tessellate.pieces(polygons, grid).join(chosen.hint("merge"), ["objectid", *CELL])
+    chips = tessellate.pieces_at(polygons, chosen, "objectid", grid)
     shape = geometry.reproject(geometry.repaired_polygon("geom", grid.srid, grid.srid), grid.srid, LON_LAT)
     return chips.select(*place, geometry.to_wkb(shape).alias("wkb"))
 
@@ -167,6 +168,31 @@ def soil_target_map(spark: SparkSession, root: str, workspace: Workspace | None
     return write_features(cells, ["cell_id", "target"], workspace.path("target_map"))
 
 
+def export_soil_map_layers(
+    workspace: Workspace, key_lists: str, sample_type: str = "sample_small", root: str | None = None
+) -> DataFrame:
+    """Write a key list's scored soil polygons and its target table's chips as GeoJSON in degrees, to compare them.
+
+    The layers go to ``soil_map/polygons`` and ``soil_map/chips``, one feature per line, with ``item_id`` and
+    ``target``. A polygon's target is the mean score of its map unit. The target table is built first.
+    """
+    targets = soil_cell_targets(workspace, key_lists, sample_type, root=root)
+    component, comonth, mupolygon = map(workspace.table, SOIL_TABLES)
+    listed = restrict(component, read_key_list(workspace.spark, f"{key_lists}/{sample_type}.json"), "mukey")
+    units = scored(listed, comonth).groupBy("mukey").agg(F.avg("target").alias("target"))
+    # Only ids meet by map unit, of which one may hold much of the table. Shapes move by their own id.
+    scores = checkpoint(lookup(mupolygon.select("objectid", "mukey"), units, "mukey").drop("mukey"))
+    polygons = soil_polygons(likely_polygons(mupolygon, scores, "objectid"), srid=LON_LAT).join(scores, "objectid")
+    chips = targets.select("cell_id", "target", geometry.oriented("wkb").alias("geom"))
+    layers = {"polygons": polygons.selectExpr("string(objectid)", "target", "geom"), "chips": chips}
+
+    def export(name: str) -> DataFrame:
+        items, folder = layers[name].toDF("item_id", "target", "geom"), workspace.path("soil_map", name)
+        return write_features(items, ["item_id", "target"], folder).select(F.lit(name).alias("layer_name"), "*")
+
+    return stack(side_by_side(workspace.spark, export, layers))
+
+
 def area_weighted_soil_targets(spark: SparkSession, root: str) -> DataFrame:
     """Weigh each soil by the ground it covers in a cell: the chips' area times its share of the map unit.
 

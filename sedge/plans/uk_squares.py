@@ -10,7 +10,7 @@ from sedge.functions.columns import ascii_lower, snake_cased
 from sedge.functions.grids import CELL, BritishGrid, square_id, without_slivers
 from sedge.operators import cover, graph, overlay, runs, tessellate
 from sedge.operators.features import count_classes, distinct_values
-from sedge.operators.partitioning import repeat_rows, task_count
+from sedge.operators.partitioning import lookup, repeat_rows, task_count
 from sedge.operators.spatial_join import count_copies
 from sedge.plans.layers import FEATURE_LAYERS, FLOOD_LAYERS, HECTARE_SQUARES, uk_polygons
 from sedge.sources.geojson import read_layers
@@ -66,7 +66,8 @@ def uk_cell_features(
     grade. It is repeated for every pairing of its warnings and past floods, as a join of the layers would
     repeat it; ``uk_cell_features_distinct`` has each square once. Resolution 4 is 100 m.
 
-    ``layers`` are the names that the files give the warnings, the past floods and the land grades.
+    ``layers`` are the names that the files give the warnings, the past floods and the land grades. A layer that
+    no file holds is an error, since it would otherwise pass for dry land.
     """
     workspace, grid = workspace or Workspace.scratch(spark), BritishGrid(resolution)
     features = read_layers(spark, layer_folder, layers, renumber=True)
@@ -269,4 +270,4 @@ def contiguous_flood_zones(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("zone_squares"),
         F.expr("count_if(warning > 0) AS zone_warned"),
     )
-    return members.join(zones, "component").select("index_id", "zone_id", "zone_squares", "zone_warned")
+    return lookup(members, zones, "component").select("index_id", "zone_id", "zone_squares", "zone_warned")

@@ -5,7 +5,7 @@ import pytest
 
 from sedge.plans import feature_tables
 from sedge.workspace import Workspace
-from tests.support import maps
+from tests.support import handmade, maps
 from tests.support.compare import assert_rows, records
 from tests.support.truth import BANDS, layers_by_square
 
@@ -44,16 +44,16 @@ def test_a_stopped_build_ends_with_the_right_tables(spark, root, truth):
 
 
 def test_a_restart_skips_finished_tables_and_rebuilds_half_written_ones(spark, handmade_root, tmp_path):
-    def run(edition=1):
-        return feature_tables.build_features(spark, handmade_root, workspace, stop_after="weather", edition=edition)
+    def run(edition=1, root=handmade_root):
+        return feature_tables.build_features(spark, root, workspace, stop_after="weather", edition=edition)
 
     def files(table):
-        return {path.name for path in (tmp_path / "restarted.db" / table).glob("part-*")}
+        return {path.name for path in (tmp_path / "restarted.db" / table).glob("*/part-*")}
 
     workspace = Workspace(spark, str(tmp_path), "restarted")
     first = records(run())
     before = {row.table_name: files(row.table_name) for row in first}
-    (tmp_path / "restarted.db" / "weather" / "_SUCCESS").unlink()
+    next((tmp_path / "restarted.db" / "weather").glob("*/_SUCCESS")).unlink()
     spark.sql("DROP TABLE restarted.comonth")
 
     assert_rows(run(), first)
@@ -61,6 +61,26 @@ def test_a_restart_skips_finished_tables_and_rebuilds_half_written_ones(spark, h
 
     assert_rows(run(edition=2), first)
     assert all(files(table) != before[table] for table in before)
+    assert not any(row.n_rows for row in records(run(edition=2, root=handmade.write_tables(tmp_path))))
+
+
+def test_targets_are_rebuilt_when_a_table_that_they_read_was(spark, tmp_path, workspace):
+    root, versions = handmade.write_tables(tmp_path), []
+    for _ in range(2):
+        feature_tables.build_features(spark, root, workspace, "all", stop_after="targets_all")
+        versions.append(workspace.files("targets_all"))
+        workspace.save(workspace.table("mupolygon"), "mupolygon")
+    assert len(set(versions)) == 2
+
+
+def test_a_failed_rebuild_leaves_the_published_targets_whole(spark, root, truth, caplog):
+    expected = []
+    for stage, units in (("after_failure", truth.listed("sample_small")), ("after_retry", truth.listed("all"))):
+        pairs = truth.pairs(units)
+        for cell, summary in truth.summaries(units).items():
+            expected.append((stage, maps.hex_name(cell), summary[-1], len(pairs[cell]) if "retry" in stage else None))
+    assert_rows(feature_tables.publish_targets_safely(spark, root), expected)
+    assert "the rebuild of flood_targets failed" in caplog.text
 
 
 @pytest.mark.parametrize("arguments", [{"sample_type": "most"}, {"stop_after": "lunch"}])

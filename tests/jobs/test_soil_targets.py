@@ -62,7 +62,7 @@ def test_the_target_map_draws_each_cell_in_degrees(spark, root, truth, workspace
     cells = soil_targets.soil_target_map(spark, root, workspace)
 
     assert_rows(cells.drop("geojson"), [(maps.hex_name(cell), target) for cell, target in truth.targets.items()])
-    assert_rows(spark.read.text(workspace.path("target_map")), cells.select("geojson"))
+    assert_rows(spark.read.text(workspace.path("target_map")).toDF("geojson"), cells.select("geojson"))
     for row in records(cells):
         feature = json.loads(row.geojson)
         corners = planar.points(planar.mapped(feature["geometry"]["coordinates"], maps.albers))
@@ -70,6 +70,26 @@ def test_the_target_map_draws_each_cell_in_degrees(spark, root, truth, workspace
         assert max(map(math.dist, corners, maps.hex_ring(maps.hex_of_name(row.cell_id)))) < 0.001
 
 
+def test_scored_polygons_and_chips_are_exported_in_degrees(spark, truth, workspace, key_lists):
+    rows = records(soil_targets.export_soil_map_layers(workspace, key_lists, "all", root=truth.root))
+    units = truth.listed("all")
+    scores = grouped((row.mukey, truth.scores[row.cokey]) for row in truth.component if row.cokey in truth.scores)
+    polygons = {str(row.objectid): row for row in truth.soil if row.mukey in units and row.mukey in scores}
+    expected = [("polygons", key, mean(scores[row.mukey])) for key, row in polygons.items()]
+    expected += [("chips", maps.hex_name(cell), summary[-1]) for cell, summary in truth.summaries(units).items()]
+    assert_rows([(row.layer_name, row.item_id, row.target) for row in rows], expected)
+
+    chips = grouped((maps.hex_name(c.cell), c.area) for c in truth.soil_chips if str(c.objectid) in polygons)
+    for row in rows:
+        feature = json.loads(row.geojson)
+        shape = planar.mapped(feature["geometry"]["coordinates"], maps.albers)
+        assert feature["properties"] == {"item_id": row.item_id, "target": row.target}
+        assert all((planar.signed_area(ring) > 0) == (not n) for member in shape for n, ring in enumerate(member))
+        areas = chips[row.item_id] if row.layer_name == "chips" else [planar.area(polygons[row.item_id].geom)]
+        assert pytest.approx(planar.area(shape), abs=0.1) in areas
+    assert spark.read.text(workspace.path("soil_map", "polygons")).count() == len(polygons)
+
+
 def test_targets_weighted_by_ground(spark, root, truth):
     def weighted_mean(pairs, name):
         pairs = [(weight, getattr(row, name)) for weight, row in pairs if getattr(row, name) is not None]
