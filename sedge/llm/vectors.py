@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from sedge.kernels import ragged
 from sedge.llm.batches import slices
+from sedge.operators.partitioning import scatter
 from sedge.storage import checkpoint
 
 # The most numbers in a matrix of distances that a task works on at a time.
@@ -61,10 +62,10 @@ class Blocks:
         return ragged.ranges(self.firsts[cells], self.counts[cells])
 
     def visits(self, frame: DataFrame, choose: Callable[[pa.RecordBatch], list[np.ndarray]]) -> DataFrame:
-        """A copy of each row for every ``block`` that ``choose`` lists for it."""
+        """A copy of each row for every ``block`` that ``choose`` lists for it. Rows are dealt out first."""
         field, kind = StructField("destinations", ArrayType(LongType())), pa.list_(pa.int64())
         at_once = MATRIX_CELLS // max(len(self.counts), int(self.firsts[-1]))
-        routed = with_computed(frame, field, lambda batch: pa.array(choose(batch), kind), at_once)
+        routed = with_computed(scatter(frame), field, lambda batch: pa.array(choose(batch), kind), at_once)
         return routed.withColumn("block", F.explode("destinations")).drop("destinations")
 
 
