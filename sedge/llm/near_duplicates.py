@@ -6,9 +6,11 @@ Texts that agree in a sketch share a *bucket*. Any bucket may be huge, so pairs
 2. The rest get a home in a *block* of bounded size, close to their bucket mates, and are aligned with each other.
 3. The first node of each bucket visits all blocks of that bucket. This joins up even a huge family of near copies
    in linear time.
-4. Where a bucket still holds several classes, all but the largest visit its blocks as well.
+4. In crowded buckets, a count of shingles rules out the texts that have too few in common with other classes.
+   This clears the many texts that merely share a passage, also in linear time.
+5. Where a bucket still holds several classes, all but the largest visit its blocks as well.
 
-So every candidate pair is either aligned or already connected, and no bucket is capped.
+So every candidate pair is aligned, already connected or provably too different, and no bucket is capped.
 
 A null text is empty, and texts without words match only their exact copies. Repeated rows each count as members.
 A null id stands for a class only if all its ids are null. An empty table gives no rows.
@@ -21,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sedge.kernels import ragged
 from sedge.llm import frames
-from sedge.llm.batches import Meeting, meet_in_blocks
+from sedge.llm.batches import Meeting, meet_in_blocks, portions
 from sedge.llm.order_minhash import Similarity, label_occurrences
 from sedge.operators.features import sieve
 from sedge.operators.graph import connected_components
-from sedge.operators.partitioning import lookup
+from sedge.operators.partitioning import lookup, scatter
 from sedge.storage import checkpoint
 
 BLOCK_ROWS = 256
@@ -88,7 +91,8 @@ def _classify(keyed: DataFrame, similarity: Similarity, block_rows: int) -> tupl
     members = _bucket_members(texts, similarity.min_agreeing)
     homes = checkpoint(_homes(texts.select("node", "digest", "hash", "places"), members, block_rows))
     bodies = sieve(keyed, homes, "hash").select("digest", "text").dropDuplicates(["digest"]).join(homes, "digest")
-    components = _components(checkpoint(bodies.select("node", "block", "text")), homes, members, similarity)
+    bodies = checkpoint(bodies.select("node", "block", "text"))
+    components = _components(bodies, homes, members, similarity, block_rows)
 
     labelled = texts.drop("sketch").join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
     labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "node")))
@@ -120,7 +124,9 @@ def _homes(texts: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
     return lookup(anchored, blocks, "anchor").select("node", "digest", "hash", block)
 
 
-def _components(bodies: DataFrame, homes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(
+    bodies: DataFrame, homes: DataFrame, members: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
     """``node, component`` of all texts that have a home."""
     homes = homes.select("node", "block")
     followers = members.where("node != leader")
@@ -128,23 +134,48 @@ def _components(bodies: DataFrame, homes: DataFrame, members: DataFrame, similar
     links = _align(bodies.withColumn("component", F.col("node")), calls, similarity, among_hosts=True)
     labels = checkpoint(connected_components(homes, links))
 
-    calls = checkpoint(_open_calls(checkpoint(followers.join(labels, "node"))))
+    bodies, unsettled = bodies.join(labels.drop("block"), "node"), _unsettled(followers.join(labels, "node"))
+    crowded = F.col("size") > block_rows
+    if not unsettled.where(crowded).isEmpty():
+        hopeful = _sharing_enough(bodies.join(unsettled.where(crowded), "node", "semi"), similarity)
+        staying = unsettled.where(crowded).join(hopeful, "node", "semi")
+        unsettled = checkpoint(unsettled.where(~crowded).unionByName(staying))
+    calls = checkpoint(_open_calls(unsettled))
     if calls.isEmpty():
         return labels.drop("block")
-    links = _align(bodies.join(labels.drop("block"), "node"), calls, similarity, among_hosts=False)
+    links = _align(bodies, calls, similarity, among_hosts=False)
     merged = connected_components(labels.selectExpr("node AS member", "component AS node"), links)
     return merged.selectExpr("member AS node", "component")
 
 
-def _open_calls(followers: DataFrame) -> DataFrame:
-    """``node, destination`` for the visits that let bucket mates of different components meet."""
+def _unsettled(followers: DataFrame) -> DataFrame:
+    """``bucket, size, node, block`` of buckets with several components; a node ``stays`` if it is in the largest."""
+    followers = checkpoint(followers)
     shares = followers.groupBy("bucket", "component").count().groupBy("bucket")
-    mixed = shares.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-    unsettled = checkpoint(
-        lookup(followers, mixed.where("n > 1").drop("n"), "bucket").selectExpr(
-            "bucket", "node", "block", "component = largest AS stays"
-        )
-    )
+    totals = ("max_by(component, struct(count, component)) AS largest", "sum(count) AS size", "count(*) AS components")
+    mixed = lookup(followers, shares.agg(*map(F.expr, totals)).where("components > 1"), "bucket")
+    return checkpoint(mixed.selectExpr("bucket", "size", "node", "block", "component = largest AS stays"))
+
+
+def _sharing_enough(bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of which so many shingles also occur in other components that an alignment could succeed."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches):
+            labelled = [label_occurrences(similarity.shingles(text.as_py())) for text in portion["text"]]
+            lengths = np.array([len(shingles) for shingles in labelled])
+            rows = portion.drop_columns("text").append_column("length", pa.array(lengths)).take(ragged.owners(lengths))
+            yield rows.append_column("shingle", pa.array(np.concatenate(labelled).view(np.int64)))
+
+    columns = "node bigint, component bigint, length bigint, shingle bigint"
+    shingles = scatter(bodies.select("node", "component", "text")).mapInArrow(list_shingles, columns)
+    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
+    common = lookup(shingles, spread.where("is_common"), "shingle").groupBy("node", "length").count()
+    return common.where(F.col("count") + 1 > similarity.threshold * F.col("length")).select("node")
+
+
+def _open_calls(unsettled: DataFrame) -> DataFrame:
+    """``node, destination`` for the visits that let bucket mates of different components meet."""
     stops = unsettled.groupBy("bucket", F.col("block").alias("destination")).agg(F.max("stays").alias("waits"))
     # Of two texts that may both travel, only the one in the later block does.
     calls = lookup(unsettled.where("NOT stays"), stops, "bucket")
@@ -201,7 +232,8 @@ class _Block:
 
     def _describe(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         labelled = label_occurrences(shingles)
-        return labelled & np.uint32(len(self._marks) - 1), self._similarity.sketch(shingles, labelled)
+        slots = (labelled >> 32 & len(self._marks) - 1).astype(np.uint32)
+        return slots, self._similarity.sketch(shingles, labelled)
 
     def _link(self, component: int, shingles: np.ndarray, slots: np.ndarray, sketch: np.ndarray, hosts: int):
         """Align a text with its candidates among the first ``hosts``, best first, until all are settled."""

@@ -48,9 +48,9 @@ class Similarity:
     def sketch(self, shingles: np.ndarray, labelled: np.ndarray) -> np.ndarray:
         """For each hash function, a hash of the shingles with the least labelled hashes, taken in text order."""
         picked = np.empty((min(self.picks, len(shingles)), self.sketches), np.intp)
-        step = max(1, _HASHES_AT_ONCE // len(shingles))
+        step, halves = max(1, _HASHES_AT_ONCE // len(shingles)), (labelled >> 32).astype(np.uint32)
         for first in range(0, self.sketches, step):
-            hashed = self._multipliers[first : first + step, None] * labelled
+            hashed = self._multipliers[first : first + step, None] * halves
             for positions in picked[:, first : first + step]:
                 positions[:] = hashed.argmin(axis=1)
                 hashed[np.arange(len(hashed)), positions] = 0xFFFFFFFF
@@ -81,13 +81,13 @@ class Similarity:
 
 
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
-    """A 32-bit hash of each shingle together with the number of times that it has come before."""
+    """A hash of each shingle together with the number of times that it has come before."""
     ordered = np.sort(shingles)
     if (ordered[1:] == ordered[:-1]).any():
         earlier = np.empty(len(shingles), np.uint64)
         earlier[np.argsort(shingles, kind="stable")] = np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
         shingles = shingles + earlier * _MIX
-    return ((shingles ^ (shingles >> 29)) * _MIX >> 32).astype(np.uint32)
+    return (shingles ^ (shingles >> 29)) * _MIX
 
 
 def banded_distance(first: np.ndarray, second: np.ndarray, band: int) -> int:

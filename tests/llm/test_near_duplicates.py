@@ -77,14 +77,15 @@ def test_classes_equal_those_of_aligning_every_pair(spark, block_rows):
     assert 30 < len(set(expected)) < len(texts) - 60
 
 
-def test_the_visits_of_a_huge_family_grow_in_proportion(spark, monkeypatch):
+def test_a_huge_family_and_a_common_passage_cause_few_visits(spark, monkeypatch):
     visits, meet = [], near_duplicates.meet_in_blocks
     monkeypatch.setattr(near_duplicates, "meet_in_blocks", lambda *args: visits.append(args[1].count()) or meet(*args))
-    base = corpus.words(120, 5)
-    rows = [(n, " ".join(corpus.edited(base, 1, n)) + f" {n}") for n in range(6000)]
-    classes = near_duplicate_classes(corpus.documents(spark, rows), block_rows=100)
-    assert classes.select("class_id", "class_size").distinct().collect() == [(0, 6000)]
-    assert sum(visits) < 3 * len(rows)
+    base, passage = corpus.words(120, 5), corpus.prose(70, 6)
+    family = [(n, " ".join(corpus.edited(base, 1, n)) + f" {n}") for n in range(3000)]
+    twins = [(n, f"{passage} {corpus.prose(30, n // 2)} {n}") for n in range(3000, 6000)]
+    classes = near_duplicate_classes(corpus.documents(spark, family + twins), block_rows=50).collect()
+    assert sorted(classes) == [(n, 0, 3000) for n, _ in family] + [(n, n - n % 2, 2) for n, _ in twins]
+    assert sum(visits) < 3 * len(classes)
 
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
