@@ -5,7 +5,8 @@ Weak ones, such as a user name, a URL or a short password, are reported only if
 them in the same scope: a secret needs an identifier or an endpoint, and those need a secret. Blank lines and
 ``[section]`` headers end a scope.
 
-Positions count code points, and ends are exclusive. A span covers a value, not the name that it is assigned to.
+Positions count code points, and ends are exclusive. A span covers a value; its ``match_start`` also takes in what
+leads up to the value, such as the name that it is assigned to.
 Null and empty texts have no spans, every repeated row gets its own result, and an empty table gives no rows.
 """
 
@@ -61,13 +62,13 @@ WEAK_RULES = (
 RULES = STRONG_RULES + WEAK_RULES
 
 _SCOPE_END = Rule("scope", "scope", r"(\n[\t\r ]*\n|\n\[[^\]\n]{1,80}\](?=[\t\r ]*\n))")
-_SPANS = "array<struct<kind: string, start: bigint, end: bigint, strong: boolean, linked: boolean>>"
+_SPANS = "array<struct<kind string, match_start bigint, start bigint, end bigint, strong boolean, linked boolean>>"
 
 
 def find_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = REACH, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id`` and ``spans`` of every row: ``kind, start, end, strong, linked``, by start and then by rule.
+    """``doc_id`` and ``spans`` of every row: ``kind, match_start, start, end, strong, linked``, by start and rule.
 
     Parts are near if at most ``reach`` characters lie between them. A weak match with the very place of a
     strong one is left out.
@@ -113,7 +114,7 @@ def _with_spans(suspects: DataFrame, rules: Sequence[Rule], reach: int) -> DataF
     reported = _with_links(parts, reach).where("strong OR linked")
     earlier = Window.partitionBy("row").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
     reported = reported.withColumn("covered", F.max("end").over(earlier))
-    span = F.struct("kind", "start", "end", "strong", "linked").alias("span")
+    span = F.struct("kind", "match_start", "start", "end", "strong", "linked").alias("span")
     listed = reported.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "rule", span, "covered"))))
     return suspects.join(listed.toDF("row", "found"), "row", "left").withColumns(
         {"spans": F.coalesce("found.span", F.array().cast(_SPANS)), "covered": F.col("found.covered")}
@@ -121,7 +122,7 @@ def _with_spans(suspects: DataFrame, rules: Sequence[Rule], reach: int) -> DataF
 
 
 def _steps(number: int, rule: Rule) -> Column:
-    """For each match, the length of its value and the distance from the end of the match before to its own end."""
+    """For each match, its length, that of its value, and the distance from the end of the match before to its own."""
     pattern = F.lit(rule.pattern)
     matches = F.arrays_zip(
         F.split("text", rule.pattern).alias("gap"),
@@ -134,13 +135,14 @@ def _steps(number: int, rule: Rule) -> Column:
             F.lit(number).alias("rule"),
             nth.alias("nth"),
             (F.length(found["gap"]) + F.length(found["match"])).alias("step"),
+            F.length(found["match"]).alias("match_length"),
             F.length(found["value"]).alias("length"),
         ),
     )
 
 
 def _parts(suspects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every candidate as ``row, scope, rule, kind, role, strong, start, end``."""
+    """Every candidate as ``row, scope, rule, kind, role, strong, match_start, start, end``."""
     rules = [*rules, _SCOPE_END]
     steps = suspects.select("row", F.inline(F.concat(*(_steps(*numbered) for numbered in enumerate(rules)))))
     traits = {
@@ -151,7 +153,7 @@ def _parts(suspects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         steps.where("step IS NOT NULL")
         .repartition("row")
         .withColumns({"end": F.sum("step").over(Window.partitionBy("row", "rule").orderBy("nth")), **traits})
-        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumns({"match_start": F.col("end") - F.col("match_length"), "start": F.col("end") - F.col("length")})
         .where("length >= min_length")
     )
     scope = F.count_if(F.col("role") == _SCOPE_END.role).over(Window.partitionBy("row").orderBy("start"))
@@ -159,7 +161,7 @@ def _parts(suspects: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return (
         placed.withColumns({"scope": scope, "shadowed": shadowed})
         .where((F.col("role") != _SCOPE_END.role) & ~F.col("shadowed"))
-        .select("row", "scope", "rule", "kind", "role", "strong", "start", "end")
+        .select("row", "scope", "rule", "kind", "role", "strong", "match_start", "start", "end")
     )
 
 

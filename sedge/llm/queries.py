@@ -137,17 +137,22 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's credentials as ``kind:start:end``, with counts and a checksum of the strong ones."""
+    """Each document's credentials as ``kind:start:end`` of whole matches, with counts and a checksum of strong ones."""
+    kinds = F.lit([rule.kind for rule in credentials.RULES])
 
-    def listed(spans: str) -> str:
-        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    def entry(span: Column) -> Column:
+        text = F.concat_ws(":", span["kind"], span["match_start"], span["end"]).alias("text")
+        return F.struct(span["match_start"], F.array_position(kinds, span["kind"]), text)
 
-    kinds = [rule.kind for rule in credentials.STRONG_RULES]
-    return credentials.find_secrets(read_table(spark, root, "documents")).selectExpr(
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.sort_array(F.transform(spans, entry))["text"], ",")
+
+    count = "bigint(size(filter(spans, span -> span.kind = '{0}'))) AS n_{0}"
+    return credentials.find_secrets(read_table(spark, root, "documents")).select(
         "doc_id",
-        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
-        f"sha2({listed('filter(spans, span -> span.strong)')}, 256) AS base_sha256",
-        f"{listed('spans')} AS spans",
+        *(F.expr(count.format(rule.kind)) for rule in credentials.STRONG_RULES),
+        F.sha2(listed(F.filter("spans", lambda span: span["strong"])), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
     )
 
 

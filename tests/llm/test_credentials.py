@@ -29,7 +29,7 @@ def jumbles(count):
 
 def base_report(key, text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -42,17 +42,17 @@ def linked_spans(text, reach):
     """Compare every candidate with every other."""
     breaks = [match.start() for match in re.finditer(credentials._SCOPE_END.pattern, text)]
     parts = [
-        (*match.span(1), order, rule, sum(place <= match.start(1) for place in breaks))
+        (*match.span(1), order, rule, sum(place <= match.start(1) for place in breaks), match.start())
         for order, rule in enumerate(credentials.RULES)
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(match[1]) >= rule.min_length
     ]
     parts = [part for part in parts if part[3].strong or not any(o[3].strong and o[:2] == part[:2] for o in parts)]
     spans = []
-    for start, end, _, rule, scope in sorted(parts, key=lambda part: (part[0], part[2])):
-        near = [other for low, high, _, other, s in parts if s == scope and max(low - end, start - high) <= reach]
+    for start, end, _, rule, scope, match_start in sorted(parts, key=lambda part: (part[0], part[2])):
+        near = [other for low, high, _, other, s, _ in parts if s == scope and max(low - end, start - high) <= reach]
         linked = any((other.role == "secret") != (rule.role == "secret") for other in near)
-        spans += [(rule.kind, start, end, rule.strong, linked)] * (rule.strong or linked)
+        spans += [(rule.kind, match_start, start, end, rule.strong, linked)] * (rule.strong or linked)
     return spans
 
 
