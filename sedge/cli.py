@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +15,10 @@ from sedge.workspace import Workspace
 log = logging.getLogger(__name__)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sedge", description="Flood-risk features per grid cell.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="sedge", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.partition("\n")[0].replace("%", "%%"), description=purpose)
         _add_parameters(command, job)
@@ -48,12 +48,12 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("sedge").setLevel(logging.INFO)
 
-    job, spark = JOBS[options.job], SparkSession.getActiveSession() or build_session()
+    job, spark = jobs[options.job], SparkSession.getActiveSession() or build_session()
     if options.folder:
         workspace = Workspace(spark, options.folder, options.schema, options.format)
     else:
