@@ -114,9 +114,9 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_tokens(
-    spark: SparkSession, root: str, folder: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession, root: str, workspace: Workspace | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all token ids to a store in ``folder``, and report each document's place and checksum from its files."""
+    """Write all token ids to the store ``tokens``, and report each document's place and checksum from its files."""
 
     @F.arrow_udf("bigint")
     def ids_crc32(ids: pa.Array) -> pa.Array:
@@ -124,7 +124,8 @@ def stored_tokens(
         return pa.array([zlib.crc32(values[a:b]) for a, b in pairwise(ids.offsets.to_pylist())], pa.int64())
 
     docs, vocabulary = read_table(spark, root, "documents"), vocabulary_path(VOCABULARY, tokenizer_dir)
-    store = token_store.write_tokens(docs, folder or Workspace.scratch(spark).folder, vocabulary, STORED_END_ID)
+    path = (workspace or Workspace.scratch(spark)).path("tokens")
+    store = token_store.write_tokens(docs, path, vocabulary, STORED_END_ID)
     return store.documents().select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
 
 
