@@ -11,6 +11,7 @@ Null and empty texts have no spans, every repeated row gets its own result, and
 """
 
 import operator
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -27,11 +28,15 @@ REACH = 200
 
 
 class Rule(NamedTuple):
-    """Leftmost matches that do not overlap. The value is group 1, which must end where the match ends."""
+    """Leftmost matches that do not overlap. The value is group 1, which must end where the match ends.
+
+    ``clue`` is a cheaper pattern that occurs in every match. Rules with the same clue share one search for it.
+    """
 
     kind: str
     role: str
     pattern: str
+    clue: str = ""
     strong: bool = False
     min_length: int = 1
 
@@ -39,20 +44,21 @@ class Rule(NamedTuple):
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _NAME_STARTS = r"(?i)(?<![a-z0-9])"
 _BASE64 = "[A-Za-z0-9+/]"
+_SIGN, _LONG_RUN = "[:=]", f"{_BASE64}{{20}}"
+
+_ASSIGNED = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
+_PASSPHRASE = rf"""{_NAME_STARTS}(?:pass(?:word|wd|phrase)?|pwd|key|secret){_IS}([^\s"',;\[]+)"""
+_BARE_KEY = rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*[A-Z])(?={_BASE64}*[a-z])(?={_BASE64}*\d)({_BASE64}+=*)"
 
 STRONG_RULES = (
-    Rule("assign", SECRET, rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", True, 6),
-    Rule("access", IDENTIFIER, r"(AKIA[A-Z0-9]{16,})", True),
-    Rule("hex", SECRET, r"([0-9a-f]{24,})", True),
+    Rule("assign", SECRET, _ASSIGNED, _SIGN, strong=True, min_length=6),
+    Rule("access", IDENTIFIER, r"(AKIA[A-Z0-9]{16,})", _LONG_RUN, strong=True),
+    Rule("hex", SECRET, r"([0-9a-f]{24,})", _LONG_RUN, strong=True),
 )
 WEAK_RULES = (
-    Rule("passphrase", SECRET, rf"""{_NAME_STARTS}(?:pass(?:word|wd|phrase)?|pwd|key|secret){_IS}([^\s"',;\[]+)"""),
-    Rule(
-        "bare_key",
-        SECRET,
-        rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*[A-Z])(?={_BASE64}*[a-z])(?={_BASE64}*\d)({_BASE64}+=*)",
-    ),
-    Rule("url_password", SECRET, r"://[^\s:/@]*:([^\s/@\[]+)(?=@)"),
+    Rule("passphrase", SECRET, _PASSPHRASE, _SIGN),
+    Rule("bare_key", SECRET, _BARE_KEY, _LONG_RUN),
+    Rule("url_password", SECRET, r"://[^\s:/@]*:([^\s/@\[]+)(?=@)", _SIGN),
     Rule("url_user", IDENTIFIER, r"://([^\s:/@\[]+)(?=:[^\s/@]+@)"),
     Rule("account", IDENTIFIER, rf"{_NAME_STARTS}(?:user(?:_?name)?|login|uid|(?:client|key|app)_?id){_IS}([\w.@+-]+)"),
     Rule("session_access", IDENTIFIER, r"(ASIA[A-Z0-9]{16,})"),
@@ -103,8 +109,11 @@ def redact_secrets(
 
 def _is_suspect(text_col: str, rules: Sequence[Rule]) -> Column:
     """Nothing is reported without a strong match or a secret."""
-    tests = [frames.text_of(text_col).rlike(rule.pattern) for rule in rules if rule.strong or rule.role == SECRET]
-    return reduce(operator.or_, tests, F.lit(False))
+    text, by_clue = frames.text_of(text_col), defaultdict(lambda: F.lit(False))
+    for rule in rules:
+        if rule.strong or rule.role == SECRET:
+            by_clue[rule.clue] |= text.rlike(rule.pattern)
+    return reduce(operator.or_, (text.rlike(clue) & matches for clue, matches in by_clue.items()), F.lit(False))
 
 
 def _with_spans(suspects: DataFrame, rules: Sequence[Rule], reach: int) -> DataFrame:
