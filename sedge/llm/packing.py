@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sedge.llm.batches import PORTION_BYTES, portions
-from sedge.llm.tokenizing import ID_TYPE, Encoder
+from sedge.llm.tokenizing import ID_TYPE, WORDS_REMEMBERED, Encoder
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
 _SEQUENCE_BITS = 38
@@ -55,6 +55,7 @@ def pack_documents(
     capacity: int = 4096,
     open_bins: int = 1024,
     lookahead_bytes: int = PORTION_BYTES,
+    words_remembered: int = WORDS_REMEMBERED,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -70,7 +71,7 @@ def pack_documents(
     """
     if min(capacity, open_bins, lookahead_bytes) < 1:
         raise ValueError("capacity, open_bins and lookahead_bytes must be positive")
-    encoder, width = Encoder(docs.sparkSession, vocabulary, end_id), ID_TYPE.itemsize
+    encoder, width = Encoder(docs.sparkSession, vocabulary, end_id, words_remembered), ID_TYPE.itemsize
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, open_bins)

@@ -75,7 +75,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
-    pieces = pack_stage(spark, read_table(spark, root, "documents"), root, tokenizer_dir)
+    docs, vocabulary = read_table(spark, root, "documents"), vocabulary_path(VOCABULARY, tokenizer_dir)
+    pieces = packing.pack_documents(docs, vocabulary, PACKED_END_ID, SEQUENCE_TOKENS)
     return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
 
 
@@ -178,8 +179,12 @@ def mix_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenise the documents and pack their pieces into sequences."""
-    return packing.pack_documents(docs, vocabulary_path(VOCABULARY, tokenizer_dir), PACKED_END_ID, SEQUENCE_TOKENS)
+    """Tokenise the documents and pack their pieces into sequences.
+
+    The earlier stages have grown the executors' heaps, so workers remember fewer words here than they would alone.
+    """
+    vocabulary = vocabulary_path(VOCABULARY, tokenizer_dir)
+    return packing.pack_documents(docs, vocabulary, PACKED_END_ID, SEQUENCE_TOKENS, words_remembered=200_000)
 
 
 def _plan_mix(docs: DataFrame) -> mixing.Mix:

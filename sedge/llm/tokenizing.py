@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
+# A remembered word takes about 150 bytes of a worker's memory.
+WORDS_REMEMBERED = 900_000
 
-_WORDS_REMEMBERED = 900_000
 _TEXTS_AT_ONCE = 128
 _LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 _PROBE = " Élan, it's  42\tHELLO.\r\nhello... (e\u0301 naïve?) 中文\x0b'S x \x0c"
@@ -27,12 +28,12 @@ class Encoder:
     """Encodes texts inside tasks. The vocabulary is broadcast, so executors need no copy of its file.
 
     Most of a text's words have been seen before. So if a vocabulary ignores case and white space and marks the
-    ends of words, each worker remembers the ids of a bounded number of words and asks the library only for new
-    ones. Other vocabularies get whole texts. The ids are the library's either way.
+    ends of words, each worker remembers the ids of about ``words_remembered`` words and asks the library only for
+    new ones. Other vocabularies get whole texts. The ids are the library's either way.
     """
 
-    def __init__(self, spark: SparkSession, path: str, end_id: int):
-        self._end = np.array([end_id], ID_TYPE).tobytes()
+    def __init__(self, spark: SparkSession, path: str, end_id: int, words_remembered: int = WORDS_REMEMBERED):
+        self._end, self._most_words = np.array([end_id], ID_TYPE).tobytes(), words_remembered
         # A worker keeps its copy of a broadcast from task to task, and with it whatever is added to this one.
         self._worker = spark.sparkContext.broadcast({"vocabulary": Path(path).read_text(encoding="utf-8")})
 
@@ -41,8 +42,8 @@ class Encoder:
         worker, texts = self._worker.value, [text or "" for text in texts]
         if "encode" not in worker:
             tokenizer = _load(worker["vocabulary"])
-            by_word = _works_by_word(tokenizer)
-            worker["encode"] = _WordMemory(tokenizer).encode if by_word else partial(_encode, tokenizer)
+            memory = _works_by_word(tokenizer) and _WordMemory(tokenizer, self._most_words)
+            worker["encode"] = memory.encode if memory else partial(_encode, tokenizer)
         return [ids + self._end for some in batched(texts, _TEXTS_AT_ONCE) for ids in worker["encode"](some)]
 
 
@@ -64,21 +65,21 @@ def _works_by_word(tokenizer: Tokenizer) -> bool:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     if not getattr(tokenizer.model, "end_of_word_suffix", None) or not all(re.fullmatch(r"<\S+>", t) for t in added):
         return False
-    return _WordMemory(tokenizer).encode([_PROBE]) == _encode(tokenizer, [_PROBE])
+    return _WordMemory(tokenizer, 0).encode([_PROBE]) == _encode(tokenizer, [_PROBE])
 
 
 class _WordMemory:
     """The ids of words seen so far. Frequent words come early, so the latest are forgotten when it is full."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._known = tokenizer, {b"": b""}
+    def __init__(self, tokenizer: Tokenizer, most_words: int):
+        self._tokenizer, self._most_words, self._known = tokenizer, most_words, {b"": b""}
         suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts) -> list[bytes]:
-        if len(self._known) > _WORDS_REMEMBERED:
-            self._known = dict(islice(self._known.items(), _WORDS_REMEMBERED * 2 // 3))
+        if len(self._known) > self._most_words:
+            self._known = dict(islice(self._known.items(), 1 + self._most_words * 2 // 3))
         words = [text.encode().split() for text in texts]
         self._learn(set(chain.from_iterable(words)).difference(self._known))
         return [b"".join(map(self._known.__getitem__, some)) for some in words]

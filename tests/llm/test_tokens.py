@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sedge.llm import queries, tokenizing
+from sedge.llm import queries
 from sedge.llm.packing import OpenBins, assemble_sequences, pack_documents
 from sedge.llm.token_store import Layout, write_tokens
 from sedge.llm.tokenizing import Encoder, vocabulary_path
@@ -29,8 +29,7 @@ def vocabulary():
 
 
 @pytest.mark.parametrize("name", [queries.VOCABULARY, "byte_bpe_50k.json"])
-def test_remembered_words_give_the_ids_of_the_library(spark, monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "_WORDS_REMEMBERED", 50)
+def test_remembered_words_give_the_ids_of_the_library(spark, name):
     texts = [row[1] for row in corpus.odd_rows()]
 
     @settings(max_examples=600, database=None)
@@ -39,7 +38,7 @@ def test_remembered_words_give_the_ids_of_the_library(spark, monkeypatch, name):
         texts.append(text)
 
     gather()
-    encoder = Encoder(spark, vocabulary_path(name), 7)
+    encoder = Encoder(spark, vocabulary_path(name), 7, words_remembered=50)
     assert encoder.encode(texts) == list(map(as_bytes, corpus.token_ids(texts, 7, name)))
 
 
