@@ -63,7 +63,8 @@ def drop_near_duplicates(
     _, classes = _classify(keyed, similarity, block_rows)
     suspects = sieve(keyed, classes, "hash").join(classes.drop("hash"), "digest", "left")
     staying = suspects.where("class_size IS NULL OR digest = first.digest AND doc_id <=> first.doc_id")
-    once = staying.select("digest", "doc").dropDuplicates(["digest"])
+    # Repeated rows go by another key than the join's, or Spark could not split a hot text in that join.
+    once = staying.select(F.hex("digest").alias("text_key"), "doc").dropDuplicates(["text_key"])
     return sieve(keyed, classes, "hash", "anti").select("doc.*").union(once.select("doc.*"))
 
 

@@ -9,6 +9,7 @@ from sedge.llm import near_duplicates, order_minhash, queries
 from sedge.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from sedge.llm.order_minhash import Similarity, banded_distance, label_occurrences
 from tests.llm import corpus
+from tests.support.frames import settings
 
 
 def shingles(text):
@@ -105,3 +106,17 @@ def test_the_corpus_has_the_classes_of_brute_force(spark):
     ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in corpus.table_rows("documents")))
     found = queries.near_duplicate_documents(spark, corpus.folder()).select("doc_id", "class_id", "kept").collect()
     assert sorted(found) == [(key, ids[label], key == ids[label]) for key, label in zip(ids, brute_force(texts))]
+
+
+def test_the_copies_of_a_hot_text_are_dropped_by_several_tasks(spark):
+    docs = corpus.documents(spark, [(n, corpus.prose(8, n * (n < 20))) for n in range(3000)], partitions=6)
+    kept = drop_near_duplicates(docs)
+    touchy = {
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "500",
+    }
+    with settings(spark, touchy):
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+    assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
