@@ -15,18 +15,18 @@ VALUES_PER_TASK = 200_000
 def describe(frame: DataFrame, keys: Sequence[str], value: str, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
     """``count``, ``mean``, ``min``, ``max`` and exact ``median`` of a finite ``value`` by non-null ``keys``.
 
-    The groups are counted first. One with more values than a task should hold is ranked in sections
-    instead, which keep the leading four digits of a value apart.
+    The rows are read once, into counts by group and value. A group with more distinct values than a task
+    should hold is ranked in sections, which keep the leading four digits of a value apart.
     """
     keys = list(keys)
-    values = frame.select(*keys, F.col(value).alias("v"), F.lit(1).alias("n"))
+    counts = checkpoint(frame.groupBy(*keys, F.col(value).alias("v")).agg(F.count("*").alias("n")))
     moments = [F.expr(m) for m in ("sum(n) AS count", "sum(v * n) / sum(n) AS mean", "min(v) AS min", "max(v) AS max")]
     median = F.expr("percentile(v, 0.5, n) AS median")
-    large = checkpoint(values.groupBy(*keys).agg(F.count("*").alias("total")).where(F.col("total") > values_per_task))
+    sizes = counts.groupBy(*keys).agg(F.sum("n").alias("total"), F.count("*").alias("distinct_values"))
+    large = checkpoint(sizes.where(F.col("distinct_values") > values_per_task).drop("distinct_values"))
     if large.isEmpty():
-        return values.groupBy(*keys).agg(*moments, median)
+        return counts.groupBy(*keys).agg(*moments, median)
 
-    counts = checkpoint(values.groupBy(*keys, "v").agg(F.count("*").alias("n")))
     direct = counts.join(large, keys, "anti").groupBy(*keys).agg(*moments, median)
     section = F.expr("if(v = 0, 0, sign(v) * floor(10000 * (1000 + ln(abs(v)))))")
     ranked = ordered.running_total(counts.join(large, keys), keys, ["v"], section, F.col("n"), "rank")
