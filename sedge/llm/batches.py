@@ -14,7 +14,8 @@ from sedge.operators.partitioning import task_count
 
 PORTION_BYTES = 4 << 20
 
-Meeting = tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]
+Meeting = tuple[pa.RecordBatch, Iterable[pa.RecordBatch]]
+Work = Callable[[Iterator[Meeting]], Iterator[pa.RecordBatch]]
 
 
 def _runs(batch: pa.RecordBatch, *keys: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -35,11 +36,11 @@ def slices(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.Rec
     return (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
 
 
-def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[Meeting]:
+def _meetings(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Meeting]:
     pieces = (
-        (piece["block"][0].as_py(), piece["visiting"][0].as_py(), piece)
+        (piece[key][0].as_py(), piece["visiting"][0].as_py(), piece)
         for batch in batches
-        for piece in _runs(batch, batch["block"].to_numpy(), batch["visiting"].to_numpy())
+        for piece in _runs(batch, batch[key].to_numpy(), batch["visiting"].to_numpy())
     )
     for _, block in groupby(pieces, itemgetter(0)):
         roles = groupby(block, itemgetter(1))
@@ -49,13 +50,11 @@ def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[Meeting]:
             yield hosts, (piece for _, rest in roles for *_, piece in rest)
 
 
-def meet_in_blocks(
-    hosts: DataFrame, visitors: DataFrame, work: Callable[[Iterator[Meeting]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Bring the rows of each ``block`` together; ``work`` gets a task's blocks as (all hosts, batches of visitors).
+def meet_in_blocks(hosts: DataFrame, visitors: DataFrame, work: Work, schema: str, key: str = "block") -> DataFrame:
+    """Bring the rows of each ``key`` together; ``work`` gets a task's blocks as (all hosts, batches of visitors).
 
     Only the hosts of one block are held in memory. Visitors stream past them, so there may be any number.
     """
     rows = hosts.withColumn("visiting", F.lit(0)).unionByName(visitors.withColumn("visiting", F.lit(1)))
-    ordered = rows.repartition(task_count(rows.sparkSession), "block").sortWithinPartitions("block", "visiting")
-    return ordered.mapInArrow(lambda batches: work(_meetings(batches)), schema)
+    ordered = rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key, "visiting")
+    return ordered.mapInArrow(lambda batches: work(_meetings(batches, key)), schema)

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sedge.kernels import ragged
 from sedge.llm import frames, vectors
-from sedge.llm.batches import Meeting, meet_in_blocks, slices
+from sedge.llm.batches import Meeting, slices
 from sedge.llm.kmeans_tree import KMeansTree
 from sedge.storage import checkpoint
 
@@ -80,11 +81,12 @@ class NeighbourIndex:
                     break
             return blocks.of(np.array(leaves))
 
-        def choose(batch: pa.RecordBatch) -> list[np.ndarray]:
-            return [itinerary(point) for point in vectors.as_matrix(batch["vector"], width)]
+        def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            stops = [itinerary(point) for point in vectors.as_matrix(batch["vector"], width)]
+            return ragged.owners(np.array([len(some) for some in stops])), np.concatenate(stops)
 
-        visitors = blocks.visits(self._queries(queries), choose).withColumn("cell", F.lit(-1))
-        found = meet_in_blocks(self.rows, visitors, lambda meetings: _best_of(meetings, width, k), _FOUND)
+        visitors = self._queries(queries).withColumns({"cell": F.lit(-1), "block": F.lit(-1)})
+        found = vectors.meet(self.rows, blocks, visitors, route, lambda meetings: _best_of(meetings, width, k), _FOUND)
         return _ranked(found, k).select("query_id", "rank", "vec_id", "distance")
 
     def _queries(self, queries: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def build_index(
     def leaf_of(batch: pa.RecordBatch) -> np.ndarray:
         return tree.leaf_of(vectors.as_matrix(batch["vector"], width))
 
-    placed, blocks = vectors.place_in_cells(rows, "vec_id", leaf_of, tree.leaves, block_rows)
+    placed, blocks = vectors.place_in_cells(rows, "vec_id", leaf_of, tree.leaves, block_rows, width)
     return NeighbourIndex(tree, placed, blocks, width, (id_col, vector_col))
 
 

@@ -11,7 +11,7 @@ all its ids are null. An empty table gives no rows.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sedge.kernels import ragged
 from sedge.llm import frames, vectors
-from sedge.llm.batches import Meeting, meet_in_blocks, slices
+from sedge.llm.batches import Meeting, slices
 from sedge.operators.graph import connected_components
 from sedge.operators.partitioning import lookup
 from sedge.storage import checkpoint
@@ -76,23 +76,24 @@ def _range_join(points: DataFrame, min_cosine: float, cell_rows: int, block_rows
     def cell_of(batch: pa.RecordBatch) -> np.ndarray:
         return (_units(batch["vector"], width) @ pivots.T).argmax(axis=1)
 
-    hosts, blocks = vectors.place_in_cells(points, "vector", cell_of, len(pivots), block_rows)
+    hosts, blocks = vectors.place_in_cells(points, "vector", cell_of, len(pivots), block_rows, width)
 
-    def destinations(batch: pa.RecordBatch) -> list[np.ndarray]:
+    def route(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         near = cells_in_reach(_units(batch["vector"], width), batch["cell"].to_numpy(), pivots, radius)
         row, cell = np.nonzero(near)
         row, there = np.repeat(row, blocks.counts[cell]), blocks.of(cell)
         here = batch["block"].to_numpy()[row]
-        # Of two blocks only one visits the other. Parity decides, so that all receive about equally many.
-        goes = (there != here) & ((there > here) == ((there + here) % 2 == 0))
-        return np.split(there[goes], np.searchsorted(row[goes], np.arange(1, len(batch))))
+        home, away = here // blocks.per_bundle, there // blocks.per_bundle
+        # Of two blocks only one visits the other. Between bundles parity decides, so all receive about equally many.
+        goes = np.where(home == away, there > here, (away > home) == ((away + home) % 2 == 0))
+        return row[goes], there[goes]
 
     def join_blocks(meetings: Iterator[Meeting]) -> Iterator[pa.RecordBatch]:
         for members, visitors in meetings:
             yield from _join_block(members, visitors, width, min_cosine)
 
     schema = "node bigint, partner bigint, links bigint"
-    return meet_in_blocks(hosts, blocks.visits(hosts, destinations), join_blocks, schema)
+    return vectors.meet(hosts, blocks, hosts, route, join_blocks, schema, among_hosts=True)
 
 
 def cells_in_reach(units: np.ndarray, homes: np.ndarray, pivots: np.ndarray, radius: float) -> np.ndarray:
@@ -118,21 +119,20 @@ def _units(column: pa.Array, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _join_block(hosts: pa.RecordBatch, visitors: Iterator[pa.RecordBatch], width: int, min_cosine: float):
+def _join_block(hosts: pa.RecordBatch, visitors: Iterable[pa.RecordBatch], width: int, min_cosine: float):
     units, nodes, copies = _units(hosts["vector"], width), hosts["node"].to_numpy(), hosts["copies"].to_numpy()
     links, groups = np.zeros(len(hosts), np.int64), np.arange(len(hosts))
-    for at_home, batches in ((True, [hosts]), (False, visitors)):
-        for batch in slices(batches, vectors.MATRIX_CELLS // len(hosts)):
-            guests, guest_copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
-            guest, host = np.divmod(np.flatnonzero(_units(batch["vector"], width) @ units.T >= min_cosine), len(hosts))
-            if at_home:
-                once = guests[guest] < nodes[host]
-                guest, host = guest[once], host[once]
-            if len(guest):
-                np.add.at(links, host, guest_copies[guest])
-                linked, starts, sizes = np.unique(guest, return_index=True, return_counts=True)
-                first_host = np.repeat(host[starts], sizes)
-                groups = ragged.linked_labels(len(hosts), groups[first_host], groups[host])[groups]
-                found = [guests[linked], nodes[host[starts]], np.add.reduceat(copies[host], starts)]
-                yield pa.record_batch(found, ["node", "partner", "links"])
+    for batch in slices(visitors, vectors.MATRIX_CELLS // len(hosts)):
+        guests, guest_copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
+        guest, host = np.divmod(np.flatnonzero(_units(batch["vector"], width) @ units.T >= min_cosine), len(hosts))
+        if batch["block"][0] == hosts["block"][0]:
+            once = guests[guest] < nodes[host]
+            guest, host = guest[once], host[once]
+        if len(guest):
+            np.add.at(links, host, guest_copies[guest])
+            linked, starts, sizes = np.unique(guest, return_index=True, return_counts=True)
+            first_host = np.repeat(host[starts], sizes)
+            groups = ragged.linked_labels(len(hosts), groups[first_host], groups[host])[groups]
+            found = [guests[linked], nodes[host[starts]], np.add.reduceat(copies[host], starts)]
+            yield pa.record_batch(found, ["node", "partner", "links"])
     yield pa.record_batch([nodes, nodes[groups], links], ["node", "partner", "links"]).filter(links > 0)

@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from sedge.kernels import ragged
-from sedge.llm.batches import slices
+from sedge.llm.batches import Meeting, Work, meet_in_blocks, slices
 from sedge.operators.partitioning import scatter
 from sedge.storage import checkpoint
 
 # The most numbers in a matrix of distances that a task works on at a time.
 MATRIX_CELLS = 1 << 21
+# About the most vector components in a bundle of blocks. Each of its blocks is one bit of a mask.
+_BUNDLE_VALUES, _MASK_BITS = 1 << 23, 63
+_STOPS = StructField("stops", ArrayType(StructType().add("bundle", LongType()).add("mask", LongType())))
+
+# Lists the visits that a batch pays, as row numbers and the blocks that they go to.
+Route = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 
 def is_usable(vector: Column | str) -> Column:
@@ -51,30 +57,72 @@ def with_computed(frame: DataFrame, field: StructField, compute: Callable, rows_
 
 @dataclass(frozen=True)
 class Blocks:
-    """Numbers for the blocks of all cells. A cell has as many as its rows need, so a hot cell spans many tasks."""
+    """Numbers for the blocks of all cells. A cell has as many as its rows need, so a hot cell spans many tasks.
+
+    Blocks decide what is compared, and bundles of ``per_bundle`` blocks what is shuffled: a visitor crosses the
+    network once for a bundle, with a mask of the blocks that it calls at there.
+    """
 
     sizes: np.ndarray
     counts: np.ndarray
     firsts: np.ndarray
+    per_bundle: int
 
     def of(self, cells: np.ndarray) -> np.ndarray:
         """All blocks of the given cells, cell by cell."""
         return ragged.ranges(self.firsts[cells], self.counts[cells])
 
-    def visits(self, frame: DataFrame, choose: Callable[[pa.RecordBatch], list[np.ndarray]]) -> DataFrame:
-        """A copy of each row for every ``block`` that ``choose`` lists for it. Rows are dealt out first."""
-        field, kind = StructField("destinations", ArrayType(LongType())), pa.list_(pa.int64())
-        at_once = MATRIX_CELLS // max(len(self.counts), int(self.firsts[-1]))
-        routed = with_computed(scatter(frame), field, lambda batch: pa.array(choose(batch), kind), at_once)
-        return routed.withColumn("block", F.explode("destinations")).drop("destinations")
+
+def meet(
+    hosts: DataFrame,
+    blocks: Blocks,
+    visitors: DataFrame,
+    route: Route,
+    work: Work,
+    schema: str,
+    among_hosts: bool = False,
+) -> DataFrame:
+    """Hand ``work`` the hosts of a block with each batch of its visitors, and if wanted once with themselves."""
+    place = f"block div {blocks.per_bundle} AS bundle", f"shiftleft(1L, int(block % {blocks.per_bundle})) AS mask"
+    hosts, visits = hosts.selectExpr("*", *place), _visits(visitors, route, blocks)
+    return meet_in_blocks(hosts, visits, lambda bundles: work(_unbundled(bundles, among_hosts)), schema, "bundle")
+
+
+def _visits(visitors: DataFrame, route: Route, blocks: Blocks) -> DataFrame:
+    """A copy of each row for every ``bundle`` on its route, with its ``mask``. Rows are dealt out first."""
+
+    def stops(batch: pa.RecordBatch) -> pa.Array:
+        row, block = route(batch)
+        masks = np.zeros((len(batch), blocks.firsts[-1] // blocks.per_bundle + 1), np.int64)
+        np.bitwise_or.at(masks, (row, block // blocks.per_bundle), 1 << block % blocks.per_bundle)
+        row, bundle = np.nonzero(masks)
+        listed = pa.StructArray.from_arrays([bundle, masks[row, bundle]], ["bundle", "mask"])
+        return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32), listed)
+
+    at_once = MATRIX_CELLS // max(len(blocks.counts), int(blocks.firsts[-1]))
+    return with_computed(scatter(visitors), _STOPS, stops, at_once).selectExpr("* EXCEPT (stops)", "inline(stops)")
+
+
+def _unbundled(bundles: Iterator[Meeting], among_hosts: bool) -> Iterator[Meeting]:
+    for hosts, visitors in bundles:
+        bits = hosts["mask"].to_numpy()
+        blocks = {bit: hosts.filter(bits == bit) for bit in np.unique(bits)}
+        if among_hosts:
+            yield from ((members, [members]) for members in blocks.values())
+        for batch in visitors:
+            masks = batch["mask"].to_numpy()
+            for bit, members in blocks.items():
+                if (calling := (masks & bit) != 0).any():
+                    yield members, [batch.filter(calling)]
 
 
 def place_in_cells(
-    frame: DataFrame, key: str, cell_of: Callable[[pa.RecordBatch], np.ndarray], cells: int, block_rows: int
+    frame: DataFrame, key: str, cell_of: Callable[[pa.RecordBatch], np.ndarray], cells: int, block_rows: int, width: int
 ) -> tuple[DataFrame, Blocks]:
     """Store rows with their ``cell`` and a ``block`` of about ``block_rows`` rows, dealt by a hash of ``key``.
 
-    One count per cell is collected and broadcast, so the number of ``cells`` must have a bound.
+    One count per cell is collected and broadcast, so the number of ``cells`` must have a bound. Bundles are as
+    large as vectors of this ``width`` allow, as long as there is one for every core.
     """
     field = StructField("cell", IntegerType())
     placed = checkpoint(
@@ -84,7 +132,9 @@ def place_in_cells(
     for cell, size in placed.groupBy("cell").count().collect():
         sizes[cell] = size
     counts = -(-sizes // block_rows)
-    blocks = Blocks(sizes, counts, ragged.offsets(counts))
+    fitting = _BUNDLE_VALUES // (width * int(np.clip(sizes.max(), 1, block_rows)))
+    per_core = int(counts.sum()) // frame.sparkSession.sparkContext.defaultParallelism
+    blocks = Blocks(sizes, counts, ragged.offsets(counts), max(1, min(_MASK_BITS, fitting, per_core)))
     table = pa.table({"cell": np.arange(cells, dtype=np.int32), "first": blocks.firsts[:-1], "blocks": counts})
     block = (F.col("first") + F.pmod(F.xxhash64(key), "blocks")).alias("block")
     dealt = placed.join(F.broadcast(frame.sparkSession.createDataFrame(table)), "cell")

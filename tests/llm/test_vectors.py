@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from sedge.llm import queries, sql
+from sedge.llm import queries, sql, vectors
 from sedge.llm.neighbours import build_index
 from sedge.llm.similar_vectors import cells_in_reach, similar_vector_components
 from tests.llm import corpus
@@ -87,6 +87,22 @@ def test_the_range_join_finds_every_link(spark, cell_rows, block_rows):
     assert_rows(found, zip(range(len(points)), (linked.sum(axis=1) - 1).tolist(), labels))
 
 
+def test_a_vector_travels_once_to_each_bundle_where_no_cell_is_ruled_out(spark, monkeypatch):
+    def counting(hosts, visits, *rest):
+        traffic.extend(visits.selectExpr("count(*)", "sum(bit_count(mask))").first())
+        return meet(hosts, visits, *rest)
+
+    traffic, meet = [], vectors.meet_in_blocks
+    monkeypatch.setattr(vectors, "meet_in_blocks", counting)
+    cores = spark.sparkContext.defaultParallelism
+    points = np.random.default_rng(0).normal(size=(160 * cores, 64)).astype(np.float32)
+    points[1::2] = points[::2] + 0.1 * points[1::2]
+    found = similar_vector_components(corpus.embeddings(spark, enumerate(points)), cell_rows=10)
+    assert_rows(found, [(n, 1, n - n % 2) for n in range(len(points))])
+    copies, calls = traffic
+    assert copies <= len(points) * (cores // 2 + 2) and calls > 5 * copies
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(1, [1e30, 0.0]), (1, [1e30, -0.0]), (2, [1e-30]), (None, [5.0, 0.1]), (None, [0.0, 1.0])]
     table = corpus.with_clashing_columns(corpus.embeddings(spark, rows + list(enumerate(UNUSABLE * 2, 10))))
