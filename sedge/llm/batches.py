@@ -7,17 +7,28 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sedge.operators.partitioning import task_count
 
 PORTION_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Meeting = tuple[pa.RecordBatch, Iterable[pa.RecordBatch]]
 Work = Callable[[Iterator[Meeting]], Iterator[pa.RecordBatch]]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python in batches of one portion, unless the session names a size of its own.
+
+    A batch is held several times outside the heap, by the executor and by its worker. At Spark's default size,
+    batches of documents thus take hundreds of megabytes. The setting stays, since plans read it when they run.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, PORTION_BYTES)
+
+
 def _runs(batch: pa.RecordBatch, *keys: np.ndarray) -> Iterator[pa.RecordBatch]:
     changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0)) + 1
     return (batch[start:stop] for start, stop in pairwise([0, *changes, len(batch)]) if start < stop)

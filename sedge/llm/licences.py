@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sedge.functions.columns import arrow_schema
 from sedge.llm import frames
-from sedge.llm.batches import portions
+from sedge.llm.batches import bound_batches, portions
 from sedge.llm.licence_texts import NOTICES, PHRASES
 from sedge.llm.suffix_automaton import SuffixAutomaton
 from sedge.llm.words import plain_words
@@ -126,6 +126,7 @@ def scan_licences(
 
     Null and empty texts have no words and score 0. Each repeated row gets a result; an empty table gives none.
     """
+    bound_batches(docs.sparkSession)
     matcher, schema = LicenceMatcher(phrases, notices, min_match, max_gap), arrow_schema(_FINDINGS)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

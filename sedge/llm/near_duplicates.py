@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sedge.kernels import ragged
 from sedge.llm import frames
-from sedge.llm.batches import Meeting, meet_in_blocks, portions
+from sedge.llm.batches import Meeting, bound_batches, meet_in_blocks, portions
 from sedge.llm.order_minhash import Similarity, label_occurrences
 from sedge.operators.features import sieve
 from sedge.operators.graph import connected_components
@@ -82,6 +82,7 @@ def _classify(keyed: DataFrame, similarity: Similarity, block_rows: int) -> tupl
         shingled = (similarity.shingles(text.as_py()) for text in texts)
         return pa.array([similarity.sketch(some, label_occurrences(some)) for some in shingled], pa.list_(pa.int64()))
 
+    bound_batches(keyed.sparkSession)
     places = (1 + F.octet_length("text") / _BYTES_PER_PLACE).alias("places")
     rows = checkpoint(keyed.select("doc_id", "digest", "hash", places, order_minhash("text").alias("sketch")))
     texts = checkpoint(

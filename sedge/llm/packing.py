@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sedge.llm.batches import PORTION_BYTES, portions
+from sedge.llm.batches import PORTION_BYTES, bound_batches, portions
 from sedge.llm.tokenizing import ID_TYPE, WORDS_REMEMBERED, Encoder
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
@@ -71,6 +71,7 @@ def pack_documents(
     """
     if min(capacity, open_bins, lookahead_bytes) < 1:
         raise ValueError("capacity, open_bins and lookahead_bytes must be positive")
+    bound_batches(docs.sparkSession)
     encoder, width = Encoder(docs.sparkSession, vocabulary, end_id, words_remembered), ID_TYPE.itemsize
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sedge.kernels import ragged
 from sedge.llm import frames
-from sedge.llm.batches import portions
+from sedge.llm.batches import bound_batches, portions
 from sedge.llm.tokenizing import ID_TYPE, Encoder
 
 _TOKENS = "doc_id bigint, part int, first bigint, stop bigint, ids array<int>"
@@ -105,6 +105,7 @@ def write_tokens(
     texts, and repeated rows are stored once each. An empty table gives an empty store.
     """
     spark, options = docs.sparkSession, layout.writer_options()
+    bound_batches(spark)
     encoder = Encoder(spark, vocabulary, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sedge.functions.columns import arrow_schema
 from sedge.llm import frames
-from sedge.llm.batches import portions
+from sedge.llm.batches import bound_batches, portions
 from sedge.llm.lexicon import BASELINE, Lexicon, exposure, fold
 from sedge.operators.partitioning import task_count
 from sedge.storage import checkpoint
@@ -61,6 +61,7 @@ def fit_lexicon(
     Labels other than 0 and 1 are ignored. Copies of a text count once, as toxic if any label says so. Without
     toxic texts the lexicon is empty and rejects nothing.
     """
+    bound_batches(docs.sparkSession)
     texts = _training_texts(docs, labels, training.documents_per_label, id_col, text_col, label_col)
     candidates = dict.fromkeys(_candidate_terms(texts, training), 1.0)
     if not candidates:
@@ -83,6 +84,7 @@ def toxicity(lexicon: Lexicon, text_col: str = "text") -> Column:
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
     """The rows that score under ``threshold``."""
+    bound_batches(docs.sparkSession)
     return docs.where(toxicity(lexicon, text_col) < threshold)
 
 
