@@ -61,11 +61,17 @@ def _meetings(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Meeting]:
             yield hosts, (piece for _, rest in roles for *_, piece in rest)
 
 
-def meet_in_blocks(hosts: DataFrame, visitors: DataFrame, work: Work, schema: str, key: str = "block") -> DataFrame:
+def meet_in_blocks(
+    hosts: DataFrame, visitors: DataFrame, work: Work, schema: str, key: str = "block", numbered: bool = False
+) -> DataFrame:
     """Bring the rows of each ``key`` together; ``work`` gets a task's blocks as (all hosts, batches of visitors).
 
     Only the hosts of one block are held in memory. Visitors stream past them, so there may be any number.
+    Hashing would pile several full blocks on one task, so tasks get ranges of keys with about equally many rows.
+    Keys that are ``numbered`` from 0 are dealt out in turn instead, which spares the pass that measures the ranges.
     """
     rows = hosts.withColumn("visiting", F.lit(0)).unionByName(visitors.withColumn("visiting", F.lit(1)))
-    ordered = rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key, "visiting")
-    return ordered.mapInArrow(lambda batches: work(_meetings(batches, key)), schema)
+    tasks = task_count(rows.sparkSession)
+    turn = (F.col(key) % tasks).cast("int")
+    dealt = rows.repartitionById(tasks, turn) if numbered else rows.repartitionByRange(tasks, key)
+    return dealt.sortWithinPartitions(key, "visiting").mapInArrow(lambda batches: work(_meetings(batches, key)), schema)

@@ -10,7 +10,8 @@ Texts that agree in a sketch share a *bucket*. Any bucket may be huge, so pairs
    This clears the many texts that merely share a passage, also in linear time.
 5. Where a bucket still holds several classes, all but the largest visit its blocks as well.
 
-So every candidate pair is aligned, already connected or provably too different, and no bucket is capped.
+So every candidate pair is aligned, already connected or provably too different, and no bucket is capped. A block
+with many visitors receives them in several *sittings*, each with a copy of the block, so that tasks share the work.
 
 A null text is empty, and texts without words match only their exact copies. Repeated rows each count as members.
 A null id stands for a class only if all its ids are null. An empty table gives no rows.
@@ -133,7 +134,8 @@ def _components(
     homes = homes.select("node", "block")
     followers = members.where("node != leader")
     calls = followers.join(homes, "node").selectExpr("leader AS node", "block AS destination").distinct()
-    links = _align(bodies.withColumn("component", F.col("node")), calls, similarity, among_hosts=True)
+    singles = bodies.withColumn("component", F.col("node"))
+    links = _align(singles, checkpoint(calls), similarity, block_rows, among_hosts=True)
     labels = checkpoint(connected_components(homes, links))
 
     bodies, unsettled = bodies.join(labels.drop("block"), "node"), _unsettled(followers.join(labels, "node"))
@@ -145,7 +147,7 @@ def _components(
     calls = checkpoint(_open_calls(unsettled))
     if calls.isEmpty():
         return labels.drop("block")
-    links = _align(bodies, calls, similarity, among_hosts=False)
+    links = _align(bodies, calls, similarity, block_rows, among_hosts=False)
     merged = connected_components(labels.selectExpr("node AS member", "component AS node"), links)
     return merged.selectExpr("member AS node", "component")
 
@@ -185,25 +187,35 @@ def _open_calls(unsettled: DataFrame) -> DataFrame:
     return calls.select("node", "destination").distinct()
 
 
-def _align(bodies: DataFrame, calls: DataFrame, similarity: Similarity, among_hosts: bool) -> DataFrame:
-    """Verified links ``src, dst`` between components, no more than are needed to connect them."""
+def _align(
+    bodies: DataFrame, calls: DataFrame, similarity: Similarity, block_rows: int, among_hosts: bool
+) -> DataFrame:
+    """Verified links ``src, dst`` between components, from each sitting no more than are needed to connect them."""
 
     def link(meetings: Iterator[Meeting]) -> Iterator[pa.RecordBatch]:
         for hosts, visitors in meetings:
             block = _Block(hosts, similarity)
-            if among_hosts:
+            if among_hosts and hosts["sitting"][0].as_py() == 0:
                 yield from _as_batch(block.link_hosts())
             for batch in visitors:
                 yield from _as_batch(block.link_visitors(batch))
 
-    visits = bodies.join(calls, "node").where("destination != block")
+    visits = bodies.join(calls, "node").where("destination != block").withColumn("block", F.col("destination"))
     hosts = bodies if among_hosts else bodies.join(calls.selectExpr("destination AS block").distinct(), "block", "semi")
-    return meet_in_blocks(
-        hosts.select("block", "component", "text"),
-        visits.selectExpr("destination AS block", "component", "text"),
-        link,
-        "src bigint, dst bigint",
-    )
+    return meet_in_blocks(*_in_sittings(hosts, visits, calls, block_rows), link, "src bigint, dst bigint")
+
+
+def _in_sittings(hosts: DataFrame, visits: DataFrame, calls: DataFrame, most_calls: int) -> tuple[DataFrame, DataFrame]:
+    """Hosts and visits with a ``block`` per ``sitting`` of about ``most_calls`` visits. Hosts attend every sitting."""
+    sittings = F.ceil(F.count("*") / most_calls).alias("sittings")
+    busy = checkpoint(calls.groupBy(F.col("destination").alias("block")).agg(sittings).where("sittings > 1"))
+    busy = frames.broadcast_if_small(busy, busy.count())
+
+    def seated(rows: DataFrame, sitting: str) -> DataFrame:
+        counted = rows.join(busy, "block", "left").fillna(1, "sittings").withColumn("sitting", F.expr(sitting))
+        return counted.selectExpr("xxhash64(block, sitting) AS block", "sitting", "component", "text")
+
+    return seated(hosts, "explode(sequence(0L, sittings - 1))"), seated(visits, "pmod(xxhash64(node), sittings)")
 
 
 def _as_batch(links: Iterator[tuple[int, int]]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from sedge.llm import near_duplicates, order_minhash, queries
 from sedge.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from sedge.llm.order_minhash import Similarity, banded_distance, label_occurrences
 from tests.llm import corpus
-from tests.support.frames import settings
+from tests.support.frames import frame, settings
 
 
 def shingles(text):
@@ -89,6 +89,23 @@ def test_a_huge_family_and_a_common_passage_cause_few_visits(spark, monkeypatch)
     assert sum(visits) < 3 * len(classes)
 
 
+def test_the_visitors_of_a_busy_block_are_shared_out_and_lose_no_link(spark, monkeypatch):
+    def measuring(hosts, visits, *rest):
+        sizes.extend(row["count"] for row in hosts.union(visits).groupBy("block").count().collect())
+        return meet(hosts, visits, *rest)
+
+    sizes, meet = [], near_duplicates.meet_in_blocks
+    monkeypatch.setattr(near_duplicates, "meet_in_blocks", measuring)
+    rows = [(n, n, n if n > 3 else 0, f"{corpus.prose(60, n % 3)} {n}") for n in range(400)]
+    bodies = frame(spark, "node bigint, component bigint, block bigint, text string", rows)
+    calls = bodies.where("block > 0").selectExpr("node", "0L AS destination")
+    links = near_duplicates._align(bodies, calls, Similarity(), block_rows=20, among_hosts=True).collect()
+    pairs = {tuple(sorted(link)) for link in links}
+    assert corpus.components(400, lambda a, b: (a, b) in pairs) == [n % 3 for n in range(400)]
+    # Three trees span the texts, and each of the 19 later sittings joins hosts 0 and 3 once more.
+    assert len(links) == 400 - 3 + 19 and max(sizes) <= 2 * 20
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long_copy = " ".join(corpus.edited(corpus.words(60_000, 4), 500, 1))
     rows = [*corpus.odd_rows(), (40, long_copy, "web"), (None, "least", "web"), (None, corpus.prose(20, 8), "web")]
