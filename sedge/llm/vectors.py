@@ -85,7 +85,9 @@ def meet(
     """Hand ``work`` the hosts of a block with each batch of its visitors, and if wanted once with themselves."""
     place = f"block div {blocks.per_bundle} AS bundle", f"shiftleft(1L, int(block % {blocks.per_bundle})) AS mask"
     hosts, visits = hosts.selectExpr("*", *place), _visits(visitors, route, blocks)
-    return meet_in_blocks(hosts, visits, lambda bundles: work(_unbundled(bundles, among_hosts)), schema, "bundle")
+    return meet_in_blocks(
+        hosts, visits, lambda bundles: work(_unbundled(bundles, among_hosts)), schema, "bundle", numbered=True
+    )
 
 
 def _visits(visitors: DataFrame, route: Route, blocks: Blocks) -> DataFrame:

@@ -88,9 +88,9 @@ def test_the_range_join_finds_every_link(spark, cell_rows, block_rows):
 
 
 def test_a_vector_travels_once_to_each_bundle_where_no_cell_is_ruled_out(spark, monkeypatch):
-    def counting(hosts, visits, *rest):
+    def counting(hosts, visits, *rest, **options):
         traffic.extend(visits.selectExpr("count(*)", "sum(bit_count(mask))").first())
-        return meet(hosts, visits, *rest)
+        return meet(hosts, visits, *rest, **options)
 
     traffic, meet = [], vectors.meet_in_blocks
     monkeypatch.setattr(vectors, "meet_in_blocks", counting)
