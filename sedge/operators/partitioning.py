@@ -1,5 +1,7 @@
 """Share out hot keys, and rows that stand for much more work than their size shows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from sedge.storage import checkpoint
@@ -12,6 +14,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """The number of partitions that keeps every core busy and a task's share of ``rows`` within ``rows_per_task``."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 def scatter(frame: DataFrame) -> DataFrame:
     """Deal rows out evenly, whatever their keys."""
     return frame.repartition(task_count(frame.sparkSession))

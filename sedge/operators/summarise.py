@@ -13,10 +13,13 @@ from pyspark.sql.types import NumericType, StringType
 
 from sedge.functions.columns import by_type, quoted
 from sedge.operators.features import stack
+from sedge.operators.partitioning import tasks_for
 from sedge.storage import checkpoint
 
 # A key with more entries than this is looked up by the rows that link to it, instead of copied to them.
 LONG_TALLY = 1000
+# About how many copied entries one task adds up in memory.
+ENTRIES_PER_TASK = 250_000
 
 # The greatest weight in whole units wins, and ties go to the smallest text.
 _MODE = "(min(struct(-round(weight) AS rank, text)) FILTER (WHERE text IS NOT NULL AND {0})).text"
@@ -59,17 +62,33 @@ class Tally:
         long_keys = rows.groupBy(*self.keys).count().where(F.col("count") > long_tally)
         return replace(self, rows=rows, long_keys=None if long_keys.isEmpty() else long_keys)
 
-    def through(self, links: DataFrame, keys: Sequence[str], times: str) -> DataFrame:
-        """The ``wide`` summary, by ``keys``, of a join with distinct ``links`` that stand for ``times`` rows each."""
+    def through(
+        self, links: DataFrame, keys: Sequence[str], times: str, entries_per_task: int = ENTRIES_PER_TASK
+    ) -> DataFrame:
+        """The ``wide`` summary, by ``keys``, of a join with distinct ``links`` that stand for ``times`` rows each.
+
+        The copies of one tally all belong to different results, so adding them up where they are joined would
+        only pile them up in memory. They are first dealt out by ``keys``, to as many tasks as their number needs.
+        """
         keys = list(keys)
-        links = links.selectExpr(*dict.fromkeys(keys + self.keys), f"{times} AS times")
-        if self.long_keys is None:
-            rows = _added_up(links.join(self.rows, self.keys), keys)
-        else:
-            rows = self._contenders(checkpoint(links), keys)
-        return Tally(rows, keys, self.texts, self.numbers).wide()
-
-    def _contenders(self, links: DataFrame, keys: list[str]) -> DataFrame:
+        links = checkpoint(links.selectExpr(*dict.fromkeys(keys + self.keys), f"{times} AS times"))
+        entries = self._all_entries if self.long_keys is None else self._contenders
+        return Tally(entries(links, keys, entries_per_task), keys, self.texts, self.numbers).wide()
+
+    def _all_entries(self, links: DataFrame, keys: list[str], entries_per_task: int) -> DataFrame:
+        """Every entry of every result, for short tallies. Each travels as one row and is unpacked on arrival."""
+        entries = F.expr("collect_list(struct(slot, text, weight, total)) AS entries")
+        packed = checkpoint(self.rows.groupBy(*self.keys).agg(entries, F.count("*").alias("count")))
+        tasks = tasks_for(links.sparkSession, self._count_copies(links, packed), entries_per_task)
+        dealt = links.join(packed, self.keys).repartition(tasks, *keys)
+        return _added_up(dealt.select(*keys, "times", F.inline("entries")), keys)
+
+    def _count_copies(self, links: DataFrame, lengths: DataFrame) -> int:
+        """How many entries ``links`` receive in all, given the ``count`` of each key's entries."""
+        uses = links.groupBy(*self.keys).agg(F.count("*").alias("uses"))
+        return uses.join(lengths, self.keys).selectExpr("sum(uses * count)").first()[0] or 0
+
+    def _contenders(self, links: DataFrame, keys: list[str], entries_per_task: int) -> DataFrame:
         """The exact entries of all numbers and of every text that can be the commonest, for long tallies.
 
         Copying a long tally to all its links would be quadratic. But a text found only in a result's
@@ -79,14 +98,19 @@ class Tally:
         top = F.max(F.struct("count", *links.columns)).alias("top")
         longest = links.join(self.long_keys, self.keys).groupBy(*keys).agg(top)
         longest = checkpoint(longest.select("top.*").drop("count"))
-        others = checkpoint(_added_up(links.join(longest, links.columns, "anti").join(self.rows, self.keys), keys))
+        lesser = checkpoint(links.join(longest, links.columns, "anti"))
+        copies = self._count_copies(lesser, self.rows.groupBy(*self.keys).count())
+        copies += longest.count() * len(self.texts + self.numbers)
+        tasks = tasks_for(links.sparkSession, copies, entries_per_task)
+        others = checkpoint(_added_up(lesser.join(self.rows, self.keys).repartition(tasks, *keys), keys))
         leaders = self.rows.groupBy(*self.keys, "slot").agg(F.expr(_MODE.format("true")).alias("text"))
 
         # Numbers have a null text, and structs are equal even where their fields are null.
         entry = F.struct("slot", "text").alias("entry")
-        contenders = stack([others, longest.join(leaders, self.keys)]).select(*keys, entry).distinct()
+        contenders = stack([others, longest.join(leaders, self.keys)]).select(*keys, entry)
+        contenders = contenders.repartition(tasks, *keys).distinct()
         looked_up = contenders.join(longest, keys).join(self.rows.select("*", entry), [*self.keys, "entry"])
-        return _added_up(stack([looked_up, others.selectExpr("*", "1 AS times")]), keys)
+        return _added_up(stack([looked_up, others.selectExpr("*", "1 AS times")]).repartition(tasks, *keys), keys)
 
     def wide(self) -> DataFrame:
         """One row per key, with the text attributes and then the numeric ones under their own names."""
