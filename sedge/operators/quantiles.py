@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sedge.operators import ordered
@@ -10,25 +10,62 @@ from sedge.storage import checkpoint
 
 # The most values of one group that a task sorts in memory.
 VALUES_PER_TASK = 200_000
+# So many that a bucket of ordinary groups stays well under that limit.
+_BUCKETS_PER_TASK = 16
 
 
-def describe(frame: DataFrame, keys: Sequence[str], value: str, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+def describe(
+    frame: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    values_per_task: int = VALUES_PER_TASK,
+    dealt_by: Sequence[str] = (),
+) -> DataFrame:
     """``count``, ``mean``, ``min``, ``max`` and exact ``median`` of a finite ``value`` by non-null ``keys``.
 
-    The rows are read once, into counts by group and value. A group with more distinct values than a task
-    should hold is ranked in sections, which keep the leading four digits of a value apart.
+    The rows are read once, into counts by group and value, and as many tasks rank the counts as made them.
+    If ``dealt_by`` names the columns that ``frame`` is partitioned by, each task counts its own rows without a
+    shuffle, so the size of those partitions bounds the memory of every step. A group with more counts than a
+    task should hold is ranked in sections, which keep the leading four digits of a value apart.
     """
     keys = list(keys)
-    counts = checkpoint(frame.groupBy(*keys, F.col(value).alias("v")).agg(F.count("*").alias("n")))
-    moments = [F.expr(m) for m in ("sum(n) AS count", "sum(v * n) / sum(n) AS mean", "min(v) AS min", "max(v) AS max")]
-    median = F.expr("percentile(v, 0.5, n) AS median")
-    sizes = counts.groupBy(*keys).agg(F.sum("n").alias("total"), F.count("*").alias("distinct_values"))
-    large = checkpoint(sizes.where(F.col("distinct_values") > values_per_task).drop("distinct_values"))
+    counts = frame.groupBy(*dict.fromkeys([*dealt_by, *keys]), F.col(value).alias("v")).agg(F.count("*").alias("n"))
+    counts = checkpoint(counts.select(*keys, "v", "n"))
+    tasks = max(counts.rdd.getNumPartitions(), 1)
+    large = checkpoint(_large_groups(counts, keys, values_per_task, tasks * _BUCKETS_PER_TASK))
     if large.isEmpty():
-        return counts.groupBy(*keys).agg(*moments, median)
+        return _summary(_ranked(counts, keys, tasks), keys)
 
-    direct = counts.join(large, keys, "anti").groupBy(*keys).agg(*moments, median)
+    direct = _ranked(counts.join(large, keys, "anti"), keys, tasks)
     section = F.expr("if(v = 0, 0, sign(v) * floor(10000 * (1000 + ln(abs(v)))))")
-    ranked = ordered.running_total(counts.join(large, keys), keys, ["v"], section, F.col("n"), "rank")
-    middle = "(min(v) FILTER (WHERE 2 * rank >= total) + min(v) FILTER (WHERE 2 * rank > total)) / 2"
-    return direct.union(ranked.groupBy(*keys).agg(*moments, F.expr(middle)))
+    in_sections = ordered.running_total(counts.join(large, keys), keys, ["v"], section, F.col("n"), "rank")
+    return _summary(direct, keys).union(_summary(in_sections, keys))
+
+
+def _large_groups(counts: DataFrame, keys: list[str], most: int, buckets: int) -> DataFrame:
+    """The groups of over ``most`` rows, with their ``total``. Only hash buckets that full can hold one."""
+    counts = counts.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    crowded = counts.groupBy("_bucket").count().where(F.col("count") > most)
+    groups = counts.join(F.broadcast(crowded), "_bucket", "semi").groupBy(*keys)
+    sizes = groups.agg(F.sum("n").alias("total"), F.count("*").alias("count"))
+    return sizes.where(F.col("count") > most).drop("count")
+
+
+def _ranked(counts: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """Add the running sum ``rank`` and the ``total`` of each group's counts, in the order of their values."""
+    by_value = Window.partitionBy(*keys).orderBy("v")
+    ends = {"rank": Window.currentRow, "total": Window.unboundedFollowing}
+    sums = {name: F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
+    return counts.repartition(tasks, *keys).withColumns(sums)
+
+
+def _summary(ranked: DataFrame, keys: list[str]) -> DataFrame:
+    lower, upper = (f"min(v) FILTER (WHERE 2 * rank {reaches} total)" for reaches in (">=", ">"))
+    measures = (
+        "sum(n) AS count",
+        "sum(v * n) / sum(n) AS mean",
+        "min(v) AS min",
+        "max(v) AS max",
+        f"if({lower} = {upper}, {lower}, {lower} / 2 + {upper} / 2) AS median",
+    )
+    return ranked.groupBy(*keys).agg(*map(F.expr, measures))

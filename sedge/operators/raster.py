@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sedge.functions.columns import prefixed
 from sedge.functions.grids import CELL, Grid
 from sedge.functions.projections import LON_LAT, project_points
+from sedge.operators.partitioning import tasks_for
 from sedge.operators.spatial_join import box_tiles, point_tiles, tile_join
 
 FOOTPRINT = ["west", "north", "pixel_width", "pixel_height", "n_cols", "n_rows"]
@@ -17,6 +18,8 @@ HAS_PIXELS = """coalesce(least(n_cols, n_rows, pixel_width, pixel_height) > 0
                          AND NOT isnan(pixel_width + pixel_height)
                          AND array_size(pixels) = bigint(n_cols) * n_rows, false)"""
 _LOOKUP_DEGREES = 0.25
+# About how many pixels one task takes when it must keep something of each in memory.
+PIXELS_PER_TASK = 1_000_000
 
 
 def is_good(value: str) -> str:
@@ -35,6 +38,12 @@ def distinct_tiles(tiles: DataFrame) -> DataFrame:
     return tiles.dropDuplicates(["tile_id"])
 
 
+def dealt_out(tiles: DataFrame, pixels_per_task: int = PIXELS_PER_TASK) -> DataFrame:
+    """Partition tiles by ``tile_id`` over as many tasks as their pixels need, which file sizes do not tell."""
+    n_pixels = tiles.agg(F.sum(F.array_size("pixels"))).first()[0] or 0
+    return tiles.repartition(tasks_for(tiles.sparkSession, n_pixels, pixels_per_task), "tile_id")
+
+
 def pixels(tiles: DataFrame) -> DataFrame:
     """One row per good pixel: its tile's columns, ``pixel_row``, ``pixel_col``, ``lon``, ``lat``, ``value``.
 

@@ -111,8 +111,9 @@ def raster_to_grid_measures(spark: SparkSession, root: str) -> DataFrame:
 
     One row per subdataset, band and cell. ``measure`` is the mean, and the median is exact.
     """
-    pixels = raster.in_cells(raster.pixels(read_table(spark, root, "raster_tiles")), HEXAGONS)
-    return quantiles.describe(pixels, ["subdataset", "band_id", *CELL], "value").select(
+    tiles = raster.dealt_out(scan_table(spark, root, "raster_tiles"))
+    pixels = raster.in_cells(raster.pixels(tiles), HEXAGONS)
+    return quantiles.describe(pixels, ["subdataset", "band_id", *CELL], "value", dealt_by=["tile_id"]).select(
         "subdataset",
         "band_id",
         HEXAGONS.cell_id(),
