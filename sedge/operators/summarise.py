@@ -78,9 +78,16 @@ class Tally:
     def _all_entries(self, links: DataFrame, keys: list[str], entries_per_task: int) -> DataFrame:
         """Every entry of every result, for short tallies. Each travels as one row and is unpacked on arrival."""
         entries = F.expr("collect_list(struct(slot, text, weight, total)) AS entries")
-        packed = checkpoint(self.rows.groupBy(*self.keys).agg(entries, F.count("*").alias("count")))
-        tasks = tasks_for(links.sparkSession, self._count_copies(links, packed), entries_per_task)
-        dealt = links.join(packed, self.keys).repartition(tasks, *keys)
+        packed = self.rows.groupBy(*self.keys).agg(entries).join(links.groupBy(*self.keys).count(), self.keys)
+        packed = checkpoint(packed.selectExpr(*self.keys, "entries", "count * size(entries) AS copies"))
+        tasks = tasks_for(links.sparkSession, packed.agg(F.sum("copies")).first()[0] or 0, entries_per_task)
+
+        # A tally with many links is copied in several lanes, or one task would buffer all its copies for the shuffle.
+        lanes, lane = F.ceil(F.col("copies") / entries_per_task), [*self.keys, "lane"]
+        takers = links.join(packed.drop("entries"), self.keys)
+        takers = takers.select(*links.columns, F.pmod(F.xxhash64(*links.columns), lanes).alias("lane"))
+        givers = packed.select(*self.keys, "entries", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+        dealt = takers.repartition(tasks, *lane).join(givers.repartition(tasks, *lane), lane).repartition(tasks, *keys)
         return _added_up(dealt.select(*keys, "times", F.inline("entries")), keys)
 
     def _count_copies(self, links: DataFrame, lengths: DataFrame) -> int:

@@ -35,3 +35,10 @@ def test_the_number_of_tasks_follows_the_number_of_copies(spark, long_tally, ent
 @pytest.mark.parametrize("long_tally", [5, 1000])
 def test_no_links_give_no_rows(spark, long_tally):
     assert_rows(two_units(spark).stored(long_tally).through(links_to_both(spark, 0), ["cell"], "n"), [])
+
+
+def test_a_tally_with_many_links_is_copied_in_lanes(spark, capsys):
+    found = two_units(spark).stored().through(links_to_both(spark, 50), ["cell"], "n", entries_per_task=200)
+    found.explain("formatted")
+    assert re.search(r"hashpartitioning\(unit#\w+, lane#", capsys.readouterr().out)
+    assert_rows(found, [(cell, "1") for cell in range(50)])
