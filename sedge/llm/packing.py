@@ -79,7 +79,7 @@ def pack_documents(
         for portion in portions(batches, lookahead_bytes):
             pieces = [
                 (row, piece, ids[start : start + capacity * width])
-                for row, ids in enumerate(encoder.encode(portion["text"].to_pylist()))
+                for row, ids in enumerate(encoder.encode(portion["text"]))
                 for piece, start in enumerate(range(0, len(ids), capacity * width))
             ]
             rows, numbers, ids = zip(*sorted(pieces, key=lambda piece: -len(piece[2])))

@@ -111,7 +111,7 @@ def write_tokens(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for portion in portions(batches):
-            encoded = encoder.encode(portion["text"].to_pylist())
+            encoded = encoder.encode(portion["text"])
             bounds = ragged.offsets(np.array([len(ids) // ID_TYPE.itemsize for ids in encoded]))
             ids = pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(encoded), "<i4"))
             places = {"first": written + bounds[:-1], "stop": written + bounds[1:]}

@@ -2,20 +2,27 @@
 
 import os
 import re
+import string
+from collections.abc import Callable, Iterable
 from functools import partial
-from itertools import batched, chain, islice, pairwise
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from sedge.llm.batches import portions
+
 ID_TYPE = np.dtype("<u4")
 # A remembered word takes about 150 bytes of a worker's memory.
 WORDS_REMEMBERED = 900_000
 
 _TEXTS_AT_ONCE = 128
-_LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_BYTES_AT_ONCE = 1 << 20
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PROBE = " Élan, it's  42\tHELLO.\r\nhello... (e\u0301 naïve?) 中文\x0b'S x \x0c"
 
 
@@ -37,14 +44,15 @@ class Encoder:
         # A worker keeps its copy of a broadcast from task to task, and with it whatever is added to this one.
         self._worker = spark.sparkContext.broadcast({"vocabulary": Path(path).read_text(encoding="utf-8")})
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The ids of each whole text, without added special tokens, followed by the end id. Null is empty."""
-        worker, texts = self._worker.value, [text or "" for text in texts]
+        worker, texts = self._worker.value, pa.array(texts, pa.large_string()).fill_null("")
         if "encode" not in worker:
             tokenizer = _load(worker["vocabulary"])
             memory = _works_by_word(tokenizer) and _WordMemory(tokenizer, self._most_words)
-            worker["encode"] = memory.encode if memory else partial(_encode, tokenizer)
-        return [ids + self._end for some in batched(texts, _TEXTS_AT_ONCE) for ids in worker["encode"](some)]
+            worker["encode"] = memory.encode if memory else lambda some: _encode(tokenizer, some.to_pylist())
+        parts = portions([pa.record_batch({"text": texts})], _BYTES_AT_ONCE)
+        return [ids + self._end for part in parts for ids in worker["encode"](part["text"])]
 
 
 def _load(vocabulary: str) -> Tokenizer:
@@ -56,16 +64,19 @@ def _load(vocabulary: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts) -> list[bytes]:
-    encoded = tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-    return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
+def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> list[bytes]:
+    return [
+        np.array(encoding.ids, ID_TYPE).tobytes()
+        for some in batched(texts, _TEXTS_AT_ONCE)
+        for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+    ]
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     if not getattr(tokenizer.model, "end_of_word_suffix", None) or not all(re.fullmatch(r"<\S+>", t) for t in added):
         return False
-    return _WordMemory(tokenizer, 0).encode([_PROBE]) == _encode(tokenizer, [_PROBE])
+    return _WordMemory(tokenizer, 0).encode(pa.array([_PROBE], pa.large_string())) == _encode(tokenizer, [_PROBE])
 
 
 class _WordMemory:
@@ -76,28 +87,45 @@ class _WordMemory:
         suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        # Only punctuation that the vocabulary itself parts from a word may be looked up by itself.
+        word, *alone = _encode(tokenizer, ["a", *string.punctuation])
+        joined = _encode(tokenizer, ["a" + mark for mark in string.punctuation])
+        self._marks = "".join(mark for mark, ids, both in zip(string.punctuation, alone, joined) if both == word + ids)
 
-    def encode(self, texts) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Arrow splits the texts and strings their ids together, so that Python sees each distinct word only once."""
         if len(self._known) > self._most_words:
             self._known = dict(islice(self._known.items(), 1 + self._most_words * 2 // 3))
-        words = [text.encode().split() for text in texts]
-        self._learn(set(chain.from_iterable(words)).difference(self._known))
-        return [b"".join(map(self._known.__getitem__, some)) for some in words]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        ids = pa.ListArray.from_arrays(split.offsets, self._word_ids(words.dictionary).take(words.indices))
+        return pc.binary_join(ids, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
         """A word of Latin letters has the ids of its lower-case form and of the punctuation that follows it."""
-        known, parts, others = self._known, {}, set()
-        for word in words:
-            if match := _LATIN_WORD.fullmatch(word.decode()):
-                parts[word] = match[1].lower().encode(), match[2].encode()
-            else:
-                others.add(word)
-        others.update({mark for _, mark in parts.values()}.difference(known))
-        known.update(zip(others, _encode(self._tokenizer, map(bytes.decode, others))))
-
-        # One call for many such forms is far cheaper than one for each, and the end marks tell them apart.
-        stems = list({stem for stem, _ in parts.values()}.difference(known))
-        ids = b"".join(_encode(self._tokenizer, (b" ".join(some).decode() for some in batched(stems, 256))))
+        stems, tails = pc.ascii_rtrim(words, self._marks), pc.utf8_ltrim(words, _LATIN_LETTERS)
+        latin = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(tails)), pc.binary_length(words))
+        return pc.binary_join_element_wise(
+            self._recall(pc.utf8_lower(pc.if_else(latin, stems, "")), self._encode_stems),
+            self._recall(pc.if_else(latin, tails, words), partial(_encode, self._tokenizer)),
+            pa.scalar(b"", pa.large_binary()),
+        )
+
+    def _recall(self, words: pa.Array, encode: Callable[[Iterable[str]], list[bytes]]) -> pa.Array:
+        """The ids of each word. Those not yet known come from ``encode`` and are remembered."""
+        coded = words.cast(pa.large_binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        if ids.null_count:
+            unknown = ids.is_null()
+            new = distinct[unknown.to_numpy(zero_copy_only=False)]
+            learnt = encode(map(bytes.decode, new))
+            self._known.update(zip(new, learnt, strict=True))
+            ids = pc.replace_with_mask(ids, unknown, pa.array(learnt, pa.large_binary()))
+        return ids.take(coded.indices)
+
+    def _encode_stems(self, stems: Iterable[str]) -> list[bytes]:
+        """One call for many words of Latin letters is far cheaper than one for each, and the end marks part them."""
+        ids = b"".join(_encode(self._tokenizer, map(" ".join, batched(stems, 256))))
         ends = (np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1) * ID_TYPE.itemsize
-        known.update(zip(stems, [ids[start:stop] for start, stop in pairwise([0, *ends.tolist()])], strict=True))
-        known.update([(word, known[stem] + known[mark]) for word, (stem, mark) in parts.items()])
+        return [ids[start:stop] for start, stop in pairwise([0, *ends.tolist()])]

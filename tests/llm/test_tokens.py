@@ -1,15 +1,19 @@
 import random
+import string
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate, chain
+from itertools import accumulate, chain, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
-from sedge.llm import queries
+from sedge.llm import queries, tokenizing
 from sedge.llm.packing import OpenBins, assemble_sequences, pack_documents
 from sedge.llm.token_store import Layout, write_tokens
 from sedge.llm.tokenizing import Encoder, vocabulary_path
@@ -42,6 +46,48 @@ def test_remembered_words_give_the_ids_of_the_library(spark, name):
     assert encoder.encode(texts) == list(map(as_bytes, corpus.token_ids(texts, 7, name)))
 
 
+def test_repeated_words_cost_no_python_object_each(spark, vocabulary):
+    encoder, text = Encoder(spark, vocabulary, 7), "the river rose again " * 40_000
+    encoder.encode([""])
+    tracemalloc.start()
+    try:
+        encoded = encoder.encode([text])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert encoded == list(map(as_bytes, corpus.token_ids([text], 7)))
+    assert peak < 3 * len(encoded[0])
+
+
+def test_a_word_is_tokenised_once_whatever_punctuation_follows(spark, vocabulary, monkeypatch):
+    asked, encode = [], tokenizing._encode
+
+    def noting(tokenizer, texts):
+        asked.extend(texts := list(texts))
+        return encode(tokenizer, texts)
+
+    monkeypatch.setattr(tokenizing, "_encode", noting)
+    encoder, texts = Encoder(spark, vocabulary, 7), [f"Rivière{mark} RIVIÈRE.{mark}" for mark in string.punctuation]
+    assert [ids for text in texts for ids in encoder.encode([text])] == list(map(as_bytes, corpus.token_ids(texts, 7)))
+    assert " ".join(asked).lower().count("rivière") == 1
+
+
+def test_a_slice_of_a_long_column_gives_the_ids_of_the_library(spark, vocabulary):
+    texts = [f"Ab{a}{b} {a}{b} {a}s{b}" for a, b in product(map(chr, range(0x100)), repeat=2)]
+    texts += [row[1] for row in corpus.odd_rows()]
+    encoded = Encoder(spark, vocabulary, 7, words_remembered=50).encode(pa.array(["left out", *texts])[1:])
+    assert encoded == list(map(as_bytes, corpus.token_ids(texts, 7)))
+
+
+def test_punctuation_stays_with_a_word_where_the_vocabulary_keeps_it_there(spark, tmp_path):
+    tokens = map("".join, product(string.printable, ["", "</w>"]))
+    tokenizer = Tokenizer(models.BPE({token: n for n, token in enumerate(tokens)}, [], end_of_word_suffix="</w>"))
+    tokenizer.normalizer, tokenizer.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.Whitespace()
+    tokenizer.save(path := str(tmp_path / "letters.json"))
+    texts = [f"Weir{a} weir{a}{b}" for a, b in product(string.punctuation, repeat=2)]
+    assert Encoder(spark, path, 7).encode(texts) == [as_bytes([*tokenizer.encode(text).ids, 7]) for text in texts]
+
+
 @pytest.mark.parametrize("most_open", [1, 3, 50])
 def test_bins_choose_like_a_plain_list(most_open):
     chance, bins, free, made = random.Random(most_open), OpenBins(100, most_open), {}, 0
