@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from itertools import islice
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from sedge.functions.columns import once
 from sedge.kernels import halving
 from sedge.kernels.shapes import as_lists
 from sedge.operators.partitioning import scatter, task_count
+from sedge.operators.spatial_join import sieve_tiles
 from sedge.storage import checkpoint
 
 # About how many parts one task merges for one result.
@@ -24,7 +26,9 @@ _OUTLINES = ("edges", "other_edges")
 _PARTS_PER_BATCH = 1000
 
 
-def shared_area(pairs: DataFrame, keys: Sequence[str], name: str = "overlap_m2") -> DataFrame:
+def shared_area(
+    pairs: DataFrame, keys: Sequence[str], name: str = "overlap_m2", detailed_among: DataFrame | None = None
+) -> DataFrame:
     """Sum, by ``keys``, the area inside both ``edges`` and ``other_edges``; keys with none may be missing.
 
     Along an upright line, the length inside both shapes is a signed sum of the distances between their
@@ -41,7 +45,7 @@ def shared_area(pairs: DataFrame, keys: Sequence[str], name: str = "overlap_m2")
     mean_distance = """if(gap0 * gap1 >= 0, abs(gap0 + gap1),
                           try_divide(gap0 * gap0 + gap1 * gap1, abs(gap0 - gap1))) / 2"""
     return (
-        in_small_parts(pairs, keys)
+        in_small_parts(pairs, keys, detailed_among)
         .selectExpr(*keys, "other_edges", "inline(edges) AS (ax0, ay0, ax1, ay1)")
         .selectExpr("* EXCEPT (other_edges)", "inline(other_edges) AS (bx0, by0, bx1, by1)")
         .selectExpr(
@@ -56,10 +60,12 @@ def shared_area(pairs: DataFrame, keys: Sequence[str], name: str = "overlap_m2")
     )
 
 
-def in_small_parts(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_small_parts(pairs: DataFrame, keys: Sequence[str], detailed_among: DataFrame | None = None) -> DataFrame:
     """``keys``, ``edges`` and ``other_edges``, with detailed pairs halved again and again and dealt out over tasks.
 
     The pairs of edges that are left grow in proportion to the outlines, rather than with their product.
+    ``pairs`` is computed a second time to find the detailed ones, unless ``detailed_among`` gives a subset of it
+    that holds them all, such as the pairs within ``detailed_tiles``.
     """
 
     def as_array(edges: pa.ListScalar) -> np.ndarray:
@@ -77,10 +83,16 @@ def in_small_parts(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
                 yield pa.record_batch([*carried, *map(as_column, zip(*some))], [*keys, *_OUTLINES])
 
     pairs, detailed = pairs.select(*keys, *_OUTLINES), f"bigint(size(edges)) * size(other_edges) > {EDGE_PAIRS}"
-    parts = pairs.where(detailed).mapInArrow(halve_outlines, pairs.schema.toNullable())
+    candidates = pairs if detailed_among is None else detailed_among.select(*pairs.columns)
+    parts = candidates.where(detailed).mapInArrow(halve_outlines, pairs.schema.toNullable())
     return pairs.where(f"NOT {detailed}").union(scatter(parts))
 
 
+def detailed_tiles(tiles: DataFrame) -> DataFrame:
+    """All pieces of the tiles that can hold a detailed pair, and of a few others. No piece is shuffled for this."""
+    return sieve_tiles(tiles, tiles.where(F.size("edges") > isqrt(EDGE_PAIRS)))
+
+
 def dissolve(parts: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
     """Merge the oriented polygons ``geom`` of each key into the ``edges`` around their union.
 

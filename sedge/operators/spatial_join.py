@@ -11,6 +11,7 @@ from sedge.functions.columns import double, prefixed
 from sedge.functions.geometry import BOX
 from sedge.functions.grids import CELL, Squares
 from sedge.operators import tessellate
+from sedge.operators.features import sieve
 from sedge.operators.partitioning import lookup, scatter, task_count
 from sedge.storage import checkpoint
 
@@ -115,19 +116,30 @@ def edge_tiles(edges: DataFrame, side: float, margin: float) -> DataFrame:
     )
 
 
+def sieve_tiles(rows: DataFrame, tiles: DataFrame) -> DataFrame:
+    """All ``rows`` in the given tiles and in a few others, picked out where they lie by a ``sieve``."""
+    number = F.xxhash64(*(F.col(name).cast("bigint") for name in CELL))
+    return sieve(rows.withColumn("_tile", number), tiles.select(number.alias("_tile")), "_tile").drop("_tile")
+
+
 def tile_join(left: DataFrame, right: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Pair the rows of one tile whose boxes meet. The columns of ``right`` get the prefix ``other_``.
 
     Both sides are first counted per tile, so they are read twice. A crowded tile is cut into subtiles
-    about as large as its boxes, and rows that still pile up there are salted over many tasks.
+    about as large as its boxes, and rows that still pile up there are salted over many tasks. A frame that is
+    joined with itself has its other tiles shuffled only once, if the same columns of both sides are used.
     """
     crowded = checkpoint(_loads(left, right, CELL).where(F.col("n_left") * F.col("n_right") > crowd**2))
     if crowded.isEmpty():
         return _meeting(left, right, CELL)
-    calm = _meeting(left.join(crowded, CELL, "anti"), right.join(crowded, CELL, "anti"), CELL)
+    calm_left = left.join(crowded, CELL, "anti")
+    calm = _meeting(calm_left, calm_left if right is left else right.join(crowded, CELL, "anti"), CELL)
 
     sizes = crowded.select(*CELL, "box_size")
-    left, right = (_spanned(side.join(sizes, CELL), "box_size", "sub_col", "sub_row") for side in (left, right))
+    left, right = (
+        _spanned(sieve_tiles(side, crowded).join(sizes, CELL), "box_size", "sub_col", "sub_row")
+        for side in (left, right)
+    )
     salts = checkpoint(
         _loads(left, right, _SUBTILE)
         .where("n_left > 0 AND n_right > 0")
@@ -144,8 +156,13 @@ def tile_join(left: DataFrame, right: DataFrame, crowd: int = CROWD) -> DataFram
 
 
 def _meeting(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    others = prefixed(right, "other_", keys)
     # Spark underestimates rows that come from generators, so it must not choose to broadcast them.
-    return left.join(prefixed(right, "other_", keys).hint("merge"), keys).where(_BOXES_MEET)
+    if right is not left:
+        return left.join(others.hint("merge"), keys).where(_BOXES_MEET)
+    # Two sides only share a shuffle if their plans are equal, so the new names come after the join.
+    names = [*keys, *left.drop(*keys).columns, *others.drop(*keys).columns]
+    return left.join(left.hint("merge"), keys).toDF(*names).where(_BOXES_MEET)
 
 
 def _loads(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
