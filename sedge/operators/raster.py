Keep rain tiles packed in zonal_rain_by_map_unit

Symptom: zonal_rain_by_map_unit wrote and read 653 MB of shuffle for 0.04 GB of input.
Evidence: 6.6 million single pixels were shuffled twice, to group them by centre (106 MB) and to join them to map units (115 MB). That scattered each unit over the tasks, so its partial sums took another 53 MB.
Fix: Pixel centres come from the distinct tile footprints. Map units are joined to the packed tiles, in runs of at most 4096 pixels, and values are picked out after the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1425 -> 891 s, shuffle 7.27 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 740 -> 279 MB; at 6 GB of input CPU 6188 -> 2523 s, shuffle 47.09 -> 11.39 GB, spill 6.01 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 73 -> 19 s, peak JVM execution memory of a task 1413 -> 461 MB; with hot keys, at 1 GB of input CPU 1407 -> 972 s, shuffle 7.17 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 740 -> 279 MB.

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sedge.functions.columns import prefixed
 from sedge.functions.grids import CELL, Grid
 from sedge.functions.projections import LON_LAT, project_points
-from sedge.operators.partitioning import tasks_for
+from sedge.operators.partitioning import lookup, scatter, tasks_for
 from sedge.operators.spatial_join import box_tiles, point_tiles, tile_join
 
 FOOTPRINT = ["west", "north", "pixel_width", "pixel_height", "n_cols", "n_rows"]
+PLACE = [*FOOTPRINT, "pixel_row", "pixel_col"]
 COMBINERS = {"mean": F.avg, "min": F.min, "max": F.max, "sum": F.sum, "count": F.count}
 
 HAS_PIXELS = """coalesce(least(n_cols, n_rows, pixel_width, pixel_height) > 0
@@ -20,6 +21,8 @@ HAS_PIXELS = """coalesce(least(n_cols, n_rows, pixel_width, pixel_height) > 0
 _LOOKUP_DEGREES = 0.25
 # About how many pixels one task takes when it must keep something of each in memory.
 PIXELS_PER_TASK = 1_000_000
+# Tiles are joined in runs of at most this many pixels, so that no join key grows with the size of a tile.
+RUN_PIXELS = 4096
 
 
 def is_good(value: str) -> str:
@@ -64,6 +67,37 @@ def pixels(tiles: DataFrame) -> DataFrame:
     )
 
 
+def _with_measurements(tiles: DataFrame) -> DataFrame:
+    return tiles.where(f"{HAS_PIXELS} AND exists(pixels, pixel -> {is_good('pixel')})")
+
+
+def centres(tiles: DataFrame) -> DataFrame:
+    """The ``PLACE``, ``lon`` and ``lat`` of all pixels, once for each footprint on which anything was measured."""
+    footprints = scatter(_with_measurements(tiles).select(*FOOTPRINT).distinct())
+    blanks = footprints.selectExpr("*", "array_repeat(0F, n_cols * n_rows) AS pixels", "float(NULL) AS nodata")
+    return pixels(blanks).select(*PLACE, "lon", "lat")
+
+
+def values_at(places: DataFrame, tiles: DataFrame, run_pixels: int = RUN_PIXELS) -> DataFrame:
+    """Repeat each row for every good pixel at its ``PLACE``, adding ``band_id`` and ``value``.
+
+    The pixels are shuffled still packed, and only picked out after the join.
+    """
+    runs = (
+        _with_measurements(tiles)
+        .selectExpr("*", f"explode(sequence(0, size(pixels) - 1, {run_pixels})) AS _first")
+        .selectExpr(*FOOTPRINT, "_first", "band_id", "nodata", f"slice(pixels, _first + 1, {run_pixels}) AS pixels")
+    )
+    number = F.expr("pixel_row * n_cols + pixel_col")
+    wanted = places.withColumn("_first", number - number % run_pixels)
+    return (
+        lookup(runs.hint("merge"), wanted, [*FOOTPRINT, "_first"])
+        .withColumn("_value", F.get("pixels", number - F.col("_first")))
+        .where(is_good("_value"))
+        .selectExpr(*places.columns, "band_id", "double(_value) AS value")
+    )
+
+
 def in_cells(points: DataFrame, grid: Grid) -> DataFrame:
     """Add the cell that holds each row's ``lon`` and ``lat``."""
     return grid.locate(project_points(points, "lon", "lat", LON_LAT, grid.srid)).drop("x", "y")

@@ -193,15 +193,13 @@ def zonal_rain_by_map_unit(spark: SparkSession, root: str) -> DataFrame:
     A pixel counts once per unit, however many of its polygons cover it. A unit too small to hold a pixel
     centre gives no row; ``rain_at_soil_centroids`` serves those.
     """
-    sums = ("count(*) AS n_pixels", "sum(value) AS total", "max(value) AS max_mm")
-    pixels = raster.pixels(tiles_once(spark, root, RAIN))
-    readings = checkpoint(pixels.groupBy("lon", "lat", "band_id").agg(*map(F.expr, sums)))
-    # All days share their pixel centres, so each centre is tested against the polygons only once.
-    centres = checkpoint(project_points(readings.select("lon", "lat").distinct(), "lon", "lat", LON_LAT, CONUS_ALBERS))
+    tiles = checkpoint(tiles_once(spark, root, RAIN).select(*raster.FOOTPRINT, "band_id", "nodata", "pixels"))
+    # All days on a footprint share its pixel centres, so those are tested against the polygons only once.
+    centres = checkpoint(project_points(raster.centres(tiles), "lon", "lat", LON_LAT, CONUS_ALBERS))
     ground = without_copies(soil_polygons(read_table(spark, root, "mupolygon")), ["mukey"])
-    zones = proximity.points_in_polygons(centres, ground, side=2000).selectExpr("lon", "lat", "other_mukey AS mukey")
-    measures = ("sum(n_pixels) AS n_pixels", "sum(total) / sum(n_pixels) AS mean_mm", "max(max_mm) AS max_mm")
-    return readings.join(zones.distinct(), ["lon", "lat"]).groupBy("mukey", "band_id").agg(*map(F.expr, measures))
+    zones = proximity.points_in_polygons(centres, ground, side=2000).selectExpr(*raster.PLACE, "other_mukey AS mukey")
+    measures = ("count(*) AS n_pixels", "avg(value) AS mean_mm", "max(value) AS max_mm")
+    return raster.values_at(zones.distinct(), tiles).groupBy("mukey", "band_id").agg(*map(F.expr, measures))
 
 
 def rain_at_soil_centroids(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import math
 
-from sedge.operators import spatial_join
-from sedge.plans import soil_shapes
+from sedge.operators import raster, spatial_join
+from sedge.plans import soil_shapes, weather
+from sedge.sources.tables import scan_table
 from sedge.storage import checkpoint
 from tests.support import handmade, planar
 from tests.support.compare import assert_rows
@@ -43,3 +44,30 @@ def test_a_self_join_shuffles_calm_tiles_once_beside_a_crowded_one(spark):
     found, shuffles = with_shuffles(spatial_join.tile_join, tiles, tiles, 4)
     assert_rows(found.select("id", "other_id"), [(n, n) for n in range(205)])
     assert 200 <= rows_with(shuffles, "id", "other_id") < 1.5 * 205
+
+
+def test_zonal_rain_shuffles_no_single_pixels_and_counts_odd_rows_once(spark, tmp_path):
+    west, north = handmade.in_degrees(2500, 3500)
+
+    def tile(tile_id, band, pixels, nodata=None, turn=0):
+        return tile_id, "a.nc", "precip", band, west + turn, north, 1e-4, 1e-4, 10, 10, nodata, pixels, handmade.START
+
+    tiles = [tile(band, band, [float(band)] * 100) for band in range(40)]
+    tiles += [tiles[1], tile(40, 2, [4.0] * 100, turn=360), tile(41, 3, [5.0] * 100), tile(42, 4, [9.0] * 99)]
+    tiles += [tile(43, None, [None, math.nan, -1.0, 6.0, 8.0] * 20, nodata=-1.0), tile(44, 5, None)]
+    tiles += [tile(45, 50, [-1.0] * 100, nodata=-1.0), tile(46, 6, [9.0] * 100, turn=math.nan)]
+    field, wider = rectangle(2000, 3000, 3000, 4000), rectangle(1900, 2900, 3100, 4100)
+    soil = [soil_row(1, field), soil_row(1, field), soil_row(2, wider), soil_row(3, field, None), soil_row(4, None, 2)]
+    root = handmade.write_tables(tmp_path, mupolygon=soil, raster_tiles=tiles)
+
+    found, shuffles = with_shuffles(weather.zonal_rain_by_map_unit, spark, root)
+    rain = {band: (100, float(band), float(band)) for band in range(40)}
+    rain |= {2: (200, 3.0, 4.0), 3: (200, 4.0, 5.0), None: (40, 7.0, 8.0)}
+    assert_rows(found, [(mukey, band, *measures) for mukey in (1, None) for band, measures in rain.items()])
+    assert 0 < rows_with(shuffles, "band_id") < 1000
+
+
+def test_values_are_picked_from_tiles_of_several_runs(spark, handmade_root):
+    tiles = scan_table(spark, handmade_root, "raster_tiles")
+    found = raster.values_at(raster.centres(tiles), tiles, run_pixels=7)
+    assert_rows(found, raster.pixels(tiles).select(*found.columns), tolerance=0)
