@@ -30,9 +30,15 @@ class DistinctShapes(NamedTuple):
 
 
 def distinct_shapes(layer: DataFrame, within: Sequence[str] = ()) -> DistinctShapes:
-    """Keep equal shapes once, so that a thousand copies cost one comparison instead of a million."""
+    """Keep equal shapes once, so that a thousand copies cost one comparison instead of a million.
+
+    The keys are counted first. Only shapes that may have a copy are shuffled; the others stay where they are.
+    """
     layer = checkpoint(layer.withColumn("shape_key", geometry.fingerprint()))
-    return DistinctShapes(count_copies(layer, within), layer.drop("geom"))
+    hashed = layer.withColumn("_hash", F.xxhash64("shape_key"))
+    repeated = checkpoint(hashed.groupBy("_hash").count().where("count > 1"))
+    single = sieve(hashed, repeated, "_hash", "anti").selectExpr(*within, "shape_key", "geom", "1L AS n_copies")
+    return DistinctShapes(single.union(count_copies(sieve(hashed, repeated, "_hash"), within)), layer.drop("geom"))
 
 
 def count_copies(layer: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +71,7 @@ def _in_lanes(rows: DataFrame, crowd: int) -> DataFrame:
 
 def without_copies(layer: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``within`` and ``geom`` of each distinct shape, where it does not matter which rows had it."""
-    return count_copies(layer, within).select(*within, "geom")
+    return distinct_shapes(layer.select(*within, "geom"), within).shapes.select(*within, "geom")
 
 
 def polygon_tiles(polygons: DataFrame, side: float, margin: float = 0.0) -> DataFrame:

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sedge.functions.columns import double
-from sedge.functions.geometry import EDGES, GEOMETRY
+from sedge.functions.geometry import BOX, EDGES, GEOMETRY, bounds
 from sedge.functions.grids import CELL, SLIVER, Grid
 from sedge.kernels import clip
 from sedge.kernels.shapes import Shapes
 from sedge.operators.cover import require_grid_system
+from sedge.operators.features import stack
 from sedge.operators.partitioning import scatter, task_count
 
 _WINDOW = [*CELL, "last_col", "last_row"]
 BLOCK_CELLS = 32
+# A polygon at most this many cells across has too few pieces to be worth a shuffle.
+_FEW_CELLS = 2
 
 
 def _cut(polygons: DataFrame, grid: Grid, span: int, margin: float = 0.0, as_edges: bool = False) -> DataFrame:
@@ -69,9 +72,19 @@ def pieces_at(polygons: DataFrame, wanted: DataFrame, key: str, grid: Grid) -> D
 
 
 def piece_edges(polygons: DataFrame, grid: Grid, margin: float = 0.0, block_cells: int = BLOCK_CELLS) -> DataFrame:
-    """Replace the oriented ``geom`` by the ``edges`` of its overlap with each cell, widened by ``margin``."""
-    blocks = scatter(_cut(polygons, grid, block_cells, margin))
-    return _cut(blocks, grid, 1, margin, as_edges=True).drop("last_col", "last_row", "chip_area")
+    """Replace the oriented ``geom`` by the ``edges`` of its overlap with each cell, widened by ``margin``.
+
+    Small polygons are cut where they are, and only large ones are dealt out in blocks. ``polygons`` is read
+    several times for that, so it should be stored.
+    """
+    boxed = polygons.select("*", *bounds())
+    is_small = F.expr("greatest(xmax - xmin, ymax - ymin)") + 2 * margin <= _FEW_CELLS * grid.width
+    # Edges take more room than rings, so two tasks share a partition: one for the even columns, one for the odd.
+    parity = F.pmod(F.floor(F.col("xmin") / grid.width), 2)
+    halves = [boxed.where((parity == half) & is_small).drop(*BOX) for half in (0, 1)]
+    blocks = scatter(_cut(boxed.where(~is_small).drop(*BOX), grid, block_cells, margin))
+    parts = (_cut(part, grid, 1, margin, as_edges=True) for part in (*halves, blocks))
+    return stack(parts).drop("last_col", "last_row", "chip_area")
 
 
 def chips(polygons: DataFrame, grid: Grid, block_cells: int = BLOCK_CELLS) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import math
 
+from sedge.functions import geometry
+from sedge.functions.grids import CELL
 from sedge.operators import raster, spatial_join
-from sedge.plans import soil_shapes, weather
+from sedge.plans import soil_shapes, water, weather
 from sedge.sources.tables import scan_table
 from sedge.storage import checkpoint
 from tests.support import handmade, planar
 from tests.support.compare import assert_rows
-from tests.support.frames import frame
+from tests.support.frames import frame, layer
 from tests.support.planar import rectangle
 from tests.support.shuffles import rows_with, with_shuffles
 
@@ -71,3 +73,26 @@ def test_values_are_picked_from_tiles_of_several_runs(spark, handmade_root):
     tiles = scan_table(spark, handmade_root, "raster_tiles")
     found = raster.values_at(raster.centres(tiles), tiles, run_pixels=7)
     assert_rows(found, raster.pixels(tiles).select(*found.columns), tolerance=0)
+
+
+def test_near_water_shuffles_whole_shapes_only_if_repeated_or_large(spark, tmp_path):
+    soil = [soil_row(*row) for row in enumerate([*PLOTS, rectangle(-20_000, 700, 20_000, 900), None])]
+    soil += [soil_row(300, PLOTS[0], mukey=None), soil_row(None, PLOTS[1]), soil[1]]
+    stream = handmade.line_wkb([(0, 630), (3000, 630)])
+    lake = handmade.polygon_wkb([[rectangle(4100, 100, 4900, 650)]], handmade.in_degrees)
+    shapes = [("line", stream), ("line", stream), ("line", None), ("area", lake), (None, lake)]
+    hydrography = [(n, name, None, None, None, shape) for n, (name, shape) in enumerate(shapes)]
+    root = handmade.write_tables(tmp_path, mupolygon=soil, hydrography=hydrography)
+
+    found, shuffles = with_shuffles(water.soil_near_water, spark, root)
+    expected = [(*row, 2, 0, 30.0) for row in [(0, 1), (1, 1), (1, 1), (300, None), (None, 1)]]
+    assert_rows(found, [*expected, (2, 1, 0, 1, 0.0), (200, 1, 2, 1, 50.0)], tolerance=1e-3)
+    assert 0 < rows_with(shuffles, "geom") < len(PLOTS) / 10
+
+
+def test_small_large_and_missing_shapes_give_each_of_their_pieces_once(spark):
+    strips = [[[rectangle(west, 10, east, 20)]] for west, east in [(-150, -50), (-50, 150), (50, 251)]]
+    shapes = spatial_join.distinct_shapes(layer(spark, [*strips, strips[0], None, []])).shapes
+    found = spatial_join.polygon_tiles(shapes, 100).select("n_copies", *CELL, geometry.enclosed_area())
+    areas = [(2, -2, 500), (2, -1, 500), (1, -1, 500), (1, 0, 1000), (1, 1, 500), (1, 0, 500), (1, 1, 1000)]
+    assert_rows(found, [(copies, col, 0, float(area)) for copies, col, area in [*areas, (1, 2, 510)]])
