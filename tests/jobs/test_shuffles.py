@@ -40,6 +40,14 @@ def test_overlaps_shuffle_each_piece_once_beside_detailed_and_odd_polygons(spark
     assert len(PLOTS) < rows_with(shuffles, "edges", "other_edges") < 1.5 * len(PLOTS)
 
 
+def test_only_overlapping_polygons_are_gathered_for_pairing(spark, tmp_path):
+    rows = [soil_row(*row) for row in enumerate([*PLOTS, rectangle(550, 500, 650, 600)])]
+    root = handmade.write_tables(tmp_path, mupolygon=rows)
+    found, shuffles = with_shuffles(soil_shapes.soil_polygon_overlaps, spark, root)
+    assert_rows(found, [(0, 200, 5000.0, 0.5, True)])
+    assert 0 < rows_with(shuffles, "row", "lane", "other_lane") < len(PLOTS) / 10
+
+
 def test_a_self_join_shuffles_calm_tiles_once_beside_a_crowded_one(spark):
     points = frame(spark, "id int, x double, y double", [(n, n if n < 5 else n * 100, 0) for n in range(205)])
     tiles = checkpoint(spatial_join.point_tiles(points, 100))
